@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from tillworks.schemas import LANDED
 from tillworks.statements import with_dependencies
 
+Rows = DataFrame | pa.Table | Iterable
+
 
 def run_sql(data_dir: str, text: str) -> pa.Table:
     """The result of SQL, which may name statements that it uses, over a landing folder."""
@@ -21,7 +23,7 @@ def run_sql(data_dir: str, text: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return database.execute(with_dependencies(text)).to_arrow_table()
+        return database.sql(with_dependencies(text)).to_arrow_table()
 
 
 def expected(data_dir: str, name: str) -> pa.Table:
@@ -29,7 +31,7 @@ def expected(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, f"-- uses: {name}\nFROM {name}")
 
 
-def rows_of(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
+def rows_of(table: Rows) -> list[tuple]:
     """A table's rows as tuples, with instants in UTC."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
@@ -38,10 +40,11 @@ def rows_of(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
     return [tuple(row) for row in table]
 
 
-def assert_same_rows(actual: DataFrame | Iterable, wanted: DataFrame | pa.Table | Iterable) -> None:
+def assert_same_rows(actual: Rows, wanted: Rows) -> None:
     """Both hold the same rows equally often. Doubles may differ in their last digits."""
-    if isinstance(actual, DataFrame) and isinstance(wanted, pa.Table):
+    if isinstance(actual, DataFrame):
         actual = actual.toArrow()
+    if isinstance(actual, pa.Table) and isinstance(wanted, pa.Table):
         assert actual.column_names == wanted.column_names
         assert actual.schema.types == wanted.schema.types
     left, right = (sorted(rows_of(table), key=_sort_key) for table in (actual, wanted))

@@ -21,7 +21,7 @@ def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """
     graph = both_ways(store(edges.select("a", "b", "weight")))
     nodes, figures = _weigh_nodes(graph)
-    merges = [Labels(nodes.select("a", "a").toDF("node", "label"), figures["n_nodes"])]
+    merges = [Labels(_unmerged(nodes), figures["n_nodes"])]
     gain = min_gain
     while figures["n_nodes"] and gain >= min_gain:
         labels = _merge_with_best_neighbour(graph, nodes, figures)
@@ -78,4 +78,9 @@ def _merge_with_best_neighbour(graph: DataFrame, nodes: DataFrame, figures: dict
     )
     movers = moves.rows.select(F.col("node").alias("label"))
     two_steps = moves.apply(moves.rows, "label")
-    return Labels.store(lookup(two_steps, movers, "label", "left_anti", max_rows=moves.n_rows))
+    arrived = lookup(two_steps, movers, "label", "left_anti", max_rows=moves.n_rows)
+    return Labels.store(Labels(arrived, moves.n_rows).apply(_unmerged(nodes), "label"))
+
+
+def _unmerged(nodes: DataFrame) -> DataFrame:
+    return nodes.select("a", "a").toDF("node", "label")

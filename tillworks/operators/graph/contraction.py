@@ -42,7 +42,8 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def final_groups(merges: Sequence[Labels]) -> DataFrame:
     """For each ``node`` of the first merge, the ``first_node`` and ``n_nodes`` of its last group.
 
-    Merges are composed from the last and smallest backwards, so the first is joined only once.
+    Each merge must label every node that goes on to the next. They are composed from the last and
+    smallest backwards, so the first is joined only once.
     """
     labels = merges[-1]
     for earlier in reversed(merges[:-1]):

@@ -94,8 +94,9 @@ def cart_lines(carts: DataFrame, *carried: Column | str, keep_empty: bool = Fals
         F.struct(*carried).alias("carried"),
         "products",
     )
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    return heads.select("*", explode("products").alias("index", "entry")).select(
+    # For an inner explode Spark would add a filter on the list, and decode a text list again for it.
+    entries = heads.select("*", F.posexplode_outer("products").alias("index", "entry"))
+    return entries.where(F.col("index").isNotNull() | keep_empty).select(
         "cart_id",
         (F.col("index") + 1).cast("long").alias("line_no"),
         "user_id",

@@ -96,7 +96,8 @@ def approx_top_products(
             F.count("*").alias("n_lines"),
         )
     )
-    whole = partial.agg(
+    # A constant key keeps tasks without rows from sending a blank sketch, which Spark cannot encode.
+    whole = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n_lines").alias("total_lines"),
     )

@@ -1,6 +1,6 @@
 -- What a CSV backup restores of each raw record.
 SELECT 'products' AS entity, seq, id, nullif(description, '') AS text_value,
-       NULL::VARCHAR AS nested_text, nullif(rating.rate, 'NaN'::DOUBLE) AS nested_number
+       NULL::VARCHAR AS nested_text, CASE WHEN NOT isnan(rating.rate) THEN rating.rate END AS nested_number
 FROM raw_products
 UNION ALL
 SELECT 'carts', seq, id, nullif(date, ''),

@@ -64,7 +64,7 @@ def _latest_products(rows: DataFrame) -> DataFrame:
     # Of two copies of one update, the one that was loaded first stays.
     order = ["updated_at", "update_seq", -F.unix_micros("loaded_at")]
     only_inserts = F.every(F.col("action").eqNullSafe("inserted"))
-    action = F.when(only_inserts, "inserted").otherwise("updated")
+    action = F.when(only_inserts, "inserted").when(F.count("action") > 0, "updated")
     return last_per_key(rows, ["id"], order, action=action)
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.cleaning.queries import clean_carts, clean_products
-from tillworks.plans.incremental import cart_lines, dimensions, prices
+from tillworks.plans.incremental import cart_lines, prices
 from tillworks.plans.incremental.product_totals import TOTALS_TABLE, update_product_totals
+from tillworks.plans.incremental.updates import apply_updates
 from tillworks.sources.landing import read_landed
 from tillworks.sources.warehouse import FolderWarehouse
 
@@ -12,16 +13,14 @@ from tillworks.sources.warehouse import FolderWarehouse
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products table after its updates, each row marked as kept, updated or inserted."""
     warehouse = FolderWarehouse.new(spark)
-    dimensions.load_products(read_landed(spark, data_dir, "raw_products"), warehouse)
-    dimensions.merge_product_updates(read_landed(spark, data_dir, "product_updates"), warehouse)
+    apply_updates("products", data_dir, warehouse)
     return warehouse.read("products").drop("loaded_at", "update_seq").fillna("kept", "action")
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table after its updates, in which missing values have erased no known ones."""
     warehouse = FolderWarehouse.new(spark)
-    dimensions.load_users(read_landed(spark, data_dir, "raw_users"), warehouse)
-    dimensions.merge_user_updates(read_landed(spark, data_dir, "user_updates"), warehouse)
+    apply_updates("users", data_dir, warehouse)
     return warehouse.read("users").drop("loaded_at", "fetched")
 
 

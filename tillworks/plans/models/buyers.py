@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +59,10 @@ def predict_repeat_purchase(lines: DataFrame, cutoff: date, horizon_days: int =
     current = standings.where(as_of == cutoff)
     if 0 < measured["n_returned"] < measured["n_examples"]:
         regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-        current = regression.fit(standings.where(as_of < cutoff)).transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
+        examples = standings.where(as_of < cutoff)
+        model = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+        terms = (F.col("features")[i] * float(w) for i, w in enumerate(model.coefficients))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         probability = F.lit((measured["n_returned"] + 1) / (measured["n_examples"] + 2))
 
@@ -91,5 +93,5 @@ def _standings(orders: DataFrame, dates: list[date], horizon_days: int) -> DataF
             *(figure.alias(name) for name, figure in figures.items()),
         )
         .where(F.col("order_days") > 0)
-        .withColumn("features", array_to_vector(F.array(*map(F.log1p, figures))))
+        .withColumn("features", F.array(*map(F.log1p, figures)))
     )

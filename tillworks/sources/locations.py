@@ -9,6 +9,7 @@ from tillworks.operators.tables import stack
 from tillworks.schemas import ENTITIES
 from tillworks.sources.database import DatabaseSettings, DatabaseWarehouse
 from tillworks.sources.landing import landed_path, read_landed
+from tillworks.sources.service import fetch_pages
 from tillworks.sources.storage import Location
 from tillworks.sources.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
 
@@ -22,11 +23,13 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     return FolderWarehouse(spark, location)
 
 
-def read_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The responses in a folder: its ``api_pages`` table, or else its saved JSON files."""
-    if Location(spark, landed_path(source_dir, "api_pages")).exists():
-        return read_landed(spark, source_dir, "api_pages")
-    return read_json_files(spark, source_dir)
+def read_pages(spark: SparkSession, source: str) -> DataFrame:
+    """The responses of a service URL, or a folder's ``api_pages`` table, or its JSON files."""
+    if str(source).startswith(("http://", "https://")):
+        return fetch_pages(spark, source)
+    if Location(spark, landed_path(source, "api_pages")).exists():
+        return read_landed(spark, source, "api_pages")
+    return read_json_files(spark, source)
 
 
 def read_json_files(spark: SparkSession, source_dir: str) -> DataFrame:
