@@ -25,7 +25,7 @@ class Labels(NamedTuple):
     def apply(self, table: DataFrame, *columns: str) -> DataFrame:
         """Replace the nodes in ``columns`` by their labels. A node without one stays."""
         for column in columns:
-            labels = self.rows.toDF(column, "_label")
+            labels = self.rows.select("node", "label").toDF(column, "_label")
             table = (
                 lookup(table, labels, column, max_rows=self.n_rows)
                 .withColumn(column, F.coalesce("_label", column))
