@@ -23,6 +23,11 @@ AT_SCALE = {
 }
 
 
+def pytest_collection_modifyitems(items):
+    """Run last the tests whose queries are computed in the background meanwhile."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -30,6 +35,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.sql.codegen.cache.maxEntries": "5000",
@@ -81,7 +88,7 @@ def result(pending_results, query, shop):
     return pending_results[query, shop].result()
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def pending_results(request, spark, spark_at_scale, shops):
     """Starts the queries of all selected tests several at a time, as one leaves most cores idle."""
     queries = all_queries()

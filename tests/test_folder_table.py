@@ -51,6 +51,17 @@ def test_replacing_partitions_can_empty_them_and_spares_the_others(spark, tmp_pa
     assert stored.superseded() == []
 
 
+@pytest.mark.parametrize("divided", [False, True])
+def test_compacting_keeps_rows_partitions_and_progress(spark, tmp_path, divided):
+    stored = FolderTable(spark, str(tmp_path), F.col("month") if divided else None)
+    stored.append(numbers(spark, ("a", 1), ("b", 2)), progress=0)
+    stored.append(numbers(spark, ("a", 3)), progress=1)
+    assert len(FolderTable(spark, str(tmp_path)).compact()) == 1
+    assert len(stored.current()) == (2 if divided else 1) and stored.holds(1)
+    assert_same_rows(stored.read(), [("a", 1), ("b", 2), ("a", 3)])
+    assert stored.compact() == []
+
+
 def test_a_note_is_never_overwritten(spark, tmp_path):
     note = Location(spark, str(tmp_path / "notes" / "1.json"))
     note.create_json({"by": "first é"})

@@ -145,6 +145,11 @@ def query(spark: SparkSession, name: str, landing: str, output: str | None = Non
     return _deliver(all_queries()[name](spark, landing), output)
 
 
+def compact(spark: SparkSession, table: str) -> dict:
+    """Gather the many small folders that a stream has appended to a warehouse table."""
+    return {"written": FolderTable(spark, table).compact()}
+
+
 def folders(spark: SparkSession, table: str) -> dict:
     """List the folders with a table's current files, and those that it no longer needs."""
     stored = FolderTable(spark, table)
@@ -172,6 +177,7 @@ COMMANDS = (
     stream,
     report,
     query,
+    compact,
     folders,
     names,
 )

@@ -4,6 +4,10 @@ Such text differs from JSON only in its quotes, keywords and escapes. Respelling
 own JSON functions do the reading and writing.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -25,11 +29,13 @@ CODE_POINT_ESCAPE = r"\\(?:U(00(?:0\p{XDigit}|10)\p{XDigit}{4})|([0-7]{1,3}))"
 
 def from_literal(cell: Column, data_type: DataType) -> Column:
     """The typed value of a cell; null unless it is one complete literal of that shape."""
-    text = F.when(cell.contains("\\"), _json_escapes(cell)).otherwise(cell)
+    respelled = F.when(cell.contains("\\"), _json_escapes(cell)).otherwise(cell)
     for keyword, spelling in KEYWORDS.items():
-        text = _replace_unquoted(text, keyword, spelling)
+        respelled = _replace_unquoted(respelled, keyword, spelling)
+    # Most cells hold nothing that the two notations treat differently, and skip the patterns.
+    differs = _contains_any(cell, ["\\", "\n", *KEYWORDS, *KEYWORDS.values()])
     parsed = parse_complete(
-        F.when(cell.rlike(LITERAL_TOKENS), text),
+        F.when(~differs, cell).when(cell.rlike(LITERAL_TOKENS), respelled),
         text_leaves(data_type),
         {**STRICT_JSON, "allowSingleQuotes": "true", "allowUnquotedControlChars": "true"},
     )
@@ -38,10 +44,18 @@ def from_literal(cell: Column, data_type: DataType) -> Column:
 
 def to_literal(value: Column) -> Column:
     """A record or list as literal text that ``from_literal`` reads back."""
-    text = F.to_json(value, {"ignoreNullFields": "false"})
-    for keyword, spelling in KEYWORDS.items():
-        text = _replace_unquoted(text, spelling, keyword)
-    return text
+
+    def respell(text: Column) -> Column:
+        respelled = text
+        for keyword, spelling in KEYWORDS.items():
+            respelled = _replace_unquoted(respelled, spelling, keyword)
+        return F.when(_contains_any(text, KEYWORDS.values()), respelled).otherwise(text)
+
+    return let(F.to_json(value, {"ignoreNullFields": "false"}), respell)
+
+
+def _contains_any(text: Column, pieces: Iterable[str]) -> Column:
+    return reduce(or_, map(text.contains, pieces))
 
 
 def _to_double(text: Column) -> Column:

@@ -15,7 +15,7 @@ from tillworks.plans.customers import accounts, loyalty, scores
 from tillworks.plans.dashboard import widgets
 from tillworks.plans.estimates import sketches
 from tillworks.plans.models import buyers, categories, demand, prices, recommendations
-from tillworks.plans.quality import keys
+from tillworks.plans.quality import arrivals, keys
 from tillworks.plans.sales import orders, products
 from tillworks.sources.warehouse import Warehouse
 
@@ -32,6 +32,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         widgets.order_quantities,
         widgets.product_listing,
         keys.orphan_references,
+        arrivals.volume_anomalies,
         assortment.category_tier_matrix,
         assortment.weighted_top_rated,
         assortment.duplicate_listings,

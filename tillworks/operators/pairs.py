@@ -7,6 +7,9 @@ there and then merely looked up in those. What remains of the large baskets is c
 the tile pairs are spread over the cluster. Nothing is capped or sampled.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +29,13 @@ def pair_counts(items: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE)
 
     ``items`` holds distinct, filled rows of ``basket`` and ``item``.
     """
-    return (
-        _occurrences(items, min_baskets, tile_size)
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("weight"))
-        .where(F.col("weight") >= min_baskets)
-    )
+    listed, look_up = _search(items, min_baskets, tile_size)
+    counts = listed.groupBy("a", "b").agg(F.count("*").alias("weight"))
+    if look_up:
+        counts = pin(counts)
+        also_found = look_up(counts.select("a", "b")).select("a", "b", F.lit(1))
+        counts = counts.union(also_found).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+    return counts.where(F.col("weight") >= min_baskets)
 
 
 def frequent_sets(
@@ -54,31 +58,34 @@ def frequent_sets(
         survivors = lookup(sets, found[-1].select("members"), "members", "left_semi")
         family = F.struct("basket", F.slice("members", 1, size - 1).alias("prefix"))
         siblings = pin(survivors.select(family.alias("basket"), F.col("members").alias("item")))
-        sets = _occurrences(siblings, min_baskets, tile_size).select(
-            "basket.basket", F.concat("a", F.slice("b", -1, 1)).alias("members")
-        )
+        pairs, look_up = _search(siblings, min_baskets, tile_size)
+        if look_up:
+            pairs = pairs.union(pin(look_up(pairs.select("a", "b").distinct())))
+        sets = pairs.select("basket.basket", F.concat("a", F.slice("b", -1, 1)).alias("members"))
         found.append(frequent(sets))
     return union_all(found[1:])
 
 
-def _occurrences(items: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
-    """Rows of ``basket``, ``a`` and ``b``, complete for every pair in ``min_baskets`` baskets."""
+def _search(
+    items: DataFrame, min_baskets: int, tile_size: int
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame] | None]:
+    """Rows of ``basket``, ``a`` and ``b`` that name every pair in ``min_baskets`` baskets.
+
+    If any basket was set aside, also a function that finds the remaining rows of given pairs.
+    """
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     large, measured = pin_measured(sizes.where(F.col("size") > tile_size), n_large=F.count("*"))
     if not measured["n_large"]:
-        return _pairs_in_small_baskets(items)
+        return _pairs_in_small_baskets(items), None
 
     sized = lookup(items, large, "basket")
     in_large = pin(sized.where(F.col("size").isNotNull()))
     n_aside = min(min_baskets - 1, MAX_SET_ASIDE)
     set_aside = pin(top_per_group(in_large, ["item"], [F.desc("size"), "basket"], n_aside))
     remaining = in_large.join(set_aside, ["basket", "item"], "left_anti")
-    listed = pin(
-        _pairs_in_small_baskets(sized.where(F.col("size").isNull())).union(
-            _pairs_by_tiles(remaining, tile_size)
-        )
-    )
-    return listed.union(_look_up_pairs(listed.select("a", "b").distinct(), set_aside, in_large))
+    in_small = sized.where(F.col("size").isNull())
+    listed = _pairs_in_small_baskets(in_small).union(_pairs_by_tiles(remaining, tile_size))
+    return listed, partial(_look_up_pairs, set_aside=set_aside, in_large=in_large)
 
 
 def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.cleaning.queries import clean_carts, clean_products
-from tillworks.plans.incremental import cart_lines, prices
+from tillworks.plans.incremental import cart_lines, effects, prices
 from tillworks.plans.incremental.product_totals import TOTALS_TABLE, update_product_totals
 from tillworks.plans.incremental.updates import apply_updates
 from tillworks.sources.landing import read_landed
@@ -71,6 +71,23 @@ def revenue_at_order_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a product's price, with its units in the four weeks before and after."""
+    return effects.price_change_effect(
+        clean_products(spark, data_dir),
+        read_landed(spark, data_dir, "product_updates"),
+        clean_carts(spark, data_dir),
+    )
+
+
+def edited_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the cart edits took each product in or out, or changed its quantity."""
+    warehouse = _with_cart_lines(spark, data_dir)
+    next_version = cart_lines.lines_table(warehouse).state().version + 1
+    cart_lines.merge_cart_edits(read_landed(spark, data_dir, "cart_updates"), warehouse)
+    return effects.edited_products(cart_lines.change_log(warehouse, next_version).read())
+
+
 def _with_cart_lines(spark: SparkSession, data_dir: str) -> FolderWarehouse:
     warehouse = FolderWarehouse.new(spark)
     cart_lines.load_cart_lines(read_landed(spark, data_dir, "raw_carts"), warehouse)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import empty_to_null, words
 from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import pin
-from tillworks.operators.ranking import top_per_group
+from tillworks.operators.ranking import top
 
 # A word's share of a category is taken as if this many more products had used it for none.
 PRIOR_PRODUCTS = 2
@@ -18,12 +18,9 @@ PRIOR_PRODUCTS = 2
 # A vote is that share to this power: one telling word outweighs many common ones.
 SHARPNESS = 4
 
-# A word votes for its leading categories. Any other holds a quarter of its uses at most, which
-# the power above would reduce to next to nothing.
-VOTES_PER_WORD = 3
-
-# A word that every product has, so one without any known word still gets the commonest category.
-ANY_PRODUCT = ""
+# A word votes for each category that has this share of its uses. The power above would reduce a
+# smaller one to next to nothing.
+MIN_SHARE = 0.25
 
 
 def product_words() -> Column:
@@ -32,49 +29,74 @@ def product_words() -> Column:
 
 
 def predict_category(products: DataFrame) -> DataFrame:
-    """Each product id with its category, the predicted one, and that one's share of the votes."""
-    labelled = pin(
+    """Each product id with its category, the predicted one, and that one's share of the votes.
+
+    A product whose words cast no vote gets the commonest category, with its share of all products.
+    """
+    described = pin(
         products.dropna(subset="id").select(
-            "id",
-            empty_to_null("category").alias("category"),
-            F.array_append(product_words(), ANY_PRODUCT).alias("words"),
+            "id", empty_to_null("category").alias("category"), product_words().alias("words")
         )
     )
-    uses = labelled.select("id", "category", F.explode("words").alias("word"))
-    ballots = lookup(uses, _word_counts(uses), "word", "inner").select(
-        "id",
-        (F.col("n_uses") - F.col("category").isNotNull().cast("int")).alias("n_others"),
-        F.inline(_leaders_without_own_label()),
-    )
-    share = -F.col("minus_count") / (F.col("n_others") + PRIOR_PRODUCTS)
+    uses = described.select("id", "category", F.explode("words").alias("word"))
+    share = _share_among_others(F.col("tally"), PRIOR_PRODUCTS)
     winners = (
-        ballots.where(F.col("minus_count") < 0)
-        .groupBy("id", "candidate")
+        lookup(uses, _telling_words(uses), "word", "inner")
+        .withColumn("tally", F.explode("tallies"))
+        .where(share >= MIN_SHARE)
+        .groupBy("id", "tally.candidate")
         .agg(F.sum(share**SHARPNESS).cast("float").alias("votes"))
         .groupBy("id")
         .agg(
-            F.max(F.struct("votes", "candidate"))["candidate"].alias("predicted_category"),
-            (F.max("votes") / F.sum("votes")).alias("confidence"),
+            F.max(F.struct("votes", "candidate"))["candidate"].alias("winner"),
+            (F.max("votes") / F.sum("votes")).alias("winning_share"),
+        )
+    )
+    labels = described.drop("words")
+    return (
+        _with_commonest_category(labels)
+        .join(winners, "id", "left")
+        .select(
+            *labels.columns,
+            F.coalesce("winner", "commonest.candidate").alias("predicted_category"),
+            F.coalesce("winning_share", "commonest.share").alias("confidence"),
         )
     )
-    return labelled.drop("words").join(winners, "id", "left")
 
 
-def _word_counts(uses: DataFrame) -> DataFrame:
-    """Per word: its labelled uses, and one leading category more than it may vote for."""
+def _telling_words(uses: DataFrame) -> DataFrame:
+    """Per word, the ``tallies`` of the categories that it can vote for: 1 / MIN_SHARE at most."""
     counts = uses.dropna(subset="category").groupBy("word", "category").count()
-    leaders = (
-        top_per_group(counts, ["word"], [F.desc("count"), "category"], VOTES_PER_WORD + 1)
+    totals = counts.groupBy("word").agg(F.sum("count").alias("out_of"))
+    return (
+        counts.join(totals, "word")
+        .where(F.col("count") >= F.col("out_of") * MIN_SHARE)
         .groupBy("word")
-        .agg(F.collect_list(F.struct("count", "category")).alias("leaders"))
+        .agg(_tallies().alias("tallies"))
     )
-    return leaders.join(counts.groupBy("word").agg(F.sum("count").alias("n_uses")), "word")
 
 
-def _leaders_without_own_label() -> Column:
-    def recount(leader: Column) -> Column:
-        own = leader["category"].eqNullSafe(F.col("category")).cast("int")
-        minus_count = (own - leader["count"]).alias("minus_count")
-        return F.struct(minus_count, leader["category"].alias("candidate"))
+def _with_commonest_category(labels: DataFrame) -> DataFrame:
+    """Add the ``commonest`` category of the other products, which is one of the top two."""
+    counts = labels.dropna(subset="category").groupBy("category").count()
+    leaders = top(counts, [F.desc("count"), F.desc("category")], 2)
+    tallies = leaders.withColumn("out_of", counts.agg(F.sum("count")).scalar()).agg(_tallies())
+
+    def option(tally: Column) -> Column:
+        share = _share_among_others(tally, 0)
+        return F.when(share > 0, F.struct(share.alias("share"), tally["candidate"].alias("candidate")))
+
+    return labels.withColumn("tallies", tallies.scalar()).withColumn(
+        "commonest", F.array_max(F.transform("tallies", option))
+    )
+
+
+def _tallies() -> Column:
+    return F.collect_list(F.struct(F.col("category").alias("candidate"), "count", "out_of"))
+
 
-    return F.slice(F.sort_array(F.transform("leaders", recount)), 1, VOTES_PER_WORD)
+def _share_among_others(tally: Column, prior: int) -> Column:
+    """A tally's share once the row's own ``category`` has been taken out of it."""
+    own = tally["candidate"].eqNullSafe(F.col("category")).cast("int")
+    labelled = F.col("category").isNotNull().cast("int")
+    return F.try_divide(tally["count"] - own, tally["out_of"] - labelled + prior)

@@ -18,8 +18,8 @@ from tillworks.operators.ranking import top_per_group, with_position
 from tillworks.operators.tables import union_all
 from tillworks.plans.baskets.affinity import product_graph
 
-# A partner is part of the model if it makes up this share of a product's company or more, so no
-# product can have over 1 / MIN_AFFINITY of them. Weaker ones are ranked by popularity alone.
+# The share of a product's company from which a partner counts as a habit and not as chance.
+# Shares add up to 1, so a product's list of companions is bounded by 1 / MIN_AFFINITY.
 MIN_AFFINITY = 0.03
 
 # Added to every product's company, so that two shared baskets are not taken for certainty.

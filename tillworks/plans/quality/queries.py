@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.tables import stack
 from tillworks.plans.cleaning.queries import clean_carts
-from tillworks.plans.quality import keys, responses
+from tillworks.plans.quality import arrivals, keys, responses
 from tillworks.plans.quality.profile import profile
 from tillworks.plans.quality.validation import validate, violations
 from tillworks.session import new_workspace
@@ -61,6 +61,16 @@ def fetch_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.fetch_outcomes(read_pages(spark, data_dir))
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their date the carts of each month were fetched."""
+    return arrivals.late_arrivals(read_landed(spark, data_dir, "raw_carts"))
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with over twice or under half the cart lines that their weekday usually has."""
+    return arrivals.volume_anomalies(clean_carts(spark, data_dir))
+
+
 def _violations(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     records = read_landed(spark, data_dir, f"raw_{entity}")
     return violations(validate(records, entity, new_workspace(spark, "validation")).quarantined)

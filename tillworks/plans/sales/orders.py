@@ -1,6 +1,6 @@
 """Orders one by one, by day, by city, and in every combination of category, tier and month."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_day, utc_month
@@ -11,6 +11,7 @@ from tillworks.operators.tables import union_all
 from tillworks.plans.sales.revenue import priced_lines, units_and_revenue
 
 LINE_COLUMNS = ("cart_id", "user_id", "date", "product_id", "quantity")
+CUBE_DIMENSIONS = ("category", "price_tier", "month")
 
 
 def order_line_facts(products: DataFrame, lines: DataFrame, users: DataFrame) -> DataFrame:
@@ -85,20 +86,41 @@ def revenue_cube(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines, carts, units and revenue by category, price tier and month, with all subtotals.
 
     ``level`` adds 4, 2 and 1 for totalling over them in turn, which tells a total from a real null.
+
+    A distinct count over a cube would shuffle every line eight times. Instead each cart is counted
+    in just one of its cells per subtotal, which makes cart counts add up like any other figure.
     """
     monthly = lines.select("cart_id", utc_month("date").alias("month"), "product_id", "quantity")
-    dimensions = ("category", "price_tier", "month")
-    return (
+    cart_cells = (
         priced_lines(products, monthly, "category", "price_tier")
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("n_lines"),
-            F.count_distinct("cart_id").alias("n_carts"),
-            *units_and_revenue(),
-        )
-        .select("level", *dimensions, "n_lines", "n_carts", "units", "revenue_cents")
+        .groupBy("cart_id", *CUBE_DIMENSIONS)
+        .agg(F.count("*").alias("n_lines"), *units_and_revenue())
     )
+    carts = {f"carts_{level}": _counts_cart(level).cast("long") for level in range(8)}
+    sums = [total(name).alias(name) for name in ("n_lines", "units", "revenue_cents", *carts)]
+    return (
+        cart_cells.withColumns(carts)
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(*sums)
+        .cube(*CUBE_DIMENSIONS)
+        .agg(F.grouping_id().cast("int").alias("level"), *sums)
+        .withColumn("n_carts", F.array(*carts)[F.col("level")])
+        .select("level", *CUBE_DIMENSIONS, "n_lines", "n_carts", "units", "revenue_cents")
+    )
+
+
+def _counts_cart(level: int) -> Column:
+    """Whether a cell is the first of its cart among those that this level adds together.
+
+    Every subset of the three dimensions leads one of their rotations, so three sorts serve all
+    levels. A cart's window holds no more rows than the cube has cells.
+    """
+    kept = [name for name, bit in zip(CUBE_DIMENSIONS, (4, 2, 1), strict=True) if not level & bit]
+    rotations = (CUBE_DIMENSIONS[i:] + CUBE_DIMENSIONS[:i] for i in range(3))
+    order = next(names for names in rotations if set(names[: len(kept)]) == set(kept))
+    group = F.struct("cart_id", *kept)
+    previous = F.lag(group).over(Window.partitionBy("cart_id").orderBy(*order))
+    return F.col("cart_id").isNotNull() & ~group.eqNullSafe(previous)
 
 
 def revenue_by_city(products: DataFrame, lines: DataFrame, users: DataFrame) -> DataFrame:

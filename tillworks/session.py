@@ -1,6 +1,7 @@
 """The Spark session, and what jobs need from it: a shared folder and side-by-side actions."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs; ``settings`` override the defaults.
@@ -64,19 +67,17 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those SQL settings that the session has not chosen itself."""
+    with _SETTINGS_LOCK:
+        added = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in added:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in added:
                 spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def side_by_side(

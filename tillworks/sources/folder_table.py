@@ -122,6 +122,22 @@ class FolderTable:
             rows = conform(rows, StructType.fromJson(state.schema))
         return self._write(rows, state, state.folders, progress)
 
+    def compact(self) -> list[str]:
+        """Rewrite each partition that appends have scattered into one folder; return the new ones."""
+        state = self.state()
+        name = _new_folder(state)
+        gathered = {
+            label: [name if label == UNDIVIDED else f"{name}/{PART}={label}"]
+            for label, names in state.folders.items()
+            if len(names) > 1
+        }
+        for label, (folder,) in gathered.items():
+            self._save(self.read([label]), folder)
+        if gathered:
+            folders = state.folders | gathered
+            self._publish(TableState(state.version + 1, state.progress, folders, state.schema))
+        return [f"{self.path}/{folder}" for (folder,) in gathered.values()]
+
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The labels of the partitions that ``rows`` belong in; None for an undivided table."""
         if self.partition is None:
@@ -149,34 +165,40 @@ class FolderTable:
     def _write(
         self, rows: DataFrame, state: TableState, kept: dict[str, list[str]], progress: int | None
     ) -> int:
-        version = state.version + 1
-        added, n_rows = self._write_files(rows, f"v{version:06d}-{uuid.uuid4().hex[:8]}")
-        folders = {**kept, **{label: [*kept.get(label, []), name] for label, name in added.items()}}
+        added, n_rows = self._write_files(rows, _new_folder(state))
+        folders = kept | {label: [*kept.get(label, []), name] for label, name in added.items()}
         progress = state.progress if progress is None else progress
-        self._publish(TableState(version, progress, folders, rows.schema.toNullable().jsonValue()))
+        schema = rows.schema.toNullable().jsonValue()
+        self._publish(TableState(state.version + 1, progress, folders, schema))
         return n_rows
 
     def _write_files(self, rows: DataFrame, name: str) -> tuple[dict[str, str], int]:
         """Fill a new folder; return the folder of each partition label and the number of rows."""
-        target = f"{self.path}/{name}"
         if self.partition is None:
-            rows, written = observe(rows, n_rows=F.count("*"))
-            rows.write.save(target, self._file_format, **self._options)
-            return {UNDIVIDED: name}, written.get["n_rows"]
+            return {UNDIVIDED: name}, self._save(rows, name)
         labelled = rows.withColumn(PART, self.partition)
         if self._rebalance:
             labelled = labelled.hint("rebalance", PART)
-        labelled, written = observe(labelled, n_rows=F.count("*"))
-        labelled.write.save(target, self._file_format, partitionBy=PART, **self._options)
-        parts = Location(self.spark, target).names(f"{PART}=*")
-        folders = {part.removeprefix(f"{PART}="): f"{name}/{part}" for part in parts}
-        return folders, written.get["n_rows"]
+        n_rows = self._save(labelled, name, divide_by=PART)
+        parts = Location(self.spark, f"{self.path}/{name}").names(f"{PART}=*")
+        return {part.removeprefix(f"{PART}="): f"{name}/{part}" for part in parts}, n_rows
+
+    def _save(self, rows: DataFrame, name: str, divide_by: str | None = None) -> int:
+        rows, written = observe(rows, n_rows=F.count("*"))
+        writer = rows.write.format(self._file_format).options(**self._options)
+        writer.save(f"{self.path}/{name}", partitionBy=divide_by)
+        return written.get["n_rows"]
 
     def _publish(self, state: TableState) -> None:
         note = Location(self.spark, f"{self.path}/_current/{state.version:09d}.json")
         note.create_json(asdict(state))
 
 
+def _new_folder(state: TableState) -> str:
+    """A name for the next version's files that no failed attempt at it has used."""
+    return f"v{state.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Order and type ``rows`` as a stored table is. Absent columns are null; extra ones an error."""
     unknown = sorted(set(rows.columns) - set(schema.names))

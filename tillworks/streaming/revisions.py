@@ -33,10 +33,9 @@ def cart_revisions(carts: DataFrame, edits: DataFrame) -> DataFrame:
     watermark and keeps six numbers per row. It is keyed by cart id and day of fetching, which
     splits a hot id into its days and compares only rows that are close in time.
     """
-    placed = _summaries(carts, "cart").withColumn(
-        "day", F.explode(F.array(F.col("day"), F.col("day") + 1))
-    )
-    revised = _summaries(edits, "edit").dropDuplicates(["edit"])
+    placed = _summaries(carts, "cart")
+    this_or_previous_day = F.explode(F.array(F.col("day"), F.col("day") - 1))
+    revised = _summaries(edits, "edit").distinct().withColumn("day", this_or_previous_day)
     cart, edit = F.col("cart"), F.col("edit")
     delay = edit["fetched"] - cart["fetched"]
     return (

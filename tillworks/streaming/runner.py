@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillworks.session import session_settings
+from tillworks.session import session_defaults
 from tillworks.sources.landing import read_landed, stream_landed
 from tillworks.sources.warehouse import FolderWarehouse
 
@@ -15,6 +15,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,7 +52,7 @@ class StreamRun:
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(store_batch).outputMode(output_mode)
-        with session_settings(self.warehouse.spark, STATE_SETTINGS):
+        with session_defaults(self.warehouse.spark, STATE_SETTINGS):
             query = writer.trigger(**trigger).start(
                 checkpointLocation=f"{self.warehouse.root}/_streams/{name}"
             )
