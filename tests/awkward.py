@@ -32,7 +32,7 @@ TEXTS = [
 PRICES = [None, NAN, INF, -1.0, 0.0, 0.004, 1.015, 2.675, 20.0, 20.004, 50.0, 100.0, 999.0, 999.01]
 RATES = [None, NAN, -INF, -1.0, 0.0, 3.99, 4.0, 5.0, 7.5]
 QUANTITIES = [None, NAN, INF, 1e30, 0.0, -2.7, 2.7, 300.0]
-CATEGORIES = [None, "", " ", "kitchen", " KITCHEN\t", "Kitchen", "Café", "посуда", "\U0001f33f", "\uff41"]
+CATEGORIES = [None, "", " ", "kitchen", " KITCHEN\t", "Café", "посуда", "\U0001f33f", "\uff41"]
 DATES = [
     None,
     "",
@@ -122,7 +122,10 @@ class Maker:
 
     def user(self, highest):
         home = address(city=self.sometimes(TEXTS, " KILNBY"), street=self.sometimes(TEXTS, "Row"))
-        name = {"firstname": self.sometimes(TEXTS, "Ada"), "lastname": self.sometimes(TEXTS, "D'Or")}
+        name = {
+            "firstname": self.sometimes(TEXTS, "Ada"),
+            "lastname": self.sometimes(TEXTS, "D'Or"),
+        }
         emails = [None, "", " ", "no-at", "a@b@c", "@b", "a b@c", " É@Shop.Example\n", "555"]
         return user(
             next(self.seqs),
@@ -147,10 +150,8 @@ class Maker:
 
     def snapshot(self, row, *nested):
         row = _without_nan(row)
-        cells = {
-            name: self.sometimes([*BROKEN_CELLS, ""], None if row[name] is None else repr(row[name]))
-            for name in nested
-        }
+        sound = {name: None if row[name] is None else repr(row[name]) for name in nested}
+        cells = {name: self.sometimes([*BROKEN_CELLS, ""], cell) for name, cell in sound.items()}
         if "price" in row:
             price = None if row["price"] is None else str(row["price"])
             cells["price"] = self.sometimes(["$4.99", "4,50", "1e2", "NaN", "4d", ".5", ""], price)

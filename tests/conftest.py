@@ -22,6 +22,9 @@ AT_SCALE = {
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 
+# Thousands of tiny jobs never repay the JVM's optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 def pytest_collection_modifyitems(items):
     """Run last the tests whose queries are computed in the background meanwhile."""
@@ -35,8 +38,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs never repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.sql.codegen.cache.maxEntries": "5000",
@@ -96,8 +98,8 @@ def pending_results(request, spark, spark_at_scale, shops):
     def run(query, shop):
         return queries[query](spark_at_scale if shop == "awkward" else spark, shops[shop]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
-    cases = dict.fromkeys((params["query"], params["shop"]) for params in selected)
+    selected = [item.callspec for item in request.session.items if "result" in item.fixturenames]
+    cases = dict.fromkeys((test.params["query"], test.params["shop"]) for test in selected)
     pool = ThreadPoolExecutor(max_workers=5)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -39,7 +39,9 @@ def product(seq: int, id: int | None, **fields) -> dict:
     }
 
 
-def cart(seq: int, id: int | None, *entries: tuple | None, version: int | None = 0, **fields) -> dict:
+def cart(
+    seq: int, id: int | None, *entries: tuple | None, version: int | None = 0, **fields
+) -> dict:
     """A sound cart record with entries of (product id, quantity), but for the given fields."""
     return {
         "seq": seq,

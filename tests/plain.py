@@ -88,11 +88,15 @@ def warehouse_rows(feeds: dict[str, list[dict]], through_csv: bool = False) -> l
         first_products.setdefault(record.get("id"), record)
     tables = {
         "products": map(_product, first_products.values()),
-        "carts": (_line(cart, e or {}) for cart in feeds["carts"] for e in cart.get("products") or []),
+        "carts": (
+            _line(cart, entry or {})
+            for cart in feeds["carts"]
+            for entry in cart.get("products") or []
+        ),
         "users": map(_user, feeds["users"]),
     }
     rows = [
-        (name, *(row.get(column) if column in CLEAN[name].names else None for column in STACKED_COLUMNS))
+        (name, *(row.get(key) if key in CLEAN[name].names else None for key in STACKED_COLUMNS))
         for name, table in tables.items()
         for row in table
     ]

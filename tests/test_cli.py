@@ -24,10 +24,10 @@ def test_refresh_and_report(spark, run, tmp_path):
         page(2, "carts", [cart(0, 1, (1, 2.0), (2, 5.0))]),
     ]
     land(tmp_path, api_pages=pages)
-    counts = run(f"refresh --source {tmp_path} --warehouse catalog:cli_shop")
+    counts = run(f"refresh --source {tmp_path} --warehouse catalog:cli")
     assert counts["loaded"] == {"products": 2, "carts": 2, "users": 0}
 
-    stored = run(f"report --name order_quantities --warehouse catalog:cli_shop --output {tmp_path}/o")
+    stored = run(f"report --name order_quantities --warehouse catalog:cli --output {tmp_path}/o")
     assert run(f"folders --table {tmp_path}/o") == {"current": stored["folders"], "superseded": []}
     report = spark.read.parquet(*stored["folders"]).orderBy("position")
     assert rows_of(report) == [(1, 2, 5, 2, "Mug 2"), (2, 1, 2, 1, "Mug 1")]
@@ -39,7 +39,8 @@ def test_check_and_merge(run, tmp_path, warehouse):
     sizes = run(f"check --landing {tmp_path} --output {tmp_path}/checked")
     assert sizes["users"] == {"accepted": 1, "quarantined": 1}
     run(f"merge --entity users --landing {tmp_path} --warehouse-dir {warehouse.root}")
-    assert rows_of(warehouse.read("users").select("email", "phone")) == [("user1@shop.example", "777")]
+    merged = warehouse.read("users").select("email", "phone")
+    assert rows_of(merged) == [("user1@shop.example", "777")]
 
 
 def test_names_are_listed_and_unknown_ones_refused(run):

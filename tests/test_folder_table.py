@@ -49,6 +49,8 @@ def test_replacing_partitions_can_empty_them_and_spares_the_others(spark, tmp_pa
     assert_same_rows(stored.read(), [("a", 1), ("b", 20), ("d", 4)])
     assert stored.read(["a"]).inputFiles() == spared
     assert stored.superseded() == []
+    with pytest.raises(ValueError, match="partitions"):
+        FolderTable(spark, str(tmp_path)).append(numbers(spark, ("a", 5)))
 
 
 @pytest.mark.parametrize("divided", [False, True])

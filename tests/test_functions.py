@@ -96,7 +96,8 @@ def test_calendar_units_are_utc_in_any_session_and_before_1970(spark_at_scale):
         parts = (dates.utc_hour, dates.utc_day, dates.utc_month, dates.month_label)
         return F.struct(*(part(instant).alias(part.__name__) for part in parts))
 
-    (found,) = apply(spark_at_scale, units, "timestamp", [datetime(1969, 12, 31, 23, 59, tzinfo=UTC)])
+    before_epoch = datetime(1969, 12, 31, 23, 59, tzinfo=UTC)
+    (found,) = apply(spark_at_scale, units, "timestamp", [before_epoch])
     assert found == {
         "utc_hour": datetime(1969, 12, 31, 23, tzinfo=UTC),
         "utc_day": date(1969, 12, 31),

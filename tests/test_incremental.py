@@ -8,7 +8,7 @@ from tests.landing import at, cart, product, records, table
 from tillworks.plans.cleaning.rules import clean_products
 from tillworks.plans.incremental import cart_lines, prices
 from tillworks.plans.incremental.product_totals import TOTALS_TABLE, update_product_totals
-from tillworks.plans.incremental.updates import JOBS
+from tillworks.plans.incremental.updates import UPKEEP
 from tillworks.sources.landing import read_landed
 
 JANUARY, FEBRUARY, MARCH = (f"2024-0{month}-10T00:00:00Z" for month in (1, 2, 3))
@@ -24,7 +24,7 @@ def load(warehouse, *carts):
 
 @pytest.mark.parametrize("entity", ["products", "users"])
 def test_updates_may_come_newest_first_and_twice(spark, shops, warehouse, entity):
-    _, load_table, updates_name, merge_updates = JOBS[entity]
+    _, load_table, updates_name, merge_updates = UPKEEP[entity]
     load_table(read_landed(spark, shops["awkward"], f"raw_{entity}"), warehouse)
     updates = read_landed(spark, shops["awkward"], updates_name)
     recent = F.col("fetched_at") > at(days=1)
@@ -38,7 +38,8 @@ def test_updates_may_come_newest_first_and_twice(spark, shops, warehouse, entity
     assert_same_rows(warehouse.read(entity), merged)
 
     quarantined = warehouse.read(f"quarantined_{updates_name}")
-    assert_same_rows(quarantined.select("seq"), updates.where("id IS NULL").select("seq").distinct())
+    without_id = updates.where("id IS NULL").select("seq").distinct()
+    assert_same_rows(quarantined.select("seq"), without_id)
     assert "password" not in quarantined.columns + merged.columns
 
 

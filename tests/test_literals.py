@@ -42,7 +42,8 @@ def test_any_text_survives_in_both_directions(spark, texts):
 
 
 def test_escapes_that_only_people_write(spark):
-    (name,) = decode(spark, [r"{'firstname': '\0\47\101\a\v\d', 'lastname': '\U00000027\\x41'}"], NAME)
+    cell = r"{'firstname': '\0\47\101\a\v\d', 'lastname': '\U00000027\\x41'}"
+    (name,) = decode(spark, [cell], NAME)
     assert name == {"firstname": "\0'A\a\v\\d", "lastname": "'\\x41"}
 
 

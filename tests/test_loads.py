@@ -1,7 +1,6 @@
 """The direct, staged and streamed loads: their rows, side outputs and behaviour after failures."""
 
 import math
-from pathlib import Path
 
 import pytest
 
@@ -12,7 +11,7 @@ from tests.landing import PASSWORD, START, cart, land, landed_rows, page, produc
 from tillworks.plans.cleaning.rules import clean_all
 from tillworks.plans.etl import restart, stages
 from tillworks.plans.etl.cells import CHECKED_COLUMNS
-from tillworks.plans.etl.new_columns import column_names, new_column_fill
+from tillworks.plans.etl.new_columns import clean_with_new_columns, column_names, new_column_fill
 from tillworks.plans.etl.refresh import AUDIT_TABLE, run_refresh, stacked
 from tillworks.schemas import ENTITIES
 from tillworks.sources.folder_table import FolderTable
@@ -59,22 +58,33 @@ def test_a_refresh_replaces_the_tables_and_adds_to_the_audit(spark, source, ware
 
 def test_new_fields_become_columns_whatever_their_names_and_types(spark, tmp_path, warehouse):
     products = """[{"id": 1, "stock": 0, "Stock": "low", "a.b `c`": [], "TITLE": "x", "seq": 1},
-                   {"id": 1, "late": 1}, {"id": 2, "stock": 1, "stock": {"left": 4}, "none": null}]"""
+                   {"id": 1, "late": 1},
+                   {"id": 2, "stock": 1, "stock": {"left": 4}, "none": null}]"""
     pages = [page(1, "products", products), page(2, "users", [user(0, 1, Password=PASSWORD)])]
     run_refresh(spark, land(tmp_path, api_pages=pages), warehouse.root, keep_new_columns=True)
 
     stored = warehouse.read("products")
-    assert_same_rows(stored.select("id", "Stock", "stock_2"), [(1, "low", "0"), (2, None, '{"left":4}')])
+    stock = [(1, "low", "0"), (2, None, '{"left":4}')]
+    assert_same_rows(stored.select("id", "Stock", "stock_2"), stock)
     fill = [("stock", 2, 2), ("Stock", 1, 2), ("a.b `c`", 1, 2), ("seq", 1, 2)]
     assert_same_rows(new_column_fill(stored, "products"), fill)
     assert PASSWORD not in str(rows_of(warehouse.read("users")))
 
 
+def test_keys_beyond_the_widest_table_are_kept_and_counted_too(spark):
+    body = '[{"id": 1, "a": 1, "b": 2, "c": null}, {"id": 2, "a": 3, "other_new_fields": 4}]'
+    pages = records(spark, "api_pages", [page(1, "users", body)])
+    users = clean_with_new_columns(pages, "users", max_columns=1)
+    assert users.columns[-2:] == ["a", "other_new_fields"]
+    fill = [("a", 2, 2), ("b", 1, 2), ("other_new_fields", 1, 2)]
+    assert_same_rows(new_column_fill(users, "users"), fill)
+
+
 def test_numbered_column_names_avoid_real_keys():
     assert column_names(["a", "A", "a_2", ""]) == {"": "_2", "A": "A", "a": "a_3", "a_2": "a_2"}
 
 
-def test_a_restart_redoes_only_the_step_that_failed(spark, source, tmp_path, warehouse, monkeypatch):
+def test_a_restart_redoes_only_the_failed_step(spark, source, tmp_path, warehouse, monkeypatch):
     def run():
         return restart.run_staged_refresh(spark, source, str(tmp_path / "run"), warehouse.root)
 
@@ -157,8 +167,10 @@ def test_nested_cells_are_listed_value_by_value(result, data_dir):
         if isinstance(value, dict | list):
             for step, item in value.items() if isinstance(value, dict) else enumerate(value, 1):
                 yield from leaves(item, f"{path}.{step}")
+        elif isinstance(value, str):
+            yield path, value, None, True
         elif value is not None:
-            yield (path, value, None, True) if isinstance(value, str) else (path, None, value * 1.0, True)
+            yield path, None, float(value), True
 
     wanted = []
     for entity, columns in plain.NESTED_CELLS.items():
@@ -202,7 +214,8 @@ def test_a_refusal_leaves_earlier_exports_untouched(spark, tmp_path):
         return stages.run_strict_transform(spark, snapshots, str(tmp_path)).published
 
     assert gate("4.50")
-    files = sorted(Path(tmp_path).rglob("*"))
+    files = sorted(tmp_path.rglob("*"))
     assert not gate("4,50")
-    assert sorted(Path(tmp_path).rglob("*")) == files
-    assert rows_of(stages.read_exports(spark, str(tmp_path))["products"].select("price")) == [(4.5,)]
+    assert sorted(tmp_path.rglob("*")) == files
+    exported = stages.read_exports(spark, str(tmp_path))["products"]
+    assert rows_of(exported.select("price")) == [(4.5,)]

@@ -33,7 +33,8 @@ def lines_with(data_dir, *columns):
 def small_catalog(spark, category_of_first, price_of_first):
     mugs = [(i, "MUG", None, "kitchen", 10.0 + i) for i in range(1, 9)]
     bikes = [(i, None, "A bike", "cycles", 400.0 + i) for i in range(9, 15)]
-    return table(spark, PRODUCTS, [(0, "Mug", "", category_of_first, price_of_first), *mugs, *bikes])
+    first = (0, "Mug", "", category_of_first, price_of_first)
+    return table(spark, PRODUCTS, [first, *mugs, *bikes])
 
 
 @on(MODELS, "empty")
@@ -44,7 +45,8 @@ def test_nothing_to_learn_from_gives_no_rows(result):
 @on("predict_category", "medium", "awkward")
 def test_categories_are_mostly_right(result, data_dir):
     found = result.to_pandas()
-    assert_same_rows(result.select(["id"]), expected(data_dir, "clean_products").select(["id"]).drop_null())
+    ids = expected(data_dir, "clean_products").select(["id"]).drop_null()
+    assert_same_rows(result.select(["id"]), ids)
     labelled = found.dropna(subset="category")
     assert found.predicted_category.isin(labelled.category).all()
     assert found.confidence.between(0, 1).all()
@@ -97,7 +99,8 @@ def test_segments_are_tight_and_numbered_by_spending(result, data_dir):
     figures = result.drop_columns("segment")
     assert_same_rows(figures, expected(data_dir, "user_rfm_scores").select(figures.column_names))
     logs = np.log1p(figures.to_pandas().to_numpy()[:, 1:].clip(min=0))
-    points, segments = (logs - logs.mean(axis=0)) / logs.std(axis=0), result["segment"].to_numpy() - 1
+    points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
+    segments = result["segment"].to_numpy() - 1
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (np.diff(means[:, 2]) >= 0).all()

@@ -26,7 +26,8 @@ def test_only_complete_arrays_of_objects_give_records(spark):
 def test_a_mistyped_field_costs_neither_its_record_nor_its_neighbours(spark):
     body = """[{"id": {"a": 1}, "products": [1, {"productId": 9}], "userId": 1},
                {"id": 2, "products": {"productId": 9}, "userId": 2},
-               {"id": 3, "id": 4, "products": [{"quantity": "2.5"}, {"productId": 9, "quantity": []}]}]"""
+               {"id": 3, "id": 4,
+                "products": [{"quantity": "2.5"}, {"productId": 9, "quantity": []}]}]"""
     found = read_records(records(spark, "api_pages", [page(1, "carts", body)]), "carts")
     entries = [{"productId": None, "quantity": 2.5}, {"productId": 9, "quantity": None}]
     wanted = [(None, 1, None), (2, 2, None), (4, None, entries)]
@@ -64,7 +65,9 @@ def test_only_passing_failures_are_tried_again(monkeypatch, statuses, outcome):
 
     def refuse(request, timeout):
         status = next(answers)
-        raise HTTPError(request.full_url, status, "", {}, io.BytesIO(b"no")) if status else TimeoutError
+        if status is None:
+            raise TimeoutError
+        raise HTTPError(request.full_url, status, "", {}, io.BytesIO(b"no"))
 
     monkeypatch.setattr(service, "urlopen", refuse)
     monkeypatch.setattr(service, "RETRY_PAUSES_SECONDS", (0, 0))

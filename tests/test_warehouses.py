@@ -48,6 +48,16 @@ def test_only_absent_tables_are_created(spark, any_warehouse):
         assert created.isEmpty()
 
 
+@pytest.mark.parametrize("any_warehouse", ["folder", "database"], indirect=True)
+def test_no_table_is_replaced_unless_all_can_be(spark, any_warehouse):
+    any_warehouse.load("first", spark.range(1))
+    failing = spark.range(1).selectExpr("CAST(raise_error('disk full') AS BIGINT) AS id")
+    with pytest.raises(Exception, match="disk full"):
+        any_warehouse.replace_all({"first": spark.range(5), "second": failing})
+    assert_same_rows(any_warehouse.read("first"), [(0,)])
+    assert not any_warehouse.exists("second")
+
+
 def test_rows_doubled_by_a_repeated_task_never_reach_the_database_table(spark):
     class Stuttering(DatabaseWarehouse):
         repeats = 0

@@ -65,7 +65,9 @@ def fetch(spark: SparkSession, service: str, landing: str, pages: int | None = N
     land_pages(fetch_pages(spark, service, pages), landing)
 
 
-def refresh(spark: SparkSession, source: str, warehouse: str, keep_new_columns: bool = False) -> dict:
+def refresh(
+    spark: SparkSession, source: str, warehouse: str, keep_new_columns: bool = False
+) -> dict:
     """Read the three feeds, clean them and replace the warehouse tables."""
     return run_refresh(spark, source, warehouse, keep_new_columns)
 
@@ -192,8 +194,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
             if name != "spark":
-                required = parameter.default is parameter.empty
-                options.add_argument(f"--{name.replace('_', '-')}", required=required, **OPTIONS[name])
+                flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
+                options.add_argument(flag, required=required, **OPTIONS[name])
     return parser
 
 

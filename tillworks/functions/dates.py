@@ -1,4 +1,4 @@
-"""Instants and UTC calendar units, computed from epoch offsets so no session zone can shift them."""
+"""Instants and UTC calendar units, computed from epoch offsets so no session zone shifts them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -74,11 +74,18 @@ def run_report(name: str, warehouse: Warehouse, cutoff: date) -> DataFrame:
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions of ``(spark, data_dir)`` in every ``queries`` module, by name."""
-    found = {}
-    for info in pkgutil.walk_packages(tillworks.__path__, "tillworks."):
-        if info.name.endswith(".queries"):
-            for name, member in vars(importlib.import_module(info.name)).items():
-                defined_here = inspect.isfunction(member) and member.__module__ == info.name
-                if defined_here and name[0] != "_" and member.__annotations__["return"] is DataFrame:
-                    found[name] = member
-    return found
+    modules = pkgutil.walk_packages(tillworks.__path__, "tillworks.")
+    return {
+        name: function
+        for module in (info.name for info in modules if info.name.endswith(".queries"))
+        for name, function in inspect.getmembers(importlib.import_module(module), _is_query)
+    }
+
+
+def _is_query(member: object) -> bool:
+    return (
+        inspect.isfunction(member)
+        and member.__module__.endswith(".queries")
+        and not member.__name__.startswith("_")
+        and inspect.signature(member).return_annotation is DataFrame
+    )

@@ -1 +1 @@
-"""Algorithms on undirected graphs, given as tables of edges between whole numbers ``a`` and ``b``."""
+"""Algorithms on undirected graphs, given as tables of edges between the ids ``a`` and ``b``."""

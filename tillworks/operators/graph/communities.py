@@ -15,7 +15,7 @@ from tillworks.operators.lineage import store, store_measured
 
 
 def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
-    """Each ``node`` of the ``weight``-ed edges, with its community's ``first_node`` and ``n_nodes``.
+    """Each ``node`` of the weighted edges, with its community's ``first_node`` and ``n_nodes``.
 
     Merging ends once a pass adds under ``min_gain`` to the modularity; one that loses is undone.
     """

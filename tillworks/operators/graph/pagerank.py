@@ -12,7 +12,7 @@ from tillworks.operators.tables import union_all
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
-    """Each ``node`` of the ``weight``-ed edges with its ``degree``, ``strength`` and ``score``.
+    """Each ``node`` of the weighted edges with its ``degree``, ``strength`` and ``score``.
 
     Scores sum to 1. If no score moves by more than some share of the base score in a step, none is
     off by more than that share of its true value; the loop ends when the share is ``tolerance``.

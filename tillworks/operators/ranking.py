@@ -40,7 +40,7 @@ def with_running_totals(rows: DataFrame, order: Order, **amounts: Column) -> Dat
 
 
 def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows in ``order``, led by their ``position``. Each task sends ``k`` at most."""
+    """The first ``k`` rows in ``order``, led by their ``position``. No task sends more."""
     position = F.row_number().over(Window.orderBy(*order)).cast("long")
     return rows.orderBy(*order).limit(k).select(position.alias("position"), *rows.columns)
 

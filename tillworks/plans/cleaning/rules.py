@@ -94,7 +94,7 @@ def cart_lines(carts: DataFrame, *carried: Column | str, keep_empty: bool = Fals
         F.struct(*carried).alias("carried"),
         "products",
     )
-    # For an inner explode Spark would add a filter on the list, and decode a text list again for it.
+    # For an inner explode Spark would add a filter on the list, which decodes a text list again.
     entries = heads.select("*", F.posexplode_outer("products").alias("index", "entry"))
     return entries.where(F.col("index").isNotNull() | keep_empty).select(
         "cart_id",

@@ -64,7 +64,9 @@ def rolling_active_users(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30))
     )
 
 
-def approx_cart_value_quantiles(carts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def approx_cart_value_quantiles(
+    carts: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Per month: the number of dated cart totals, and percentiles of their value."""
     shares = [percent / 100 for percent in percents]
     return (
@@ -96,7 +98,7 @@ def approx_top_products(
             F.count("*").alias("n_lines"),
         )
     )
-    # A constant key keeps tasks without rows from sending a blank sketch, which Spark cannot encode.
+    # A constant key keeps idle tasks from sending a blank sketch, which Spark cannot encode.
     whole = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n_lines").alias("total_lines"),

@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 from tillworks.operators.lineage import pin
 from tillworks.plans.cleaning.rules import CLEANERS
 from tillworks.schemas import CLEAN, SOURCE
-from tillworks.sources.pages import read_records
+from tillworks.sources.pages import ALL_FIELDS, read_records
 
 # Carts are rebuilt line by line, so their undeclared fields have no place to go.
 OPEN_ENTITIES = ("products", "users")
 
-# A feed with more new keys than this uses keys as data. The load fails rather than follow it.
+# A feed may use keys as data. Those beyond its commonest this many share one column of JSON text.
 MAX_NEW_COLUMNS = 1_000
 
 SENT = "sent_fields"
+OVERFLOW = "other_new_fields"
 
 
 def clean_with_new_columns(
-    pages: DataFrame, entity: str, loaded_at: datetime | None = None
+    pages: DataFrame,
+    entity: str,
+    loaded_at: datetime | None = None,
+    max_columns: int = MAX_NEW_COLUMNS,
 ) -> DataFrame:
     """An entity's clean rows, plus one column per top-level key that no schema declares."""
     declared = {name.lower() for name in (*SOURCE[entity].names, *CLEAN[entity].names)}
@@ -33,22 +37,21 @@ def clean_with_new_columns(
     sent = read_records(pages, entity, all_fields=SENT)
     records = pin(sent.withColumn(SENT, undeclared).drop("password"))
 
-    keys = records.select(F.explode(F.map_keys(SENT))).distinct().take(MAX_NEW_COLUMNS + 1)
-    if len(keys) > MAX_NEW_COLUMNS:
-        raise ValueError(f"the {entity} feed has more than {MAX_NEW_COLUMNS} undeclared keys")
-    names = column_names(key for (key,) in keys)
-    cleaned = CLEANERS[entity](records, loaded_at)
-    return cleaned.select(
-        *CLEAN[entity].names,
-        *(F.col(SENT)[key].alias(name, metadata={"key": key}) for key, name in names.items()),
-    )
+    uses = records.select(F.explode(SENT)).groupBy("key").count()
+    keys = [key for key, _ in uses.orderBy(F.desc("count"), "key").take(max_columns + 1)]
+    names = column_names(keys[:max_columns])
+    extras = [F.col(SENT)[key].alias(name, metadata={"key": key}) for key, name in names.items()]
+    if len(keys) > max_columns:
+        others = F.map_filter(SENT, lambda key, _: ~key.isin(*names))
+        extras.append(F.to_json(others).alias(OVERFLOW))
+    return CLEANERS[entity](records, loaded_at).select(*CLEAN[entity].names, *extras)
 
 
 def column_names(keys: Iterable[str]) -> dict[str, str]:
     """A column for each key: the key itself, numbered if it differs from another only in case."""
     keys = sorted(keys)
     reserved = {key.lower() for key in keys}
-    names, taken = {}, {""}
+    names, taken = {}, {"", OVERFLOW}
     for key in keys:
         name = key
         if name.lower() in taken:
@@ -60,15 +63,18 @@ def column_names(keys: Iterable[str]) -> dict[str, str]:
 
 
 def new_column_fill(table: DataFrame, entity: str) -> DataFrame:
-    """How many of a stored table's rows have a value in each extra column that has any."""
-    fill = [
-        F.struct(
-            F.lit(field.metadata.get("key", field.name)).alias("column_name"),
-            F.count(f"`{field.name.replace('`', '``')}`").alias("n_filled"),
-            F.count("*").alias("n_rows"),
-        )
-        for field in table.schema
-        if field.name not in CLEAN[entity].names
-    ]
-    counts = F.array(*fill).cast("array<struct<column_name:string, n_filled:long, n_rows:long>>")
-    return table.agg(counts.alias("counts")).select(F.inline("counts")).where("n_filled > 0")
+    """For each new field with any value in a stored table, how many of its rows have one."""
+    fields = [F.create_map().cast(ALL_FIELDS)]
+    for column in table.schema:
+        value = F.col(f"`{column.name.replace('`', '``')}`")
+        if column.name == OVERFLOW:
+            fields.append(F.from_json(value, ALL_FIELDS))
+        elif column.name not in CLEAN[entity].names:
+            fields.append(F.create_map(F.lit(column.metadata.get("key", column.name)), value))
+    return (
+        table.select(F.explode(F.map_concat(*fields)).alias("column_name", "value"))
+        .dropna()
+        .groupBy("column_name")
+        .agg(F.count("*").alias("n_filled"))
+        .withColumn("n_rows", table.agg(F.count("*")).scalar())
+    )

@@ -62,7 +62,7 @@ def load_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take raw snapshots of the pages; show each stored record's place, a text and a nested value."""
+    """Snapshot the pages as CSV; show each stored record's place, a text and a nested value."""
     snapshot_dir = new_workspace(spark, "snapshots")
     stages.run_extract(spark, data_dir, snapshot_dir)
     nested_value = {
@@ -92,7 +92,7 @@ def staged_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back the raw feeds up as CSV and restore them; show a text and nested values of each record."""
+    """Back the raw feeds up as CSV and restore them; show each record's text and nested values."""
     feeds, snapshot_dir = read_entities(spark, data_dir, "raw"), new_workspace(spark, "snapshots")
     stages.write_snapshots(spark, feeds, snapshot_dir)
     product_ids = F.array_join(F.col("products.productId").cast("array<string>"), ",")

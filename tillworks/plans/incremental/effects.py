@@ -13,7 +13,7 @@ from tillworks.plans.incremental.prices import observed_prices
 def price_change_effect(
     products: DataFrame, updates: DataFrame, lines: DataFrame, days: int = 28
 ) -> DataFrame:
-    """Each day that a product ended at a new price, with its units in the ``days`` before and after.
+    """Each day that a product ended at a new price, with its units in the ``days`` either side.
 
     The day itself counts on neither side. Prices and sales are reduced to days first, so a
     product's window holds no more rows than the calendar.
@@ -53,7 +53,8 @@ def edited_products(changes: DataFrame) -> DataFrame:
     replaced = F.col("change") == "removed"
     units = F.coalesce("quantity", F.lit(0))
     per_cart = changes.groupBy("cart_id", "product_id").agg(
-        F.sum(F.when(replaced, units)).alias("before"), F.sum(F.when(~replaced, units)).alias("after")
+        F.sum(F.when(replaced, units)).alias("before"),
+        F.sum(F.when(~replaced, units)).alias("after"),
     )
     known = changes.where(replaced).select("cart_id").distinct()
     before, after = F.col("before"), F.col("after")

@@ -1,6 +1,6 @@
 """What a replacing load forgets: how the catalog changed, and what things cost at the time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_day
@@ -101,34 +101,15 @@ def revenue_at_order_price(products: DataFrame, updates: DataFrame, lines: DataF
         F.col("seen_at").alias("at"),
         cents(F.col("price")).alias("set_to"),
     )
-    timeline = union_all([sold, prices]).withColumn("day", utc_day("at"))
-
-    # A price seen at the very instant of an order applies to it, and null n_lines sorts first.
-    in_day = Window.partitionBy("product_id", "day").orderBy("at", "n_lines")
     earlier_days = (
         Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     )
-
-    def before_any_change(amount: str) -> Column:
-        return total(F.when(F.col("price").isNull(), F.col(amount)))
-
-    days = (
-        timeline.withColumn("price", F.last("set_to", ignorenulls=True).over(in_day))
-        .groupBy("product_id", "day")
-        .agg(
-            total("n_lines").alias("n_lines"),
-            total("units").alias("units"),
-            total(F.col("units") * F.col("price")).alias("later_cents"),
-            before_any_change("n_lines").alias("early_lines"),
-            before_any_change("units").alias("early_units"),
-            F.coalesce(F.max_by("price", "at"), F.max("price")).alias("closing"),
-        )
-        .withColumns(
-            {
-                "opening": F.last("closing", ignorenulls=True).over(earlier_days),
-                "catalog": F.max(F.when(F.col("day").isNull(), F.col("closing"))).over(earlier_days),
-            }
-        )
+    catalog_price = F.when(F.col("day").isNull(), F.col("closing"))
+    days = _daily_totals(union_all([sold, prices])).withColumns(
+        {
+            "opening": F.last("closing", ignorenulls=True).over(earlier_days),
+            "catalog": F.max(catalog_price).over(earlier_days),
+        }
     )
     early_cents = total(F.col("early_units") * F.col("opening"))
     return (
@@ -143,7 +124,27 @@ def revenue_at_order_price(products: DataFrame, updates: DataFrame, lines: DataF
     )
 
 
+def _daily_totals(timeline: DataFrame) -> DataFrame:
+    """Per product and day: the early lines before any new price, and the later ones' revenue."""
+    # A price seen at the very instant of an order applies to it, and null n_lines sorts first.
+    in_day = Window.partitionBy("product_id", "day").orderBy("at", "n_lines")
+    early = F.col("price").isNull()
+    return (
+        timeline.withColumn("day", utc_day("at"))
+        .withColumn("price", F.last("set_to", ignorenulls=True).over(in_day))
+        .groupBy("product_id", "day")
+        .agg(
+            total("n_lines").alias("n_lines"),
+            total("units").alias("units"),
+            total(F.when(early, F.col("n_lines"))).alias("early_lines"),
+            total(F.when(early, F.col("units"))).alias("early_units"),
+            total(F.col("units") * F.col("price")).alias("later_cents"),
+            F.coalesce(F.max_by("price", "at"), F.max("price")).alias("closing"),
+        )
+    )
+
+
 def _with_neighbour(rows: DataFrame, offset: int, column: str, name: str) -> DataFrame:
     """Add ``name``: the ``column`` of the row ``offset`` positions on, if it has the same id."""
-    shifted = rows.select("id", (F.col("position") - offset).alias("position"), F.col(column).alias(name))
+    shifted = rows.select("id", F.col("position") - offset, column).toDF("id", "position", name)
     return rows.join(shifted, ["id", "position"], "left")

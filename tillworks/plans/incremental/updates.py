@@ -1,20 +1,33 @@
 """The incremental load: bring one entity's table up to date from a landing folder."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
 from tillworks.plans.incremental import cart_lines, dimensions
 from tillworks.plans.incremental.product_totals import update_product_totals
 from tillworks.sources.landing import read_landed
 from tillworks.sources.warehouse import FolderWarehouse
 
-# Per entity: its stored table, how that is first loaded, its landed updates and how they merge.
-JOBS = {
-    "products": (
-        "products",
-        dimensions.load_products,
-        "product_updates",
-        dimensions.merge_product_updates,
+
+class Upkeep(NamedTuple):
+    """A stored table, how it is first loaded, its landed updates and how those are merged."""
+
+    table: str
+    load: Callable[[DataFrame, FolderWarehouse], object]
+    updates: str
+    merge: Callable[[DataFrame, FolderWarehouse], object]
+
+
+UPKEEP = {
+    "products": Upkeep(
+        "products", dimensions.load_products, "product_updates", dimensions.merge_product_updates
+    ),
+    "users": Upkeep("users", dimensions.load_users, "user_updates", dimensions.merge_user_updates),
+    "carts": Upkeep(
+        "cart_lines", cart_lines.load_cart_lines, "cart_updates", cart_lines.merge_cart_edits
     ),
-    "users": ("users", dimensions.load_users, "user_updates", dimensions.merge_user_updates),
-    "carts": ("cart_lines", cart_lines.load_cart_lines, "cart_updates", cart_lines.merge_cart_edits),
 }
 
 
@@ -23,9 +36,9 @@ def apply_updates(entity: str, data_dir: str, warehouse: FolderWarehouse) -> Non
 
     For carts, the stored units per product follow. Running it again changes nothing.
     """
-    table, load, updates, merge = JOBS[entity]
-    if not warehouse.exists(table):
-        load(read_landed(warehouse.spark, data_dir, f"raw_{entity}"), warehouse)
-    merge(read_landed(warehouse.spark, data_dir, updates), warehouse)
+    upkeep = UPKEEP[entity]
+    if not warehouse.exists(upkeep.table):
+        upkeep.load(read_landed(warehouse.spark, data_dir, f"raw_{entity}"), warehouse)
+    upkeep.merge(read_landed(warehouse.spark, data_dir, upkeep.updates), warehouse)
     if entity == "carts":
         update_product_totals(warehouse)

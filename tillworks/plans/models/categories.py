@@ -83,8 +83,8 @@ def _with_commonest_category(labels: DataFrame) -> DataFrame:
     tallies = leaders.withColumn("out_of", counts.agg(F.sum("count")).scalar()).agg(_tallies())
 
     def option(tally: Column) -> Column:
-        share = _share_among_others(tally, 0)
-        return F.when(share > 0, F.struct(share.alias("share"), tally["candidate"].alias("candidate")))
+        share, candidate = _share_among_others(tally, 0), tally["candidate"]
+        return F.when(share > 0, F.struct(share.alias("share"), candidate.alias("candidate")))
 
     return labels.withColumn("tallies", tallies.scalar()).withColumn(
         "commonest", F.array_max(F.transform("tallies", option))

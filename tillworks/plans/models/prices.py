@@ -6,7 +6,7 @@ id, and each fold is estimated by a model that has seen only the others.
 
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import total
@@ -39,7 +39,7 @@ def estimate_price(products: DataFrame, n_folds: int = 3) -> DataFrame:
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES)
 
-    def training_labels(fold: int):
+    def training_labels(fold: int) -> Column:
         label = F.when(F.col("fold") != fold, F.col("label"))
         return F.struct(F.count(label), F.min(label), F.max(label))
 

@@ -18,7 +18,8 @@ def profile(records: DataFrame) -> DataFrame:
     with many values spreads over all tasks, and one with few collapses before the shuffle.
     """
     lists = [field.name for field in records.schema if isinstance(field.dataType, ArrayType)]
-    levels = [records.drop(*lists), *(records.select(F.explode(name).alias(name)) for name in lists)]
+    entries = [records.select(F.explode(name).alias(name)) for name in lists]
+    levels = [records.drop(*lists), *entries]
     values = union_all(map(_values, levels))
     counts = values.groupBy(*values.columns).count()
 

@@ -43,7 +43,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, blank and distinct values in every source field of the raw feeds but the password."""
+    """Missing, blank and distinct values in every field of the raw feeds but the password."""
     profiles = {
         entity: profile(records.drop("seq", "fetched_at", "password"))
         for entity, records in read_entities(spark, data_dir, "raw").items()

@@ -128,7 +128,7 @@ def revenue_by_city(products: DataFrame, lines: DataFrame, users: DataFrame) ->
 
     Cities are compared stripped and lower-cased, and those without a name form one null group.
     """
-    homes = users.select(F.col("id").alias("user_id"), empty_to_null(normalize("city")).alias("city"))
+    homes = users.select("id", empty_to_null(normalize("city"))).toDF("user_id", "city")
     bought = lines.select("user_id", "cart_id", "product_id", "quantity")
     sales = (
         lookup(priced_lines(products, bought), homes, "user_id", "inner")

@@ -78,7 +78,7 @@ def unordered_products(products: DataFrame, lines: DataFrame, days: int = 90) ->
 
 
 def rating_and_demand(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per category: mean units of high-rated and other products, and how rating and units relate."""
+    """Per category: mean units of high-rated and other products, and how units follow ratings."""
     sold = lines.groupBy(F.col("product_id").alias("id")).agg(total("quantity").alias("units"))
     rated = pin(
         products.select("id", "category", "rating_rate", "high_rated")

@@ -68,7 +68,7 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those SQL settings that the session has not chosen itself."""
+    """For the length of a block, apply the SQL settings that the session has not chosen."""
     with _SETTINGS_LOCK:
         added = [key for key in settings if spark.conf.get(key, None) is None]
         for key in added:

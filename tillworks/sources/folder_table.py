@@ -13,7 +13,7 @@ A table has one writer at a time. Old folders are left for readers that still us
 """
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -46,8 +46,9 @@ class TableState:
 class FolderTable:
     """A table at ``path``, optionally divided by a short text label computed from each row.
 
-    With ``rebalance``, rows are shuffled before a divided write so that a small partition gets one
-    file and a hot one is split over many tasks. Without it every task writes to every partition.
+    Labels name folders and are listed in the note, so they must be few, as months are. With
+    ``rebalance``, rows are shuffled before a divided write so that a small partition gets one file
+    and a hot one is split over many tasks. Without it every task writes to every partition.
     """
 
     def __init__(
@@ -113,17 +114,21 @@ class FolderTable:
         state = self.state()
         dropped = state.folders if partitions is None else partitions
         kept = {label: names for label, names in state.folders.items() if label not in dropped}
-        return self._write(rows, state, kept, progress)
+        return self._write(rows, state, kept, progress)()
+
+    def prepare(self, rows: DataFrame) -> Callable[[], int]:
+        """Write ``rows`` unseen. Calling the result then completes ``replace`` in an instant."""
+        return self._write(rows, self.state(), {}, None)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> int:
         """Add ``rows``, matching columns by name; return their number."""
         state = self.state()
         if state.schema is not None:
             rows = conform(rows, StructType.fromJson(state.schema))
-        return self._write(rows, state, state.folders, progress)
+        return self._write(rows, state, state.folders, progress)()
 
     def compact(self) -> list[str]:
-        """Rewrite each partition that appends have scattered into one folder; return the new ones."""
+        """Gather each partition that appends have scattered; return the new folders."""
         state = self.state()
         name = _new_folder(state)
         gathered = {
@@ -164,13 +169,24 @@ class FolderTable:
 
     def _write(
         self, rows: DataFrame, state: TableState, kept: dict[str, list[str]], progress: int | None
-    ) -> int:
+    ) -> Callable[[], int]:
+        """Write the files of the next version, and return the step that makes it current."""
+        if kept and (self.partition is None) != (UNDIVIDED in kept):
+            raise ValueError(f"{self.path} was not opened with the partitions that it has")
         added, n_rows = self._write_files(rows, _new_folder(state))
         folders = kept | {label: [*kept.get(label, []), name] for label, name in added.items()}
-        progress = state.progress if progress is None else progress
-        schema = rows.schema.toNullable().jsonValue()
-        self._publish(TableState(state.version + 1, progress, folders, schema))
-        return n_rows
+        written = TableState(
+            version=state.version + 1,
+            progress=state.progress if progress is None else progress,
+            folders=kept if kept and not n_rows else folders,
+            schema=rows.schema.toNullable().jsonValue(),
+        )
+
+        def publish() -> int:
+            self._publish(written)
+            return n_rows
+
+        return publish
 
     def _write_files(self, rows: DataFrame, name: str) -> tuple[dict[str, str], int]:
         """Fill a new folder; return the folder of each partition label and the number of rows."""
@@ -200,7 +216,7 @@ def _new_folder(state: TableState) -> str:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Order and type ``rows`` as a stored table is. Absent columns are null; extra ones an error."""
+    """Order and type ``rows`` like a stored table. Absent columns are null; extra ones fail."""
     unknown = sorted(set(rows.columns) - set(schema.names))
     if unknown:
         raise ValueError(f"the stored table has no column {', '.join(unknown)}")

@@ -38,7 +38,7 @@ def failure_reason(status: Column) -> Column:
 
 
 def final_entries(fields: Column) -> Column:
-    """The (key, value) entries of an ``ALL_FIELDS`` map, a repeated key only with its last value."""
+    """The entries of an ``ALL_FIELDS`` map, a repeated key only with its last value."""
     return let(
         F.reverse(F.map_entries(fields)),
         lambda entries: F.filter(

@@ -2,6 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.operators.lineage import observe
 from tillworks.schemas import CLEAN, ENTITIES
-from tillworks.session import new_workspace
+from tillworks.session import new_workspace, side_by_side
 from tillworks.sources.folder_table import FolderTable, conform
 
 log = logging.getLogger(__name__)
@@ -36,12 +37,12 @@ class Warehouse(ABC):
         """All rows of a table."""
 
     @abstractmethod
-    def _create(self, name: str, schema: StructType) -> None:
-        """Create a table that is known to be absent."""
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace or create the tables, all at once if the store allows; return their sizes."""
 
     @abstractmethod
-    def _replace(self, name: str, rows: DataFrame) -> int:
-        """Give the table these columns and rows, whether or not it exists."""
+    def _create(self, name: str, schema: StructType) -> None:
+        """Create a table that is known to be absent."""
 
     @abstractmethod
     def _append(self, name: str, rows: DataFrame) -> int:
@@ -66,7 +67,7 @@ class Warehouse(ABC):
         if mode not in LOAD_MODES:
             raise ValueError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
         if mode == "replace" or not self.exists(name):
-            n_rows = self._replace(name, rows)
+            n_rows = self.replace_all({name: rows})[name]
         elif mode == "append":
             n_rows = self._append(name, conform(rows, self.read(name).schema))
         else:
@@ -97,12 +98,15 @@ class FolderWarehouse(Warehouse):
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        ready = side_by_side(
+            self.spark, lambda name: self.table(name).prepare(tables[name]), tables
+        )
+        return {name: publish() for name, publish in ready.items()}
+
     def _create(self, name: str, schema: StructType) -> None:
         self.table(name).create(schema)
 
-    def _replace(self, name: str, rows: DataFrame) -> int:
-        return self.table(name).replace(rows)
-
     def _append(self, name: str, rows: DataFrame) -> int:
         return self.table(name).append(rows)
 
@@ -121,12 +125,14 @@ class CatalogWarehouse(Warehouse):
     def read(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        return side_by_side(
+            self.spark, lambda name: self._save(name, tables[name], "overwrite"), tables
+        )
+
     def _create(self, name: str, schema: StructType) -> None:
         self.spark.catalog.createTable(f"{self.database}.{name}", schema=schema)
 
-    def _replace(self, name: str, rows: DataFrame) -> int:
-        return self._save(name, rows, "overwrite")
-
     def _append(self, name: str, rows: DataFrame) -> int:
         return self._save(name, rows, "append")
 

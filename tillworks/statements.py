@@ -8,7 +8,7 @@ import re
 from functools import cache
 from pathlib import Path
 
-USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
 
 
 def statement(name: str) -> str:
@@ -21,7 +21,7 @@ def with_dependencies(text: str) -> str:
     definitions = [f"{name} AS (\n{_text(name)})" for name in _dependencies(text)]
     if not definitions:
         return text
-    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{text})"
+    return USES.sub("", "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{text})")
 
 
 @cache

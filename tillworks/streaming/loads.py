@@ -16,6 +16,7 @@ from tillworks.plans.cleaning import rules
 from tillworks.plans.etl.ingest import QUARANTINED_PAGES, read_feeds, screen_pages
 from tillworks.schemas import ENTITIES, SOURCE
 from tillworks.session import side_by_side
+from tillworks.sources.folder_table import FolderTable
 from tillworks.streaming.runner import StreamRun
 
 DISTINCT_LINES = "distinct_cart_lines"
@@ -40,9 +41,7 @@ def keep_warehouse_current(run: StreamRun) -> None:
             if name == QUARANTINED_PAGES:
                 screen_pages(pages, partial(table.append, progress=batch))
             elif name == "products":
-                arrived = rules.stamp(rules.tidy_products(feeds[name]), loaded_at)
-                catalog = merged(table.read(), arrived, ["id"], rules.first_per_id)
-                table.replace(catalog, progress=batch)
+                _merge_products(table, rules.stamp(feeds[name], loaded_at), batch)
             else:
                 table.append(rules.CLEANERS[name](feeds[name], loaded_at), progress=batch)
 
@@ -51,11 +50,18 @@ def keep_warehouse_current(run: StreamRun) -> None:
     run.consume("refresh", run.stream("api_pages"), store_batch)
 
 
+def _merge_products(table: FolderTable, records: DataFrame, batch: int) -> None:
+    """Keep each id's first record. Most batches have no product, and leave the catalog alone."""
+    if not records.isEmpty():
+        catalog = merged(table.read(), rules.tidy_products(records), ["id"], rules.first_per_id)
+        table.replace(catalog, progress=batch)
+
+
 def load_distinct_carts(run: StreamRun) -> None:
     """Append the lines of each cart record to ``distinct_cart_lines`` the first time it arrives.
 
     The stored lines carry their record's fingerprint and are themselves the memory of what has
-    been seen, however long ago. Copies share their date, so only the months of a batch are searched.
+    been seen, however long ago. Copies share their date, so only a batch's months are searched.
     """
     table = run.warehouse.table(DISTINCT_LINES, month_label("date"))
     carts = run.stream("raw_carts").withColumn("record", fingerprint(SOURCE["carts"]))
