@@ -34,13 +34,13 @@ def test_lookup_equals_a_plain_join_for_hot_cold_null_and_unknown_keys(either_sp
     assert_same_rows(lookup(facts, dimension, "key", "left_anti"), unmatched)
 
 
-def test_lookup_spreads_a_hot_key_over_the_partitions(spark_at_scale):
+def test_lookup_spreads_even_identical_rows_of_a_hot_key(spark_at_scale):
     session = spark_at_scale.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 24)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    facts = session.range(30_000).withColumn("key", key)
+    facts = session.range(30_000, numPartitions=60).select(key.alias("key"))
     joined = lookup(facts, session.range(30_000).toDF("key"), "key")
     sizes = joined.groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 2.5 * 30_000 / 24

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillworks.functions.numbers import total
+from tillworks.operators.frequent import frequent_values
 from tillworks.operators.lineage import pin, pin_measured
+from tillworks.session import shuffle_partitions
 
-# The most frequent keys are salted. Every other key then holds under a thousandth of the rows.
-HOT_KEYS = 1_000
+# A hot key is cut into pieces of a quarter of a shuffle partition, so that pieces even out.
+PIECES_PER_PARTITION = 4
+
+# No piece is made smaller than this share of all rows; adaptive execution splits what is left.
+SMALLEST_PIECE = 1e-4
 
 SALT = "_salt"
 
@@ -30,7 +35,7 @@ def lookup(
 
     The dimension is measured first, unless it holds only numbers and the caller has counted that
     it has ``max_rows`` at most. If it fits the session's broadcast threshold, the facts are not
-    shuffled at all. Otherwise the rows of hot keys are spread over all partitions.
+    shuffled at all. Otherwise each hot key is spread over as many partitions as its rows fill.
     """
     if max_rows is None:
         dimension, fits = pin_and_weigh(dimension, dimension.columns)
@@ -39,7 +44,7 @@ def lookup(
     if fits:
         return facts.join(F.broadcast(dimension), key, how)
     hot = _hot_keys(facts, key)
-    return _spread(facts, hot).join(_replicate(dimension, hot), [key, SALT], how).drop(SALT)
+    return _salted_join(_spread(facts, key, hot), dimension, key, hot, how)
 
 
 @contextmanager
@@ -54,9 +59,10 @@ def repeated_lookup(
         yield lambda dimension: facts.join(F.broadcast(dimension), key)
         return
     hot = _hot_keys(facts, key)
-    placed = _spread(facts, hot).repartition(_salt_count(facts), key, SALT).persist()
+    n_partitions = shuffle_partitions(facts.sparkSession)
+    placed = _spread(facts, key, hot).repartition(n_partitions, key, SALT).persist()
     try:
-        yield lambda dimension: placed.join(_replicate(dimension, hot), [key, SALT]).drop(SALT)
+        yield lambda dimension: _salted_join(placed, dimension, key, hot, "inner")
     finally:
         placed.unpersist()
 
@@ -87,31 +93,39 @@ def fits_broadcast(spark: SparkSession, n_rows: int, n_fields: int, text_bytes:
 
 
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """The ``HOT_KEYS`` most frequent values of ``key``, null included."""
-    return pin(facts.groupBy(key).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(key))
-
+    """The hash of each key that is larger than one piece, null included, and its number of pieces.
 
-def _spread(facts: DataFrame, hot: DataFrame) -> DataFrame:
-    """Add a salt that divides the rows of each hot key, and is 0 for other keys.
-
-    The salt is a hash of the row, so a task that is run again sends every row the same way.
+    The sketch behind it has a fixed size, which bounds the table and makes it safe to broadcast.
     """
-    salt = F.pmod(F.hash(*facts.columns), _salt_count(facts))
-    return _with_salt(facts, hot, F.when(F.col("_hot"), salt).otherwise(0))
+    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    piece = max(1 / n_pieces, SMALLEST_PIECE)
+    found = frequent_values(facts, F.xxhash64(key), min_share=piece, error=piece / 2)
+    pieces = F.ceil(F.col("count") / F.col("total") / piece).cast("int")
+    return F.broadcast(pin(found.select(F.col("value").alias("_hash"), pieces.alias("_pieces"))))
 
 
-def _replicate(dimension: DataFrame, hot: DataFrame) -> DataFrame:
-    """Repeat the row of each hot key once for every salt that ``_spread`` can give."""
-    last_salt = F.when(F.col("_hot"), _salt_count(dimension) - 1).otherwise(0)
-    return _with_salt(dimension, hot, F.explode(F.sequence(F.lit(0), last_salt)))
+def _spread(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add a salt that divides the rows of each hot key into its pieces, and is 0 for other keys.
 
+    It hashes the row and its input partition. That parts even identical rows, and a task that is
+    run again still sends every row the same way.
+    """
+    scatter = F.hash(F.spark_partition_id(), *facts.columns)
+    return _with_salt(facts, key, hot, lambda pieces: F.pmod(scatter, pieces))
 
-def _with_salt(rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
-    (key,) = hot.columns
-    flags = F.broadcast(hot.select(F.col(key).alias("_key"), F.lit(True).alias("_hot")))
-    flagged = rows.join(flags, F.col(key).eqNullSafe(F.col("_key")), "left")
-    return flagged.select(*rows.columns, salt.alias(SALT))
+
+def _salted_join(
+    spread: DataFrame, dimension: DataFrame, key: str, hot: DataFrame, how: str
+) -> DataFrame:
+    """Join spread facts to the dimension, whose row of a hot key is repeated for each piece."""
+    copies = _with_salt(
+        dimension, key, hot, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1))
+    )
+    return spread.join(copies, [key, SALT], how).drop(SALT)
 
 
-def _salt_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _with_salt(
+    rows: DataFrame, key: str, hot: DataFrame, salt: Callable[[Column], Column]
+) -> DataFrame:
+    sized = rows.join(hot, F.xxhash64(key) == F.col("_hash"), "left")
+    return sized.select(*rows.columns, salt(F.coalesce("_pieces", F.lit(1))).alias(SALT))

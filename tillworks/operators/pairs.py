@@ -17,6 +17,7 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import pin, pin_measured
 from tillworks.operators.ranking import top_per_group
 from tillworks.operators.tables import union_all
+from tillworks.session import shuffle_partitions
 
 TILE_SIZE = 512
 
@@ -101,7 +102,7 @@ def _pairs_by_tiles(items: DataFrame, tile_size: int) -> DataFrame:
     tiles = items.groupBy(
         "basket", n_tiles.alias("n_tiles"), F.pmod(F.xxhash64("item"), n_tiles).alias("tile")
     ).agg(F.collect_list("item").alias("items"))
-    n_tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(items.sparkSession)
 
     def side(own: str, other: str, name: str) -> DataFrame:
         every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))

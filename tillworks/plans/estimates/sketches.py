@@ -1,12 +1,12 @@
 """Distinct buyers, quantiles and best sellers, each to a stated error."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_day, utc_month
+from tillworks.operators.frequent import frequent_values
 from tillworks.operators.joins import lookup
 
 # A sketch of 2^14 registers takes 16 KB and has a standard error of 0.8%.
@@ -15,12 +15,6 @@ LOG2_REGISTERS = 14
 # Quantiles are right to within one part in this many ranks.
 RANK_ACCURACY = 2_000
 
-# The tasks' frequency sketches are merged in this many groups before the last merge.
-MERGE_GROUPS = 256
-
-# A frequency sketch that tracks k items miscounts by at most this many k-ths of all rows.
-MISCOUNT_FACTOR = 3.5
-
 
 def approx_distinct_buyers(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct buyers per category and month, and under a null month for all months together."""
@@ -88,26 +82,8 @@ def approx_top_products(
 
     Each estimate is off by at most ``error`` of those lines, whose exact number is ``total_lines``.
     """
-    tracked = math.ceil(MISCOUNT_FACTOR / error)
-    partial = (
-        lines.dropna(subset="product_id")
-        .select("product_id", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
-            F.count("*").alias("n_lines"),
-        )
-    )
-    # A constant key keeps idle tasks from sending a blank sketch, which Spark cannot encode.
-    whole = partial.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        F.sum("n_lines").alias("total_lines"),
-    )
-    return (
-        whole.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")), "total_lines")
-        .toDF("product_id", "approx_lines", "total_lines")
-        .where(F.col("approx_lines") >= F.col("total_lines") * min_share)
-    )
+    found = frequent_values(lines, F.col("product_id"), min_share, error)
+    return found.toDF("product_id", "approx_lines", "total_lines")
 
 
 def _buyer_sketch() -> Column:
