@@ -7,7 +7,7 @@ import pytest
 from tests import plain
 from tests.cases import on
 from tests.compare import assert_same_rows, rows_of
-from tests.landing import PASSWORD, START, cart, land, landed_rows, page, product, records, user
+from tests.landing import PASSWORD, START, at, cart, land, landed_rows, page, product, records, user
 from tillworks.plans.cleaning.rules import clean_all
 from tillworks.plans.etl import restart, stages
 from tillworks.plans.etl.cells import CHECKED_COLUMNS
@@ -145,6 +145,35 @@ def test_snapshots_from_other_tools_are_read_in_file_order(spark, tmp_path):
     assert PASSWORD not in exported
 
 
+def test_exports_from_other_tools_are_loaded_typed(spark, tmp_path, warehouse):
+    # Hand-written files with made-up content, Windows line ends and other spellings of values.
+    files = {
+        "products": [
+            "id,title,price,category,description,image,rating_rate,rating_count,price_tier,"
+            "high_rated,loaded_at",
+            '1,NA,9.5,toys,"Red, small",,4.1,7,Budget,True,2024-03-01 00:00:00.000001',
+        ],
+        "carts": [
+            "cart_id,user_id,date,product_id,quantity,loaded_at",
+            "1,2,2024-03-01 01:00:00+01:00,3,4,2024-03-01 00:00:00.000001",
+        ],
+        "users": [
+            "id,email,username,password,phone,full_name,city,zipcode,loaded_at",
+            f"2,,a,{PASSWORD},,A B,Kilnby,01234,2024-03-01 00:00:00.000001",
+        ],
+    }
+    for entity, lines in files.items():
+        (tmp_path / f"clean_{entity}.csv").write_bytes("\r\n".join([*lines, ""]).encode())
+    stages.run_load(spark, str(tmp_path), warehouse.root)
+
+    loaded_at = at(microseconds=1)
+    assert {name: rows_of(rows) for name, rows in warehouse.read_tables().items()} == {
+        "products": [(1, "NA", 9.5, "Red, small", "toys", None, 4.1, 7, "Budget", True, loaded_at)],
+        "carts": [(1, 2, START, 3, 4, loaded_at)],
+        "users": [(2, None, "a", None, "A B", "Kilnby", "01234", loaded_at)],
+    }
+
+
 def test_a_backup_restores_every_value(spark_at_scale, shops, tmp_path):
     def without_nan(value):
         if isinstance(value, dict):

@@ -8,7 +8,7 @@ from tillworks.operators.ranking import with_position
 from tillworks.operators.tables import stack
 from tillworks.schemas import ENTITIES
 from tillworks.sources.database import DatabaseSettings, DatabaseWarehouse
-from tillworks.sources.landing import landed_path, read_landed
+from tillworks.sources.landing import landed_path, read_spread
 from tillworks.sources.service import fetch_pages
 from tillworks.sources.storage import Location
 from tillworks.sources.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
@@ -28,7 +28,7 @@ def read_pages(spark: SparkSession, source: str) -> DataFrame:
     if str(source).startswith(("http://", "https://")):
         return fetch_pages(spark, source)
     if Location(spark, landed_path(source, "api_pages")).exists():
-        return read_landed(spark, source, "api_pages")
+        return read_spread(spark, source, "api_pages")
     return read_json_files(spark, source)
 
 

@@ -85,5 +85,7 @@ def write_export(rows: DataFrame, folder: str, entity: str) -> int:
 
 
 def read_export(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    """A clean export with its numbers, booleans and times typed, and without any password."""
-    return read_csv(spark, export_path(folder, entity), CLEAN[entity]).drop("password")
+    """A clean export, typed and in the warehouse's column order, without any password."""
+    declared = CLEAN[entity]
+    rows = read_csv(spark, export_path(folder, entity), declared)
+    return rows.to(StructType([*declared, *rows.drop("password", *declared.names).schema]))

@@ -20,9 +20,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._target)
 
-    def is_file(self) -> bool:
-        """Whether there is a single file here."""
-        return self.exists() and self._files.getFileStatus(self._target).isFile()
+    def file_size(self) -> int | None:
+        """The number of bytes of the single file here; None for a folder."""
+        status = self._files.getFileStatus(self._target)
+        return status.getLen() if status.isFile() else None
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
