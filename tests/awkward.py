@@ -51,6 +51,8 @@ DATES = [
     "2024-04-01T00:45:00.123457Z",
     "2024-09-30T20:00:00-08:00",
 ]
+
+# Deliberately corrupted responses and cells, made up for the tests.
 BROKEN_BODIES = [
     None,
     "",

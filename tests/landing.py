@@ -15,6 +15,8 @@ from tillworks.operators.tables import figures_table
 from tillworks.schemas import LANDED
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
+
+# Made up for the tests.
 PASSWORD = "made-up-secret"
 
 

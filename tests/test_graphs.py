@@ -65,6 +65,13 @@ def test_communities_are_connected_and_modular(result, data_dir):
         assert brute_force.modularity(edges, community) >= 0.45
 
 
+def test_a_chain_of_ever_stronger_links_is_still_divided(spark):
+    chain = {(i, i + 1): i + 2 for i in range(200)}
+    edges = table(spark, "a long, b long, weight long", [(*pair, w) for pair, w in chain.items()])
+    found = {node: first for node, first, _ in rows_of(communities(edges, min_gain=0.1))}
+    assert brute_force.modularity(chain, found) >= 0.5
+
+
 def test_cliques_joined_by_a_thread_are_separate_communities(spark):
     cliques = [(a, b, 5) for start in (0, 10) for a, b in combinations(range(start, start + 5), 2)]
     edges = table(spark, "a long, b long, weight long", [*cliques, (4, 10, 1)])

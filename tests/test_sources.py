@@ -45,6 +45,24 @@ def test_saved_responses_are_pages_in_the_order_of_their_names(spark, tmp_path):
     assert rows_of(in_order) == [(1, "é"), (2, None), (3, None), (4, None)]
 
 
+def test_json_lines_keep_their_order_across_splits(spark_at_scale, tmp_path):
+    session = spark_at_scale.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    lines = [*(f'{{"id": {i}}}' for i in range(1, 200)), "", '{"id": 5', '{"id": 202}']
+    (tmp_path / "carts.jsonl").write_text("\n".join(lines))
+    (tmp_path / "products.json").write_text("[]")
+    (tmp_path / "users.json").write_text("[]")
+    carts = read_records(read_pages(session, str(tmp_path)), "carts")
+    assert_same_rows(carts.select("page_id", "id"), [(i, i) for i in [*range(1, 200), 202]])
+
+
+def test_a_live_refresh_needs_every_feed(spark, tmp_path):
+    for endpoint, body in {"products": "[]", "carts": "<html>", "users": "[]"}.items():
+        (tmp_path / endpoint).write_text(body)
+    with pytest.raises(ConnectionError, match="no usable carts"):
+        service.fetch_whole_feeds(spark, tmp_path.as_uri())
+
+
 def test_fetched_pages_land_after_the_earlier_ones(spark, tmp_path):
     for endpoint in ("products", "carts", "users"):
         (tmp_path / endpoint).write_text(f'["{endpoint}"]')

@@ -7,6 +7,7 @@ from tests import plain
 from tests.compare import assert_same_rows, expected, rows_of
 from tests.landing import cart, land, landed_rows
 from tillworks.plans.etl.refresh import stacked
+from tillworks.sources.warehouse import TableExistsError
 from tillworks.streaming import loads, reports, revisions, sessions
 from tillworks.streaming.runner import StreamRun
 
@@ -36,12 +37,12 @@ JOBS = {
 class CrashingRun(StreamRun):
     """Dies once a batch is stored, before Spark has recorded it as done."""
 
-    def consume(self, name, rows, store_batch, output_mode="append"):
+    def consume(self, job, rows, store_batch, output_mode="append"):
         def store_and_die(batch_rows, batch):
             store_batch(batch_rows, batch)
             raise RuntimeError("power cut")
 
-        super().consume(name, rows, store_and_die, output_mode)
+        super().consume(job, rows, store_and_die, output_mode)
 
 
 def run_roughly(job, data_dir, streamed, landing, warehouse):
@@ -80,6 +81,12 @@ def test_each_page_is_loaded_once_and_a_later_run_handles_only_new_ones(shops, t
     assert lines.state() == state
 
 
+def test_a_stream_refuses_tables_that_another_job_has_loaded(spark, shops, warehouse):
+    warehouse.load("carts", spark.range(1))
+    with pytest.raises(TableExistsError, match="carts"):
+        loads.keep_warehouse_current(StreamRun(shops["awkward"], warehouse))
+
+
 def test_a_late_cart_joins_two_sessions_across_the_end_of_a_month(tmp_path, warehouse):
     def arrive(*times):
         land(tmp_path, raw_carts=[cart(0, 1, (5, 1.0), date=f"2024-{time}:00Z") for time in times])

@@ -2,9 +2,11 @@
 
 The gain of a merge is that of Clauset, Newman and Moore, "Finding community structure in very large
 networks" (2004). Communities only ever merge along edges, so each is connected by its own edges,
-and all ties are broken by id, so the same graph always gives the same communities.
+and all chance comes from hashes of ids, so the same graph always gives the same communities.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,74 +15,93 @@ from tillworks.operators.graph.contraction import Labels, both_ways, final_group
 from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import store, store_measured
 
+# Gains are divided by this power of the neighbour's strength, or all would join one hub at once.
+HUB_PENALTY = 0.25
+
+# In each pass one node in this many stays put, which breaks up long chains of choices.
+ANCHOR_SPACING = 8
+
+
+class Graph(NamedTuple):
+    """The communities so far as nodes: their edges both ways, loops included, and strengths."""
+
+    edges: DataFrame
+    strengths: DataFrame
+    n_nodes: int
+    weight: int
+    modularity: float
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "Graph":
+        """Weigh stored edges. The sums are exact, so the order of rows cannot sway a decision."""
+        nodes = edges.groupBy(F.col("a").alias("node")).agg(
+            F.sum("weight").alias("strength"),
+            total(F.when(F.col("a") == F.col("b"), F.col("weight"))).alias("inner"),
+        )
+        strength = F.col("strength").cast("decimal(18)")
+        nodes, sums = store_measured(
+            nodes,
+            n_nodes=F.count("*"),
+            weight=total("strength"),
+            inner=total("inner"),
+            squares=total(strength * strength),
+        )
+        weight = max(sums["weight"], 1)
+        modularity = sums["inner"] / weight - int(sums["squares"]) / weight**2
+        return cls(edges, nodes.drop("inner"), sums["n_nodes"], weight, modularity)
+
+    def own_labels(self) -> DataFrame:
+        """Every node labelled with itself."""
+        return self.strengths.select("node", F.col("node").alias("label"))
+
 
 def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Each ``node`` of the weighted edges, with its community's ``first_node`` and ``n_nodes``.
 
     Merging ends once a pass adds under ``min_gain`` to the modularity; one that loses is undone.
     """
-    graph = both_ways(store(edges.select("a", "b", "weight")))
-    nodes, figures = _weigh_nodes(graph)
-    merges = [Labels(_unmerged(nodes), figures["n_nodes"])]
+    graph = Graph.of(both_ways(store(edges.select("a", "b", "weight"))))
+    merges = [Labels(graph.own_labels(), graph.n_nodes)]
     gain = min_gain
-    while figures["n_nodes"] and gain >= min_gain:
-        labels = _merge_with_best_neighbour(graph, nodes, figures)
-        contracted = labels.apply(graph, "a", "b").groupBy("a", "b")
-        graph = store(contracted.agg(F.sum("weight").alias("weight")))
-        before = _modularity(figures)
-        nodes, figures = _weigh_nodes(graph)
-        gain = _modularity(figures) - before
-        if gain > 0:
-            merges.append(labels)
+    while graph.n_nodes and gain >= min_gain:
+        labels = _follow(graph, _best_moves(graph, seed=len(merges)))
+        contracted = labels.apply(graph.edges, "a", "b").groupBy("a", "b")
+        merged = Graph.of(store(contracted.agg(F.sum("weight").alias("weight"))))
+        gain = merged.modularity - graph.modularity
+        if gain <= 0:
+            break
+        merges.append(labels)
+        graph = merged
     return final_groups(merges)
 
 
-def _weigh_nodes(graph: DataFrame) -> tuple[DataFrame, dict]:
-    """Each node's strength, and the exact sums that the modularity is made of."""
-    nodes = graph.groupBy("a").agg(
-        F.sum("weight").alias("strength"),
-        total(F.when(F.col("a") == F.col("b"), F.col("weight"))).alias("inner"),
+def _best_moves(graph: Graph, seed: int) -> Labels:
+    """Each node's neighbour of highest gain, if that is the stronger, so moves form no cycle."""
+    links = graph.edges.where(F.col("a") != F.col("b"))
+    for end in ("a", "b"):
+        strengths = graph.strengths.toDF(end, f"{end}_strength")
+        links = lookup(links, strengths, end, "inner", max_rows=graph.n_nodes)
+        links = links.withColumn(f"{end}_lot", F.xxhash64(F.lit(seed), end))
+    gain = F.col("weight") - F.col("a_strength") / graph.weight * F.col("b_strength")
+    stronger = F.array("b_strength", "b_lot") > F.array("a_strength", "a_lot")
+    choice = F.struct(
+        gain / F.col("b_strength") ** HUB_PENALTY, "b_lot", "b", stronger.alias("stronger")
     )
-    strength = F.col("strength").cast("decimal(18)")
-    nodes, figures = store_measured(
-        nodes,
-        n_nodes=F.count("*"),
-        weight=F.sum("strength"),
-        inner=F.sum("inner"),
-        squares=F.sum(strength * strength),
+    return Labels.store(
+        links.where((gain > 0) & (F.col("a_lot") % ANCHOR_SPACING != 0))
+        .groupBy("a")
+        .agg(F.max(choice).alias("best"))
+        .where("best.stronger")
+        .select(F.col("a").alias("node"), F.col("best.b").alias("label"))
     )
-    return nodes.drop("inner"), figures
-
-
-def _modularity(figures: dict) -> float:
-    return figures["inner"] / figures["weight"] - int(figures["squares"]) / figures["weight"] ** 2
 
 
-def _merge_with_best_neighbour(graph: DataFrame, nodes: DataFrame, figures: dict) -> Labels:
-    """Each node joins the neighbour it gains most with, provided that neighbour is stronger.
+def _follow(graph: Graph, moves: Labels) -> Labels:
+    """Label each node by where its moves end within two steps; any other waits for the next pass.
 
-    The choices then form trees. A node follows them two steps at most: if that does not end at a
-    root it waits for the next pass, so a chain of choices never drags distant nodes together.
+    A chain of moves therefore never drags distant nodes together.
     """
-    links = graph.where(F.col("a") != F.col("b"))
-    for end in ("a", "b"):
-        strengths = nodes.toDF(end, f"{end}_strength")
-        links = lookup(links, strengths, end, "inner", max_rows=figures["n_nodes"])
-    gain = F.col("weight") - F.col("a_strength") / figures["weight"] * F.col("b_strength")
-    stronger = F.array("b_strength", "a") > F.array("a_strength", "b")
-    best = F.max(F.struct(gain.alias("gain"), "b", stronger.alias("stronger")))
-    moves = Labels.store(
-        links.where(gain > 0)
-        .groupBy("a")
-        .agg(best.alias("best"))
-        .where("best.stronger")
-        .select(F.col("a").alias("node"), F.col("best.b").alias("label"))
-    )
     movers = moves.rows.select(F.col("node").alias("label"))
     two_steps = moves.apply(moves.rows, "label")
     arrived = lookup(two_steps, movers, "label", "left_anti", max_rows=moves.n_rows)
-    return Labels.store(Labels(arrived, moves.n_rows).apply(_unmerged(nodes), "label"))
-
-
-def _unmerged(nodes: DataFrame) -> DataFrame:
-    return nodes.select("a", "a").toDF("node", "label")
+    return Labels.store(Labels(arrived, moves.n_rows).apply(graph.own_labels(), "label"))

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup
-from tillworks.operators.ranking import with_position
 from tillworks.operators.tables import stack
-from tillworks.schemas import ENTITIES
+from tillworks.schemas import ENTITIES, LANDED
 from tillworks.sources.database import DatabaseSettings, DatabaseWarehouse
+from tillworks.sources.file_order import with_file_order
 from tillworks.sources.landing import landed_path, read_spread
-from tillworks.sources.service import fetch_pages
+from tillworks.sources.service import fetch_whole_feeds
 from tillworks.sources.storage import Location
 from tillworks.sources.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
 
@@ -26,23 +25,30 @@ def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
 def read_pages(spark: SparkSession, source: str) -> DataFrame:
     """The responses of a service URL, or a folder's ``api_pages`` table, or its JSON files."""
     if str(source).startswith(("http://", "https://")):
-        return fetch_pages(spark, source)
+        return fetch_whole_feeds(spark, source)
     if Location(spark, landed_path(source, "api_pages")).exists():
         return read_spread(spark, source, "api_pages")
     return read_json_files(spark, source)
 
 
 def read_json_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Saved responses as pages, one per file, numbered in the order of their paths.
+    """Saved feeds as pages, numbered within each feed in the order of file paths and lines.
 
-    ``products.json``, ``carts.json`` and ``users.json`` may each be a file or a folder of files.
+    Each of ``products``, ``carts`` and ``users`` is a file or a folder of files, named either
+    ``.json`` for one response per file or ``.jsonl`` for one record per line. Only the latter can
+    be split, so it is the form for large feeds.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = stack({name: reader.load(f"{source_dir}/{name}.json") for name in ENTITIES}, "endpoint")
-    return lookup(files, with_position(files.select("path"), ["path"]), "path").select(
-        F.col("position").alias("page_id"),
-        "endpoint",
-        F.col("modificationTime").alias("fetched_at"),
-        F.lit(200).alias("status"),
-        F.col("content").cast("string").alias("body"),
-    )
+    feeds = {}
+    for entity in ENTITIES:
+        responses, lines = f"{source_dir}/{entity}.json", f"{source_dir}/{entity}.jsonl"
+        if Location(spark, lines).exists():
+            texts, body = spark.read.text(lines), F.concat(F.lit("["), "value", F.lit("]"))
+        else:
+            texts, body = spark.read.text(responses, wholetext=True), F.col("value")
+        pages = texts.select(
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
+            F.lit(200).alias("status"),
+            body.alias("body"),
+        )
+        feeds[entity] = with_file_order(pages, "page_id")
+    return stack(feeds, "endpoint").select(*LANDED["api_pages"].names)

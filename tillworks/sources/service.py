@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillworks.operators.lineage import pin
 from tillworks.schemas import ENTITIES, LANDED
 from tillworks.sources.landing import landed_path, read_landed
+from tillworks.sources.pages import record_count
 from tillworks.sources.storage import Location
 
 TIMEOUT_SECONDS = 10
@@ -44,6 +45,15 @@ def fetch_pages(
     return pin(requests.repartition(connections).mapInArrow(_respond, LANDED["api_pages"]))
 
 
+def fetch_whole_feeds(spark: SparkSession, service_url: str) -> DataFrame:
+    """Like ``fetch_pages``, but fail unless all are usable, so an outage cannot empty a table."""
+    pages = fetch_pages(spark, service_url)
+    failed = pages.where(record_count(F.col("body")).isNull()).drop("body").first()
+    if failed:
+        raise ConnectionError(f"no usable {failed.endpoint} were sent: status {failed.status}")
+    return pages
+
+
 def land_pages(pages: DataFrame, data_dir: str) -> None:
     """Add pages to a landing folder's ``api_pages``, numbered after those already there."""
     spark, path = pages.sparkSession, landed_path(data_dir, "api_pages")

@@ -6,7 +6,6 @@ from pyspark.sql.types import DataType, StructType
 
 from tillworks.functions.literals import from_literal, to_literal
 from tillworks.functions.numbers import nan_to_null, parse_decimal
-from tillworks.operators.ranking import with_position
 from tillworks.schemas import (
     CLEAN,
     DOUBLE,
@@ -18,6 +17,7 @@ from tillworks.schemas import (
     with_text_fields,
 )
 from tillworks.sources.csv_files import read_csv, write_csv
+from tillworks.sources.file_order import with_file_order
 
 
 def snapshot_path(folder: str, entity: str) -> str:
@@ -43,14 +43,7 @@ def read_snapshot(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     Files that store no feed order get a ``seq`` that follows the file names, then the lines.
     """
     rows = read_csv(spark, snapshot_path(folder, entity), SNAPSHOT[entity], FEED_ORDER)
-    if set(FEED_ORDER.names) & set(rows.columns):
-        return rows
-    placed = rows.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
-    )
-    return with_position(placed, ["_file", "_line"]).select(
-        F.col("position").alias("seq"), *rows.columns
-    )
+    return rows if set(FEED_ORDER.names) & set(rows.columns) else with_file_order(rows, "seq")
 
 
 def restore_snapshot(

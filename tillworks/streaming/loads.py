@@ -14,7 +14,7 @@ from tillworks.operators.lineage import pin
 from tillworks.operators.merge import merged
 from tillworks.plans.cleaning import rules
 from tillworks.plans.etl.ingest import QUARANTINED_PAGES, read_feeds, screen_pages
-from tillworks.schemas import ENTITIES, SOURCE
+from tillworks.schemas import CLEAN, ENTITIES, SOURCE
 from tillworks.session import side_by_side
 from tillworks.sources.folder_table import FolderTable
 from tillworks.streaming.runner import StreamRun
@@ -29,7 +29,8 @@ def keep_warehouse_current(run: StreamRun) -> None:
     earlier page still wins if it lands late. Each table records the last batch it holds.
     """
     warehouse = run.warehouse
-    warehouse.create_tables()
+    for entity in ENTITIES:
+        run.output(entity, CLEAN[entity], job="refresh")
 
     def store_batch(pages: DataFrame, batch: int) -> None:
         feeds, loaded_at = read_feeds(pages), datetime.now(UTC)
@@ -63,20 +64,21 @@ def load_distinct_carts(run: StreamRun) -> None:
     The stored lines carry their record's fingerprint and are themselves the memory of what has
     been seen, however long ago. Copies share their date, so only a batch's months are searched.
     """
-    table = run.warehouse.table(DISTINCT_LINES, month_label("date"))
     carts = run.stream("raw_carts").withColumn("record", fingerprint(SOURCE["carts"]))
-
-    def lines_of(records: DataFrame) -> DataFrame:
-        return rules.cart_lines(records, F.col("__v").alias("version"), "record")
-
-    def records_in(lines: DataFrame) -> DataFrame:
-        return lines.where(F.col("line_no") == 1).select("record")
+    table = run.output(DISTINCT_LINES, _lines_of(carts).schema, month_label("date"))
 
     def store_batch(records: DataFrame, batch: int) -> None:
-        lines = pin(lines_of(first_per_key(records, ["record"], ["seq"])))
-        stored = records_in(table.read(table.partitions_of(lines)))
-        seen = stored.join(broadcast_if_small(records_in(lines)), "record", "left_semi")
+        lines = pin(_lines_of(first_per_key(records, ["record"], ["seq"])))
+        stored = _records_in(table.read(table.partitions_of(lines)))
+        seen = stored.join(broadcast_if_small(_records_in(lines)), "record", "left_semi")
         table.append(lines.join(seen, "record", "left_anti"), progress=batch)
 
-    table.create(lines_of(carts).schema)
     run.consume(DISTINCT_LINES, carts, store_batch)
+
+
+def _lines_of(records: DataFrame) -> DataFrame:
+    return rules.cart_lines(records, F.col("__v").alias("version"), "record")
+
+
+def _records_in(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") == 1).select("record")

@@ -28,8 +28,8 @@ def keep_order_quantities(run: StreamRun) -> None:
     Spark holds the running sums and emits those that a batch changed. A product's line count only
     grows, so keeping the row with the higher one makes a repeated batch harmless.
     """
-    table = run.warehouse.table(ORDER_QUANTITIES)
-    table.create(record(product_id=LONG, title=STRING, quantity=LONG, n_lines=LONG))
+    schema = record(product_id=LONG, title=STRING, quantity=LONG, n_lines=LONG)
+    table = run.output(ORDER_QUANTITIES, schema)
     catalog = clean_products(run.fixed("raw_products"))
     labels = pin(catalog.select(F.col("id").alias("product_id"), shorten("title").alias("title")))
     latest = partial(last_per_key, keys=["product_id"], order=["n_lines"])
@@ -54,8 +54,8 @@ def keep_hourly_orders(run: StreamRun) -> None:
     months that it touches are rewritten.
     """
     keys, amounts = ("hour_start", "category"), ("n_lines", "units", "revenue_cents")
-    table = run.warehouse.table(HOURLY_ORDERS, month_label("hour_start"))
-    table.create(record(hour_start=TIMESTAMP, category=STRING, **dict.fromkeys(amounts, LONG)))
+    schema = record(hour_start=TIMESTAMP, category=STRING, **dict.fromkeys(amounts, LONG))
+    table = run.output(HOURLY_ORDERS, schema, month_label("hour_start"))
     catalog = pin(clean_products(run.fixed("raw_products")).select("id", "price", "category"))
 
     def store_batch(lines: DataFrame, batch: int) -> None:

@@ -12,8 +12,8 @@ REVISIONS = "cart_revisions"
 
 def keep_cart_revisions(run: StreamRun) -> None:
     """Append each pair of a cart and a prompt edit of it to ``cart_revisions``, exactly once."""
-    table = run.warehouse.table(REVISIONS)
     pairs = cart_revisions(run.stream("raw_carts"), run.stream("cart_updates"))
+    table = run.output(REVISIONS, pairs.schema)
 
     def store_batch(found: DataFrame, batch: int) -> None:
         if table.holds(batch):
@@ -22,7 +22,6 @@ def keep_cart_revisions(run: StreamRun) -> None:
         else:
             table.append(found, progress=batch)
 
-    table.create(pairs.schema)
     run.consume(REVISIONS, pairs, store_batch)
 
 

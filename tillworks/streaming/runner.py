@@ -3,11 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 from tillworks.session import session_defaults
+from tillworks.sources.folder_table import FolderTable
 from tillworks.sources.landing import read_landed, stream_landed
-from tillworks.sources.warehouse import FolderWarehouse
+from tillworks.sources.storage import Location
+from tillworks.sources.warehouse import FolderWarehouse, TableExistsError
 
 # State without a watermark outgrows the heap, so it is kept on disk and checkpointed by changes.
 STATE_SETTINGS = {
@@ -39,24 +42,38 @@ class StreamRun:
         """A landed table as it is now."""
         return read_landed(self.warehouse.spark, self.data_dir, table)
 
+    def output(
+        self, name: str, schema: StructType, partition: Column | None = None, job: str | None = None
+    ) -> FolderTable:
+        """A table that a job builds up from nothing. The job has its name unless one is given.
+
+        Rows that the job's checkpoint knows nothing of would be counted twice, so they are refused.
+        """
+        table, job = self.warehouse.table(name, partition), job or name
+        if table.current() and not Location(table.spark, self._checkpoint(job)).exists():
+            raise TableExistsError(f"table {name} has been loaded, but not by the stream {job}")
+        table.create(schema)
+        return table
+
     def consume(
         self,
-        name: str,
+        job: str,
         rows: DataFrame,
         store_batch: Callable[[DataFrame, int], object],
         output_mode: str = "append",
     ) -> None:
-        """Pass each batch that job ``name`` has not finished to ``store_batch``, with its number.
+        """Pass each batch that the job has not finished to ``store_batch``, with its number.
 
         After a failure the last batch comes again, so storing it twice must equal storing it once.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(store_batch).outputMode(output_mode)
         with session_defaults(self.warehouse.spark, STATE_SETTINGS):
-            query = writer.trigger(**trigger).start(
-                checkpointLocation=f"{self.warehouse.root}/_streams/{name}"
-            )
+            query = writer.trigger(**trigger).start(checkpointLocation=self._checkpoint(job))
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _checkpoint(self, job: str) -> str:
+        return f"{self.warehouse.root}/_streams/{job}"

@@ -22,7 +22,6 @@ BETWEEN_MONTHS = "between-months"
 
 def keep_user_sessions(run: StreamRun, gap: timedelta = timedelta(minutes=30)) -> None:
     """Keep ``user_sessions`` current, open sessions included, rewriting only touched months."""
-    table = run.warehouse.table(SESSIONS, _partition(gap))
     placed = parse_instant(F.col("date"))
     visits = run.stream("raw_carts").select(
         F.col("userId").alias("user_id"),
@@ -31,6 +30,7 @@ def keep_user_sessions(run: StreamRun, gap: timedelta = timedelta(minutes=30)) -
         F.lit(1).cast("long").alias("n_rows"),
         F.array_size("products").cast("long").alias("n_lines"),
     )
+    table = run.output(SESSIONS, visits.schema, _partition(gap))
 
     def store_batch(arrived: DataFrame, batch: int) -> None:
         if table.holds(batch):
@@ -42,7 +42,6 @@ def keep_user_sessions(run: StreamRun, gap: timedelta = timedelta(minutes=30)) -
         touched = [BETWEEN_MONTHS, *(month for (month,) in months)]
         table.replace(merge_spans(table.read(touched).unionByName(spans), gap), touched, batch)
 
-    table.create(visits.schema)
     run.consume(SESSIONS, visits.dropna(subset=["user_id", "session_start"]), store_batch)
 
 
