@@ -74,8 +74,8 @@ BROKEN_CELLS = ["<unreadable>", "None", "7", "{'a': 1", "{'a': 1} x", "{'a': nul
 class Maker:
     """Draws records from a fixed seed. Most values are sound, so that reports have rows."""
 
-    def __init__(self):
-        self.random = random.Random(7)
+    def __init__(self, seed):
+        self.random = random.Random(seed)
         self.seqs = count(1, 3)
 
     def sometimes(self, odd_values, usual, share=0.25):
@@ -182,9 +182,9 @@ class Maker:
         return {k: v for k, v in row.items() if v is not None or self.random.random() < 0.5}
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every landed table."""
-    make = Maker()
+    make = Maker(seed)
     products = make.with_resent([make.product(60) for _ in range(140)])
     products.append(product(0, 61, description="long " * 8_000))
     carts = make.with_resent([make.cart(300) for _ in range(330)])

@@ -62,6 +62,11 @@ def test_only_decimal_text_is_a_number(spark):
     check(spark, numbers.parse_decimal, "string", readable | unreadable)
 
 
+def test_whole_numbers_keep_all_64_bits(spark):
+    wholes = {"12": 12, "12.0": 12, "9007199254740993": 2**53 + 1, "12.5": None, "9" * 19: None}
+    check(spark, numbers.parse_whole, "string", wholes)
+
+
 def test_strip_removes_exactly_what_python_calls_space(spark):
     spaces = "".join(filter(str.isspace, map(chr, range(sys.maxunicode))))
     assert sorted(text.WHITE_SPACE + text.SEPARATORS) == sorted(spaces)

@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.nested import type_leaves
+from tillworks.functions.nested import convert_leaves
+from tillworks.schemas import DOUBLE
 
 
 def digest(text: Column | str) -> Column:
@@ -18,5 +19,5 @@ def fingerprint(schema: StructType) -> Column:
     Null equals null, NaN equals NaN, and lists compare entry by entry.
     """
     # Adding zero turns -0.0 into 0.0, which would otherwise be spelled differently.
-    values = type_leaves(F.struct(*schema.names), schema, lambda number: number + 0.0)
+    values = convert_leaves(F.struct(*schema.names), schema, {DOUBLE: lambda number: number + 0.0})
     return digest(F.to_json(values))

@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillworks.functions.nested import STRICT_JSON, let, parse_complete, text_leaves, type_leaves
-from tillworks.functions.numbers import nan_to_null
+from tillworks.functions.nested import STRICT_JSON, convert_leaves, let, parse_complete, text_leaves
+from tillworks.functions.numbers import nan_to_null, parse_whole
+from tillworks.schemas import DOUBLE, LONG
 
 # Keywords and escapes of literal text, with their JSON spelling. The doubled backslash comes first
 # so that every backslash left after it begins an escape.
@@ -39,7 +40,8 @@ def from_literal(cell: Column, data_type: DataType) -> Column:
         text_leaves(data_type),
         {**STRICT_JSON, "allowSingleQuotes": "true", "allowUnquotedControlChars": "true"},
     )
-    return let(parsed, lambda value: type_leaves(value, data_type, _to_double))
+    converters = {LONG: parse_whole, DOUBLE: _to_double}
+    return let(parsed, lambda value: convert_leaves(value, data_type, converters))
 
 
 def to_literal(value: Column) -> Column:
@@ -59,6 +61,7 @@ def _contains_any(text: Column, pieces: Iterable[str]) -> Column:
 
 
 def _to_double(text: Column) -> Column:
+    """Unlike a price, a cell may hold an infinity, which a backup has to restore."""
     return nan_to_null(text.try_cast("double"))
 
 

@@ -10,8 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from tillworks.functions.numbers import parse_decimal
-from tillworks.schemas import BOOLEAN, DOUBLE, STRING, record
+from tillworks.functions.numbers import parse_decimal, parse_whole
+from tillworks.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
+
+Converters = Mapping[DataType, Callable[[Column], Column]]
+
+FROM_TEXT: Converters = {LONG: parse_whole, DOUBLE: parse_decimal}
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -51,28 +55,27 @@ def text_leaves(data_type: DataType) -> DataType:
     return STRING
 
 
-def type_leaves(
-    value: Column, data_type: DataType, to_double: Callable[[Column], Column] = parse_decimal
-) -> Column:
-    """Convert a value with text leaves to ``data_type``; a leaf that does not fit becomes null."""
+def convert_leaves(value: Column, data_type: DataType, converters: Converters) -> Column:
+    """Apply to each leaf the converter for its type in ``data_type``, if there is one."""
     if isinstance(data_type, StructType):
         fields = (
-            type_leaves(value[field.name], field.dataType, to_double).alias(field.name)
+            convert_leaves(value[field.name], field.dataType, converters).alias(field.name)
             for field in data_type
         )
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda item: type_leaves(item, data_type.elementType, to_double))
-    return to_double(value) if data_type == DOUBLE else value.try_cast(data_type)
+        item_type = data_type.elementType
+        return F.transform(value, lambda item: convert_leaves(item, item_type, converters))
+    return converters[data_type](value) if data_type in converters else value
 
 
 def decode_field(text: Column, data_type: DataType) -> Column:
     """The typed value of one field of a JSON record, given the field as text."""
     if not isinstance(data_type, StructType | ArrayType):
-        return type_leaves(text, data_type)
+        return convert_leaves(text, data_type, FROM_TEXT)
     opening = "{" if isinstance(data_type, StructType) else "["
     parsed = F.from_json(F.when(text.startswith(opening), text), text_leaves(data_type))
-    return let(parsed, lambda value: type_leaves(value, data_type))
+    return let(parsed, lambda value: convert_leaves(value, data_type, FROM_TEXT))
 
 
 def struct_leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:

@@ -13,6 +13,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def parse_whole(text: Column) -> Column:
+    """The 64-bit integer that text such as ``12`` or ``12.0`` names; null for ``12.5``."""
+    return F.coalesce(text.try_cast("long"), F.regexp_replace(text, r"\.0*\z", "").try_cast("long"))
+
+
 def nan_to_null(number: Column) -> Column:
     """Null in place of NaN, which Spark would sort last and spread through every mean."""
     return F.nanvl(number, F.lit(None).cast("double"))

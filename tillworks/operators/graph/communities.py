@@ -80,7 +80,7 @@ def _best_moves(graph: Graph, seed: int) -> Labels:
     links = graph.edges.where(F.col("a") != F.col("b"))
     for end in ("a", "b"):
         strengths = graph.strengths.toDF(end, f"{end}_strength")
-        links = lookup(links, strengths, end, "inner", max_rows=graph.n_nodes)
+        links = lookup(links, strengths, end, max_rows=graph.n_nodes, keyed_like=graph.edges)
         links = links.withColumn(f"{end}_lot", F.xxhash64(F.lit(seed), end))
     gain = F.col("weight") - F.col("a_strength") / graph.weight * F.col("b_strength")
     stronger = F.array("b_strength", "b_lot") > F.array("a_strength", "a_lot")

@@ -24,14 +24,15 @@ class Labels(NamedTuple):
 
     def apply(self, table: DataFrame, *columns: str) -> DataFrame:
         """Replace the nodes in ``columns`` by their labels. A node without one stays."""
+        relabelled = table
         for column in columns:
             labels = self.rows.select("node", "label").toDF(column, "_label")
-            table = (
-                lookup(table, labels, column, max_rows=self.n_rows)
+            relabelled = (
+                lookup(relabelled, labels, column, max_rows=self.n_rows, keyed_like=table)
                 .withColumn(column, F.coalesce("_label", column))
                 .select(*table.columns)
             )
-        return table
+        return relabelled
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

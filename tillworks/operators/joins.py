@@ -29,13 +29,16 @@ def lookup(
     dimension: DataFrame,
     key: str,
     how: str = "left",
+    *,
     max_rows: int | None = None,
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join each fact to the one dimension row with its key; null keys match nothing.
 
     The dimension is measured first, unless it holds only numbers and the caller has counted that
     it has ``max_rows`` at most. If it fits the session's broadcast threshold, the facts are not
     shuffled at all. Otherwise each hot key is spread over as many partitions as its rows fill.
+    Finding those keys takes a pass over the facts, or over a cheaper table they are ``keyed_like``.
     """
     if max_rows is None:
         dimension, fits = pin_and_weigh(dimension, dimension.columns)
@@ -43,7 +46,7 @@ def lookup(
         fits = fits_broadcast(facts.sparkSession, max_rows, len(dimension.columns))
     if fits:
         return facts.join(F.broadcast(dimension), key, how)
-    hot = _hot_keys(facts, key)
+    hot = _hot_keys(facts if keyed_like is None else keyed_like, key)
     return _salted_join(_spread(facts, key, hot), dimension, key, hot, how)
 
 
@@ -60,7 +63,8 @@ def repeated_lookup(
         return
     hot = _hot_keys(facts, key)
     n_partitions = shuffle_partitions(facts.sparkSession)
-    placed = _spread(facts, key, hot).repartition(n_partitions, key, SALT).persist()
+    placed = _spread(facts, key, hot).repartition(n_partitions, key, SALT)
+    placed = placed.sortWithinPartitions(key, SALT).persist()
     try:
         yield lambda dimension: _salted_join(placed, dimension, key, hot, "inner")
     finally:

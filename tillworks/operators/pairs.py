@@ -44,27 +44,36 @@ def frequent_sets(
 ) -> DataFrame:
     """Each sorted set of two to ``max_size`` ``members`` in ``min_baskets`` or more baskets.
 
-    A set can be frequent only if the two sets that lack its last or last but one member are. So
-    each size is again a search for pairs: its items are the frequent sets one smaller, and its
-    baskets hold those of one basket that differ only in their last member.
+    As in Zaki's Eclat (2000), every frequent set is the union of two frequent sets one smaller
+    that grew from the same parent. So each size is again a search for pairs: its items are those
+    sets, numbered, and its baskets hold the sets of one basket that share a parent.
     """
-
-    def frequent(sets: DataFrame) -> DataFrame:
-        counts = sets.groupBy("members").agg(F.count("*").alias("n_baskets"))
-        return pin(counts.where(F.col("n_baskets") >= min_baskets))
-
-    sets = items.select("basket", F.array("item").alias("members"))
-    found = [frequent(sets)]
-    for size in range(1, max_size):
-        survivors = lookup(sets, found[-1].select("members"), "members", "left_semi")
-        family = F.struct("basket", F.slice("members", 1, size - 1).alias("prefix"))
-        siblings = pin(survivors.select(family.alias("basket"), F.col("members").alias("item")))
-        pairs, look_up = _search(siblings, min_baskets, tile_size)
+    singles = items.groupBy("item").count().where(F.col("count") >= min_baskets)
+    sets = pin(singles.select("item", F.array("item").alias("members")))
+    items = lookup(items, sets.select("item"), "item", "left_semi")
+    found = []
+    for _ in range(1, max_size):
+        pairs, look_up = _search(pin(items), min_baskets, tile_size)
         if look_up:
             pairs = pairs.union(pin(look_up(pairs.select("a", "b").distinct())))
-        sets = pairs.select("basket.basket", F.concat("a", F.slice("b", -1, 1)).alias("members"))
-        found.append(frequent(sets))
-    return union_all(found[1:])
+        sets = pin(_frequent_unions(pairs, sets, min_baskets))
+        found.append(sets.select("members", "n_baskets"))
+        families = pairs.select(F.struct("basket", "a"), F.struct("a", "b")).toDF("basket", "pair")
+        items = lookup(families, sets.select("pair", "item"), "pair", "inner").drop("pair")
+    return union_all(found)
+
+
+def _frequent_unions(pairs: DataFrame, sets: DataFrame, min_baskets: int) -> DataFrame:
+    """The frequent pairs of numbered ``sets``, each with its members and a number of its own."""
+    unions = pairs.groupBy("a", "b").count().where(F.col("count") >= min_baskets)
+    for end in ("a", "b"):
+        unions = unions.join(sets.select("item", "members").toDF(end, f"{end}_members"), end)
+    return unions.select(
+        F.struct("a", "b").alias("pair"),
+        F.monotonically_increasing_id().alias("item"),
+        F.sort_array(F.array_union("a_members", "b_members")).alias("members"),
+        F.col("count").alias("n_baskets"),
+    )
 
 
 def _search(

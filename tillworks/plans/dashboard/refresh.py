@@ -113,11 +113,8 @@ WIDGETS = {
 def refresh_dashboard(warehouse: Warehouse) -> dict[str, int]:
     """Replace the table ``widget_<name>`` of every widget; return the rows stored for each."""
     reading = take_reading(warehouse)
-    return side_by_side(
-        warehouse.spark,
-        lambda name: warehouse.load(f"widget_{name}", WIDGETS[name].rows(reading)),
-        WIDGETS,
-    )
+    rows = side_by_side(warehouse.spark, lambda name: WIDGETS[name].rows(reading), WIDGETS)
+    return warehouse.replace_all({f"widget_{name}": rows[name] for name in WIDGETS})
 
 
 def read_dashboard(warehouse: Warehouse) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import month_label
 from tillworks.functions.numbers import total
 from tillworks.operators.dedup import last_per_key
-from tillworks.operators.joins import broadcast_if_small
+from tillworks.operators.joins import broadcast_if_small, pin_and_weigh
 from tillworks.operators.lineage import pin
 from tillworks.operators.tables import stack, union_all
 from tillworks.plans.cleaning.rules import cart_lines
@@ -60,17 +60,9 @@ def merge_cart_edits(edits: DataFrame, warehouse: FolderWarehouse) -> list[str]:
     The files of other months stay as they are. Stale and repeated edits change nothing.
     """
     table = lines_table(warehouse)
-    offered = pin(_current_carts(admit_updates(edits, warehouse, "cart_updates"), is_edit=True))
-    offers = offered.select(F.col("id").alias("cart_id"), F.col("revision").alias("offer"))
-    challenged = pin(table.read().join(broadcast_if_small(offers), "cart_id"))
-    newer = F.col("offer") > F.col("revision")
-    stale = challenged.where(~newer).select(F.col("cart_id").alias("id"))
-    changes = {
-        "removed": challenged.where(newer).drop("offer"),
-        "added": cart_lines(offered.join(stale, "id", "left_anti"), "revision", keep_empty=True),
-    }
+    offered = _current_carts(admit_updates(edits, warehouse, "cart_updates"), is_edit=True)
     logged = change_log(warehouse, table.state().version + 1)
-    if not logged.replace(stack(changes, "change")):
+    if not logged.replace(_changes(table, offered)):
         return []
 
     removed = logged.read().where(F.col("change") == "removed").select("cart_id")
@@ -98,6 +90,26 @@ def month_changes(before: DataFrame, after: DataFrame, rewritten: Collection[str
     )
 
 
+def _changes(table: FolderTable, offered: DataFrame) -> DataFrame:
+    """The stored rows that the offered carts outrank, and the rows that take their place."""
+    offered, few = pin_and_weigh(offered, ["id", "revision"])
+    offers = offered.select(F.col("id").alias("cart_id"), F.col("revision").alias("offer"))
+    if few:
+        challenged = pin(table.read().join(F.broadcast(offers), "cart_id"))
+    else:
+        # One row per cart is enough to find the months, so only those have their lines shuffled.
+        heads = table.read().where(F.coalesce("line_no", F.lit(1)) == 1)
+        months = table.partitions_of(heads.join(offers, "cart_id", "left_semi"))
+        challenged = pin(table.read(months).join(offers, "cart_id"))
+    newer = F.col("offer") > F.col("revision")
+    stale = challenged.where(~newer).select(F.col("cart_id").alias("id"))
+    changes = {
+        "removed": challenged.where(newer).drop("offer"),
+        "added": cart_lines(offered.join(stale, "id", "left_anti"), "revision", keep_empty=True),
+    }
+    return stack(changes, "change")
+
+
 def _current_carts(carts: DataFrame, is_edit: bool) -> DataFrame:
     """Each id's row of highest ``revision``: by version, fetch time, edits over carts, then seq."""
     revision = F.struct(

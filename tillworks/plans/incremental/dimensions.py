@@ -1,7 +1,8 @@
 """Upserts into ``products`` and ``users``.
 
 Each stored value remembers when it was fetched, so updates may be merged late, twice, or split into
-any batches in any order, and the table ends up the same.
+any batches in any order, and the table ends up the same. The tables must start with one row per id,
+as the two loaders here leave them.
 """
 
 from pyspark.sql import Column, DataFrame

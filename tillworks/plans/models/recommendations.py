@@ -50,9 +50,10 @@ def recommend_products(
         owned.groupBy("product_id").agg(share), [F.desc("popularity"), "product_id"]
     )
 
-    by_company = lookup(
-        lookup(owned, sizes, "user_id"), _companions(history, popular), "product_id", "inner"
-    ).select("user_id", "n_owned", F.inline("companions"))
+    purchases, companions = lookup(owned, sizes, "user_id"), _companions(history, popular)
+    by_company = lookup(purchases, companions, "product_id", "inner", keyed_like=owned).select(
+        "user_id", "n_owned", F.inline("companions")
+    )
     candidates = union_all(
         [by_company, _most_popular(sizes, popular, k), owned.withColumn("owned", F.lit(True))]
     )

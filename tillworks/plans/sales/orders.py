@@ -21,8 +21,9 @@ def order_line_facts(products: DataFrame, lines: DataFrame, users: DataFrame) ->
     homes = users.select(
         F.col("id").alias("user_id"), "city", "zipcode", F.lit(True).alias("user_known")
     )
+    # Products come last, so that their titles are never shuffled with the lines.
     located = lookup(lines.select(*LINE_COLUMNS), homes, "user_id")
-    return priced_lines(catalog, located, *attributes, "product_known").select(
+    return priced_lines(catalog, located, *attributes, "product_known", keyed_like=lines).select(
         *LINE_COLUMNS,
         *attributes,
         "city",
@@ -131,7 +132,7 @@ def revenue_by_city(products: DataFrame, lines: DataFrame, users: DataFrame) ->
     homes = users.select("id", empty_to_null(normalize("city"))).toDF("user_id", "city")
     bought = lines.select("user_id", "cart_id", "product_id", "quantity")
     sales = (
-        lookup(priced_lines(products, bought), homes, "user_id", "inner")
+        lookup(priced_lines(products, bought), homes, "user_id", "inner", keyed_like=lines)
         .groupBy("city")
         .agg(
             F.count_distinct("user_id").alias("n_buyers"),

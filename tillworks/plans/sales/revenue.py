@@ -18,9 +18,11 @@ def price_list(products: DataFrame, *attributes: str) -> DataFrame:
     )
 
 
-def priced_lines(products: DataFrame, lines: DataFrame, *attributes: str) -> DataFrame:
+def priced_lines(
+    products: DataFrame, lines: DataFrame, *attributes: str, keyed_like: DataFrame | None = None
+) -> DataFrame:
     """Every line once, with ``price_cents``, ``revenue_cents`` and its product's attributes."""
-    priced = lookup(lines, price_list(products, *attributes), "product_id")
+    priced = lookup(lines, price_list(products, *attributes), "product_id", keyed_like=keyed_like)
     return priced.withColumn("revenue_cents", F.col("quantity") * F.col("price_cents"))
 
 
