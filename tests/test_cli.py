@@ -1,5 +1,6 @@
 """The command line, from landed pages to a stored report."""
 
+import inspect
 import json
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.compare import rows_of
 from tests.landing import cart, land, page, product, user
 from tillworks.cli import main
+from tillworks.menu import REPORTS
 
 
 @pytest.fixture
@@ -26,6 +28,8 @@ def test_refresh_and_report(spark, run, tmp_path):
     land(tmp_path, api_pages=pages)
     counts = run(f"refresh --source {tmp_path} --warehouse catalog:cli")
     assert counts["loaded"] == {"products": 2, "carts": 2, "users": 0}
+    compared = run("compare --warehouse catalog:cli --other catalog:cli")
+    assert compared["carts"] == {"in_both": 2, "only_left": 0, "only_right": 0}
 
     stored = run(f"report --name order_quantities --warehouse catalog:cli --output {tmp_path}/o")
     assert run(f"folders --table {tmp_path}/o") == {"current": stored["folders"], "superseded": []}
@@ -43,6 +47,13 @@ def test_check_and_merge(run, tmp_path, warehouse):
     assert rows_of(merged) == [("user1@shop.example", "777")]
 
 
+@pytest.mark.parametrize("report", REPORTS.values())
+def test_reports_need_only_what_a_warehouse_offers(report):
+    parameters = inspect.signature(report).parameters.values()
+    required = {parameter.name for parameter in parameters if parameter.default is parameter.empty}
+    assert required <= {"products", "lines", "users", "cutoff"}
+
+
 def test_names_are_listed_and_unknown_ones_refused(run):
     listed = run("names")
     assert set(listed["reports"]) < set(listed["queries"])

@@ -12,6 +12,7 @@ from tillworks.plans.cleaning.rules import clean_all
 from tillworks.plans.etl import restart, stages
 from tillworks.plans.etl.cells import CHECKED_COLUMNS
 from tillworks.plans.etl.new_columns import clean_with_new_columns, column_names, new_column_fill
+from tillworks.plans.etl.reconcile import reconcile
 from tillworks.plans.etl.refresh import AUDIT_TABLE, run_refresh, stacked
 from tillworks.schemas import ENTITIES
 from tillworks.sources.folder_table import FolderTable
@@ -174,6 +175,16 @@ def test_exports_from_other_tools_are_loaded_typed(spark, tmp_path, warehouse):
     }
 
 
+def test_reconciling_sees_doubled_rows_and_microseconds_but_not_load_times(spark):
+    def load(*carts):
+        feeds = {"products": [product(1, 1)], "carts": carts, "users": []}
+        return clean_all({name: records(spark, f"raw_{name}", feeds[name]) for name in feeds})
+
+    usual, later = cart(1, 1, (5, 1.0)), cart(1, 1, (5, 1.0), date="2024-03-01T10:00:00.000001Z")
+    wanted = [("products", 1, 0, 0), ("carts", 1, 2, 1), ("users", 0, 0, 0)]
+    assert_same_rows(reconcile(load(usual, usual, usual), load(usual, later)), wanted)
+
+
 def test_a_backup_restores_every_value(spark_at_scale, shops, tmp_path):
     def without_nan(value):
         if isinstance(value, dict):

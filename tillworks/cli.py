@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.menu import REPORTS, all_queries, run_report
 from tillworks.plans.dashboard.refresh import refresh_dashboard
 from tillworks.plans.etl import stages
+from tillworks.plans.etl.reconcile import reconcile
 from tillworks.plans.etl.refresh import run_refresh
 from tillworks.plans.etl.restart import STEPS, run_staged_refresh
 from tillworks.plans.incremental.updates import apply_updates
@@ -43,6 +44,7 @@ OPTIONS = {
     "source": {"help": "landing folder, folder of saved JSON files, or service URL"},
     "landing": {"help": "folder of landed Parquet tables"},
     "warehouse": {"help": "folder, catalog:<database> or JDBC URL"},
+    "other": {"help": "the warehouse to compare with"},
     "warehouse_dir": {"help": "folder of the warehouse"},
     "snapshots": {"help": "folder of the raw CSV snapshots"},
     "exports": {"help": "folder of the clean CSV exports"},
@@ -105,6 +107,12 @@ def dashboard(spark: SparkSession, warehouse: str) -> dict:
     return refresh_dashboard(open_warehouse(spark, warehouse))
 
 
+def compare(spark: SparkSession, warehouse: str, other: str) -> dict:
+    """Count the rows of each table that two warehouses share, and those that only one has."""
+    left, right = (open_warehouse(spark, place).read_tables() for place in (warehouse, other))
+    return {row.pop("table_name"): row for row in reconcile(left, right).toArrow().to_pylist()}
+
+
 def check(spark: SparkSession, landing: str, output: str) -> dict:
     """Validate the raw feeds, storing each record as accepted or quarantined."""
     sizes = {}
@@ -174,6 +182,7 @@ COMMANDS = (
     load,
     staged,
     dashboard,
+    compare,
     check,
     merge,
     stream,

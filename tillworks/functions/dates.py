@@ -9,6 +9,8 @@ DAY_MICROS = 24 * HOUR_MICROS
 
 ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
+MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 UNKNOWN_MONTH = "unknown"
 
 

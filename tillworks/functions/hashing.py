@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.functions.dates import MICROSECOND_FORMAT
 from tillworks.functions.nested import convert_leaves
 from tillworks.schemas import DOUBLE
 
@@ -20,4 +21,4 @@ def fingerprint(schema: StructType) -> Column:
     """
     # Adding zero turns -0.0 into 0.0, which would otherwise be spelled differently.
     values = convert_leaves(F.struct(*schema.names), schema, {DOUBLE: lambda number: number + 0.0})
-    return digest(F.to_json(values))
+    return digest(F.to_json(values, {"timestampFormat": MICROSECOND_FORMAT, "timeZone": "UTC"}))

@@ -41,6 +41,11 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def place_name(text: Column | str) -> Column:
+    """A city as reports compare it: stripped and lower-cased, and null if nothing is left."""
+    return empty_to_null(normalize(text))
+
+
 def full_name(first: Column | str, last: Column | str) -> Column:
     """Both names joined by one space; null unless both are known."""
     return F.concat(first, F.lit(" "), last)

@@ -60,7 +60,8 @@ def flat_products(records: DataFrame) -> DataFrame:
 
 def flat_carts(records: DataFrame) -> DataFrame:
     """One row per cart entry, uncleaned. A cart without entries keeps a row with ``entry_no`` 0."""
-    return records.select("*", F.posexplode_outer("products").alias("index", "entry")).select(
+    sized = records.withColumn("n_entries", F.array_size("products").cast("long"))
+    return sized.select("*", F.posexplode_outer("products").alias("index", "entry")).select(
         "page_id",
         "position",
         F.coalesce(F.col("index") + 1, F.lit(0)).cast("long").alias("entry_no"),
@@ -68,7 +69,7 @@ def flat_carts(records: DataFrame) -> DataFrame:
         F.col("userId").alias("user_id"),
         "date",
         F.col("__v").alias("version"),
-        F.array_size("products").cast("long").alias("n_entries"),
+        "n_entries",
         F.col("entry.productId").alias("product_id"),
         "entry.quantity",
     )

@@ -9,6 +9,7 @@ from tillworks.plans.cleaning.rules import clean_all, clean_carts
 from tillworks.plans.etl import ingest, stages
 from tillworks.plans.etl.cells import cell_fields, decode_snapshot
 from tillworks.plans.etl.new_columns import OPEN_ENTITIES, new_column_fill
+from tillworks.plans.etl.reconcile import reconcile
 from tillworks.plans.etl.refresh import AUDIT_TABLE, load_raw_feeds, run_refresh, stacked
 from tillworks.plans.etl.restart import run_staged_refresh
 from tillworks.schemas import SOURCE
@@ -128,6 +129,14 @@ def clean_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(stages.read_exports(spark, export_dir))
 
 
+def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the clean tables, and count the rows that read back exactly and those that don't."""
+    tables = clean_all(read_entities(spark, data_dir, "raw"))
+    export_dir = new_workspace(spark, "exports")
+    stages.write_exports(spark, tables, export_dir)
+    return reconcile(tables, stages.read_exports(spark, export_dir))
+
+
 def decode_nested_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshots as tables with typed nested columns and list every value in those."""
     snapshots, warehouse = read_entities(spark, data_dir, "snapshot"), FolderWarehouse.new(spark)

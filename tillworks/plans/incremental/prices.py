@@ -7,8 +7,7 @@ from tillworks.functions.dates import utc_day
 from tillworks.functions.numbers import total
 from tillworks.functions.pricing import cents, price_tier
 from tillworks.operators.dedup import last_per_key
-from tillworks.operators.joins import lookup
-from tillworks.operators.ranking import with_position
+from tillworks.operators.history import validity_periods
 from tillworks.operators.tables import union_all
 from tillworks.plans.cleaning.rules import tidy_products
 
@@ -61,27 +60,9 @@ def observed_prices(products: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def price_history(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """One numbered period per run of equal prices, from ``valid_from`` up to ``valid_to``.
-
-    Neighbours are found through positions in the whole sorted table rather than a window per id,
-    so a product with a third of all updates is still handled by many tasks.
-    """
-    in_time = ["id", F.asc_nulls_first("seen_at")]
-    seen = with_position(observed_prices(products, updates), in_time)
-    changes = _with_neighbour(seen, -1, "price", "previous").where(
-        ~F.col("price").eqNullSafe(F.col("previous"))
-    )
-    runs = with_position(changes.select("id", "price", "seen_at"), in_time)
-    first_runs = runs.groupBy("id").agg(F.min("position").alias("first_position"))
-    return lookup(_with_neighbour(runs, 1, "seen_at", "valid_to"), first_runs, "id").select(
-        "id",
-        (F.col("position") - F.col("first_position") + 1).alias("version"),
-        "price",
-        price_tier(F.col("price")).alias("price_tier"),
-        F.col("seen_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
+    """One numbered period per run of equal prices; a price that returns starts a new one."""
+    seen = observed_prices(products, updates).withColumn("price_tier", price_tier(F.col("price")))
+    return validity_periods(seen, "id", "seen_at", ["price", "price_tier"])
 
 
 def revenue_at_order_price(products: DataFrame, updates: DataFrame, lines: DataFrame) -> DataFrame:
@@ -142,9 +123,3 @@ def _daily_totals(timeline: DataFrame) -> DataFrame:
             F.coalesce(F.max_by("price", "at"), F.max("price")).alias("closing"),
         )
     )
-
-
-def _with_neighbour(rows: DataFrame, offset: int, column: str, name: str) -> DataFrame:
-    """Add ``name``: the ``column`` of the row ``offset`` positions on, if it has the same id."""
-    shifted = rows.select("id", F.col("position") - offset, column).toDF("id", "position", name)
-    return rows.join(shifted, ["id", "position"], "left")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.plans.cleaning.queries import clean_carts, clean_products
-from tillworks.plans.incremental import cart_lines, effects, prices
+from tillworks.plans.cleaning.queries import clean_carts, clean_products, unique_users
+from tillworks.plans.incremental import addresses, cart_lines, effects, prices
 from tillworks.plans.incremental.product_totals import TOTALS_TABLE, update_product_totals
 from tillworks.plans.incremental.updates import apply_updates
 from tillworks.sources.landing import read_landed
@@ -56,6 +56,12 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("price_history")
 
 
+def user_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities that each user has lived in, as periods of validity."""
+    updates = read_landed(spark, data_dir, "user_updates")
+    return addresses.city_history(unique_users(spark, data_dir), updates)
+
+
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the product updates would add to the catalog or change in it."""
     updates = read_landed(spark, data_dir, "product_updates")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_day, utc_month
 from tillworks.functions.numbers import total
-from tillworks.functions.text import empty_to_null, normalize
+from tillworks.functions.text import place_name
 from tillworks.operators.joins import lookup
 from tillworks.operators.tables import union_all
 from tillworks.plans.sales.revenue import priced_lines, units_and_revenue
@@ -129,7 +129,7 @@ def revenue_by_city(products: DataFrame, lines: DataFrame, users: DataFrame) ->
 
     Cities are compared stripped and lower-cased, and those without a name form one null group.
     """
-    homes = users.select("id", empty_to_null(normalize("city"))).toDF("user_id", "city")
+    homes = users.select("id", place_name("city")).toDF("user_id", "city")
     bought = lines.select("user_id", "cart_id", "product_id", "quantity")
     sales = (
         lookup(priced_lines(products, bought), homes, "user_id", "inner", keyed_like=lines)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks.functions.dates import MICROSECOND_FORMAT
 from tillworks.schemas import STRING, field_types, record
 from tillworks.sources.folder_table import FolderTable
 
@@ -22,7 +23,7 @@ WRITE_OPTIONS = {
     **DIALECT,
     **OWN_LINE_END,
     "emptyValue": "",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": MICROSECOND_FORMAT,
     # A file whose text may span lines is read by one task, so no file may grow with the data.
     "maxRecordsPerFile": 1_000_000,
 }
