@@ -1,5 +1,7 @@
 """The physical plans that the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,13 @@ def test_pages_are_filtered_in_the_scan_and_parsed_once(spark, shops, plan_of):
     assert plan.count("from_json(StructField(values") == plan.count("from_json(ArrayType") == 1
 
 
+def test_pages_divided_by_endpoint_are_read_only_by_their_own_feed(spark, shops, tmp_path, plan_of):
+    pages = read_pages(spark, shops["small"])
+    pages.write.partitionBy("endpoint").parquet(f"{tmp_path}/api_pages.parquet")
+    plan = plan_of(read_records(read_pages(spark, str(tmp_path)), "users"))
+    assert re.search(r"PartitionFilters: .*endpoint#\d+ = users", plan)
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("group", F.col("id") % 3)
     assert "row_number(), 5, Partial" in plan_of(top_per_group(rows, ["group"], ["id"], 5))

@@ -19,8 +19,8 @@ MAX_RATING = 5.0
 def round_price(price: Column) -> Column:
     """The price rounded to cents, null unless it is finite.
 
-    Halves go to the even cent and are judged on the scaled double, so 1.015 gives 1.01. Spark's
-    ``round`` and ``bround`` work on the decimal digits and would give 1.02.
+    Halves go to the even cent and are decided on the scaled double, so 1.015 gives 1.01.
+    Spark's ``round`` and ``bround`` work on the decimal digits and would give 1.02.
     """
     return finite(F.rint(price * 100) / 100)
 

@@ -1,8 +1,8 @@
-"""Exact counts of items that share baskets, without ever listing all pairs of a large basket.
+"""Exact counts of items that share baskets, for baskets of any size.
 
-No task holds more than one tile of a basket. Small baskets are a single tile. Of the large ones,
-each item's very largest are not expanded at all: a pair that is in ``min_baskets`` baskets must
-also be in one that is not among the ``min_baskets - 1`` largest of either item, so it is found
+Items are only ever gathered a tile at a time, and small baskets are a single tile. Of the large
+ones, each item's very largest are not expanded at all: a pair that is in ``min_baskets`` baskets
+must also be in one that is not among the ``min_baskets - 1`` largest of either item, so it is found
 there and then merely looked up in those. What remains of the large baskets is cut into tiles, and
 the tile pairs are spread over the cluster. Nothing is capped or sampled.
 """
@@ -51,11 +51,16 @@ def frequent_sets(
     singles = items.groupBy("item").count().where(F.col("count") >= min_baskets)
     sets = pin(singles.select("item", F.array("item").alias("members")))
     items = lookup(items, sets.select("item"), "item", "left_semi")
-    found = []
+    found, all_small = [], False
     for _ in range(1, max_size):
-        pairs, look_up = _search(pin(items), min_baskets, tile_size)
-        if look_up:
-            pairs = pairs.union(pin(look_up(pairs.select("a", "b").distinct())))
+        if all_small:
+            pairs = _pairs_within(pin(_gather(items)))
+        else:
+            pairs, look_up = _search(pin(items), min_baskets, tile_size)
+            # Baskets never grow from one size to the next, so small ones need no second check.
+            all_small = look_up is None
+            if look_up:
+                pairs = pairs.union(pin(look_up(pairs.select("a", "b").distinct())))
         sets = pin(_frequent_unions(pairs, sets, min_baskets))
         found.append(sets.select("members", "n_baskets"))
         families = pairs.select(F.struct("basket", "a"), F.struct("a", "b")).toDF("basket", "pair")
@@ -86,7 +91,7 @@ def _search(
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     large, measured = pin_measured(sizes.where(F.col("size") > tile_size), n_large=F.count("*"))
     if not measured["n_large"]:
-        return _pairs_in_small_baskets(items), None
+        return _pairs_within(_gather(items)), None
 
     sized = lookup(items, large, "basket")
     in_large = pin(sized.where(F.col("size").isNotNull()))
@@ -94,12 +99,16 @@ def _search(
     set_aside = pin(top_per_group(in_large, ["item"], [F.desc("size"), "basket"], n_aside))
     remaining = in_large.join(set_aside, ["basket", "item"], "left_anti")
     in_small = sized.where(F.col("size").isNull())
-    listed = _pairs_in_small_baskets(in_small).union(_pairs_by_tiles(remaining, tile_size))
+    listed = _pairs_within(_gather(in_small)).union(_pairs_by_tiles(remaining, tile_size))
     return listed, partial(_look_up_pairs, set_aside=set_aside, in_large=in_large)
 
 
-def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:
-    baskets = items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _gather(items: DataFrame) -> DataFrame:
+    """The sorted items of each basket. Only for baskets that are known to fit in one tile."""
+    return items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _pairs_within(baskets: DataFrame) -> DataFrame:
     later_items = F.slice("items", F.col("index") + 2, F.array_size("items"))
     return baskets.select("*", F.posexplode("items").alias("index", "a")).select(
         "basket", "a", F.explode(later_items).alias("b")

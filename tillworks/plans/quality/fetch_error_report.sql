@@ -1,6 +1,6 @@
 -- Pages and records by endpoint, day and outcome.
 -- uses: usable_pages
-WITH judged AS (
+WITH outcomes AS (
     SELECT page.endpoint, (page.fetched_at AT TIME ZONE 'UTC')::DATE AS day, len(objects) AS size,
            CASE WHEN size = 0 THEN 'empty'
                 WHEN size > 0 AND page_id > min(page_id) OVER (PARTITION BY page.endpoint, page.body) THEN 'repeat'
@@ -11,5 +11,5 @@ WITH judged AS (
     FROM api_pages AS page LEFT JOIN usable_pages USING (page_id)
 )
 SELECT endpoint, day, outcome, count(*) AS n_pages, coalesce(sum(size), 0)::BIGINT AS n_records
-FROM judged
+FROM outcomes
 GROUP BY ALL
