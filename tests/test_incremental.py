@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, expected, rows_of
-from tests.landing import at, cart, product, records, table
-from tillworks.plans.cleaning.rules import clean_products
+from tests.landing import at, cart, product, records, table, user
+from tillworks.plans.cleaning.rules import clean_products, clean_users
 from tillworks.plans.incremental import cart_lines, prices
 from tillworks.plans.incremental.product_totals import TOTALS_TABLE, update_product_totals
 from tillworks.plans.incremental.updates import UPKEEP
@@ -43,6 +43,12 @@ def test_updates_may_come_newest_first_and_twice(spark, shops, warehouse, entity
     assert "password" not in quarantined.columns + merged.columns
 
 
+def test_users_with_repeated_ids_are_not_silently_combined(spark, warehouse):
+    warehouse.load("users", clean_users(records(spark, "raw_users", [user(1, 1), user(2, 1)])))
+    with pytest.raises(ValueError, match="repeated ids"):
+        UPKEEP["users"].merge(records(spark, "user_updates", [user(3, 1)]), warehouse)
+
+
 def test_only_touched_months_are_rewritten_even_if_they_end_up_empty(warehouse):
     load(warehouse, cart(1, 1, (5, 1.0), date=JANUARY), cart(2, 2, (6, 1.0), date=FEBRUARY))
     stored = cart_lines.lines_table(warehouse)

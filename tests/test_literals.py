@@ -47,6 +47,13 @@ def test_escapes_that_only_people_write(spark):
     assert name == {"firstname": "\0'A\a\v\\d", "lastname": "'\\x41"}
 
 
+def test_trailing_commas_are_dropped_only_outside_quotes(spark):
+    (name,) = decode(spark, ["{'firstname': 'a, }', 'lastname': ',]',}"], NAME)
+    assert name == {"firstname": "a, }", "lastname": ",]"}
+    entries = [{"productId": 1, "quantity": None}, None]
+    assert decode(spark, ["[{'productId': 1, }, None, ]", "[,]"], ENTRIES) == [entries, None]
+
+
 def test_cells_of_the_wrong_shape_or_with_a_bad_end_are_unreadable(spark):
     # Deliberately corrupted cells, made up for the test.
     records = ["{'firstname': 'A'", "{'firstname': 'A'}}", "{} {}", "{}, {}", "[{}]", "None", ""]

@@ -1,7 +1,7 @@
 """Nested CSV cells, which hold Python literal text such as ``{'rate': 4, 'count': None}``.
 
-Such text differs from JSON only in its quotes, keywords and escapes. Respelling those lets Spark's
-own JSON functions do the reading and writing.
+Such text differs from JSON in its quotes, keywords, escapes and trailing commas. Respelling those
+lets Spark's own JSON functions do the reading and writing.
 """
 
 from collections.abc import Iterable
@@ -21,9 +21,13 @@ from tillworks.schemas import DOUBLE, LONG
 KEYWORDS = {"None": "null", "True": "true", "False": "false"}
 ESCAPES = {r"\\": r"\u005c", r"\a": r"\u0007", r"\v": r"\u000b", r"\x": r"\u00"}
 
+# A cell without any of these means the same in both notations, and skips the patterns below.
+TELLTALES = ("\\", "\n", ",}", ", }", ",]", ", ]", *KEYWORDS, *KEYWORDS.values())
+
 # Possessive quantifiers keep matching linear and free of recursion, however long the cell is.
 QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 LITERAL_TOKENS = rf"\A(?:{QUOTED}|[-+.\deE\s,:{{}}\[\]]++|{'|'.join(KEYWORDS)})*+\z"
+TRAILING_COMMA = rf"""\G((?:{QUOTED}|[^'",]++|,(?!\s*+[}}\]]))*+)(?<![{{\[]),"""
 PLAIN_BACKSLASH = r"""\\(?!['"bfnrtuU0-7])"""
 CODE_POINT_ESCAPE = r"\\(?:U(00(?:0\p{XDigit}|10)\p{XDigit}{4})|([0-7]{1,3}))"
 
@@ -33,10 +37,9 @@ def from_literal(cell: Column, data_type: DataType) -> Column:
     respelled = F.when(cell.contains("\\"), _json_escapes(cell)).otherwise(cell)
     for keyword, spelling in KEYWORDS.items():
         respelled = _replace_unquoted(respelled, keyword, spelling)
-    # Most cells hold nothing that the two notations treat differently, and skip the patterns.
-    differs = _contains_any(cell, ["\\", "\n", *KEYWORDS, *KEYWORDS.values()])
+    respelled = F.regexp_replace(respelled, TRAILING_COMMA, "$1")
     parsed = parse_complete(
-        F.when(~differs, cell).when(cell.rlike(LITERAL_TOKENS), respelled),
+        F.when(~_contains_any(cell, TELLTALES), cell).when(cell.rlike(LITERAL_TOKENS), respelled),
         text_leaves(data_type),
         {**STRICT_JSON, "allowSingleQuotes": "true", "allowUnquotedControlChars": "true"},
     )

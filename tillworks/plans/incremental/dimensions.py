@@ -1,8 +1,7 @@
 """Upserts into ``products`` and ``users``.
 
 Each stored value remembers when it was fetched, so updates may be merged late, twice, or split into
-any batches in any order, and the table ends up the same. The tables must start with one row per id,
-as the two loaders here leave them.
+any batches in any order, and the table ends up the same.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +48,9 @@ def merge_user_updates(updates: DataFrame, warehouse: FolderWarehouse) -> int:
 
     A touched row gains ``updated_at`` and, in ``fetched``, the delivery that each field came from.
     """
+    stored = warehouse.read("users")
+    if "updated_at" not in stored.columns and not _has_unique_ids(stored):
+        raise ValueError("users has repeated ids, as a refresh leaves it; use load_users first")
     records = rules.stamp(rules.tidy_users(admit_updates(updates, warehouse, "user_updates")))
     delivery = F.struct("fetched_at", "seq")
     changes = records.select(
@@ -58,7 +60,11 @@ def merge_user_updates(updates: DataFrame, warehouse: FolderWarehouse) -> int:
         F.col("fetched_at").alias("updated_at"),
         F.struct(*(delivery.alias(name) for name in USER_FIELDS)).alias("fetched"),
     )
-    return warehouse.load("users", merged(warehouse.read("users"), changes, ["id"], _newest_fields))
+    return warehouse.load("users", merged(stored, changes, ["id"], _newest_fields))
+
+
+def _has_unique_ids(rows: DataFrame) -> bool:
+    return rows.groupBy("id").count().where(F.col("count") > 1).isEmpty()
 
 
 def _latest_products(rows: DataFrame) -> DataFrame:
