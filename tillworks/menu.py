@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-import tillworks
+from tillworks import plans, streaming
 from tillworks.plans.baskets import affinity
 from tillworks.plans.catalog import assortment, typical_values
 from tillworks.plans.customers import accounts, loyalty, scores
@@ -73,8 +73,12 @@ def run_report(name: str, warehouse: Warehouse, cutoff: date) -> DataFrame:
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of ``(spark, data_dir)`` in every ``queries`` module, by name."""
-    modules = pkgutil.walk_packages(tillworks.__path__, "tillworks.")
+    """The functions of ``(spark, data_dir)`` in the shop's ``queries`` modules, by name."""
+    modules = (
+        info
+        for package in (plans, streaming)
+        for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
     return {
         name: function
         for module in (info.name for info in modules if info.name.endswith(".queries"))

@@ -46,6 +46,18 @@ def lookup(
         fits = fits_broadcast(facts.sparkSession, max_rows, len(dimension.columns))
     if fits:
         return facts.join(F.broadcast(dimension), key, how)
+    return salted_lookup(facts, dimension, key, how, keyed_like=keyed_like)
+
+
+def salted_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` in a dimension that is known to be too large to broadcast."""
     hot = _hot_keys(facts if keyed_like is None else keyed_like, key)
     return _salted_join(_spread(facts, key, hot), dimension, key, hot, how)
 
