@@ -12,8 +12,11 @@ from tillworks.llm import (
     secret_scan,
     sentence_pieces,
     simhash,
+    warc,
 )
 from tillworks.llm.corpus import read_table
+from tillworks.operators.lineage import store
+from tillworks.session import new_workspace
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,24 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(docs, licenses.default_templates(spark))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, make the archives splittable, and describe each record read back."""
+    whole, splittable = new_workspace(spark, "archives"), new_workspace(spark, "normalised")
+    warc.write_archives(read_table(spark, data_dir, "pages"), whole)
+    warc.normalise_archives(spark, whole, splittable)
+    records = warc.read_records(warc.read_index(spark, splittable), splittable).withColumns(
+        {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    )
+    described = ("payload_bytes", "payload_digest")
+    summaries = store(records.drop("fields", "payload"))
+    return warc.resolve_revisits(summaries, ["page_id", *described]).select(
+        "page_id",
+        *(F.coalesce(f"original.{name}", name).alias(name) for name in described),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines of templates that recur across documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
