@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillworks.schemas import LANDED
 from tillworks.statements import with_dependencies
 
 Rows = DataFrame | pa.Table | Iterable
@@ -18,11 +17,9 @@ def run_sql(data_dir: str, text: str) -> pa.Table:
     """The result of SQL, which may name statements that it uses, over a landing folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in LANDED:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(with_dependencies(text)).to_arrow_table()
 
 
