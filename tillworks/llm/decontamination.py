@@ -23,6 +23,7 @@ from tillworks.llm.corpus import constant_table, document_key, packed, whole_tex
 from tillworks.llm.minhash import band_keys, bands_needed
 from tillworks.llm.screening import screened, sparse_lookup
 from tillworks.llm.text import folded_words, indexes, shingles
+from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import store
 
 # Partition p holds the items with 2**p shingles or more; an array cannot outgrow the last.
@@ -119,7 +120,7 @@ def _distinct_items(benchmark: DataFrame, all_shingles: Column) -> DataFrame:
 def _item_signatures(postings: DataFrame, partitions: DataFrame, threshold: float) -> DataFrame:
     usage = postings.groupBy("shingle").agg(F.count("*").alias("n_items"))
     items = (
-        postings.join(usage.hint("merge"), "shingle")
+        lookup(postings, usage, "shingle")
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("n_items", "shingle"))).shingle.alias("ranked"))
         .withColumn("least_size", _power_of_two(F.length(F.bin(F.size("ranked"))) - 1))

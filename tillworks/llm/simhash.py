@@ -17,6 +17,7 @@ from tillworks.llm.corpus import document_key, packed, whole_text
 from tillworks.llm.covering import near_links
 from tillworks.llm.screening import sparse_lookup
 from tillworks.operators.graph.components import connected_components
+from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import store
 
 HASH_SEED = 42
@@ -82,8 +83,8 @@ def _groups(docs: DataFrame, width: int, max_distance: int) -> DataFrame:
     components = members.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("n_rows").alias("component_size")
     )
-    labels = members.select("fingerprint", "component").join(components, "component")
-    return rows.join(labels, "fingerprint")
+    labels = lookup(members.select("fingerprint", "component"), components, "component")
+    return lookup(rows, labels, "fingerprint")
 
 
 def _simhash(text: bytes, width: int) -> int:
