@@ -83,6 +83,38 @@ def repeated_lookup(
         placed.unpersist()
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_size: int = 2_000) -> DataFrame:
+    """An inner join in which a key may be hot on both sides.
+
+    Each side's rows of a key are cut into tiles of about ``tile_size``, and every pair of tiles
+    meets in a place of its own. Both sides are read twice.
+    """
+    sides = left.select(key, F.lit(True).alias("left")).union(right.select(key, F.lit(False)))
+    grids = sides.groupBy(key).agg(
+        F.ceil(F.count_if("left") / tile_size).alias("_rows"),
+        F.ceil(F.count_if(~F.col("left")) / tile_size).alias("_columns"),
+    )
+    grids, found = pin_measured(grids.where("_rows > 1 OR _columns > 1"), n_hot=F.count("*"))
+    if not found["n_hot"]:
+        return left.join(right, key)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
+        return (
+            lookup(rows, grids, key)
+            .where(n_other > 0)
+            .select(
+                *rows.columns,
+                F.pmod(F.xxhash64(*rows.columns), n_own).alias(own),
+                F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
+            )
+            .repartition(shuffle_partitions(rows.sparkSession), key, "_row", "_column")
+        )
+
+    tiles = tiled(right, "_column", "_row").hint("merge")
+    return tiled(left, "_row", "_column").join(tiles, [key, "_row", "_column"]).drop("_row", "_column")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` and mark them for broadcast only if their measured size allows it."""
     rows, fits = pin_and_weigh(rows, rows.columns)
@@ -126,7 +158,12 @@ def _spread(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     It hashes the row and its input partition. That parts even identical rows, and a task that is
     run again still sends every row the same way.
     """
-    scatter = F.hash(F.spark_partition_id(), *facts.columns)
+    # Spark hashes no map or variant, so a column that holds one is hashed as text.
+    values = (
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else name
+        for name, kind in facts.dtypes
+    )
+    scatter = F.hash(F.spark_partition_id(), *values)
     return _with_salt(facts, key, hot, lambda pieces: F.pmod(scatter, pieces))
 
 
