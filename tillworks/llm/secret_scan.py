@@ -53,10 +53,10 @@ GENERIC_RULES = (
 # The published formats of common credentials.
 FORMAT_RULES = (
     Rule("private_key", "-----BEGIN (?:[A-Z]{2,10} )?PRIVATE KEY(?: BLOCK)?-----"),
-    Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
-    Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{24,}"),
+    Rule("github_token", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("google_key", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
+    Rule("stripe_key", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{24,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s:/@]{1,64}:[^\s/@]{3,128}@"),
 )
