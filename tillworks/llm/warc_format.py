@@ -83,8 +83,9 @@ def payload_of(head: Head, block: bytes) -> bytes:
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of an absolute path or Hadoop URI, and the path within it."""
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    """The file system of a path as Spark spells it, and the path within that."""
+    uri = path if path.startswith("/") else quote(path.replace("s3a://", "s3://", 1), safe=":/@")
+    return fs.FileSystem.from_uri(uri)
 
 
 @contextmanager
