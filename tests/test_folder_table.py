@@ -53,15 +53,12 @@ def test_replacing_partitions_can_empty_them_and_spares_the_others(spark, tmp_pa
         FolderTable(spark, str(tmp_path)).append(numbers(spark, ("a", 5)))
 
 
-@pytest.mark.parametrize("divided", [False, True])
-def test_compacting_keeps_rows_partitions_and_progress(spark, tmp_path, divided):
-    stored = FolderTable(spark, str(tmp_path), F.col("month") if divided else None)
-    stored.append(numbers(spark, ("a", 1), ("b", 2)), progress=0)
-    stored.append(numbers(spark, ("a", 3)), progress=1)
-    assert len(FolderTable(spark, str(tmp_path)).compact()) == 1
-    assert len(stored.current()) == (2 if divided else 1) and stored.holds(1)
-    assert_same_rows(stored.read(), [("a", 1), ("b", 2), ("a", 3)])
-    assert stored.compact() == []
+def test_the_latest_note_is_found_however_many_there_are(spark, tmp_path):
+    notes = Location(spark, str(tmp_path / "notes"))
+    assert notes.latest_note() == (0, None)
+    for number in range(1, 20):
+        notes.add_note(number, [number])
+        assert notes.latest_note() == (number, [number])
 
 
 def test_a_note_is_never_overwritten(spark, tmp_path):

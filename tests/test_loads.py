@@ -1,22 +1,23 @@
 """The direct, staged and streamed loads: their rows, side outputs and behaviour after failures."""
 
+import json
 import math
 
 import pytest
 
 from tests import plain
 from tests.cases import on
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, expected, rows_of, run_sql
 from tests.landing import PASSWORD, START, at, cart, land, landed_rows, page, product, records, user
 from tillworks.plans.cleaning.rules import clean_all
-from tillworks.plans.etl import restart, stages
+from tillworks.plans.etl import queries, refresh, restart, stages
 from tillworks.plans.etl.cells import CHECKED_COLUMNS
-from tillworks.plans.etl.new_columns import clean_with_new_columns, column_names, new_column_fill
+from tillworks.plans.etl.new_columns import column_names, new_column_fill
 from tillworks.plans.etl.reconcile import reconcile
 from tillworks.plans.etl.refresh import AUDIT_TABLE, run_refresh, stacked
-from tillworks.schemas import ENTITIES
-from tillworks.sources.folder_table import FolderTable
+from tillworks.schemas import CLEAN, ENTITIES, PAGE_ORDER, SOURCE
 from tillworks.sources.landing import read_entities
+from tillworks.sources.locations import read_pages
 from tillworks.sources.snapshots import restore_snapshot
 
 SHOPS = ("small", "awkward", "empty")
@@ -72,13 +73,75 @@ def test_new_fields_become_columns_whatever_their_names_and_types(spark, tmp_pat
     assert PASSWORD not in str(rows_of(warehouse.read("users")))
 
 
-def test_keys_beyond_the_widest_table_are_kept_and_counted_too(spark):
-    body = '[{"id": 1, "a": 1, "b": 2, "c": null}, {"id": 2, "a": 3, "other_new_fields": 4}]'
-    pages = records(spark, "api_pages", [page(1, "users", body)])
-    users = clean_with_new_columns(pages, "users", max_columns=1)
-    assert users.columns[-2:] == ["a", "other_new_fields"]
-    fill = [("a", 2, 2), ("b", 1, 2), ("other_new_fields", 1, 2)]
-    assert_same_rows(new_column_fill(users, "users"), fill)
+def test_every_one_of_very_many_new_keys_gets_a_column(spark, tmp_path, warehouse):
+    keys = [f"key{i:04d}" for i in range(1_200)]
+    users = [user(0, i, **dict.fromkeys(keys[i::12], i)) for i in range(12)]
+    source = land(tmp_path, api_pages=[page(1, "users", users)])
+    run_refresh(spark, source, warehouse.root, keep_new_columns=True)
+    stored = warehouse.read("users")
+    assert stored.columns == [*CLEAN["users"].names, *keys]
+    assert_same_rows(new_column_fill(stored, "users"), [(key, 1, 12) for key in keys])
+
+
+def new_fields_by_stage(data_dir):
+    def text(value):
+        compact = json.dumps(value, separators=",:", ensure_ascii=False)
+        return value if isinstance(value, str) else compact
+
+    rows = []
+    for entity, feed in plain.page_feeds(data_dir).items():
+        seen, columns = set(), {name.lower() for name in SOURCE[entity].names}
+        columns |= set() if entity == "carts" else set(CLEAN[entity].names)
+        for sent in feed:
+            loaded = entity == "users" or (entity == "products" and sent.get("id") not in seen)
+            seen.add(sent.get("id"))
+            rows += [
+                (stage, entity, sent.get("id"), key + "_2" * (key in PAGE_ORDER.names), text(value))
+                for stage in (["snapshot", "export", "warehouse"] if loaded else ["snapshot"])
+                for key, value in sent.items()
+                if key.lower() not in columns and value not in (None, "")
+            ]
+    return rows
+
+
+@on("staged_new_fields", *SHOPS)
+def test_new_fields_reach_every_stage(result, data_dir):
+    assert_same_rows(result, new_fields_by_stage(data_dir))
+
+
+def test_new_fields_of_any_name_and_value_survive_the_files(spark, tmp_path):
+    fields = {"seq": "x", "cells": False, "unreadable": 0, "new_fields": [], "entity": ""}
+    fields |= {'a.b `c`,"d"': {"z": [1, None], "a": " é"}, "note": ' two\r\n"lines"\\ ', "no": None}
+    body = json.dumps([{"id": i, "fetched_at": n, **fields} for n, i in enumerate([1, 1, None])])
+    pages = [page(i, entity, body) for i, entity in enumerate(ENTITIES)]
+    source = land(tmp_path, api_pages=pages)
+    assert_same_rows(queries.staged_new_fields(spark, source), new_fields_by_stage(source))
+
+
+@on("csv_handoff", *SHOPS)
+def test_a_reader_of_the_handoff_finds_just_the_last_delivery(result, data_dir):
+    wanted = []
+    for entity in ENTITIES:
+        raw, clean = run_sql(data_dir, f"FROM raw_{entity}"), expected(data_dir, f"clean_{entity}")
+        wanted.append((f"clean_{entity}", "loaded_at", clean.num_rows, clean.num_rows, None))
+        for location, sent in {f"raw_{entity}": raw, f"clean_{entity}": clean}.items():
+            for name, values in sent.to_pydict().items():
+                filled = [value for value in values if value not in (None, "") and value == value]
+                n_chars = sum(map(len, filled)) if sent[name].type == "string" else None
+                wanted.append((location, name, len(values), len(filled), n_chars))
+    assert_same_rows(result, wanted)
+
+
+def test_a_refresh_reads_each_page_once(spark, source, warehouse, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            pages_read.add(batch.num_rows)
+            yield batch
+
+    pages, pages_read = read_pages(spark, source), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(refresh, "read_pages", lambda *_: pages.mapInArrow(counted, pages.schema))
+    run_refresh(spark, source, warehouse.root, keep_new_columns=True)
+    assert pages_read.value == 4
 
 
 def test_numbered_column_names_avoid_real_keys():
@@ -100,11 +163,12 @@ def test_a_restart_redoes_only_the_failed_step(spark, source, tmp_path, warehous
         run()
     assert not warehouse.exists("products")
 
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.glob("run/*/*_carts.csv/part-*")}
     counts = run()
     assert run() == counts
     assert list(counts) == list(restart.STEPS) and counts["load_carts"] == {"carts": 3}
-    assert FolderTable(spark, f"{tmp_path}/run/snapshots/raw_carts.csv").state().version == 1
-    assert FolderTable(spark, f"{tmp_path}/run/exports/clean_carts.csv").state().version == 2
+    rewritten = {path.parent.name: path.stat().st_mtime_ns > was for path, was in written.items()}
+    assert rewritten == {"raw_carts.csv": False, "clean_carts.csv": True}
     wanted = plain.warehouse_rows(plain.page_feeds(source), through_csv=True)
     assert_same_rows(stacked(warehouse.read_tables()), wanted)
 

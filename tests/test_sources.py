@@ -6,6 +6,7 @@ from urllib.error import HTTPError
 
 import pytest
 
+from tests import plain
 from tests.awkward import BROKEN_BODIES, TEXTS
 from tests.compare import assert_same_rows, rows_of
 from tests.landing import at, page, records, table
@@ -23,6 +24,15 @@ def test_only_complete_arrays_of_objects_give_records(spark):
     assert_same_rows(found.select("page_id", "position", "id"), [(99, 1, None), (99, 2, 2)])
 
 
+def test_no_body_can_pass_for_complete_by_closing_brackets_of_its_own(spark):
+    # Deliberately corrupted responses, made up for the test.
+    tails = ['],"complete":true} <html>', '],"more":[[]', "]}}", ']},"held":{"a":[[]', ",[]", " "]
+    pages = [page(i, "users", f'[{{"id":1}}]{tail}') for i, tail in enumerate(tails)]
+    usable = [(sent["page_id"],) for sent in pages if plain.page_objects(sent["body"])]
+    found = read_records(records(spark, "api_pages", pages), "users")
+    assert rows_of(found.select("page_id")) == usable == [(5,)]
+
+
 def test_a_mistyped_field_costs_neither_its_record_nor_its_neighbours(spark):
     body = """[{"id": {"a": 1}, "products": [1, {"productId": 9}], "userId": 1},
                {"id": 2, "products": {"productId": 9}, "userId": 2},
@@ -56,17 +66,31 @@ def test_json_lines_keep_their_order_across_splits(spark_at_scale, tmp_path):
     assert_same_rows(carts.select("page_id", "id"), [(i, i) for i in [*range(1, 200), 202]])
 
 
+def serve(folder, **feeds):
+    """Made-up responses as files. Beyond its given pages, a feed repeats the last."""
+    for endpoint, bodies in feeds.items():
+        for number, body in enumerate([*bodies, *bodies[-1:] * 16], start=1):
+            (folder / (f"{endpoint}?page={number}" if number > 1 else endpoint)).write_text(body)
+    return folder.as_uri()
+
+
 def test_a_live_refresh_needs_every_feed(spark, tmp_path):
-    for endpoint, body in {"products": "[]", "carts": "<html>", "users": "[]"}.items():
-        (tmp_path / endpoint).write_text(body)
+    url = serve(tmp_path, products=["[]"], carts=["<html>"], users=["[]"])
     with pytest.raises(ConnectionError, match="no usable carts"):
-        service.fetch_whole_feeds(spark, tmp_path.as_uri())
+        service.fetch_whole_feeds(spark, url)
+
+
+def test_every_feed_is_fetched_to_its_last_page(spark, tmp_path):
+    carts = [f'[{{"id": {i}}}]' for i in range(11)]
+    products, users = [carts[0], "<html>", carts[1], carts[1]], [carts[0]]
+    url = serve(tmp_path, products=[*products, "[]"], carts=[*carts, "[]"], users=users)
+    pages = service.fetch_pages(spark, url, connections=2).orderBy("endpoint", "page_id")
+    assert [page.body for page in pages.collect()] == carts + products + users
 
 
 def test_fetched_pages_land_after_the_earlier_ones(spark, tmp_path):
-    for endpoint in ("products", "carts", "users"):
-        (tmp_path / endpoint).write_text(f'["{endpoint}"]')
-    pages, landing = service.fetch_pages(spark, tmp_path.as_uri(), connections=1), str(tmp_path)
+    url = serve(tmp_path, **{name: [f'["{name}"]'] for name in ("products", "carts", "users")})
+    pages, landing = service.fetch_pages(spark, url, connections=1), str(tmp_path)
     service.land_pages(pages, landing)
     service.land_pages(pages, landing)
     endpoints = enumerate(["products", "carts", "users"] * 2, start=1)
@@ -103,6 +127,29 @@ def test_any_text_and_microseconds_survive_csv(spark_at_scale, tmp_path):
     assert_same_rows(read_csv(spark_at_scale, str(tmp_path), written.schema), wanted)
 
 
+def test_a_second_delivery_is_all_that_a_plain_reader_finds(spark, tmp_path):
+    write_csv(spark.range(100, 115, numPartitions=5), str(tmp_path))
+    write_csv(spark.range(4, numPartitions=2), str(tmp_path))
+    with pytest.raises(Exception, match="disk full"):
+        write_csv(spark.range(1).selectExpr("string(raise_error('disk full'))"), str(tmp_path))
+    for recursive in (False, True):
+        found = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=recursive)
+        assert_same_rows(found, [(str(i),) for i in range(4)])
+    assert sorted(path.read_text() for path in tmp_path.rglob("*.csv")) == [
+        *["id\n"] * 3,
+        "id\n0\n1\n",
+        "id\n2\n3\n",
+    ]
+
+
+def test_csv_is_not_written_over_other_files(spark, tmp_path):
+    (tmp_path / "letter.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "letter.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["keep"]
+
+
 def test_csv_columns_are_matched_by_name_and_must_fit(spark, tmp_path):
     path = tmp_path / "other.csv"
     path.write_bytes(b'note,b,a\r\n"x, y",2,1\r\n')

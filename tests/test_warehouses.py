@@ -1,6 +1,8 @@
 """The loader behaves alike on a folder, the session's catalog and a relational database."""
 
 import uuid
+from contextlib import suppress
+from itertools import count
 
 import pytest
 
@@ -8,7 +10,9 @@ from tests.compare import assert_same_rows
 from tests.landing import table
 from tillworks.schemas import CLEAN, field_types
 from tillworks.sources.database import DatabaseSettings, DatabaseWarehouse
+from tillworks.sources.folder_table import FolderTable
 from tillworks.sources.locations import open_warehouse
+from tillworks.sources.storage import Location
 from tillworks.sources.warehouse import TableExistsError
 
 
@@ -58,6 +62,46 @@ def test_no_table_is_replaced_unless_all_can_be(spark, any_warehouse):
     assert not any_warehouse.exists("second")
 
 
+def test_a_load_between_the_reads_of_two_tables_reaches_neither(spark, warehouse, monkeypatch):
+    def read_then_load(stored):
+        rows = read(stored)
+        warehouse.replace_all(dict.fromkeys(CLEAN, spark.range(3)))
+        return rows
+
+    read = FolderTable.read
+    warehouse.replace_all(dict.fromkeys(CLEAN, spark.range(1)))
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTable, "read", read_then_load)
+        assert [rows.count() for rows in warehouse.read_tables().values()] == [1, 1, 1]
+    assert [rows.count() for rows in warehouse.read_tables().values()] == [3, 3, 3]
+
+
+@pytest.mark.parametrize("notes_written", [0, 1])
+def test_a_failure_while_publishing_never_mixes_two_loads(
+    spark, warehouse, monkeypatch, notes_written
+):
+    def create_unless_full(location, content):
+        if next(attempts) >= notes_written:
+            raise OSError("disk full")
+        create_json(location, content)
+
+    attempts, create_json = count(), Location.create_json
+    warehouse.replace_all(dict.fromkeys(CLEAN, spark.range(1)))
+    monkeypatch.setattr(Location, "create_json", create_unless_full)
+    with suppress(OSError):
+        warehouse.replace_all(dict.fromkeys(CLEAN, spark.range(3)))
+    assert len({rows.count() for rows in warehouse.read_tables().values()}) == 1
+
+
+def test_single_and_joint_loads_take_turns(spark, warehouse):
+    warehouse.load("first", spark.range(1))
+    warehouse.replace_all({"first": spark.range(2), "second": spark.range(2)})
+    warehouse.load("first", spark.range(1), "append")
+    warehouse.replace_all({"second": spark.range(5), "third": spark.range(0)})
+    stored = warehouse.read_tables(["first", "second", "third"])
+    assert [rows.count() for rows in stored.values()] == [3, 5, 0]
+
+
 def test_rows_doubled_by_a_repeated_task_never_reach_the_database_table(spark):
     class Stuttering(DatabaseWarehouse):
         repeats = 0

@@ -40,7 +40,6 @@ STREAMS = {
 # Every command's options are the parameters of its function; this says how each is read.
 OPTIONS = {
     "service": {"help": "base URL of the shop's REST service"},
-    "pages": {"type": int, "help": "number of pages to request per feed"},
     "source": {"help": "landing folder, folder of saved JSON files, or service URL"},
     "landing": {"help": "folder of landed Parquet tables"},
     "warehouse": {"help": "folder, catalog:<database> or JDBC URL"},
@@ -58,13 +57,13 @@ OPTIONS = {
     "name": {"help": "a name printed by the command 'names'"},
     "cutoff": {"type": date.fromisoformat, "help": "first day to predict; today by default"},
     "output": {"help": "folder to store the result in"},
-    "table": {"help": "path of a table, snapshot or export"},
+    "table": {"help": "path of a table in a warehouse folder"},
 }
 
 
-def fetch(spark: SparkSession, service: str, landing: str, pages: int | None = None) -> None:
-    """Request the three feeds and add the responses to a landing folder."""
-    land_pages(fetch_pages(spark, service, pages), landing)
+def fetch(spark: SparkSession, service: str, landing: str) -> None:
+    """Request all pages of the three feeds and add the responses to a landing folder."""
+    land_pages(fetch_pages(spark, service), landing)
 
 
 def refresh(
@@ -74,9 +73,11 @@ def refresh(
     return run_refresh(spark, source, warehouse, keep_new_columns)
 
 
-def extract(spark: SparkSession, source: str, snapshots: str) -> dict:
+def extract(
+    spark: SparkSession, source: str, snapshots: str, keep_new_columns: bool = False
+) -> dict:
     """First stage: turn responses into raw CSV snapshots."""
-    return stages.run_extract(spark, source, snapshots)
+    return stages.run_extract(spark, source, snapshots, keep_new_columns)
 
 
 def transform(spark: SparkSession, snapshots: str, exports: str, strict: bool = False) -> dict:
@@ -96,10 +97,15 @@ def load(spark: SparkSession, exports: str, warehouse: str) -> dict:
 
 
 def staged(
-    spark: SparkSession, source: str, run_dir: str, warehouse: str, stop_after: str | None = None
+    spark: SparkSession,
+    source: str,
+    run_dir: str,
+    warehouse: str,
+    stop_after: str | None = None,
+    keep_new_columns: bool = False,
 ) -> dict:
     """Run or resume all three stages."""
-    return run_staged_refresh(spark, source, run_dir, warehouse, stop_after)
+    return run_staged_refresh(spark, source, run_dir, warehouse, stop_after, keep_new_columns)
 
 
 def dashboard(spark: SparkSession, warehouse: str) -> dict:
@@ -155,14 +161,10 @@ def query(spark: SparkSession, name: str, landing: str, output: str | None = Non
     return _deliver(all_queries()[name](spark, landing), output)
 
 
-def compact(spark: SparkSession, table: str) -> dict:
-    """Gather the many small folders that a stream has appended to a warehouse table."""
-    return {"written": FolderTable(spark, table).compact()}
-
-
 def folders(spark: SparkSession, table: str) -> dict:
     """List the folders with a table's current files, and those that it no longer needs."""
-    stored = FolderTable(spark, table)
+    root, _, name = table.rstrip("/").rpartition("/")
+    stored = FolderWarehouse(spark, root or ".").table(name)
     return {"current": stored.current(), "superseded": stored.superseded()}
 
 
@@ -188,7 +190,6 @@ COMMANDS = (
     stream,
     report,
     query,
-    compact,
     folders,
     names,
 )

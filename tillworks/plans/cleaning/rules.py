@@ -15,7 +15,7 @@ from tillworks.functions.numbers import finite, truncate
 from tillworks.functions.pricing import high_rated, price_tier, round_price
 from tillworks.functions.text import full_name, normalize, strip
 from tillworks.operators.dedup import first_per_key
-from tillworks.schemas import FEED_ORDER, SOURCE
+from tillworks.schemas import SOURCE, feed_order
 from tillworks.sources.snapshots import decode_cells
 
 # Source columns of a user that never reach the warehouse.
@@ -25,11 +25,6 @@ DROPPED_USER_COLUMNS = ("password", "name", "address", "__v")
 CART_ID_NAMES = {"id": "cart_id", "userId": "user_id"}
 
 
-def feed_order(records: DataFrame) -> list[str]:
-    """The columns of ``records`` that give their order of arrival."""
-    return [name for name in FEED_ORDER.names if name in records.columns]
-
-
 def first_per_id(records: DataFrame) -> DataFrame:
     """The record of each id that arrived first, however incomplete; null ids count as one id."""
     order = feed_order(records)

@@ -31,7 +31,7 @@ class Reading(NamedTuple):
 
 
 def take_reading(warehouse: Warehouse) -> Reading:
-    """Read each table once and pin the result, so a later load cannot make widgets disagree."""
+    """Read one state of the tables, once, so that no load can make the widgets disagree."""
     tables = warehouse.read_tables()
     parts = Reading(
         products=tables["products"].select(*widgets.LISTING_COLUMNS),
@@ -118,5 +118,6 @@ def refresh_dashboard(warehouse: Warehouse) -> dict[str, int]:
 
 
 def read_dashboard(warehouse: Warehouse) -> DataFrame:
-    """The stored rows of all widgets."""
-    return stack({name: warehouse.read(f"widget_{name}") for name in WIDGETS}, "widget")
+    """The stored rows of all widgets, as one refresh left them."""
+    stored = warehouse.read_tables(f"widget_{name}" for name in WIDGETS)
+    return stack(dict(zip(WIDGETS, stored.values(), strict=True)), "widget")

@@ -6,8 +6,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillworks.functions.dates import parse_instant
 from tillworks.functions.text import empty_to_null
-from tillworks.plans.cleaning.rules import feed_order
-from tillworks.schemas import SOURCE, STRING, nested_fields
+from tillworks.schemas import SOURCE, STRING, feed_order, nested_fields
 from tillworks.sources.snapshots import decode_cells
 
 # The snapshot columns whose text has to be read as something else.

@@ -1,15 +1,16 @@
 """Taking in landed pages: set the unusable ones aside and lay the records of the rest out flat."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import total
-from tillworks.operators.lineage import observe
+from tillworks.operators.lineage import store_measured
 from tillworks.schemas import ENTITIES
-from tillworks.sources.pages import failure_reason, read_records, record_count
+from tillworks.sources.pages import failure_reason, page_records, record_rows
 
 log = logging.getLogger(__name__)
 
@@ -19,34 +20,42 @@ QUARANTINED_PAGES = "quarantined_pages"
 PASSWORD_FIELD = r'(?is)("password"\s*+:\s*+)(?:"(?:[^"\\]++|\\.?)*+"?|[^,}\s]++)'
 
 
-def read_feeds(pages: DataFrame) -> dict[str, DataFrame]:
-    """The typed records of each entity, in feed order by ``page_id`` and ``position``."""
-    return {entity: read_records(pages, entity) for entity in ENTITIES}
+class Intake(NamedTuple):
+    """Each entity's typed records and their number, and the pages that gave none."""
 
+    feeds: dict[str, DataFrame]
+    counts: dict[str, int]
+    unusable: DataFrame
 
-def screen_pages(
-    pages: DataFrame, quarantine: Callable[[DataFrame], int], entities: Sequence[str] = ENTITIES
-) -> dict[str, int]:
-    """Have ``quarantine`` write the unusable pages; return the records per entity in the others.
 
-    One pass does both. Quarantined pages gain a ``reason`` and lose any password in their body.
+def take_in(
+    pages: DataFrame,
+    entities: Sequence[str] = ENTITIES,
+    *,
+    new_fields: bool = False,
+    passwords: bool = False,
+) -> Intake:
+    """Scan and parse every page once, and keep the typed records in one column per entity.
+
+    Records have their feed order in ``page_id`` and ``position``. Unusable pages gain a ``reason``
+    and lose any password in their body.
     """
-    sized = pages.where(F.col("endpoint").isin(*entities)).withColumn(
-        "n_records", record_count(F.col("body"))
-    )
-    records_of = {
-        entity: total(F.when(F.col("endpoint") == entity, F.col("n_records")))
-        for entity in entities
-    }
-    sized, counts = observe(sized, **records_of)
-    masked = F.regexp_replace("body", PASSWORD_FIELD, '$1"***"')
-    n_unusable = quarantine(
-        sized.where(F.col("n_records").isNull())
-        .withColumns({"body": masked, "reason": failure_reason(F.col("status"))})
-        .drop("n_records")
+
+    def records(entity: str) -> Column:
+        parsed = page_records(F.col("body"), entity, new_fields=new_fields, passwords=passwords)
+        return F.when(F.col("endpoint") == entity, parsed)
+
+    unusable = F.coalesce(*map(F.array_size, entities)).isNull()
+    parsed, counts = store_measured(
+        pages.where(F.col("endpoint").isin(*entities))
+        .withColumns({entity: records(entity) for entity in entities})
+        .withColumn("body", F.when(unusable, F.regexp_replace("body", PASSWORD_FIELD, '$1"***"')))
+        .withColumn("reason", F.when(unusable, failure_reason(F.col("status")))),
+        **{entity: total(F.array_size(entity)) for entity in entities},
     )
-    log.info("extracted %s; quarantined %d pages", counts.get, n_unusable)
-    return counts.get
+    log.info("extracted %s", counts)
+    feeds = {entity: record_rows(parsed, entity) for entity in entities}
+    return Intake(feeds, counts, parsed.dropna(subset="reason").drop(*entities))
 
 
 def flat_products(records: DataFrame) -> DataFrame:

@@ -1,57 +1,58 @@
-"""Letting fields that the source newly sends reach the warehouse as extra columns.
+"""Letting fields that the source newly sends reach files and tables as extra columns.
 
 They are stored as text, JSON text for records and lists, so a key of mixed types loses no value.
+Between two stores they travel in the one map ``NEW_FIELDS``, where no name disturbs the cleaning.
 """
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Collection, Iterable, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.lineage import pin
-from tillworks.plans.cleaning.rules import CLEANERS
-from tillworks.schemas import CLEAN, SOURCE
-from tillworks.sources.pages import ALL_FIELDS, read_records
+from tillworks.schemas import CLEAN
+from tillworks.sources.pages import ALL_FIELDS, NEW_FIELDS
 
-# Carts are rebuilt line by line, so their undeclared fields have no place to go.
+# Carts are rebuilt line by line, so their undeclared fields go no further than their snapshot.
 OPEN_ENTITIES = ("products", "users")
 
-# A feed may use keys as data. Those beyond its commonest this many share one column of JSON text.
-MAX_NEW_COLUMNS = 1_000
-
-SENT = "sent_fields"
-OVERFLOW = "other_new_fields"
-
-
-def clean_with_new_columns(
-    pages: DataFrame,
-    entity: str,
-    loaded_at: datetime | None = None,
-    max_columns: int = MAX_NEW_COLUMNS,
-) -> DataFrame:
-    """An entity's clean rows, plus one column per top-level key that no schema declares."""
-    declared = {name.lower() for name in (*SOURCE[entity].names, *CLEAN[entity].names)}
-    undeclared = F.map_filter(SENT, lambda key, _: ~F.lower(key).isin(*declared))
-    sent = read_records(pages, entity, all_fields=SENT)
-    records = pin(sent.withColumn(SENT, undeclared).drop("password"))
-
-    uses = records.select(F.explode(SENT)).groupBy("key").count()
-    keys = [key for key, _ in uses.orderBy(F.desc("count"), "key").take(max_columns + 1)]
-    names = column_names(keys[:max_columns])
-    extras = [F.col(SENT)[key].alias(name, metadata={"key": key}) for key, name in names.items()]
-    if len(keys) > max_columns:
-        others = F.map_filter(SENT, lambda key, _: ~key.isin(*names))
-        extras.append(F.to_json(others).alias(OVERFLOW))
-    return CLEANERS[entity](records, loaded_at).select(*CLEAN[entity].names, *extras)
-
-
-def column_names(keys: Iterable[str]) -> dict[str, str]:
-    """A column for each key: the key itself, numbered if it differs from another only in case."""
+
+def widen(rows: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
+    """Replace ``NEW_FIELDS``, if it is there, by one column per key, however many there are.
+
+    Unless the ``keys`` are known, they are found in a pass over the rows.
+    """
+    if NEW_FIELDS not in rows.columns:
+        return rows
+    if keys is None:
+        found = rows.select(F.explode(F.map_keys(NEW_FIELDS))).distinct()
+        keys = [key for (key,) in found.collect()]
+    declared, fields = rows.drop(NEW_FIELDS).columns, F.col(NEW_FIELDS)
+    names = column_names(keys, declared)
+    return rows.select(
+        *declared, *(fields[key].alias(name, metadata={"key": key}) for key, name in names.items())
+    )
+
+
+def narrow(rows: DataFrame, extra: Sequence[str]) -> DataFrame:
+    """Move the ``extra`` text columns, if there are any, into ``NEW_FIELDS``."""
+    if not extra:
+        return rows
+    declared = [name for name in rows.columns if name not in set(extra)]
+    return rows.select(*declared, as_map(extra, extra).alias(NEW_FIELDS))
+
+
+def as_map(keys: Sequence[str], columns: Sequence[str]) -> Column:
+    """The values of text columns of any name, under the given keys."""
+    values = F.array(*(F.col(f"`{name.replace('`', '``')}`") for name in columns))
+    return F.map_from_arrays(F.lit(list(keys)), values).cast(ALL_FIELDS)
+
+
+def column_names(keys: Iterable[str], beside: Collection[str] = ()) -> dict[str, str]:
+    """A column for each key: the key itself, numbered if that name is taken in any case."""
     keys = sorted(keys)
     reserved = {key.lower() for key in keys}
-    names, taken = {}, {"", OVERFLOW}
+    names, taken = {}, {"", *(name.lower() for name in beside)}
     for key in keys:
         name = key
         if name.lower() in taken:
@@ -62,18 +63,18 @@ def column_names(keys: Iterable[str]) -> dict[str, str]:
     return names
 
 
+def new_column_values(rows: DataFrame, declared: Collection[str]) -> DataFrame:
+    """Each row's ``id`` with the ``column_name`` and ``value`` of each filled extra column."""
+    extra = [column for column in rows.schema if column.name not in declared]
+    keys = [column.metadata.get("key", column.name) for column in extra]
+    fields = F.explode(as_map(keys, [column.name for column in extra]))
+    return rows.select("id", fields.alias("column_name", "value")).dropna(subset="value")
+
+
 def new_column_fill(table: DataFrame, entity: str) -> DataFrame:
     """For each new field with any value in a stored table, how many of its rows have one."""
-    fields = [F.create_map().cast(ALL_FIELDS)]
-    for column in table.schema:
-        value = F.col(f"`{column.name.replace('`', '``')}`")
-        if column.name == OVERFLOW:
-            fields.append(F.from_json(value, ALL_FIELDS))
-        elif column.name not in CLEAN[entity].names:
-            fields.append(F.create_map(F.lit(column.metadata.get("key", column.name)), value))
     return (
-        table.select(F.explode(F.map_concat(*fields)).alias("column_name", "value"))
-        .dropna()
+        new_column_values(table, CLEAN[entity].names)
         .groupBy("column_name")
         .agg(F.count("*").alias("n_filled"))
         .withColumn("n_rows", table.agg(F.count("*")).scalar())

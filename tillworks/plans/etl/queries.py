@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from tillworks.functions.numbers import total
 from tillworks.operators.tables import stack, union_all
 from tillworks.plans.cleaning.rules import clean_all, clean_carts
-from tillworks.plans.etl import ingest, stages
+from tillworks.plans.etl import handoff, ingest, stages
 from tillworks.plans.etl.cells import cell_fields, decode_snapshot
-from tillworks.plans.etl.new_columns import OPEN_ENTITIES, new_column_fill
+from tillworks.plans.etl.new_columns import OPEN_ENTITIES, new_column_fill, new_column_values
 from tillworks.plans.etl.reconcile import reconcile
 from tillworks.plans.etl.refresh import AUDIT_TABLE, load_raw_feeds, run_refresh, stacked
-from tillworks.plans.etl.restart import run_staged_refresh
-from tillworks.schemas import SOURCE
+from tillworks.plans.etl.restart import EXPORTS, SNAPSHOTS, run_staged_refresh
+from tillworks.schemas import CLEAN, ENTITIES, LANDED, PAGE_ORDER, SOURCE
 from tillworks.session import new_workspace, side_by_side
 from tillworks.sources.database import DatabaseSettings, DatabaseWarehouse
-from tillworks.sources.landing import read_entities, read_landed
+from tillworks.sources.landing import read_entities, read_landed, read_updates
 from tillworks.sources.locations import read_pages
-from tillworks.sources.pages import read_records
 from tillworks.sources.snapshots import decode_cells, restore_snapshot
 from tillworks.sources.warehouse import FolderWarehouse, TableExistsError
 
@@ -92,6 +91,37 @@ def staged_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(warehouse.read_tables())
 
 
+def staged_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of an undeclared field, as each stage of a run that keeps them has stored it."""
+    warehouse, run_dir = FolderWarehouse.new(spark), new_workspace(spark, "staged-run")
+    run_staged_refresh(spark, data_dir, run_dir, warehouse.root, keep_new_columns=True)
+    stored = {
+        "snapshot": stages.read_snapshots(spark, f"{run_dir}/{SNAPSHOTS}"),
+        "export": stages.read_exports(spark, f"{run_dir}/{EXPORTS}", OPEN_ENTITIES),
+        "warehouse": warehouse.read_tables(OPEN_ENTITIES),
+    }
+
+    def values(stage: str, entity: str) -> DataFrame:
+        raw = [*PAGE_ORDER.names, *SOURCE[entity].names]
+        declared = raw if stage == "snapshot" else CLEAN[entity].names
+        found = new_column_values(stored[stage][entity], declared)
+        return found.select(F.lit(stage).alias("stage"), F.lit(entity).alias("entity"), "*")
+
+    return union_all(values(stage, entity) for stage in stored for entity in stored[stage])
+
+
+def csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the updates as CSV, then the raw feeds in their place; count what a reader finds."""
+    sent = {f"raw_{entity}": LANDED[f"raw_{entity}"] for entity in ENTITIES}
+    sent |= {f"clean_{entity}": CLEAN[entity] for entity in ENTITIES}
+    folder = new_workspace(spark, "handoff")
+    paths = {name: f"{folder}/{name}.csv" for name in sent}
+    for feeds in (read_updates(spark, data_dir), read_entities(spark, data_dir, "raw")):
+        handoff.deliver_csv(spark, feeds, paths)
+    found = side_by_side(spark, lambda name: handoff.receipt(spark, paths[name], sent[name]), sent)
+    return stack(found, "location")
+
+
 def raw_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back the raw feeds up as CSV and restore them; show each record's text and nested values."""
     feeds, snapshot_dir = read_entities(spark, data_dir, "raw"), new_workspace(spark, "snapshots")
@@ -210,7 +240,6 @@ def load_table_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    pages = read_pages(spark, data_dir)
-    quarantine = FolderWarehouse.new(spark).table(ingest.QUARANTINED_PAGES)
-    ingest.screen_pages(pages, quarantine.replace, [entity])
-    return read_records(pages, entity)
+    intake = ingest.take_in(read_pages(spark, data_dir), [entity])
+    FolderWarehouse.new(spark).load(ingest.QUARANTINED_PAGES, intake.unusable)
+    return intake.feeds[entity]

@@ -12,6 +12,8 @@ from tillworks.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
+SNAPSHOTS, EXPORTS = "snapshots", "exports"
+
 STEPS = ("extract", "transform", *(f"load_{entity}" for entity in ENTITIES))
 
 
@@ -21,18 +23,20 @@ def run_staged_refresh(
     run_dir: str,
     warehouse_location: str,
     stop_after: str | None = None,
+    keep_new_columns: bool = False,
 ) -> dict[str, dict[str, int]]:
     """Do the steps that the run in ``run_dir`` has not finished; return each step's row counts.
 
     A new ``run_dir`` starts a new run; the same one resumes it. A step is recorded only after all
     its output is complete, and each step replaces its output, so one that was cut short is simply
-    done again. ``stop_after`` pauses the run after one of ``STEPS``.
+    done again. ``stop_after`` pauses the run after one of ``STEPS``. With ``keep_new_columns``,
+    undeclared fields are carried through the files as extra columns.
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {', '.join(STEPS)}, not {stop_after!r}")
-    snapshots, exports = f"{run_dir}/snapshots", f"{run_dir}/exports"
+    snapshots, exports = f"{run_dir}/{SNAPSHOTS}", f"{run_dir}/{EXPORTS}"
     actions = [
-        partial(run_extract, spark, source_dir, snapshots),
+        partial(run_extract, spark, source_dir, snapshots, keep_new_columns),
         partial(run_transform, spark, snapshots, exports),
         *(partial(run_load, spark, exports, warehouse_location, [entity]) for entity in ENTITIES),
     ]

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,12 @@ from tillworks.operators.lineage import pin, pin_measured
 from tillworks.operators.tables import stack
 from tillworks.plans.cleaning.rules import clean_all
 from tillworks.plans.etl.cells import UNREADABLE, decode_snapshot, fault_counts, unreadable_cells
-from tillworks.plans.etl.ingest import QUARANTINED_PAGES, read_feeds, screen_pages
+from tillworks.plans.etl.ingest import QUARANTINED_PAGES, take_in
+from tillworks.plans.etl.new_columns import narrow, widen
 from tillworks.plans.etl.refresh import load_tables
-from tillworks.schemas import ENTITIES
+from tillworks.schemas import ENTITIES, SNAPSHOT, feed_order
 from tillworks.session import side_by_side
 from tillworks.sources.csv_files import write_csv
-from tillworks.sources.folder_table import FolderTable
 from tillworks.sources.locations import open_warehouse, read_pages
 from tillworks.sources.snapshots import read_export, read_snapshot, write_export, write_snapshot
 
@@ -33,15 +34,19 @@ class GateResult(NamedTuple):
     findings: DataFrame
 
 
-def run_extract(spark: SparkSession, source_dir: str, snapshot_dir: str) -> dict[str, int]:
+def run_extract(
+    spark: SparkSession, source_dir: str, snapshot_dir: str, keep_new_columns: bool = False
+) -> dict[str, int]:
     """Replace the three raw snapshots with the records of the landed pages; return their sizes.
 
     Nothing is cleaned or merged, and each record keeps its ``page_id`` and ``position``. Unusable
-    pages go to ``quarantined_pages`` in the same folder.
+    pages go to ``quarantined_pages.csv`` in the same folder. With ``keep_new_columns``, undeclared
+    fields become extra columns.
     """
-    pages = read_pages(spark, source_dir)
-    screen_pages(pages, FolderTable(spark, f"{snapshot_dir}/{QUARANTINED_PAGES}").replace)
-    return write_snapshots(spark, read_feeds(pages), snapshot_dir)
+    intake = take_in(read_pages(spark, source_dir), new_fields=keep_new_columns, passwords=True)
+    write_csv(intake.unusable, f"{snapshot_dir}/{QUARANTINED_PAGES}.csv")
+    feeds = {entity: widen(records) for entity, records in intake.feeds.items()}
+    return write_snapshots(spark, feeds, snapshot_dir)
 
 
 def run_transform(
@@ -49,10 +54,11 @@ def run_transform(
 ) -> dict[str, int]:
     """Replace the three clean exports with the cleaned snapshots; return their sizes.
 
-    A value that cannot be read counts as null and is listed in ``unreadable_cells.csv``.
+    A value that cannot be read counts as null and is listed in ``unreadable_cells.csv``. Extra
+    columns of products and users are passed on as they are.
     """
-    decoded = _decode(spark, read_snapshots(spark, snapshot_dir))
-    return _export(spark, decoded, export_dir, loaded_at)
+    snapshots = read_snapshots(spark, snapshot_dir)
+    return _export(spark, snapshots, _decode(spark, snapshots), export_dir, loaded_at)
 
 
 def run_strict_transform(
@@ -66,7 +72,7 @@ def run_strict_transform(
     )
     published = measured["n_malformed"] == 0
     if published:
-        _export(spark, decoded, export_dir, None)
+        _export(spark, snapshots, decoded, export_dir, None)
     else:
         log.warning("exports left as they were: %d malformed values", measured["n_malformed"])
     return GateResult(published, findings.withColumn("published", F.lit(published)))
@@ -94,7 +100,7 @@ def write_snapshots(
 
 def read_snapshots(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
     """The rows of the three raw snapshots, by entity."""
-    return {entity: read_snapshot(spark, snapshot_dir, entity) for entity in ENTITIES}
+    return side_by_side(spark, partial(read_snapshot, spark, snapshot_dir), ENTITIES)
 
 
 def write_exports(
@@ -110,16 +116,27 @@ def read_exports(
     spark: SparkSession, export_dir: str, entities: Sequence[str] = ENTITIES
 ) -> dict[str, DataFrame]:
     """The typed rows of the clean exports, by entity."""
-    return {entity: read_export(spark, export_dir, entity) for entity in entities}
+    return side_by_side(spark, partial(read_export, spark, export_dir), entities)
+
+
+def _extra_columns(snapshot: DataFrame, entity: str) -> list[str]:
+    declared = {*SNAPSHOT[entity].names, *feed_order(snapshot)}
+    return [name for name in snapshot.columns if name not in declared]
 
 
 def _decode(spark: SparkSession, snapshots: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Decoding is the costly part of the stage, so the checks and the exports share one pass."""
-    return side_by_side(spark, lambda name: pin(decode_snapshot(snapshots[name], name)), snapshots)
+
+    def decode(entity: str) -> DataFrame:
+        rows = snapshots[entity]
+        return pin(decode_snapshot(narrow(rows, _extra_columns(rows, entity)), entity))
+
+    return side_by_side(spark, decode, snapshots)
 
 
 def _export(
     spark: SparkSession,
+    snapshots: Mapping[str, DataFrame],
     decoded: Mapping[str, DataFrame],
     export_dir: str,
     loaded_at: datetime | None,
@@ -127,4 +144,8 @@ def _export(
     faults = stack({entity: unreadable_cells(rows) for entity, rows in decoded.items()}, "entity")
     log.info("%d unreadable values", write_csv(faults, f"{export_dir}/{UNREADABLE_CELLS}"))
     records = {entity: rows.drop(UNREADABLE) for entity, rows in decoded.items()}
-    return write_exports(spark, clean_all(records, loaded_at), export_dir)
+    tables = {
+        entity: widen(rows, _extra_columns(snapshots[entity], entity))
+        for entity, rows in clean_all(records, loaded_at).items()
+    }
+    return write_exports(spark, tables, export_dir)

@@ -1,5 +1,6 @@
 """Declared schemas of the source records, the landed tables and the warehouse tables."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -41,6 +42,12 @@ def nested_fields(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, StructType | ArrayType)]
 
 
+def feed_order(records: DataFrame) -> list[str]:
+    """The columns of ``records`` that give their order of arrival."""
+    present = set(records.columns)
+    return next((order.names for order in FEED_ORDERS if set(order.names) <= present), [])
+
+
 ENTITIES = ("products", "carts", "users")
 
 # Records as the shop's REST service sends them.
@@ -103,8 +110,9 @@ LANDED = {
 }
 
 # Columns that give a record's place in its feed, most significant first. Records read from pages
-# have the first two, all others have ``seq``.
-FEED_ORDER = record(page_id=LONG, position=LONG, seq=LONG)
+# have the first kind, all others have ``seq``.
+PAGE_ORDER = record(page_id=LONG, position=LONG)
+FEED_ORDERS = (PAGE_ORDER, record(seq=LONG))
 
 # The warehouse: a star with one row of ``carts`` for each cart line.
 CLEAN = {

@@ -1,11 +1,17 @@
 """CSV files with a header, quoted as in RFC 4180, in which null is an empty field."""
 
+import csv
+import io
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import MICROSECOND_FORMAT
+from tillworks.operators.lineage import observe
 from tillworks.schemas import STRING, field_types, record
-from tillworks.sources.folder_table import FolderTable
+from tillworks.sources.storage import Location
 
 DIALECT = {
     "header": True,
@@ -30,35 +36,54 @@ WRITE_OPTIONS = {
 
 READ_OPTIONS = {**DIALECT, "mode": "FAILFAST", "enforceSchema": False}
 
+PART_NAME = re.compile(r"part-\d{6,}\.csv")
+
 
 def write_csv(rows: DataFrame, path: str) -> int:
-    """Replace the CSV table at ``path`` and return the number of rows written."""
-    table = FolderTable(rows.sparkSession, path, file_format="csv", options=WRITE_OPTIONS)
-    return table.replace(rows)
+    """Make ``path`` a plain folder of CSV files with just these rows; return their number.
+
+    Unlike Spark's ``overwrite`` this never clears the folder, so neither a failed job nor a
+    mistyped path can lose data: a folder with other files is refused. Once all rows are written
+    they become the content of the numbered parts, and any further parts keep only a header.
+    """
+    folder = Location(rows.sparkSession, path)
+    earlier = [name for name in folder.names("*") if not name.startswith(("_", "."))]
+    if folder.is_file() or not all(map(PART_NAME.fullmatch, earlier)):
+        raise FileExistsError(f"{path} holds something other than an earlier delivery")
+    rows, written = observe(rows, n_rows=F.count("*"))
+    with folder.draft_folder() as draft:
+        rows.write.options(**WRITE_OPTIONS).csv(draft.path)
+        parts = {f"part-{i:06d}.csv": name for i, name in enumerate(draft.names("part-*"))}
+        for name, drafted in parts.items():
+            folder.child(name).take_content(draft.child(drafted))
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    for name in set(earlier) - set(parts):
+        folder.child(name).write_text(header.getvalue())
+    return written.get["n_rows"]
 
 
 def read_csv(
-    spark: SparkSession, path: str, required: StructType, optional: StructType | None = None
+    spark: SparkSession, path: str, required: StructType, *alternatives: StructType
 ) -> DataFrame:
-    """Read what ``write_csv`` wrote, or a plain file or folder of files from another tool.
+    """Read a CSV file or a folder of them, whichever tool wrote it.
 
-    Columns take their declared types by name, in whatever order the header lists them; undeclared
-    ones are text. A missing required column or a value that does not fit its type is an error.
+    Columns take their declared types by name, in whatever order the header lists them. So do those
+    of the first of the ``alternatives`` that is all there; undeclared ones are text. A missing
+    required column or a value that does not fit its type is an error.
     """
-    own_schema = FolderTable(spark, path).state().schema
-    if own_schema:
-        header = StructType.fromJson(own_schema).names
-    else:
+    line_end = OWN_LINE_END
+    header = spark.read.options(**DIALECT, **line_end, multiLine=True).csv(path).columns
+    if any("\r" in name for name in header):
+        line_end = {}
         header = spark.read.options(**DIALECT, multiLine=True).csv(path).columns
     missing = [name for name in required.names if name not in header]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
 
-    declared = {**field_types(optional or record()), **field_types(required)}
+    optional = next((other for other in alternatives if set(other.names) <= set(header)), record())
+    declared = {**field_types(optional), **field_types(required)}
     schema = record(**{name: declared.get(name, STRING) for name in header})
     # Without text columns no value spans lines, and Spark may split the files.
-    options = {**READ_OPTIONS, "multiLine": STRING in field_types(schema).values()}
-    if own_schema:
-        table = FolderTable(spark, path, file_format="csv", options={**options, **OWN_LINE_END})
-        return table.read(schema=schema)
-    return spark.read.options(**options).csv(path, schema)
+    spans_lines = STRING in field_types(schema).values()
+    return spark.read.options(**READ_OPTIONS, **line_end, multiLine=spans_lines).csv(path, schema)

@@ -1,19 +1,12 @@
-"""A table on shared storage that is never overwritten in place.
+"""A Parquet table that a job can replace, wholly or in part, while reading it.
 
 Spark's ``overwrite`` deletes the old files first: a job that dies part-way loses the table, and a
-merge cannot read the table it replaces. Here every write goes to a new folder of plain Parquet or
-CSV files, and only when it has succeeded does a small note name that folder as current::
-
-    carts/v000001-9f2c61aa/part-*.parquet
-    carts/v000002-07be44d1/part-*.parquet
-    carts/_current/000000002.json
-
-A table has one writer at a time. Old folders are left for readers that still use them;
-``superseded`` lists them for the storage's retention policy.
+merge cannot read the table it replaces. So every write goes to a new subfolder, and a small note
+names the current ones once it has succeeded. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -22,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.lineage import observe
-from tillworks.operators.tables import empty_table
+from tillworks.operators.tables import conform, empty_table
 from tillworks.sources.storage import Location
 
 PART = "part"
@@ -31,11 +24,7 @@ UNDIVIDED = ""
 
 @dataclass(frozen=True)
 class TableState:
-    """What the latest note says.
-
-    ``progress`` is the number of the last input batch the table holds. It is stored together with
-    that batch's rows, so a writer that starts again can tell what it has already done.
-    """
+    """A table's folders by partition label, and the number of the last input batch they hold."""
 
     version: int = 0
     progress: int = -1
@@ -43,37 +32,24 @@ class TableState:
     schema: dict[str, Any] | None = None
 
 
+@dataclass
 class FolderTable:
-    """A table at ``path``, optionally divided by a short text label computed from each row.
+    """A table at ``path``, optionally divided by a label with few values, such as a month.
 
-    Labels name folders and are listed in the note, so they must be few, as months are. With
-    ``rebalance``, rows are shuffled before a divided write so that a small partition gets one file
-    and a hot one is split over many tasks. Without it every task writes to every partition.
+    ``rebalance`` shuffles a divided write so that a small partition gets one file and a hot one
+    many. ``loaded`` is the state that the last joint load of several tables gave this one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition: Column | None = None,
-        *,
-        rebalance: bool = True,
-        file_format: str = "parquet",
-        options: Mapping[str, Any] | None = None,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.partition = partition
-        self._rebalance = rebalance
-        self._file_format = file_format
-        self._options = dict(options or {})
+    spark: SparkSession
+    path: str
+    partition: Column | None = None
+    rebalance: bool = True
+    loaded: TableState = field(default_factory=TableState)
 
     def state(self) -> TableState:
         """The table's current state; version 0 if it has never been written."""
-        latest = Location(self.spark, f"{self.path}/_current").last_name("*.json")
-        if latest is None:
-            return TableState()
-        return TableState(**Location(self.spark, f"{self.path}/_current/{latest}").read_json())
+        own = TableState(**self._notes().latest_note()[1] or {})
+        return max(own, self.loaded, key=lambda state: state.version)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -83,18 +59,15 @@ class FolderTable:
         """Whether the input batch of this number has been stored already."""
         return self.state().progress >= batch
 
-    def read(
-        self, partitions: Collection[str] | None = None, schema: StructType | None = None
-    ) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or the named ones. Later writes don't affect them."""
         state = self.state()
         if state.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = schema or StructType.fromJson(state.schema)
-        folders = self._paths(state, partitions)
+        schema, folders = StructType.fromJson(state.schema), self._paths(state, partitions)
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.load(folders, self._file_format, schema, **self._options)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless there is one."""
@@ -107,41 +80,35 @@ class FolderTable:
         partitions: Collection[str] | None = None,
         progress: int | None = None,
     ) -> int:
-        """Put ``rows`` in place of the whole table or the named partitions; return their number.
-
-        A named partition for which there are no rows becomes empty.
-        """
-        state = self.state()
-        dropped = state.folders if partitions is None else partitions
-        kept = {label: names for label, names in state.folders.items() if label not in dropped}
-        return self._write(rows, state, kept, progress)()
-
-    def prepare(self, rows: DataFrame) -> Callable[[], int]:
-        """Write ``rows`` unseen. Calling the result then completes ``replace`` in an instant."""
-        return self._write(rows, self.state(), {}, None)
+        """Put ``rows`` in place of the whole table or the named partitions; return their number."""
+        state, n_rows = self.prepare(rows, partitions, progress)
+        self._publish(state)
+        return n_rows
 
     def append(self, rows: DataFrame, progress: int | None = None) -> int:
         """Add ``rows``, matching columns by name; return their number."""
-        state = self.state()
-        if state.schema is not None:
-            rows = conform(rows, StructType.fromJson(state.schema))
-        return self._write(rows, state, state.folders, progress)()
+        if schema := self.state().schema:
+            rows = conform(rows, StructType.fromJson(schema))
+        return self.replace(rows, (), progress)
 
-    def compact(self) -> list[str]:
-        """Gather each partition that appends have scattered; return the new folders."""
+    def prepare(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        progress: int | None = None,
+    ) -> tuple[TableState, int]:
+        """Write the files for a ``replace``; return the state that names them, and their rows."""
         state = self.state()
-        name = _new_folder(state)
-        gathered = {
-            label: [name if label == UNDIVIDED else f"{name}/{PART}={label}"]
-            for label, names in state.folders.items()
-            if len(names) > 1
-        }
-        for label, (folder,) in gathered.items():
-            self._save(self.read([label]), folder)
-        if gathered:
-            folders = state.folders | gathered
-            self._publish(TableState(state.version + 1, state.progress, folders, state.schema))
-        return [f"{self.path}/{folder}" for (folder,) in gathered.values()]
+        dropped = state.folders if partitions is None else partitions
+        kept = {label: names for label, names in state.folders.items() if label not in dropped}
+        if kept and (self.partition is None) != (UNDIVIDED in kept):
+            raise ValueError(f"{self.path} was not opened with the partitions that it has")
+        added, n_rows = self._write_files(rows, f"v{state.version + 1:06d}-{uuid.uuid4().hex[:8]}")
+        if n_rows or not kept:
+            kept |= {label: [*kept.get(label, []), name] for label, name in added.items()}
+        progress = state.progress if progress is None else progress
+        schema = rows.schema.toNullable().jsonValue()
+        return TableState(state.version + 1, progress, kept, schema), n_rows
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The labels of the partitions that ``rows`` belong in; None for an undivided table."""
@@ -154,7 +121,7 @@ class FolderTable:
         return self._paths(self.state(), None)
 
     def superseded(self) -> list[str]:
-        """The folders of earlier or failed writes that hold no current row."""
+        """The folders of earlier or failed writes, for the storage's retention policy."""
         state = self.state()
         in_use = {name.split("/")[0] for names in state.folders.values() for name in names}
         return [
@@ -167,57 +134,22 @@ class FolderTable:
         labels = state.folders if partitions is None else sorted(set(partitions))
         return [f"{self.path}/{name}" for label in labels for name in state.folders.get(label, [])]
 
-    def _write(
-        self, rows: DataFrame, state: TableState, kept: dict[str, list[str]], progress: int | None
-    ) -> Callable[[], int]:
-        """Write the files of the next version, and return the step that makes it current."""
-        if kept and (self.partition is None) != (UNDIVIDED in kept):
-            raise ValueError(f"{self.path} was not opened with the partitions that it has")
-        added, n_rows = self._write_files(rows, _new_folder(state))
-        folders = kept | {label: [*kept.get(label, []), name] for label, name in added.items()}
-        written = TableState(
-            version=state.version + 1,
-            progress=state.progress if progress is None else progress,
-            folders=kept if kept and not n_rows else folders,
-            schema=rows.schema.toNullable().jsonValue(),
-        )
-
-        def publish() -> int:
-            self._publish(written)
-            return n_rows
-
-        return publish
-
     def _write_files(self, rows: DataFrame, name: str) -> tuple[dict[str, str], int]:
         """Fill a new folder; return the folder of each partition label and the number of rows."""
-        if self.partition is None:
-            return {UNDIVIDED: name}, self._save(rows, name)
-        labelled = rows.withColumn(PART, self.partition)
-        if self._rebalance:
-            labelled = labelled.hint("rebalance", PART)
-        n_rows = self._save(labelled, name, divide_by=PART)
-        parts = Location(self.spark, f"{self.path}/{name}").names(f"{PART}=*")
-        return {part.removeprefix(f"{PART}="): f"{name}/{part}" for part in parts}, n_rows
-
-    def _save(self, rows: DataFrame, name: str, divide_by: str | None = None) -> int:
+        if self.partition is not None:
+            rows = rows.withColumn(PART, self.partition)
+            rows = rows.hint("rebalance", PART) if self.rebalance else rows
         rows, written = observe(rows, n_rows=F.count("*"))
-        writer = rows.write.format(self._file_format).options(**self._options)
-        writer.save(f"{self.path}/{name}", partitionBy=divide_by)
-        return written.get["n_rows"]
-
-    def _publish(self, state: TableState) -> None:
-        note = Location(self.spark, f"{self.path}/_current/{state.version:09d}.json")
-        note.create_json(asdict(state))
+        folder = Location(self.spark, f"{self.path}/{name}")
+        rows.write.parquet(folder.path, partitionBy=None if self.partition is None else PART)
+        parts = {part.split("=")[1]: f"{name}/{part}" for part in folder.names(f"{PART}=*")}
+        return {UNDIVIDED: name} if self.partition is None else parts, written.get["n_rows"]
 
+    def _notes(self) -> Location:
+        return Location(self.spark, f"{self.path}/_current")
 
-def _new_folder(state: TableState) -> str:
-    """A name for the next version's files that no failed attempt at it has used."""
-    return f"v{state.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Order and type ``rows`` like a stored table. Absent columns are null; extra ones fail."""
-    unknown = sorted(set(rows.columns) - set(schema.names))
-    if unknown:
-        raise ValueError(f"the stored table has no column {', '.join(unknown)}")
-    return rows.to(schema)
+    def _publish(self, state: TableState) -> None:
+        number, latest = self._notes().latest_note()
+        if latest and latest["version"] >= state.version:
+            raise FileExistsError(f"another job has written {self.path} meanwhile")
+        self._notes().add_note(number + 1, asdict(state))

@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.schemas import ENTITIES, LANDED
 from tillworks.sources.storage import Location
 
-MIDDLING_FILE_BYTES = range(4 << 20, 512 << 20)
-
 
 def landed_path(data_dir: str, table: str) -> str:
     """Where a landed table lies."""
@@ -18,20 +16,15 @@ def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(LANDED[table]).parquet(landed_path(data_dir, table))
 
 
-def read_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A landed table for jobs that parse or rewrite every row, and so need all cores.
-
-    A lone file is read by one task per row group. If it is of middling size its rows are dealt out
-    first; a large table has enough row groups and is never shuffled for this.
-    """
-    rows = read_landed(spark, data_dir, table)
-    size = Location(spark, landed_path(data_dir, table)).file_size() or 0
-    return rows.hint("rebalance") if size in MIDDLING_FILE_BYTES else rows
-
-
 def read_entities(spark: SparkSession, data_dir: str, layer: str) -> dict[str, DataFrame]:
     """The product, cart and user tables of one layer, ``raw`` or ``snapshot``, by entity."""
-    return {entity: read_spread(spark, data_dir, f"{layer}_{entity}") for entity in ENTITIES}
+    return {entity: read_landed(spark, data_dir, f"{layer}_{entity}") for entity in ENTITIES}
+
+
+def read_updates(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The refetched product, cart and user records, by entity."""
+    tables = {entity: f"{entity.removesuffix('s')}_updates" for entity in ENTITIES}
+    return {entity: read_landed(spark, data_dir, table) for entity, table in tables.items()}
 
 
 def stream_landed(
@@ -39,7 +32,7 @@ def stream_landed(
 ) -> DataFrame:
     """A landed table as a stream that grows as files are added to its folder."""
     path = landed_path(data_dir, table)
-    if Location(spark, path).file_size() is not None:
+    if Location(spark, path).is_file():
         # The file source takes folders and patterns, so a lone file is named by a pattern.
         path = landed_path(data_dir, f"{{{table}}}")
     reader = spark.readStream.schema(LANDED[table]).option("maxFilesPerTrigger", files_per_batch)

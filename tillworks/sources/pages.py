@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
 
 from tillworks.functions.nested import decode_field, let, parse_complete
-from tillworks.schemas import SOURCE, STRING, record, with_text_fields
+from tillworks.schemas import CLEAN, SOURCE, STRING, record
 
 # Every top-level key of a record with its value as text, in the order sent, repeated keys included.
 ALL_FIELDS = MapType(STRING, STRING)
 
+NEW_FIELDS = "new_fields"
+
 
 def page_objects(body: Column, shape: DataType) -> Column:
     """The objects of a usable body, each read as ``shape``; null for any other body."""
@@ -47,30 +49,40 @@ def final_entries(fields: Column) -> Column:
     )
 
 
-def read_records(pages: DataFrame, entity: str, all_fields: str | None = None) -> DataFrame:
-    """One row per object in the entity's usable pages: ``page_id``, ``position``, source columns.
+def page_records(body: Column, entity: str, *, new_fields: bool, passwords: bool) -> Column:
+    """The typed records of a usable body, from a single parse of it; null for any other body.
 
-    Absent and mistyped fields are null. Undeclared ones are ignored, unless ``all_fields`` names
-    an added map column that holds every top-level field as text.
+    Absent and mistyped fields are null. With ``new_fields``, the keys that no schema declares are
+    kept as text in the map ``NEW_FIELDS``.
     """
-    schema = SOURCE[entity]
-    body = F.col("body")
-    objects = page_objects(body, with_text_fields(schema, *schema.names))
-    columns = [
-        decode_field(F.col("object")[field.name], field.dataType).alias(field.name)
-        for field in schema
-    ]
-    if all_fields:
-        objects = F.zip_with(
-            objects,
-            page_objects(body, ALL_FIELDS),
-            lambda known, sent: known.withField(
-                all_fields, F.map_from_entries(final_entries(sent))
-            ),
-        )
-        columns.append(F.col("object")[all_fields].alias(all_fields))
-    return (
-        pages.where(F.col("endpoint") == entity)
-        .select("page_id", F.posexplode(objects).alias("index", "object"))
-        .select("page_id", (F.col("index") + 1).cast("long").alias("position"), *columns)
+    fields = [field for field in SOURCE[entity] if passwords or field.name != "password"]
+
+    def typed(sent: Column) -> Column:
+        return F.struct(*(decode_field(sent[f.name], f.dataType).alias(f.name) for f in fields))
+
+    def with_new_fields(sent: Column) -> Column:
+        # A cart's fields never meet the columns of its lines, so only others can clash with them.
+        cleaned = () if entity == "carts" else CLEAN[entity].names
+        declared = {name.lower() for name in (*SOURCE[entity].names, *cleaned)}
+        undeclared = F.map_filter(sent, lambda key, _: ~F.lower(key).isin(*sorted(declared)))
+        return typed(sent).withField(NEW_FIELDS, undeclared)
+
+    if not new_fields:
+        return F.transform(page_objects(body, record(**{f.name: STRING for f in fields})), typed)
+    return F.transform(
+        page_objects(body, ALL_FIELDS),
+        lambda sent: let(F.map_from_entries(final_entries(sent)), with_new_fields),
     )
+
+
+def record_rows(pages: DataFrame, records: Column | str) -> DataFrame:
+    """One row per record of each page: ``page_id``, ``position`` from 1, and its fields."""
+    return pages.select("page_id", F.posexplode(records).alias("index", "record")).select(
+        "page_id", (F.col("index") + 1).cast("long").alias("position"), "record.*"
+    )
+
+
+def read_records(pages: DataFrame, entity: str) -> DataFrame:
+    """The records of one entity's usable pages, for a job that needs nothing else of them."""
+    records = page_records(F.col("body"), entity, new_fields=False, passwords=True)
+    return record_rows(pages.where(F.col("endpoint") == entity), records)

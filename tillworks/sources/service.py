@@ -3,16 +3,18 @@
 import time
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from http import HTTPStatus
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillworks.operators.lineage import pin
+from tillworks.operators.tables import union_all
 from tillworks.schemas import ENTITIES, LANDED
 from tillworks.sources.landing import landed_path, read_landed
 from tillworks.sources.pages import record_count
@@ -20,29 +22,28 @@ from tillworks.sources.storage import Location
 
 TIMEOUT_SECONDS = 10
 RETRY_PAUSES_SECONDS = (1, 4)
+FIRST_WAVE = 3
 HEADERS = {"Accept": "application/json", "User-Agent": "tillworks"}
 
 
-def fetch_pages(
-    spark: SparkSession, service_url: str, n_pages: int | None = None, connections: int = 8
-) -> DataFrame:
-    """Request ``/products``, ``/carts`` and ``/users`` once, and return the responses as pages.
+def fetch_pages(spark: SparkSession, service_url: str, connections: int = 8) -> DataFrame:
+    """Request ``/products``, ``/carts`` and ``/users``, then ``?page=2`` and so on to their ends.
 
-    With ``n_pages``, each is requested as ``?page=1`` and so on. A request that keeps failing
-    becomes a page with its status, null after a timeout, and is quarantined like any other.
+    A feed ends before its first empty or missing page. Pages are requested in waves that double in
+    size. A wave with no usable page, or with the same answer throughout as from a service that
+    ignores the page number, also ends its feed, after the first of them. A request that keeps
+    failing becomes a page with its status, null after a timeout, and is quarantined like any other.
     """
-    number = F.col("id")
-    query = F.concat(F.lit("?page="), (number + 1).cast("string")) if n_pages else F.lit("")
-    requests = (
-        spark.range(n_pages or 1)
-        .select("id", F.posexplode(F.lit(list(ENTITIES))).alias("index", "endpoint"))
-        .select(
-            (number * len(ENTITIES) + F.col("index") + 1).alias("page_id"),
-            "endpoint",
-            F.concat(F.lit(service_url.rstrip("/") + "/"), "endpoint", query).alias("url"),
-        )
-    )
-    return pin(requests.repartition(connections).mapInArrow(_respond, LANDED["api_pages"]))
+    unfinished, numbers, fetched = list(ENTITIES), range(1, FIRST_WAVE + 1), []
+    while unfinished:
+        wave = _request(spark, service_url, unfinished, numbers, connections)
+        for endpoint, last_page in _last_pages(wave):
+            own = wave.where(F.col("endpoint") == endpoint)
+            fetched.append(own.where(_page_number() <= (last_page or numbers.stop)))
+            if last_page:
+                unfinished.remove(endpoint)
+        numbers = range(numbers.stop, 2 * numbers.stop - 1)
+    return union_all(fetched)
 
 
 def fetch_whole_feeds(spark: SparkSession, service_url: str) -> DataFrame:
@@ -73,6 +74,38 @@ def fetch(url: str) -> tuple[int | None, str | None]:
     return _get(url)
 
 
+def _request(
+    spark: SparkSession, service_url: str, endpoints: list[str], numbers: range, connections: int
+) -> DataFrame:
+    number = F.col("id")
+    query = F.when(number > 1, F.concat(F.lit("?page="), number.cast("string")))
+    requests = (
+        spark.range(numbers.start, numbers.stop)
+        .select("id", F.posexplode(F.lit(list(ENTITIES))).alias("index", "endpoint"))
+        .where(F.col("endpoint").isin(endpoints))
+        .select(
+            ((number - 1) * len(ENTITIES) + F.col("index") + 1).alias("page_id"),
+            "endpoint",
+            F.concat_ws("", F.lit(service_url.rstrip("/") + "/"), "endpoint", query).alias("url"),
+        )
+    )
+    return pin(requests.repartition(connections).mapInArrow(_respond, LANDED["api_pages"]))
+
+
+def _page_number() -> Column:
+    return F.ceil(F.col("page_id") / len(ENTITIES))
+
+
+def _last_pages(wave: DataFrame) -> list[Row]:
+    """Each endpoint with the number of its last page, or None if there are more after the wave."""
+    number, size = _page_number(), F.col("size")
+    beyond = (number > 1) & ((size == 0) | (F.col("status") == HTTPStatus.NOT_FOUND))
+    barren = (F.count(size) == 0) | (F.count_distinct(F.xxhash64("body")) == 1)
+    last_page = F.coalesce(F.min(F.when(beyond, number)) - 1, F.when(barren, F.min(number)))
+    sized = wave.withColumn("size", record_count(F.col("body")))
+    return sized.groupBy("endpoint").agg(last_page).collect()
+
+
 def _get(url: str) -> tuple[int | None, str | None]:
     try:
         try:

@@ -9,9 +9,10 @@ from tillworks.functions.numbers import nan_to_null, parse_decimal
 from tillworks.schemas import (
     CLEAN,
     DOUBLE,
-    FEED_ORDER,
+    FEED_ORDERS,
     SNAPSHOT,
     STRING,
+    feed_order,
     field_types,
     nested_fields,
     with_text_fields,
@@ -30,11 +31,16 @@ def export_path(folder: str, entity: str) -> str:
     return f"{folder}/clean_{entity}.csv"
 
 
-def write_snapshot(records: DataFrame, folder: str, entity: str) -> int:
-    """Replace a snapshot with all columns of ``records``, nested values as literal text."""
+def as_cells(records: DataFrame) -> DataFrame:
+    """Records as CSV can hold them: nested values as literal text, and NaN as null."""
     cells = {name: to_literal(F.col(name)) for name in nested_fields(records.schema)}
     numbers = {name: nan_to_null(F.col(name)) for name, kind in records.dtypes if kind == "double"}
-    return write_csv(records.withColumns({**cells, **numbers}), snapshot_path(folder, entity))
+    return records.withColumns({**cells, **numbers})
+
+
+def write_snapshot(records: DataFrame, folder: str, entity: str) -> int:
+    """Replace a snapshot with all columns of ``records``."""
+    return write_csv(as_cells(records), snapshot_path(folder, entity))
 
 
 def read_snapshot(spark: SparkSession, folder: str, entity: str) -> DataFrame:
@@ -42,8 +48,8 @@ def read_snapshot(spark: SparkSession, folder: str, entity: str) -> DataFrame:
 
     Files that store no feed order get a ``seq`` that follows the file names, then the lines.
     """
-    rows = read_csv(spark, snapshot_path(folder, entity), SNAPSHOT[entity], FEED_ORDER)
-    return rows if set(FEED_ORDER.names) & set(rows.columns) else with_file_order(rows, "seq")
+    rows = read_csv(spark, snapshot_path(folder, entity), SNAPSHOT[entity], *FEED_ORDERS)
+    return rows if feed_order(rows) else with_file_order(rows, "seq")
 
 
 def restore_snapshot(
@@ -81,4 +87,5 @@ def read_export(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """A clean export, typed and in the warehouse's column order, without any password."""
     declared = CLEAN[entity]
     rows = read_csv(spark, export_path(folder, entity), declared)
-    return rows.to(StructType([*declared, *rows.drop("password", *declared.names).schema]))
+    extra = [column for column in rows.schema if column.name not in ("password", *declared.names)]
+    return rows.to(StructType([*declared, *extra]))

@@ -1,7 +1,9 @@
-"""Listings and small notes on any file system that Spark can reach. Nothing here deletes."""
+"""Listings and small files on any file system that Spark can reach."""
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,28 +13,44 @@ class Location:
     """A path on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._target = self._hadoop_path(path)
         self._files = self._target.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Location":
+        """A file or folder in this folder."""
+        return Location(self.spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._target)
 
-    def file_size(self) -> int | None:
-        """The number of bytes of the single file here; None for a folder."""
-        status = self._files.getFileStatus(self._target)
-        return status.getLen() if status.isFile() else None
+    def is_file(self) -> bool:
+        """Whether there is a file here, as opposed to a folder or nothing."""
+        return self._files.isFile(self._target)
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        matches = self._files.globStatus(self._hadoop_path(self._target, pattern)) or []
+        return [status.getPath().getName() for status in matches]
+
+    def latest_note(self) -> tuple[int, Any]:
+        """The number and content of the last of this folder's notes; 0 and None without any.
+
+        Notes are numbered without gaps, so a binary search finds the last without listing them.
+        """
+        number, step, growing = 0, 1, True
+        while step:
+            found = self._files.exists(self._hadoop_path(self._target, _note_name(number + step)))
+            number, growing = number + step * found, growing and found
+            step = step * 2 if growing else step // 2
+        return number, self.child(_note_name(number)).read_json() if number else None
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def add_note(self, number: int, content: Any) -> None:
+        """Add the note after the latest. Of two writers who try the same number, one fails."""
+        self.child(_note_name(number)).create_json(content)
 
     def read_json(self) -> Any:
         """The content of a small JSON file."""
@@ -44,14 +62,37 @@ class Location:
 
     def create_json(self, content: Any) -> None:
         """Create a small JSON file, which appears whole or not at all. It must not exist yet."""
-        draft = self._hadoop_path(self._target.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        draft.write_text(json.dumps(content, indent=1))
+        if self.exists() or not self._files.rename(draft._target, self._target):
+            raise FileExistsError(f"another job has already written {self.path}")
+
+    def write_text(self, text: str) -> None:
+        """Make this small text the content of the file."""
+        stream = self._files.create(self._target, True)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._target):
-            raise FileExistsError(f"another job has already written {self.path}")
 
-    def _matches(self, pattern: str) -> Any:
-        return self._files.globStatus(self._hadoop_path(self._target, pattern)) or []
+    def take_content(self, draft: "Location") -> None:
+        """Make a finished draft the content of this file."""
+        if self.exists() or not self._files.rename(draft._target, self._target):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(draft._target, self._target, options)
+
+    @contextmanager
+    def draft_folder(self) -> Iterator["Location"]:
+        """A new hidden folder inside this one, which lasts for the length of a block."""
+        draft = self.child(f"_draft-{uuid.uuid4().hex}")
+        try:
+            yield draft
+        finally:
+            self._files.delete(draft._target, True)
+
+
+def _note_name(number: int) -> str:
+    return f"{number:09d}.json"

@@ -2,16 +2,19 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.lineage import observe
+from tillworks.operators.tables import conform
 from tillworks.schemas import CLEAN, ENTITIES
 from tillworks.session import new_workspace, side_by_side
-from tillworks.sources.folder_table import FolderTable, conform
+from tillworks.sources.folder_table import FolderTable, TableState
+from tillworks.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +57,9 @@ class Warehouse(ABC):
             if not self.exists(name):
                 self._create(name, schema)
 
-    def read_tables(self) -> dict[str, DataFrame]:
-        """``products``, ``carts`` and ``users``, by name."""
-        return {name: self.read(name) for name in ENTITIES}
+    def read_tables(self, names: Iterable[str] = ENTITIES) -> dict[str, DataFrame]:
+        """Tables by name, from one state of the warehouse if the store allows."""
+        return {name: self.read(name) for name in names}
 
     def load(self, name: str, rows: DataFrame, mode: str = "replace") -> int:
         """Write ``rows`` to a table, creating it if need be, and return their number.
@@ -77,7 +80,10 @@ class Warehouse(ABC):
 
 
 class FolderWarehouse(Warehouse):
-    """Parquet tables in a folder of shared storage. Every load is all or nothing."""
+    """Parquet tables in a folder of shared storage.
+
+    A load of several tables is published by a single note, so a reader sees all of it or nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
@@ -90,7 +96,7 @@ class FolderWarehouse(Warehouse):
 
     def table(self, name: str, partition: Column | None = None) -> FolderTable:
         """The table itself, for jobs that change it in part."""
-        return FolderTable(self.spark, f"{self.root}/{name}", partition)
+        return self._table(name, self._loads().latest_note()[1], partition)
 
     def exists(self, name: str) -> bool:
         return self.table(name).exists()
@@ -98,11 +104,31 @@ class FolderWarehouse(Warehouse):
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        ready = side_by_side(
-            self.spark, lambda name: self.table(name).prepare(tables[name]), tables
+    def read_tables(self, names: Iterable[str] = ENTITIES) -> dict[str, DataFrame]:
+        _, load = self._loads().latest_note()
+        return {name: self._table(name, load).read() for name in names}
+
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], appended: Collection[str] = ()
+    ) -> dict[str, int]:
+        """Replace the tables at once, except that the ``appended`` ones keep their earlier rows."""
+        replaced = {name: () if name in appended else None for name in tables}
+        if len(tables) == 1:
+            return {name: self.table(name).replace(tables[name], replaced[name]) for name in tables}
+        written = side_by_side(
+            self.spark, lambda name: self.table(name).prepare(tables[name], replaced[name]), tables
         )
-        return {name: publish() for name, publish in ready.items()}
+        number, load = self._loads().latest_note()
+        states = {name: asdict(state) for name, (state, _) in written.items()}
+        self._loads().add_note(number + 1, (load or {}) | states)
+        return {name: n_rows for name, (_, n_rows) in written.items()}
+
+    def _loads(self) -> Location:
+        return Location(self.spark, f"{self.root}/_loads")
+
+    def _table(self, name: str, load: dict | None, partition: Column | None = None) -> FolderTable:
+        loaded = TableState(**(load or {}).get(name, {}))
+        return FolderTable(self.spark, f"{self.root}/{name}", partition, loaded=loaded)
 
     def _create(self, name: str, schema: StructType) -> None:
         self.table(name).create(schema)

@@ -1,7 +1,6 @@
 """Streams that load the warehouse's own tables."""
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +12,9 @@ from tillworks.operators.joins import broadcast_if_small
 from tillworks.operators.lineage import pin
 from tillworks.operators.merge import merged
 from tillworks.plans.cleaning import rules
-from tillworks.plans.etl.ingest import QUARANTINED_PAGES, read_feeds, screen_pages
+from tillworks.plans.etl.ingest import QUARANTINED_PAGES, take_in
 from tillworks.schemas import CLEAN, ENTITIES, SOURCE
 from tillworks.session import side_by_side
-from tillworks.sources.folder_table import FolderTable
 from tillworks.streaming.runner import StreamRun
 
 DISTINCT_LINES = "distinct_cart_lines"
@@ -33,31 +31,26 @@ def keep_warehouse_current(run: StreamRun) -> None:
         run.output(entity, CLEAN[entity], job="refresh")
 
     def store_batch(pages: DataFrame, batch: int) -> None:
-        feeds, loaded_at = read_feeds(pages), datetime.now(UTC)
+        (feeds, counts, unusable), loaded_at = take_in(pages), datetime.now(UTC)
 
         def store(name: str) -> None:
             table = warehouse.table(name)
             if table.holds(batch):
                 return
             if name == QUARANTINED_PAGES:
-                screen_pages(pages, partial(table.append, progress=batch))
-            elif name == "products":
-                _merge_products(table, rules.stamp(feeds[name], loaded_at), batch)
-            else:
+                table.append(unusable, progress=batch)
+            elif name != "products":
                 table.append(rules.CLEANERS[name](feeds[name], loaded_at), progress=batch)
+            elif counts[name]:
+                records = rules.tidy_products(rules.stamp(feeds[name], loaded_at))
+                catalog = merged(table.read(), records, ["id"], rules.first_per_id)
+                table.replace(catalog, progress=batch)
 
         side_by_side(warehouse.spark, store, (*ENTITIES, QUARANTINED_PAGES))
 
     run.consume("refresh", run.stream("api_pages"), store_batch)
 
 
-def _merge_products(table: FolderTable, records: DataFrame, batch: int) -> None:
-    """Keep each id's first record. Most batches have no product, and leave the catalog alone."""
-    if not records.isEmpty():
-        catalog = merged(table.read(), rules.tidy_products(records), ["id"], rules.first_per_id)
-        table.replace(catalog, progress=batch)
-
-
 def load_distinct_carts(run: StreamRun) -> None:
     """Append the lines of each cart record to ``distinct_cart_lines`` the first time it arrives.
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.etl.refresh import stacked
-from tillworks.schemas import FEED_ORDER
+from tillworks.schemas import PAGE_ORDER
 from tillworks.sources.warehouse import FolderWarehouse
 from tillworks.streaming import loads, reports, revisions, sessions
 from tillworks.streaming.runner import StreamRun
@@ -14,7 +14,7 @@ from tillworks.streaming.runner import StreamRun
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three warehouse tables, loaded page by page."""
     warehouse = _catch_up(loads.keep_warehouse_current, spark, data_dir)
-    return stacked(warehouse.read_tables()).drop(*FEED_ORDER.names)
+    return stacked(warehouse.read_tables()).drop(*PAGE_ORDER.names)
 
 
 def stream_dedup_carts(spark: SparkSession, data_dir: str) -> DataFrame:
