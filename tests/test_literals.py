@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import plain
 from tests.awkward import TEXTS
 from tests.compare import rows_of
 from tests.landing import table
@@ -14,6 +15,7 @@ from tillworks.functions.literals import from_literal, to_literal
 from tillworks.schemas import SOURCE
 
 NAME = SOURCE["users"]["name"].dataType
+RATING = SOURCE["products"]["rating"].dataType
 ENTRIES = SOURCE["carts"]["products"].dataType
 
 TRICKY_TEXT = st.lists(
@@ -54,6 +56,26 @@ def test_trailing_commas_are_dropped_only_outside_quotes(spark):
     assert decode(spark, ["[{'productId': 1, }, None, ]", "[,]"], ENTRIES) == [entries, None]
 
 
+def test_hand_written_cells_are_readable_exactly_if_python_reads_them(spark):
+    def as_python_reads(cell):
+        value = plain.literal(cell, "rating")
+        return value if value is None else {name: value.get(name) for name in RATING.names}
+
+    rates = [".5", "4.", "+4", "- 4", "-.5e1", "4.E-1", "1_0.2_5", "00", "04.5", "0x1F", "0o17"]
+    rates += ["0b11", "(4)", "04", "1__0", "+-4", ".", "4..", "4 4", "1e", "NaN", "0x", ""]
+    notes = ["(1, 'a')", "(1,)", "()", "((), [()],)", "(())", "{1: 2, None: u'x'}", "0x" + "f" * 20]
+    # These are deliberately corrupted, made up for the test.
+    notes += ["(1]", "[1)", "(,)", "[1(,)2]", "(1]}]]", "[1,,]", "'a\nb'", "true", "None None"]
+    cells = [f"{{'rate': {rate}, 'count': 3}}" for rate in rates]
+    cells += [f"{{'note': {note}, 'rate': 4}}" for note in notes]
+    cells += [f"{{'rate': 4,{space}}}" for space in ("", " ", "  ", "\t", "\r\n ")]
+    cells += ["{'rate': 4}" + tail for tail in ('],"complete":true} x', "],'a':[{}", ",", " ")]
+    cells += ["({'rate': 4},)"]
+    found = dict(zip(cells, decode(spark, cells, RATING), strict=True))
+    assert found == {cell: as_python_reads(cell) for cell in cells}
+    assert decode(spark, ["({'productId': 1},)", "[()]"], ENTRIES) == [None, None]
+
+
 def test_cells_of_the_wrong_shape_or_with_a_bad_end_are_unreadable(spark):
     # Deliberately corrupted cells, made up for the test.
     records = ["{'firstname': 'A'", "{'firstname': 'A'}}", "{} {}", "{}, {}", "[{}]", "None", ""]

@@ -1,7 +1,7 @@
 """Nested CSV cells, which hold Python literal text such as ``{'rate': 4, 'count': None}``.
 
-Such text differs from JSON in its quotes, keywords, escapes and trailing commas. Respelling those
-lets Spark's own JSON functions do the reading and writing.
+Such text differs from JSON in its quotes, keywords, escapes, numbers, tuples and trailing commas.
+Respelling those lets Spark's own JSON functions do the reading and writing.
 """
 
 from collections.abc import Iterable
@@ -21,27 +21,38 @@ from tillworks.schemas import DOUBLE, LONG
 KEYWORDS = {"None": "null", "True": "true", "False": "false"}
 ESCAPES = {r"\\": r"\u005c", r"\a": r"\u0007", r"\v": r"\u000b", r"\x": r"\u00"}
 
-# A cell without any of these means the same in both notations, and skips the patterns below.
-TELLTALES = ("\\", "\n", ",}", ", }", ",]", ", ]", *KEYWORDS, *KEYWORDS.values())
+# A cell without any of these that the JSON reader accepts means the same in both notations.
+TELLTALES = ("\\", "\n", "\r", *KEYWORDS, *KEYWORDS.values())
+
+PUNCTUATION = ",:{}[]()"
+BASES = {"0x": 16, "0o": 8, "0b": 2}
+
+# A tuple becomes a list that is no list of records, and that only a closing parenthesis can end.
+PARENTHESES = {"(": '[[{"":[', ")": "]}]]"}
 
 # Possessive quantifiers keep matching linear and free of recursion, however long the cell is.
-QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
-LITERAL_TOKENS = rf"\A(?:{QUOTED}|[-+.\deE\s,:{{}}\[\]]++|{'|'.join(KEYWORDS)})*+\z"
-TRAILING_COMMA = rf"""\G((?:{QUOTED}|[^'",]++|,(?!\s*+[}}\]]))*+)(?<![{{\[]),"""
+QUOTED = r"""'(?:[^'\\\n\r]++|\\.)*+'|"(?:[^"\\\n\r]++|\\.)*+\""""
+DIGITS = r"\d++(?:_\d++)*+"
+DECIMAL = rf"(?:{DIGITS}\.?+(?:{DIGITS})?+|\.{DIGITS})(?:[eE][-+]?{DIGITS})?+"
+OTHER_BASE = r"0(?:[xX](?:_?\p{XDigit})++|[oO](?:_?[0-7])++|[bB](?:_?[01])++)"
+PADDED_INTEGER = r"0[0_]*+[1-9][\d_]*+(?![.eE])"
+NUMBER = rf"(?:[-+]\s*+)?+(?:{OTHER_BASE}|(?!{PADDED_INTEGER}){DECIMAL})"
+TOKEN = rf"[,:{{}}\[\]()]|[uU]?(?:{QUOTED})|{NUMBER}|{'|'.join(KEYWORDS)}"
+ONLY_TOKENS = rf"\A(?:{TOKEN}|\s++)*+\z"
+BEYOND_64_BITS = r"\A0(?:x0*+.{17}|o0*+.{22}|b0*+.{65})"
 PLAIN_BACKSLASH = r"""\\(?!['"bfnrtuU0-7])"""
 CODE_POINT_ESCAPE = r"\\(?:U(00(?:0\p{XDigit}|10)\p{XDigit}{4})|([0-7]{1,3}))"
 
+JSON_OPTIONS = {**STRICT_JSON, "allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
+
 
 def from_literal(cell: Column, data_type: DataType) -> Column:
     """The typed value of a cell; null unless it is one complete literal of that shape."""
-    respelled = F.when(cell.contains("\\"), _json_escapes(cell)).otherwise(cell)
-    for keyword, spelling in KEYWORDS.items():
-        respelled = _replace_unquoted(respelled, keyword, spelling)
-    respelled = F.regexp_replace(respelled, TRAILING_COMMA, "$1")
-    parsed = parse_complete(
-        F.when(~_contains_any(cell, TELLTALES), cell).when(cell.rlike(LITERAL_TOKENS), respelled),
-        text_leaves(data_type),
-        {**STRICT_JSON, "allowSingleQuotes": "true", "allowUnquotedControlChars": "true"},
+    shape = text_leaves(data_type)
+    respelled = let(F.regexp_extract_all(cell, F.lit(TOKEN), 0), _as_json)
+    parsed = F.coalesce(
+        parse_complete(F.when(~_contains_any(cell, TELLTALES), cell), shape, JSON_OPTIONS),
+        parse_complete(F.when(cell.rlike(ONLY_TOKENS), respelled), shape, JSON_OPTIONS),
     )
     converters = {LONG: parse_whole, DOUBLE: _to_double}
     return let(parsed, lambda value: convert_leaves(value, data_type, converters))
@@ -59,6 +70,50 @@ def to_literal(value: Column) -> Column:
     return let(F.to_json(value, {"ignoreNullFields": "false"}), respell)
 
 
+def _as_json(tokens: Column) -> Column:
+    """The JSON text of a cell's tokens, each respelled with a look at its neighbours."""
+
+    def respell(token: Column, i: Column) -> Column:
+        def beside(offset: int, *spellings: str) -> Column:
+            return F.get(tokens, i + offset).isin(*spellings)
+
+        trails = (token == ",") & beside(1, *"}])") & ~beside(-1, *"{[(,")
+        opens_group = (token == "(") & beside(2, ")") & ~beside(1, *PUNCTUATION)
+        closes_group = (token == ")") & beside(-2, "(") & ~beside(-1, *PUNCTUATION)
+        word = F.when(token.rlike(r"\d"), _json_number(token))
+        for spelling, json_spelling in (KEYWORDS | PARENTHESES).items():
+            word = word.when(token == spelling, json_spelling)
+        return (
+            F.when(trails | opens_group | closes_group, "")
+            .when(token.isin(*",:{}[]"), token)
+            .when(token.endswith("'") | token.endswith('"'), _json_string(token))
+            .when(beside(1, ":") & ~token.isin(*PARENTHESES), F.format_string('"%s"', token))
+            .otherwise(word)
+        )
+
+    opened, closed = (F.array_size(F.array_remove(tokens, mark)) for mark in PARENTHESES)
+    return F.when(opened == closed, F.array_join(F.transform(tokens, respell), " "))
+
+
+def _json_string(token: Column) -> Column:
+    quoted = F.ltrim(token, F.lit("uU"))
+    return F.when(token.contains("\\"), _json_escapes(quoted)).otherwise(quoted)
+
+
+def _json_number(token: Column) -> Column:
+    def in_decimal(digits: Column) -> Column:
+        with_leading_digit = F.regexp_replace(F.concat(F.lit("0"), digits), r"\A0+(?=\d)", "")
+        converted = (
+            F.when(digits.startswith(prefix), F.conv(F.substr(digits, F.lit(3)), base, 10))
+            for prefix, base in BASES.items()
+        )
+        spelled = F.coalesce(*converted, F.regexp_replace(with_leading_digit, r"\.(?!\d)", ".0"))
+        return F.when(digits.rlike(BEYOND_64_BITS), "null").otherwise(spelled)
+
+    magnitude = let(F.lower(F.regexp_replace(token, r"\A[-+]\s*|_", "")), in_decimal)
+    return F.concat_ws("", F.when(token.startswith("-"), "-"), magnitude)
+
+
 def _contains_any(text: Column, pieces: Iterable[str]) -> Column:
     return reduce(or_, map(text.contains, pieces))
 

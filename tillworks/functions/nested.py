@@ -4,14 +4,15 @@ Leaves are first read as text and converted one by one, so a bad value costs onl
 the record or page around it.
 """
 
+import secrets
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tillworks.functions.numbers import parse_decimal, parse_whole
-from tillworks.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
+from tillworks.schemas import DOUBLE, LONG, STRING, record
 
 Converters = Mapping[DataType, Callable[[Column], Column]]
 
@@ -19,6 +20,8 @@ FROM_TEXT: Converters = {LONG: parse_whole, DOUBLE: parse_decimal}
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+ENVELOPE_KEYS = [secrets.token_hex(8), secrets.token_hex(8)]
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating a costly ``value`` once however often ``body`` uses it."""
@@ -31,17 +34,20 @@ def parse_complete(
     """The value of text that is exactly one JSON value of the given shape, else null.
 
     On its own ``from_json`` ignores trailing text and takes a lone object for a list of one.
-    Inside an envelope it does neither, and a field after the value proves the end was reached.
+    Inside an envelope it does neither. The keys around the value are drawn anew in every process,
+    so text that closes the envelope itself cannot supply them, and any other key gives it away.
     """
+    first, last = ENVELOPE_KEYS
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        record(values=ArrayType(shape), complete=BOOLEAN, fault=STRING),
+        F.concat(F.lit(f'{{"held":{{"{first}":['), text, F.lit(f'],"{last}":[]}}}}')),
+        record(held=MapType(STRING, ArrayType(shape)), fault=STRING),
         {**options, "columnNameOfCorruptRecord": "fault"},
     )
 
     def only_value(parsed: Column) -> Column:
-        sound = parsed["complete"] & parsed["fault"].isNull()
-        return F.when(sound & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+        sound = parsed["fault"].isNull() & (F.map_keys(parsed["held"]) == F.lit(ENVELOPE_KEYS))
+        values = parsed["held"][first]
+        return F.when(sound & (F.array_size(values) == 1), F.get(values, 0))
 
     return let(envelope, only_value)
 
