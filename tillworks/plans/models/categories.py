@@ -18,10 +18,6 @@ PRIOR_PRODUCTS = 2
 # A vote is that share to this power: one telling word outweighs many common ones.
 SHARPNESS = 4
 
-# A word votes for each category that has this share of its uses. The power above would reduce a
-# smaller one to next to nothing.
-MIN_SHARE = 0.25
-
 
 def product_words() -> Column:
     """The distinct lower-cased words of a product's whole title and description."""
@@ -41,9 +37,9 @@ def predict_category(products: DataFrame) -> DataFrame:
     uses = described.select("id", "category", F.explode("words").alias("word"))
     share = _share_among_others(F.col("tally"), PRIOR_PRODUCTS)
     winners = (
-        lookup(uses, _telling_words(uses), "word", "inner")
+        lookup(uses, _word_tallies(uses), "word", "inner")
         .withColumn("tally", F.explode("tallies"))
-        .where(share >= MIN_SHARE)
+        .where(share > 0)
         .groupBy("id", "tally.candidate")
         .agg(F.sum(share**SHARPNESS).cast("float").alias("votes"))
         .groupBy("id")
@@ -64,16 +60,11 @@ def predict_category(products: DataFrame) -> DataFrame:
     )
 
 
-def _telling_words(uses: DataFrame) -> DataFrame:
-    """Per word, the ``tallies`` of the categories that it can vote for: 1 / MIN_SHARE at most."""
+def _word_tallies(uses: DataFrame) -> DataFrame:
+    """Per word, the ``tallies`` of all the categories in which it is used."""
     counts = uses.dropna(subset="category").groupBy("word", "category").count()
     totals = counts.groupBy("word").agg(F.sum("count").alias("out_of"))
-    return (
-        counts.join(totals, "word")
-        .where(F.col("count") >= F.col("out_of") * MIN_SHARE)
-        .groupBy("word")
-        .agg(_tallies().alias("tallies"))
-    )
+    return counts.join(totals, "word").groupBy("word").agg(_tallies().alias("tallies"))
 
 
 def _with_commonest_category(labels: DataFrame) -> DataFrame:

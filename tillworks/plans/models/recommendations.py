@@ -1,7 +1,8 @@
 """Suggesting products that a buyer does not have yet.
 
-A product's score is its share of all purchases, plus how often on average it accompanies the
-buyer's own products in other people's carts.
+A product's score is the chance that the buyer's next purchase is of its category, times its share
+of that category's purchases. Within a category all buyers therefore rank the products alike, and
+the best suggestions are found exactly without scoring anyone against the whole catalog.
 """
 
 from datetime import date
@@ -11,19 +12,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_day
 from tillworks.functions.numbers import total
-from tillworks.operators.graph.contraction import both_ways
 from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import pin, pin_measured
 from tillworks.operators.ranking import top_per_group, with_position
 from tillworks.operators.tables import union_all
-from tillworks.plans.baskets.affinity import product_graph
 
-# The share of a product's company from which a partner counts as a habit and not as chance.
-# Shares add up to 1, so a product's list of companions is bounded by 1 / MIN_AFFINITY.
-MIN_AFFINITY = 0.03
-
-# Added to every product's company, so that two shared baskets are not taken for certainty.
-PRIOR_BASKETS = 10
+# A buyer's tastes are estimated as if they had also made this many purchases of the average kind.
+PRIOR_PURCHASES = 40
 
 RANKS_PER_TASK = 10_000
 
@@ -33,66 +28,60 @@ def recommend_products(
 ) -> DataFrame:
     """The ``k`` best new products for each user who ordered a catalog product before ``cutoff``.
 
-    Only such lines are read. No user is scored against the whole catalog: a product that
-    accompanies none of theirs can only be suggested if it is among the most popular.
+    Only such lines are read. Products without a category form one of their own.
     """
-    catalog = products.select(F.col("id").alias("product_id"))
+    catalog = products.select(F.col("id").alias("product_id"), F.struct("category").alias("shelf"))
     early = lines.where(F.col("user_id").isNotNull() & (utc_day("date") < cutoff))
-    history = pin(
-        lookup(early.select("user_id", "cart_id", "product_id"), catalog, "product_id", "left_semi")
-    )
     owned, measured = pin_measured(
-        history.select("user_id", "product_id").distinct(), n_purchases=F.count("*")
+        lookup(early.select("user_id", "product_id").distinct(), catalog, "product_id", "inner"),
+        n_purchases=F.count("*"),
     )
+    popular = pin(owned.groupBy("product_id", "shelf").agg(F.count("*").alias("buyers")))
     sizes = pin(owned.groupBy("user_id").agg(F.count("*").alias("n_owned")))
-    share = (F.count("*") / measured["n_purchases"]).alias("popularity")
-    popular = with_position(
-        owned.groupBy("product_id").agg(share), [F.desc("popularity"), "product_id"]
-    )
 
-    purchases, companions = lookup(owned, sizes, "user_id"), _companions(history, popular)
-    by_company = lookup(purchases, companions, "product_id", "inner", keyed_like=owned).select(
-        "user_id", "n_owned", F.inline("companions")
+    by_shelf = with_position(popular, ["shelf", F.desc("buyers"), "product_id"])
+    shelves = by_shelf.groupBy("shelf").agg(
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+        F.sum("buyers").alias("purchases"),
+    )
+    tastes = lookup(owned.groupBy("user_id", "shelf").count(), shelves, "shelf").select(
+        "user_id",
+        (F.col("count") / F.col("purchases")).alias("taste"),
+        "first",
+        F.least("last", F.col("first") + F.col("count") + k - 1).alias("last"),
     )
+    # In the categories that are new to a buyer, scores follow the products' overall popularity.
+    anywhere = sizes.selectExpr("user_id", "1 AS first", f"n_owned + {k} AS last")
     candidates = union_all(
-        [by_company, _most_popular(sizes, popular, k), owned.withColumn("owned", F.lit(True))]
+        [
+            _ranked_between(tastes, by_shelf),
+            _ranked_between(anywhere, with_position(popular, [F.desc("buyers"), "product_id"])),
+            owned.withColumn("owned", F.lit(True)),
+        ]
     )
-    score = F.max("popularity") + total(F.col("affinity") / F.col("n_owned"))
-    scored = (
+    prior = PRIOR_PURCHASES / max(measured["n_purchases"], 1)
+    weight = F.max("buyers") * (total("taste") + prior)
+    weighed = (
         candidates.groupBy("user_id", "product_id")
-        .agg(score.cast("float").cast("double").alias("score"), F.max("owned").alias("owned"))
+        .agg(weight.alias("weight"), F.max("owned").alias("owned"))
         .where(F.col("owned").isNull())
     )
-    return top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], k).select(
-        "user_id", "position", "product_id", "score"
-    )
-
-
-def _companions(history: DataFrame, popular: DataFrame) -> DataFrame:
-    """Per product, the list of its usual ``companions`` with their affinity and popularity."""
-    edges = both_ways(pin(product_graph(history)))
-    company = edges.groupBy("a").agg((F.sum("weight") + PRIOR_BASKETS).alias("company"))
-    usual = (
-        lookup(edges, company, "a")
-        .select("a", F.col("b").alias("product_id"), F.expr("weight / company").alias("affinity"))
-        .where(F.col("affinity") >= MIN_AFFINITY)
-    )
-    return (
-        lookup(usual, popular.drop("position"), "product_id")
-        .groupBy("a")
-        .agg(F.collect_list(F.struct("product_id", "affinity", "popularity")).alias("companions"))
-        .withColumnRenamed("a", "product_id")
+    best = top_per_group(weighed, ["user_id"], [F.desc("weight"), "product_id"], k)
+    score = F.col("weight") / (F.col("n_owned") + PRIOR_PURCHASES)
+    return best.join(sizes, "user_id").select(
+        "user_id", "position", "product_id", score.alias("score")
     )
 
 
-def _most_popular(sizes: DataFrame, popular: DataFrame, k: int) -> DataFrame:
-    """For each user, so many of the most popular products that ``k`` of them must be new."""
-    depth = F.col("n_owned") + k
-    starts = F.sequence(F.lit(1), depth, F.lit(RANKS_PER_TASK))
-    ranks = F.sequence("start", F.least(F.col("start") + RANKS_PER_TASK - 1, depth))
+def _ranked_between(spans: DataFrame, ranking: DataFrame) -> DataFrame:
+    """The products from each span's ``first`` position to its ``last``."""
+    starts = F.sequence("first", "last", F.lit(RANKS_PER_TASK))
+    positions = F.sequence("start", F.least(F.col("start") + RANKS_PER_TASK - 1, "last"))
     wanted = (
-        sizes.withColumn("start", F.explode(starts))
+        spans.withColumn("start", F.explode(starts))
         .repartition("user_id", "start")
-        .select("user_id", F.explode(ranks).alias("position"))
+        .withColumn("position", F.explode(positions))
+        .drop("first", "last", "start")
     )
-    return lookup(wanted, popular, "position", "inner").drop("position")
+    return lookup(wanted, ranking.drop("shelf"), "position", "inner").drop("position")
