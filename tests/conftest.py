@@ -57,6 +57,16 @@ def spark_at_scale(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def many_tasks(spark):
+    """A session in which every shuffle has 24 partitions, to see how evenly they are filled."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 24)
+    return session
+
+
 @pytest.fixture(params=["spark", "spark_at_scale"])
 def either_spark(request):
     return request.getfixturevalue(request.param)

@@ -11,7 +11,7 @@ from tests.landing import table
 from tillworks.operators import ranking
 from tillworks.operators.correlation import rank_correlation
 from tillworks.operators.dedup import first_per_key, last_per_key
-from tillworks.operators.joins import lookup, pin_and_weigh
+from tillworks.operators.joins import lookup, pin_and_weigh, tiled_join
 from tillworks.operators.merge import merged
 
 
@@ -34,18 +34,25 @@ def test_lookup_equals_a_plain_join_for_hot_cold_null_and_unknown_keys(either_sp
     assert_same_rows(lookup(facts, dimension, "key", "left_anti"), unmatched)
 
 
-def test_lookup_spreads_even_identical_rows_of_a_hot_key(spark_at_scale):
-    session = spark_at_scale.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.shuffle.partitions", 24)
+def test_lookup_spreads_even_identical_rows_of_a_hot_key(many_tasks):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    facts = session.range(30_000, numPartitions=60).select(key.alias("key"))
-    joined = lookup(facts, session.range(30_000).toDF("key"), "key")
+    facts = many_tasks.range(30_000, numPartitions=60).select(key.alias("key"))
+    joined = lookup(facts, many_tasks.range(30_000).toDF("key"), "key")
     sizes = joined.groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 2.5 * 30_000 / 24
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(many_tasks):
+    def side(name):
+        key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+        return many_tasks.range(1_500).select(key.alias("key"), F.col("id").alias(name))
+
+    pairs = tiled_join(side("a"), side("b"), "key", tile_size=25)
+    sizes = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pairs.distinct().count() == 500 * 500 + 1_000
+    assert max(sizes) < 2.5 * sum(sizes) / 24
+
+
 def test_text_counts_towards_the_size_of_a_broadcast(spark):
     wide = spark.range(20).withColumn("text", F.array(F.repeat(F.lit("x"), 1_000_000)))
     assert pin_and_weigh(wide, ["id"])[1]

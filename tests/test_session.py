@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tillworks.session import session_defaults, shared_folder, side_by_side
+from tillworks.session import shared_folder, side_by_side
 
 
 def cluster_session(checkpoint_dir):
@@ -27,14 +27,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session(None))
 
 
-def test_defaults_yield_to_the_sessions_choices_and_are_taken_back(spark):
-    session = spark.newSession()
-    changes = {"spark.sql.shuffle.partitions": "1", "spark.sql.files.minPartitionNum": "1"}
-    with session_defaults(session, changes):
-        assert [session.conf.get(key) for key in changes] == ["8", "1"]
-    assert [session.conf.get(key, None) for key in changes] == ["8", None]
-
-
 def test_actions_overlap_and_their_errors_are_raised(spark):
     meeting = Barrier(2, timeout=60)
     assert sorted(side_by_side(spark, lambda _: meeting.wait(), "ab").values()) == [0, 1]

@@ -1,11 +1,13 @@
 """Streams reach the batch result although rows come late, in several runs and with a crash."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain
 from tests.compare import assert_same_rows, expected, rows_of
-from tests.landing import cart, land, landed_rows
+from tests.landing import at, cart, land, landed_rows, product
 from tillworks.plans.etl.refresh import stacked
 from tillworks.sources.warehouse import TableExistsError
 from tillworks.streaming import loads, reports, revisions, sessions
@@ -37,12 +39,12 @@ JOBS = {
 class CrashingRun(StreamRun):
     """Dies once a batch is stored, before Spark has recorded it as done."""
 
-    def consume(self, job, rows, store_batch, output_mode="append"):
+    def consume(self, job, rows, store_batch):
         def store_and_die(batch_rows, batch):
             store_batch(batch_rows, batch)
             raise RuntimeError("power cut")
 
-        super().consume(job, rows, store_and_die, output_mode)
+        super().consume(job, rows, store_and_die)
 
 
 def run_roughly(job, data_dir, streamed, landing, warehouse):
@@ -95,3 +97,39 @@ def test_a_late_cart_joins_two_sessions_across_the_end_of_a_month(tmp_path, ware
 
     assert arrive("03-31T23:15", "04-01T00:15", "04-01T00:46") == [(1,), (1,), (1,)]
     assert arrive("03-31T23:45") == [(3,), (1,)]
+
+
+@pytest.mark.parametrize(
+    ("statement", "rewritten"),
+    [("stream_order_quantities", reports.ORDER_QUANTITIES), ("stream_catalog_summary", "products")],
+)
+def test_a_batch_with_one_product_rewrites_one_bucket(tmp_path, warehouse, statement, rewritten):
+    job, report, _ = JOBS[statement]
+
+    def arrive(seq, *ids, n_buckets=4):
+        updates = [product(seq + i, i, category=f"new {seq}", price=1.0 + seq) for i in ids]
+        carts = [cart(seq, seq, *((i, 1.0) for i in ids))]
+        land(tmp_path, raw_carts=carts, cart_updates=[], product_updates=updates)
+        job(StreamRun(str(tmp_path), warehouse, n_buckets=n_buckets))
+        assert_same_rows(warehouse.read(report), expected(str(tmp_path), statement))
+        return set(warehouse.read(rewritten).inputFiles())
+
+    land(tmp_path, raw_products=[product(i, i) for i in range(40)])
+    before, after = arrive(100, *range(30)), arrive(200, 7)
+    assert len(before) == len(after) == 4 and len(before & after) == 3
+    assert len(arrive(300, 7, 35, n_buckets=2)) == 2
+
+
+def test_a_late_edit_meets_its_cart_without_reading_other_weeks(tmp_path, warehouse):
+    def arrive(carts=(), edits=()):
+        land(tmp_path, raw_carts=carts, cart_updates=edits)
+        revisions.keep_cart_revisions(StreamRun(str(tmp_path), warehouse))
+        return rows_of(warehouse.read(revisions.REVISIONS))
+
+    fetched = [at(days=5, hours=23), at(days=200)]
+    assert arrive([cart(i, i, (5, 2.0), fetched_at=time) for i, time in enumerate(fetched)]) == []
+    # Deliberately corrupted, so that reading the later week would fail.
+    for path in Path(max(warehouse.table(revisions.SUMMARIES).current())).glob("part-*"):
+        path.write_text("made up for the test")
+    edit = cart(9, 0, (5, 3.0), version=1, fetched_at=at(days=6, hours=23))
+    assert arrive(edits=[edit]) == arrive(edits=[edit]) == [(0, 9, 0, 86_400, 2, 3)]

@@ -111,8 +111,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_size: int = 2_0
             .repartition(shuffle_partitions(rows.sparkSession), key, "_row", "_column")
         )
 
-    tiles = tiled(right, "_column", "_row").hint("merge")
-    return tiled(left, "_row", "_column").join(tiles, [key, "_row", "_column"]).drop("_row", "_column")
+    across, down = tiled(left, "_row", "_column"), tiled(right, "_column", "_row")
+    return across.join(down.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -16,9 +16,12 @@ from tillworks.sources.warehouse import FolderWarehouse
 USER_FIELDS = ("email", "username", "phone", "full_name", "city", "zipcode")
 
 
-def load_products(records: DataFrame, warehouse: FolderWarehouse) -> int:
+def load_products(
+    records: DataFrame, warehouse: FolderWarehouse, bucket: Column | None = None
+) -> int:
     """Replace ``products`` with the clean first record of each non-null id."""
-    return warehouse.load("products", rules.clean_products(records.dropna(subset="id")))
+    products = rules.clean_products(records.dropna(subset="id"))
+    return warehouse.table("products", bucket).replace(products)
 
 
 def load_users(records: DataFrame, warehouse: FolderWarehouse) -> int:
@@ -26,11 +29,14 @@ def load_users(records: DataFrame, warehouse: FolderWarehouse) -> int:
     return warehouse.load("users", rules.unique_users(records))
 
 
-def merge_product_updates(updates: DataFrame, warehouse: FolderWarehouse) -> int:
-    """Let each id's latest record replace its whole row, or add one; return the table's size.
+def merge_product_updates(
+    updates: DataFrame, warehouse: FolderWarehouse, bucket: Column | None = None
+) -> list[str] | None:
+    """Let each id's latest record replace its whole row, or add one.
 
     A touched row gains ``updated_at``, ``update_seq`` and an ``action``: ``inserted`` if the id
-    was not in the loaded table, else ``updated``.
+    was not in the loaded table, else ``updated``. Of a table that is divided by a ``bucket`` of the
+    id, only the touched buckets are read and rewritten, and their labels are returned.
     """
     admitted = admit_updates(updates, warehouse, "product_updates")
     changes = (
@@ -38,9 +44,10 @@ def merge_product_updates(updates: DataFrame, warehouse: FolderWarehouse) -> int
         .withColumnsRenamed({"fetched_at": "updated_at", "seq": "update_seq"})
         .withColumn("action", F.lit("inserted"))
     )
-    return warehouse.load(
-        "products", merged(warehouse.read("products"), changes, ["id"], _latest_products)
-    )
+    table = warehouse.table("products", bucket)
+    touched = table.partitions_of(admitted)
+    table.replace(merged(table.read(touched), changes, ["id"], _latest_products), touched)
+    return touched
 
 
 def merge_user_updates(updates: DataFrame, warehouse: FolderWarehouse) -> int:

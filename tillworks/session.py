@@ -1,11 +1,9 @@
 """The Spark session, and what jobs need from it: a shared folder and side-by-side actions."""
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -26,8 +24,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs; ``settings`` override the defaults.
@@ -71,20 +67,6 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply the SQL settings that the session has not chosen."""
-    with _SETTINGS_LOCK:
-        added = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in added:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in added:
-                spark.conf.unset(key)
-
-
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

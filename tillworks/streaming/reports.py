@@ -1,16 +1,12 @@
 """Streams that keep a stored report current after every batch."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_label, utc_hour
 from tillworks.functions.numbers import total
 from tillworks.functions.text import shorten
-from tillworks.operators.dedup import last_per_key
-from tillworks.operators.lineage import pin
-from tillworks.operators.merge import merged
+from tillworks.operators.lineage import pin, store
 from tillworks.plans.cleaning.rules import cart_lines, clean_products
 from tillworks.plans.incremental.dimensions import load_products, merge_product_updates
 from tillworks.plans.sales.revenue import priced_lines, units_and_revenue
@@ -20,31 +16,31 @@ from tillworks.streaming.runner import StreamRun
 ORDER_QUANTITIES = "live_order_quantities"
 HOURLY_ORDERS = "hourly_orders"
 CATALOG_SUMMARY = "catalog_summary"
+CATALOG_SUBTOTALS = "catalog_subtotals"
 
 
 def keep_order_quantities(run: StreamRun) -> None:
     """Keep ``live_order_quantities``: units and lines of each catalog product, with its label.
 
-    Spark holds the running sums and emits those that a batch changed. A product's line count only
-    grows, so keeping the row with the higher one makes a repeated batch harmless.
+    Each batch is added to the stored sums exactly once, in the buckets that it touches.
     """
-    schema = record(product_id=LONG, title=STRING, quantity=LONG, n_lines=LONG)
-    table = run.output(ORDER_QUANTITIES, schema)
+    amounts = ("quantity", "n_lines")
+    run.output(ORDER_QUANTITIES, record(product_id=LONG, title=STRING, quantity=LONG, n_lines=LONG))
+    table = run.bucketed(ORDER_QUANTITIES, "product_id")
     catalog = clean_products(run.fixed("raw_products"))
-    labels = pin(catalog.select(F.col("id").alias("product_id"), shorten("title").alias("title")))
-    latest = partial(last_per_key, keys=["product_id"], order=["n_lines"])
-
-    def store_batch(changed: DataFrame, batch: int) -> None:
-        # Pinning reads every partition, which Spark needs in order to commit the batch's state.
-        labelled = labels.join(pin(changed), "product_id")
-        table.replace(merged(table.read(), labelled, ["product_id"], latest), progress=batch)
-
-    sums = (
-        cart_lines(run.stream("raw_carts"))
-        .groupBy("product_id")
-        .agg(total("quantity").alias("quantity"), F.count("*").alias("n_lines"))
-    )
-    run.consume(ORDER_QUANTITIES, sums, store_batch, "update")
+    labels = store(catalog.select(F.col("id").alias("product_id"), shorten("title").alias("title")))
+
+    def store_batch(lines: DataFrame, batch: int) -> None:
+        if table.holds(batch):
+            return
+        sums = lines.groupBy("product_id").agg(total("quantity"), F.count("*"))
+        added = pin(labels.join(sums.toDF("product_id", *amounts), "product_id"))
+        buckets = table.partitions_of(added)
+        products = table.read(buckets).unionByName(added).groupBy("product_id", "title")
+        table.replace(products.agg(*(total(name).alias(name) for name in amounts)), buckets, batch)
+
+    ordered = cart_lines(run.stream("raw_carts")).select("product_id", "quantity")
+    run.consume(ORDER_QUANTITIES, ordered, store_batch)
 
 
 def keep_hourly_orders(run: StreamRun) -> None:
@@ -77,32 +73,42 @@ def keep_hourly_orders(run: StreamRun) -> None:
 def keep_catalog_summary(run: StreamRun) -> None:
     """Upsert product updates into ``products`` and keep ``catalog_summary`` in step with it.
 
-    The first run starts the table from the raw catalog. Both steps are safe to repeat.
+    The first run starts the table from the raw catalog. A batch rewrites the buckets of products
+    that it touches and their subtotals, from which the summary is added up. Every step is safe to
+    repeat.
     """
     warehouse = run.warehouse
-
-    def summarize() -> None:
-        warehouse.load(CATALOG_SUMMARY, category_summary(warehouse.read("products")))
+    if not warehouse.exists("products"):
+        load_products(run.fixed("raw_products"), warehouse, run.bucket("id"))
+    products, subtotals = run.bucketed("products", "id"), warehouse.table(CATALOG_SUBTOTALS)
+
+    def summarize(buckets: list[str] | None) -> None:
+        counted = _subtotals(products.read(buckets), products.partition)
+        if buckets is not None:
+            counted = counted.union(subtotals.read().where(~F.col("bucket").isin(buckets)))
+        subtotals.replace(counted)
+        categories = subtotals.read().groupBy("category")
+        summary = categories.agg(
+            *(total(name).alias(name) for name in ("n_products", "n_high_rated")),
+            F.try_divide(F.sum("prices"), F.sum("n_prices")).alias("avg_price"),
+        )
+        warehouse.load(CATALOG_SUMMARY, summary)
 
     def store_batch(updates: DataFrame, _batch: int) -> None:
-        merge_product_updates(updates, warehouse)
-        summarize()
+        summarize(merge_product_updates(updates, warehouse, products.partition))
 
-    if not warehouse.exists("products"):
-        load_products(run.fixed("raw_products"), warehouse)
-    if not warehouse.exists(CATALOG_SUMMARY):
-        summarize()
+    summarize(None)
     run.consume(CATALOG_SUMMARY, run.stream("product_updates"), store_batch)
 
 
-def category_summary(products: DataFrame) -> DataFrame:
-    """Per non-null category: its products, its high-rated ones and their mean price."""
+def _subtotals(products: DataFrame, bucket: Column) -> DataFrame:
     return (
         products.dropna(subset=["id", "category"])
-        .groupBy("category")
+        .groupBy(bucket.alias("bucket"), "category")
         .agg(
             F.count("*").alias("n_products"),
             F.count_if("high_rated").alias("n_high_rated"),
-            F.avg("price").alias("avg_price"),
+            F.sum("price").alias("prices"),
+            F.count("price").alias("n_prices"),
         )
     )

@@ -1,66 +1,114 @@
-"""Orders that were revised within a day, found by joining the carts' stream to that of edits."""
+"""Orders that were revised within a day, found by matching the carts' stream with that of edits.
+
+Either side may arrive first, by any length of time, so a watermark could never clear Spark's join
+state. A few numbers of every row are kept in a table by time of fetching instead, and a batch is
+joined only to the days around its own.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import DAY_MICROS, SECOND_MICROS, period_number
 from tillworks.functions.numbers import truncate
+from tillworks.operators.joins import lookup, tiled_join
+from tillworks.operators.lineage import pin
+from tillworks.schemas import LONG, record
 from tillworks.streaming.runner import StreamRun
 
 REVISIONS = "cart_revisions"
+SUMMARIES = "cart_summaries"
+
+DAYS_PER_FOLDER = 7
+
+REVISION = record(
+    cart_seq=LONG,
+    update_seq=LONG,
+    cart_id=LONG,
+    delay_seconds=LONG,
+    units_before=LONG,
+    units_after=LONG,
+)
 
 
 def keep_cart_revisions(run: StreamRun) -> None:
     """Append each pair of a cart and a prompt edit of it to ``cart_revisions``, exactly once."""
-    pairs = cart_revisions(run.stream("raw_carts"), run.stream("cart_updates"))
-    table = run.output(REVISIONS, pairs.schema)
+    rows = summaries(run.stream("raw_carts"), run.stream("cart_updates"))
+    folder = F.floor(F.col("day") / DAYS_PER_FOLDER).cast("string")
+    seen = run.output(SUMMARIES, rows.schema, folder, job=REVISIONS)
+    revisions = run.output(REVISIONS, REVISION)
 
-    def store_batch(found: DataFrame, batch: int) -> None:
-        if table.holds(batch):
-            # The batch still has to run, or the join would not save its state.
-            found.write.save(format="noop", mode="append")
+    def store_batch(delivered: DataFrame, batch: int) -> None:
+        # The summaries are stored last, so a batch that comes again still finds its rows new.
+        if seen.holds(batch):
+            return
+        new = pin(delivered.distinct())
+        around = new.select("id", F.explode(F.sequence(F.col("day") - 1, F.col("day") + 1)))
+        around = around.toDF("id", "day")
+        earlier = seen.read(seen.partitions_of(around))
+        if earlier.isEmpty():
+            pairs = cart_revisions(new, new)
         else:
-            table.append(found, progress=batch)
+            wanted = around.select(_meeting()).distinct()
+            nearby = lookup(earlier.select("*", _meeting()), wanted, "meeting", "left_semi")
+            earlier = pin(nearby.drop("meeting"))
+            new = pin(new.join(earlier, ["is_edit", "seq"], "left_anti"))
+            of_new_carts = cart_revisions(new, new.unionByName(earlier))
+            pairs = of_new_carts.union(cart_revisions(earlier, new))
+        if not revisions.holds(batch):
+            revisions.append(pairs, progress=batch)
+        seen.append(new, progress=batch)
 
-    run.consume(REVISIONS, pairs, store_batch)
+    run.consume(REVISIONS, rows, store_batch)
 
 
-def cart_revisions(carts: DataFrame, edits: DataFrame) -> DataFrame:
-    """Each cart row with each higher version of it that was fetched at most a day later.
+def summaries(carts: DataFrame, edits: DataFrame) -> DataFrame:
+    """What the matching needs of each cart row and edit that has an id and a version."""
+
+    def summarize(rows: DataFrame, is_edit: bool) -> DataFrame:
+        return rows.dropna(subset=["id", "__v"]).select(
+            F.lit(is_edit).alias("is_edit"),
+            "seq",
+            "id",
+            period_number("fetched_at", DAY_MICROS).alias("day"),
+            F.col("__v").alias("version"),
+            F.unix_micros("fetched_at").alias("fetched"),
+            _units(F.col("products")).alias("units"),
+        )
+
+    return summarize(carts, is_edit=False).union(summarize(edits, is_edit=True))
 
-    Either side may be a stream and may arrive first, by any length of time, so the join has no
-    watermark and keeps six numbers per row. It is keyed by cart id and day of fetching, which
-    splits a hot id into its days and compares only rows that are close in time.
+
+def cart_revisions(with_carts: DataFrame, with_edits: DataFrame) -> DataFrame:
+    """Each cart among some summaries with each higher version, at most a day later, among others.
+
+    Rows meet by cart id and day of fetching. A day on which one id is hot is cut into tiles.
     """
-    placed = _summaries(carts, "cart")
-    this_or_previous_day = F.explode(F.array(F.col("day"), F.col("day") - 1))
-    revised = _summaries(edits, "edit").distinct().withColumn("day", this_or_previous_day)
+    figures = F.struct("seq", "version", "fetched", "units")
+    placed = with_carts.where("NOT is_edit").select(_meeting(), figures.alias("cart"))
+    revised = (
+        with_edits.where("is_edit")
+        .withColumn("day", F.explode(F.array(F.col("day"), F.col("day") - 1)))
+        .select(_meeting(), figures.alias("edit"))
+    )
     cart, edit = F.col("cart"), F.col("edit")
     delay = edit["fetched"] - cart["fetched"]
     return (
-        placed.join(revised, ["id", "day"])
+        tiled_join(placed, revised, "meeting")
         .where((edit["version"] > cart["version"]) & delay.between(0, DAY_MICROS))
         .select(
-            cart["seq"].alias("cart_seq"),
-            edit["seq"].alias("update_seq"),
-            F.col("id").alias("cart_id"),
-            F.floor(delay / SECOND_MICROS).alias("delay_seconds"),
-            cart["units"].alias("units_before"),
-            edit["units"].alias("units_after"),
+            cart["seq"],
+            edit["seq"],
+            "meeting.id",
+            F.floor(delay / SECOND_MICROS),
+            cart["units"],
+            edit["units"],
         )
+        .toDF(*REVISION.names)
     )
 
 
-def _summaries(carts: DataFrame, name: str) -> DataFrame:
-    summary = F.struct(
-        "seq",
-        F.col("__v").alias("version"),
-        F.unix_micros("fetched_at").alias("fetched"),
-        _units(F.col("products")).alias("units"),
-    )
-    return carts.dropna(subset=["id", "__v"]).select(
-        "id", period_number("fetched_at", DAY_MICROS).alias("day"), summary.alias(name)
-    )
+def _meeting() -> Column:
+    return F.struct("id", "day").alias("meeting")
 
 
 def _units(entries: Column) -> Column:

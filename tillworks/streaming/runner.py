@@ -4,35 +4,29 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.session import session_defaults
 from tillworks.sources.folder_table import FolderTable
 from tillworks.sources.landing import read_landed, stream_landed
 from tillworks.sources.storage import Location
 from tillworks.sources.warehouse import FolderWarehouse, TableExistsError
 
-# State without a watermark outgrows the heap, so it is kept on disk and checkpointed by changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming job reads and writes, and at what pace.
 
     Without an ``interval``, such as ``"1 minute"``, the job handles what has landed and then ends.
+    Tables with a row per product are divided into ``n_buckets``, and a batch rewrites only those it
+    touches. Choose more of them for a larger catalog.
     """
 
     data_dir: str
     warehouse: FolderWarehouse
     files_per_batch: int = 1_000
     interval: str | None = None
+    n_buckets: int = 16
 
     def stream(self, table: str) -> DataFrame:
         """A landed table as a stream, with its declared schema."""
@@ -55,21 +49,27 @@ class StreamRun:
         table.create(schema)
         return table
 
+    def bucket(self, key: str) -> Column:
+        """The label of the bucket that a row's key hashes to."""
+        return F.format_string(f"%dof{self.n_buckets}", F.pmod(F.xxhash64(key), self.n_buckets))
+
+    def bucketed(self, name: str, key: str) -> FolderTable:
+        """An existing table, which is first divided into this run's buckets if it is not yet."""
+        table = self.warehouse.table(name, self.bucket(key))
+        if not all(label.endswith(f"of{self.n_buckets}") for label in table.state().folders):
+            table.replace(table.read())
+        return table
+
     def consume(
-        self,
-        job: str,
-        rows: DataFrame,
-        store_batch: Callable[[DataFrame, int], object],
-        output_mode: str = "append",
+        self, job: str, rows: DataFrame, store_batch: Callable[[DataFrame, int], object]
     ) -> None:
         """Pass each batch that the job has not finished to ``store_batch``, with its number.
 
         After a failure the last batch comes again, so storing it twice must equal storing it once.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(store_batch).outputMode(output_mode)
-        with session_defaults(self.warehouse.spark, STATE_SETTINGS):
-            query = writer.trigger(**trigger).start(checkpointLocation=self._checkpoint(job))
+        writer = rows.writeStream.foreachBatch(store_batch)
+        query = writer.trigger(**trigger).start(checkpointLocation=self._checkpoint(job))
         try:
             query.awaitTermination()
         finally:
