@@ -42,8 +42,8 @@ def empty_to_null(text: Column | str) -> Column:
 
 
 def place_name(text: Column | str) -> Column:
-    """A city as reports compare it: stripped and lower-cased, and null if nothing is left."""
-    return empty_to_null(normalize(text))
+    """A city as reports compare it: lower-cased, without outer white space, and null if empty."""
+    return empty_to_null(F.lower(strip(text, WHITE_SPACE)))
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:

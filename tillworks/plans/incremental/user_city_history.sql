@@ -2,7 +2,7 @@
 -- uses: user_records
 WITH observed AS (
     SELECT id, fetched_at,
-           lower(regexp_replace(city, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')) AS city
+           lower(regexp_replace(city, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS city
     FROM user_records
     WHERE id IS NOT NULL
     QUALIFY row_number() OVER (

@@ -7,6 +7,7 @@ from tillworks.functions.dates import utc_day, utc_month
 from tillworks.functions.numbers import total
 from tillworks.functions.text import place_name
 from tillworks.operators.joins import lookup
+from tillworks.operators.lineage import store
 from tillworks.operators.tables import union_all
 from tillworks.plans.sales.revenue import priced_lines, units_and_revenue
 
@@ -58,26 +59,20 @@ def daily_orders(products: DataFrame, lines: DataFrame) -> DataFrame:
     dated = lines.select(
         utc_day("date").alias("day"), "cart_id", "user_id", "product_id", "quantity"
     ).dropna(subset="day")
-    days = (
-        priced_lines(products, dated)
-        .groupBy("day")
-        .agg(
-            F.count_distinct("cart_id").alias("n_carts"),
-            F.count_distinct("user_id").alias("n_users"),
-            *units_and_revenue(),
-        )
+    visits = store(
+        priced_lines(products, dated).groupBy("day", "cart_id", "user_id").agg(*units_and_revenue())
     )
-    first_days = dated.dropna(subset="user_id").groupBy("user_id").agg(F.min("day").alias("day"))
-    newcomers = first_days.groupBy("day").agg(F.count("*").alias("new_users"))
-
-    calendar = Window.orderBy(F.unix_date("day"))
-    return days.join(newcomers, "day", "left").select(
+    user_days = visits.select("user_id", "day").dropna().distinct()
+    is_new = F.col("day") == F.min("day").over(Window.partitionBy("user_id"))
+    days = _add_up(
         "day",
-        "n_carts",
-        "n_users",
-        F.coalesce("new_users", F.lit(0)).alias("new_users"),
-        "units",
-        "revenue_cents",
+        _ones(visits, "day", "cart_id", "n_carts"),
+        user_days.select("day", F.lit(1).alias("n_users"), is_new.cast("int").alias("new_users")),
+        visits.select("day", "units", "revenue_cents"),
+    )
+    calendar = Window.orderBy(F.unix_date("day"))
+    return days.select(
+        "*",
         F.sum("revenue_cents").over(calendar.rangeBetween(-6, 0)).alias("revenue_7d_cents"),
         F.sum("revenue_cents").over(calendar).alias("revenue_to_date_cents"),
     )
@@ -131,14 +126,26 @@ def revenue_by_city(products: DataFrame, lines: DataFrame, users: DataFrame) ->
     """
     homes = users.select("id", place_name("city")).toDF("user_id", "city")
     bought = lines.select("user_id", "cart_id", "product_id", "quantity")
-    sales = (
+    visits = store(
         lookup(priced_lines(products, bought), homes, "user_id", "inner", keyed_like=lines)
-        .groupBy("city")
-        .agg(
-            F.count_distinct("user_id").alias("n_buyers"),
-            F.count_distinct("cart_id").alias("n_carts"),
-            *units_and_revenue(),
-        )
+        .groupBy("city", "cart_id", "user_id")
+        .agg(*units_and_revenue())
+    )
+    return _add_up(
+        "city",
+        homes.select("city", F.lit(1).alias("n_users")),
+        _ones(visits, "city", "user_id", "n_buyers"),
+        _ones(visits, "city", "cart_id", "n_carts"),
+        visits.select("city", "units", "revenue_cents"),
     )
-    both = union_all([homes.groupBy("city").agg(F.count("*").alias("n_users")), sales])
-    return both.groupBy("city").agg(*(total(name).alias(name) for name in both.columns[1:]))
+
+
+def _ones(rows: DataFrame, group: str, counted: str, name: str) -> DataFrame:
+    """A 1 for each distinct value in a group. Two distinct counts at once would copy every row."""
+    distinct = rows.select(group, counted).dropna(subset=counted).distinct()
+    return distinct.select(group, F.lit(1).alias(name))
+
+
+def _add_up(group: str, *parts: DataFrame) -> DataFrame:
+    rows = union_all(parts)
+    return rows.groupBy(group).agg(*(total(name).alias(name) for name in rows.drop(group).columns))

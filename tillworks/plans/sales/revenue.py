@@ -1,6 +1,7 @@
 """What a line earns: its quantity times its product's price in whole cents.
 
-It is null, and adds 0 to a sum, if the product is unknown or either figure is missing.
+It is null, and adds 0 to a sum, if the product is unknown, if either figure is missing, or if
+they are so absurd that the amount does not fit in 64 bits.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from tillworks.functions.numbers import total
 from tillworks.functions.pricing import cents
 from tillworks.operators.joins import lookup
 
+# Larger quantities are not added to others before they are priced.
+ORDINARY_QUANTITY = 1_000_000
+
 
 def price_list(products: DataFrame, *attributes: str) -> DataFrame:
     """``product_id``, ``price_cents`` and further attributes of each product that has an id."""
@@ -23,7 +27,7 @@ def priced_lines(
 ) -> DataFrame:
     """Every line once, with ``price_cents``, ``revenue_cents`` and its product's attributes."""
     priced = lookup(lines, price_list(products, *attributes), "product_id", keyed_like=keyed_like)
-    return priced.withColumn("revenue_cents", F.col("quantity") * F.col("price_cents"))
+    return priced.withColumn("revenue_cents", F.try_multiply("quantity", "price_cents"))
 
 
 def units_and_revenue() -> tuple[Column, Column]:
@@ -31,13 +35,21 @@ def units_and_revenue() -> tuple[Column, Column]:
     return total("quantity").alias("units"), total("revenue_cents").alias("revenue_cents")
 
 
+def outsized_quantity() -> Column:
+    """A grouping key that keeps an absurd quantity from spoiling the revenue of other lines."""
+    ordinary = F.col("quantity").between(-ORDINARY_QUANTITY, ORDINARY_QUANTITY)
+    return F.when(~ordinary, F.col("quantity")).alias("outsized")
+
+
 def product_sales(products: DataFrame, lines: DataFrame, *attributes: str) -> DataFrame:
     """Units and revenue of each catalog product that has a line.
 
     All lines of a product share one price, so they are summed before the join and not after.
     """
-    units = lines.groupBy("product_id").agg(total("quantity").alias("units"))
-    revenue = F.coalesce(F.col("units") * F.col("price_cents"), F.lit(0))
-    return units.join(price_list(products, *attributes), "product_id").select(
-        "product_id", *attributes, "units", revenue.alias("revenue_cents")
+    sums = lines.groupBy("product_id", outsized_quantity()).agg(F.sum("quantity").alias("quantity"))
+    return (
+        sums.join(price_list(products, *attributes), "product_id")
+        .withColumn("revenue_cents", F.try_multiply("quantity", "price_cents"))
+        .groupBy("product_id", *attributes)
+        .agg(*units_and_revenue())
     )
