@@ -1,11 +1,12 @@
 """What followed from the changes: sales after a new price, and products edited out of carts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_day
 from tillworks.functions.numbers import total
 from tillworks.operators.joins import lookup
+from tillworks.operators.lineage import pin_measured
 from tillworks.operators.tables import union_all
 from tillworks.plans.incremental.prices import observed_prices
 
@@ -15,7 +16,9 @@ def price_change_effect(
 ) -> DataFrame:
     """Each day that a product ended at a new price, with its units in the ``days`` either side.
 
-    The day itself counts on neither side. Prices and sales are reduced to days first, so a
+    The day itself counts on neither side. ``days_before`` and ``days_after`` say how many days of
+    each side lie between the shop's first and last order, so that a change at the edge of the
+    history is not mistaken for a collapse. Prices and sales are reduced to days first, so a
     product's window holds no more rows than the calendar.
     """
     prices = observed_prices(products, updates).select(
@@ -24,23 +27,34 @@ def price_change_effect(
         F.struct("seen_at", "price").alias("seen"),
     )
     sales = lines.select("product_id", utc_day("date").alias("day"), "quantity").dropna()
-    daily = (
+    day = F.unix_date("day")
+    calendar = Window.partitionBy("product_id").orderBy(day)
+    # The source writes the first day of 1970 for a date that it does not know.
+    order_day = F.when(F.col("units").isNotNull() & (day != 0), day)
+    daily, history = pin_measured(
         union_all([prices, sales])
         .groupBy("product_id", "day")
-        .agg(F.max("seen")["price"].alias("price"), total("quantity").alias("units"))
+        .agg(F.max("seen")["price"].alias("price"), F.sum("quantity").alias("units")),
+        first=F.coalesce(F.min(order_day), F.lit(1)),
+        last=F.coalesce(F.max(order_day), F.lit(0)),
     )
-    calendar = Window.partitionBy("product_id").orderBy(F.unix_date("day"))
+
+    def units(start: int, end: int) -> Column:
+        return F.coalesce(F.sum("units").over(calendar.rangeBetween(start, end)), F.lit(0))
+
+    def days_observed(start: int, end: int) -> Column:
+        first = F.greatest(day + start, F.lit(history["first"]))
+        return F.greatest(F.least(day + end, F.lit(history["last"])) - first + 1, F.lit(0))
+
     earlier = calendar.rowsBetween(Window.unboundedPreceding, -1)
-    spans = {"units_before": (-days, -1), "units_after": (1, days)}
+    spans = {"before": (-days, -1), "after": (1, days)}
     return daily.select(
         "product_id",
         "day",
         F.last("price", ignorenulls=True).over(earlier).alias("old_price"),
         F.col("price").alias("new_price"),
-        *(
-            F.coalesce(F.sum("units").over(calendar.rangeBetween(*span)), F.lit(0)).alias(name)
-            for name, span in spans.items()
-        ),
+        *(units(*span).alias(f"units_{side}") for side, span in spans.items()),
+        *(days_observed(*span).alias(f"days_{side}") for side, span in spans.items()),
     ).where(F.col("old_price") != F.col("new_price"))
 
 

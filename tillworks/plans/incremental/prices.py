@@ -1,15 +1,16 @@
 """What a replacing load forgets: how the catalog changed, and what things cost at the time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import utc_day
 from tillworks.functions.numbers import total
 from tillworks.functions.pricing import cents, price_tier
 from tillworks.operators.dedup import last_per_key
 from tillworks.operators.history import validity_periods
+from tillworks.operators.ranking import with_running_totals
 from tillworks.operators.tables import union_all
 from tillworks.plans.cleaning.rules import tidy_products
+from tillworks.plans.sales.revenue import outsized_quantity, price_list
 
 COMPARED_FIELDS = (
     "title",
@@ -68,58 +69,47 @@ def price_history(products: DataFrame, updates: DataFrame) -> DataFrame:
 def revenue_at_order_price(products: DataFrame, updates: DataFrame, lines: DataFrame) -> DataFrame:
     """Per product id: its dated lines valued at the price then in force, and at the first price.
 
-    This as-of join pairs no line with any period. Prices and lines form one timeline, which is
-    scanned per product and day; a second scan over the daily totals supplies each day's opening
-    price. A best seller is thereby split into its days, however often its price changes.
+    This as-of join pairs no line with any period. Prices and lines form one timeline, sorted into
+    ranges that follow the data, so even a best seller's busiest day is spread over many tasks.
+    Counting the prices along it gives each line the number of the last price before it.
     """
+    timeline = price_timeline(products, updates, lines)
     sold = (
-        lines.dropna(subset=["product_id", "date"])
-        .groupBy("product_id", F.col("date").alias("at"))
-        .agg(F.count("*").alias("n_lines"), total("quantity").alias("units"))
-    )
-    prices = observed_prices(products, updates).select(
-        F.col("id").alias("product_id"),
-        F.col("seen_at").alias("at"),
-        cents(F.col("price")).alias("set_to"),
+        timeline.dropna(subset="n_lines")
+        .groupBy("product_id", "price_no", "outsized")
+        .agg(total("n_lines").alias("n_lines"), total("units").alias("units"))
     )
-    earlier_days = (
-        Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    catalog_price = F.when(F.col("day").isNull(), F.col("closing"))
-    days = _daily_totals(union_all([sold, prices])).withColumns(
-        {
-            "opening": F.last("closing", ignorenulls=True).over(earlier_days),
-            "catalog": F.max(catalog_price).over(earlier_days),
-        }
-    )
-    early_cents = total(F.col("early_units") * F.col("opening"))
+    prices = timeline.where("n_lines IS NULL").select("product_id", "price_no", "set_to")
     return (
-        days.groupBy("product_id")
+        sold.join(prices, ["product_id", "price_no"], "left")
+        .groupBy("product_id", "outsized")
         .agg(
             total("n_lines").alias("n_lines"),
-            total(F.when(F.col("opening").isNull(), F.col("early_lines"))).alias("unpriced_lines"),
-            (early_cents + total("later_cents")).alias("revenue_cents"),
-            total(F.col("units") * F.col("catalog")).alias("catalog_revenue_cents"),
+            total(F.when(F.isnull("set_to"), F.col("n_lines"))).alias("unpriced_lines"),
+            total(F.try_multiply("units", "set_to")).alias("revenue_cents"),
+            total("units").alias("units"),
+        )
+        .join(price_list(products), "product_id", "left")
+        .groupBy("product_id")
+        .agg(
+            *(total(name).alias(name) for name in ("n_lines", "unpriced_lines", "revenue_cents")),
+            total(F.try_multiply("units", "price_cents")).alias("catalog_revenue_cents"),
         )
-        .where(F.col("n_lines") > 0)
     )
 
 
-def _daily_totals(timeline: DataFrame) -> DataFrame:
-    """Per product and day: the early lines before any new price, and the later ones' revenue."""
-    # A price seen at the very instant of an order applies to it, and null n_lines sorts first.
-    in_day = Window.partitionBy("product_id", "day").orderBy("at", "n_lines")
-    early = F.col("price").isNull()
-    return (
-        timeline.withColumn("day", utc_day("at"))
-        .withColumn("price", F.last("set_to", ignorenulls=True).over(in_day))
-        .groupBy("product_id", "day")
-        .agg(
-            total("n_lines").alias("n_lines"),
-            total("units").alias("units"),
-            total(F.when(early, F.col("n_lines"))).alias("early_lines"),
-            total(F.when(early, F.col("units"))).alias("early_units"),
-            total(F.col("units") * F.col("price")).alias("later_cents"),
-            F.coalesce(F.max_by("price", "at"), F.max("price")).alias("closing"),
-        )
+def price_timeline(products: DataFrame, updates: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each price that was ``set_to`` and each instant's sales, with the running ``price_no``."""
+    sold = (
+        lines.dropna(subset=["product_id", "date"])
+        .groupBy("product_id", F.col("date").alias("at"), outsized_quantity())
+        .agg(F.count("*").alias("n_lines"), total("quantity").alias("units"))
     )
+    prices = observed_prices(products, updates).select(
+        F.col("id").alias("product_id"),
+        F.col("seen_at").alias("at"),
+        cents(F.col("price")).alias("set_to"),
+    )
+    # A price seen at the very instant of an order applies to it, and null n_lines sorts first.
+    order, is_price = ["product_id", "at", "n_lines"], F.isnull("n_lines").cast("int")
+    return with_running_totals(union_all([sold, prices]), order, price_no=is_price)
