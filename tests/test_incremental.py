@@ -1,15 +1,17 @@
 """Merges give the same tables in any split and order, and change nothing when repeated."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, expected, rows_of
 from tests.landing import at, cart, product, records, table, user
 from tillworks.plans.cleaning.rules import clean_products, clean_users
-from tillworks.plans.incremental import cart_lines, prices
+from tillworks.plans.incremental import cart_lines, held_lines, prices
 from tillworks.plans.incremental.product_totals import TOTALS_TABLE, update_product_totals
 from tillworks.plans.incremental.updates import UPKEEP
-from tillworks.sources.landing import read_landed
+from tillworks.sources.landing import read_entities, read_landed, read_updates
 
 JANUARY, FEBRUARY, MARCH = (f"2024-0{month}-10T00:00:00Z" for month in (1, 2, 3))
 
@@ -99,3 +101,27 @@ def test_a_price_applies_from_the_instant_it_was_fetched(spark):
         table(spark, "product_id long, date timestamp, quantity long", lines),
     )
     assert rows_of(found) == [(1, 4, 0, 332_100, 111_100)]
+
+
+def test_a_best_sellers_one_day_is_priced_by_many_tasks(many_tasks):
+    product_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    lines = many_tasks.range(30_000).select(product_id, F.timestamp_seconds("id"), F.lit(1))
+    lines = lines.toDF("product_id", "date", "quantity")
+    catalog = many_tasks.range(1).withColumn("price", F.lit(1.0))
+    doubled = product(1, 0, price=2.0, fetched_at=datetime.fromtimestamp(3_000, UTC))
+    updates = records(many_tasks, "product_updates", [doubled])
+
+    sizes = prices.price_timeline(catalog, updates, lines).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 6_000
+    best_seller = prices.revenue_at_order_price(catalog, updates, lines).where("product_id = 0")
+    assert rows_of(best_seller) == [(0, 10_000, 0, 1_000 * 100 + 9_000 * 200, 1_000_000)]
+
+
+def test_held_lines_may_be_released_in_steps_and_again(spark, shops, warehouse):
+    updates = read_updates(spark, shops["awkward"])
+    held_lines.load_or_hold(read_entities(spark, shops["awkward"], "raw"), warehouse)
+    held_lines.release({**updates, "users": updates["users"].limit(0)}, warehouse)
+    held_lines.release(updates, warehouse)
+    assert held_lines.release(updates, warehouse)[held_lines.RESOLVED] == 0
+    wanted = expected(shops["awkward"], "release_held_lines")
+    assert_same_rows(held_lines.line_statuses(warehouse), wanted)

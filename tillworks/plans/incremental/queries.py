@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.cleaning.queries import clean_carts, clean_products, unique_users
-from tillworks.plans.incremental import addresses, cart_lines, effects, prices
+from tillworks.plans.incremental import addresses, cart_lines, effects, held_lines, prices
 from tillworks.plans.incremental.product_totals import TOTALS_TABLE, update_product_totals
 from tillworks.plans.incremental.updates import apply_updates
-from tillworks.sources.landing import read_landed
+from tillworks.sources.landing import read_entities, read_landed, read_updates
 from tillworks.sources.warehouse import FolderWarehouse
 
 
@@ -48,6 +48,14 @@ def incremental_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TOTALS_TABLE)
 
 
+def release_held_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line, loaded at once or held until the updates bring its product and user."""
+    warehouse = FolderWarehouse.new(spark)
+    held_lines.load_or_hold(read_entities(spark, data_dir, "raw"), warehouse)
+    held_lines.release(read_updates(spark, data_dir), warehouse)
+    return held_lines.line_statuses(warehouse)
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each product's prices and tiers as periods of validity, and return them."""
     updates = read_landed(spark, data_dir, "product_updates")
