@@ -1,26 +1,28 @@
 """The dashboard's figures for the raw feeds of a landing folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillworks.functions.numbers import total
 from tillworks.plans.cleaning.queries import clean_carts, clean_products, clean_users
 from tillworks.plans.dashboard import widgets
+from tillworks.plans.dashboard.history import HISTORY_TABLE, headline_history
 from tillworks.plans.dashboard.refresh import read_dashboard, refresh_dashboard
 from tillworks.plans.etl.refresh import load_raw_feeds
+from tillworks.sources.landing import read_entities, read_landed, read_updates
 from tillworks.sources.warehouse import FolderWarehouse
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, cart lines, users and the mean product price, in one row."""
-    return widgets.kpi_summary(
-        clean_products(spark, data_dir), clean_carts(spark, data_dir), clean_users(spark, data_dir)
-    )
+    # Every list entry becomes one line, so the lines can be counted without making them.
+    n_lines = read_landed(spark, data_dir, "raw_carts").agg(total(F.array_size("products")))
+    return widgets.headlines(clean_products(spark, data_dir), n_lines, clean_users(spark, data_dir))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the three clean tables."""
-    return widgets.table_counts(
-        clean_products(spark, data_dir), clean_carts(spark, data_dir), clean_users(spark, data_dir)
-    )
+    return kpi_summary(spark, data_dir).drop("avg_price", "avg_product_price")
 
 
 def avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +81,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     load_raw_feeds(data_dir, warehouse)
     refresh_dashboard(warehouse)
     return read_dashboard(warehouse)
+
+
+def backfill_dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the headline figures of every past day with a fetch, and return them."""
+    history = headline_history(read_entities(spark, data_dir, "raw"), read_updates(spark, data_dir))
+    warehouse = FolderWarehouse.new(spark)
+    warehouse.load(HISTORY_TABLE, history)
+    return warehouse.read(HISTORY_TABLE)

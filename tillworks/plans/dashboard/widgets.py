@@ -12,11 +12,6 @@ from tillworks.operators.tables import one_row
 LISTING_COLUMNS = ("id", "title", "category", "price", "price_tier", "rating_rate", "high_rated")
 
 
-def table_counts(products: DataFrame, lines: DataFrame, users: DataFrame) -> DataFrame:
-    """The size of each table, in one row. ``total_orders`` counts cart lines, not carts."""
-    return kpi_summary(products, lines, users).drop("avg_price", "avg_product_price")
-
-
 def catalog_figures(products: DataFrame) -> DataFrame:
     """The number of products and their unweighted mean price, plain and as dollar text."""
     return products.agg(
@@ -28,9 +23,14 @@ def catalog_figures(products: DataFrame) -> DataFrame:
 
 def kpi_summary(products: DataFrame, lines: DataFrame, users: DataFrame) -> DataFrame:
     """The headline figures in one row. ``total_orders`` counts cart lines, not carts."""
+    return headlines(products, lines.agg(F.count("*")), users)
+
+
+def headlines(products: DataFrame, line_count: DataFrame, users: DataFrame) -> DataFrame:
+    """``kpi_summary``, given the number of lines as a table of one figure."""
     return one_row(
         catalog_figures(products),
-        lines.agg(F.count("*").alias("total_orders")),
+        line_count.toDF("total_orders"),
         users.agg(F.count("*").alias("total_users")),
     ).select("total_products", "total_orders", "total_users", "avg_price", "avg_product_price")
 
