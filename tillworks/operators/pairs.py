@@ -25,6 +25,18 @@ TILE_SIZE = 512
 MAX_SET_ASIDE = 4
 
 
+def frequent_items(items: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the items in ``min_baskets`` baskets or more, and the ``count`` of each.
+
+    No other item can be in a pair or set that is so frequent.
+    """
+    counts, found = pin_measured(
+        items.groupBy("item").count().where(F.col("count") >= min_baskets), n_items=F.count("*")
+    )
+    kept = lookup(items, counts.select("item"), "item", "left_semi", max_rows=found["n_items"])
+    return kept, counts
+
+
 def pair_counts(items: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Items ``a`` < ``b`` that share ``min_baskets`` baskets or more, and that number, ``weight``.
 
@@ -48,9 +60,8 @@ def frequent_sets(
     that grew from the same parent. So each size is again a search for pairs: its items are those
     sets, numbered, and its baskets hold the sets of one basket that share a parent.
     """
-    singles = items.groupBy("item").count().where(F.col("count") >= min_baskets)
-    sets = pin(singles.select("item", F.array("item").alias("members")))
-    items = lookup(items, sets.select("item"), "item", "left_semi")
+    items, singles = frequent_items(items, min_baskets)
+    sets = singles.select("item", F.array("item").alias("members"))
     found, all_small = [], False
     for _ in range(1, max_size):
         if all_small:

@@ -8,7 +8,7 @@ from tillworks.operators.graph.contraction import both_ways
 from tillworks.operators.graph.pagerank import pagerank
 from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import pin
-from tillworks.operators.pairs import frequent_sets, pair_counts
+from tillworks.operators.pairs import frequent_items, frequent_sets, pair_counts
 from tillworks.operators.ranking import top_per_group
 
 
@@ -19,7 +19,8 @@ def basket_items(lines: DataFrame) -> DataFrame:
 
 def product_graph(lines: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Edges between products that share ``min_baskets`` baskets, weighted by how many they do."""
-    return pair_counts(basket_items(lines), min_baskets)
+    items, _ = frequent_items(basket_items(lines), min_baskets)
+    return pair_counts(items, min_baskets)
 
 
 def products_bought_together(lines: DataFrame, k: int = 5, min_baskets: int = 3) -> DataFrame:
@@ -30,8 +31,8 @@ def products_bought_together(lines: DataFrame, k: int = 5, min_baskets: int = 3)
     """
     items = basket_items(lines)
     n_baskets = items.agg(F.count_distinct("basket")).scalar()
-    holders = items.groupBy("item").count()
-    pairs = both_ways(pair_counts(items, min_baskets))
+    frequent, holders = frequent_items(items, min_baskets)
+    pairs = both_ways(pair_counts(frequent, min_baskets))
     best = pin(top_per_group(pairs, ["a"], [F.desc("weight"), "b"], k))
     counted = lookup(best, holders.toDF("b", "n_b"), "b").join(holders.toDF("a", "n_a"), "a")
     confidence = F.col("weight") / F.col("n_a")
