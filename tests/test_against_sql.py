@@ -17,12 +17,17 @@ STATEMENTS = {
 
 # Queries that have rows even without input, or that measure their input before they go on.
 ON_EMPTY = [
+    "backfill_dashboard_history",
     "dashboard_refresh",
     "fill_missing_values",
     "kpi_summary",
     "load_new_columns",
+    "price_change_effect",
+    "release_held_lines",
     "reload_changed_months",
     "stage_row_counts",
+    "stream_cart_revisions",
+    "stream_catalog_summary",
     "stream_user_sessions",
     "user_rfm_scores",
 ]

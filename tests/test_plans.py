@@ -9,7 +9,7 @@ from tillworks.menu import all_queries
 from tillworks.operators.ranking import top_per_group
 from tillworks.plans.cleaning.rules import clean_carts
 from tillworks.sources.locations import read_pages
-from tillworks.sources.pages import read_records
+from tillworks.sources.pages import page_records, read_records
 
 
 @pytest.fixture
@@ -46,7 +46,24 @@ def test_unused_columns_are_not_read(plan_of, name):
 def test_pages_are_filtered_in_the_scan_and_parsed_once(spark, shops, plan_of):
     plan = plan_of(clean_carts(read_records(read_pages(spark, shops["small"]), "carts")))
     assert "EqualTo(endpoint,carts)" in plan and "Exchange" not in plan
-    assert plan.count("from_json(StructField(values") == plan.count("from_json(ArrayType") == 1
+    assert plan.count("from_json(StructField(held") == plan.count("from_json(ArrayType") == 1
+
+
+@pytest.mark.parametrize("new_fields", [False, True])
+def test_a_body_is_parsed_once_with_or_without_new_fields(spark, shops, plan_of, new_fields):
+    records = page_records(F.col("body"), "users", new_fields=new_fields, passwords=False)
+    plan = plan_of(read_pages(spark, shops["small"]).select(records.alias("records")))
+    assert plan.count("from_json(StructField(held") == 1
+
+
+@pytest.mark.parametrize("name", ["daily_orders", "revenue_by_city"])
+def test_distinct_counts_come_from_one_reduction_of_the_carts(plan_of, name):
+    plan = plan_of(name)
+    assert "Expand" not in plan and "raw_carts" not in plan
+
+
+def test_lines_are_counted_without_being_made(plan_of):
+    assert "Generate" not in plan_of("kpi_summary")
 
 
 def test_pages_divided_by_endpoint_are_read_only_by_their_own_feed(spark, shops, tmp_path, plan_of):
