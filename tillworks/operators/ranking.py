@@ -5,27 +5,22 @@ the rows are sorted across partitions, each partition is numbered on its own, an
 per partition is gathered to tell the others where to start.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillworks.functions.numbers import total
 from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import pin_measured
-from tillworks.operators.tables import figures_table
-from tillworks.schemas import INT, LONG, record
 
 Order = Sequence[Column | str]
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in the low 33 bits.
 ROWS_PER_SLICE = 1 << 33
 
-# One row per partition: where each of its running totals starts.
-OFFSETS = record(_slice=INT, _starts=ArrayType(LONG))
-
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
     """All rows in ``order``, led by their ``position`` from 1."""
@@ -121,6 +116,7 @@ def _sorted_slices(
     subtotals = dict(ranged.groupBy("_slice").agg(sums).collect())
     earlier = [subtotals.get(i, [0] * len(amounts)) for i in range(measured["last_slice"])]
     starts = (accumulate(column, initial=0) for column in zip(*earlier, strict=True))
-    offsets = figures_table(rows.sparkSession, enumerate(zip(*starts, strict=True)), OFFSETS)
+    by_slice = F.from_json(F.lit(json.dumps(list(zip(*starts, strict=True)))), "array<array<long>>")
+    offsets = rows.sparkSession.range(1).select(F.posexplode(by_slice).alias("_slice", "_starts"))
     placed = ranged.join(F.broadcast(offsets), "_slice")
     return placed, [F.col("_starts")[i] for i in range(len(amounts))]

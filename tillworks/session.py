@@ -1,5 +1,7 @@
 """The Spark session, and what jobs need from it: a shared folder and side-by-side actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -49,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a single-process session without that
-    setting falls back to a temporary folder.
+    setting falls back to a temporary folder, which lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -57,6 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillworks-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

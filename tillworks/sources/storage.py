@@ -23,6 +23,10 @@ class Location:
         """A file or folder in this folder."""
         return Location(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The path with the file system and folder that Spark takes it to be in."""
+        return self._files.makeQualified(self._target).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._target)
