@@ -80,7 +80,7 @@ def test_foreign_archives_with_any_member_borders(spark, tmp_path):
     assert all(gzip.decompress((folder / name).read_bytes()) == stream for name in files)
     records = warc.read_records(warc.read_index(spark, str(folder)), str(folder))
     wanted = [("warcinfo", "one two", b""), ("resource", None, b"\xff\r\n\r\nWARC/1.0\r\n")]
-    assert_same_rows(records.select("record_type", F.col("fields")["x-note"], "payload"), wanted * 2)
+    assert_same_rows(records.select("record_type", "fields.x-note", "payload"), wanted * 2)
 
 
 def test_a_cut_off_archive_is_an_error_unless_it_is_salvaged(spark, tmp_path):

@@ -30,10 +30,11 @@ from tillworks.llm.screening import sparse_lookup
 from tillworks.llm.warc_format import PIECE_BYTES, RECORD_END, locate, published, target_uri
 from tillworks.operators.lineage import store
 from tillworks.session import shuffle_partitions
+from tillworks.sources.storage import Location
 
 PAGE_ID_FIELD = "X-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 
 GZIP_FRAMING = 16 + zlib.MAX_WBITS
 
@@ -69,7 +70,7 @@ def write_archives(
     are revisits that refer to one of those. A null ``html`` is an empty payload. The folder must
     be empty or absent.
     """
-    _claim(folder)
+    folder = _claimed(pages.sparkSession, folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +94,10 @@ def normalise_archives(
 
     Returns each ``file`` with its ``n_records``. Records keep their bytes and pass through in
     pieces, so memory depends on the size of neither a file nor a record. A damaged archive is an
-    error, unless ``salvage`` keeps the records before the damage and reports it as its ``fault``.
+    error, unless ``salvage`` indexes the records before the damage and reports it as a ``fault``.
     The folder must be empty or absent.
     """
-    _claim(folder)
+    folder = _claimed(spark, folder)
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -118,6 +119,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     Columns: ``file``, ``offset``, the header ``fields`` by lower-case name, the ``payload``, and
     ``record_type``, ``record_id``, ``refers_to_id`` and ``page_id``. Only the index is shuffled.
     """
+    folder = Location(index.sparkSession, folder).qualified()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, parent = locate(folder)
@@ -154,14 +156,19 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
         .groupBy(F.col("record_id").alias("refers_to_id"))
         .agg(F.max(F.struct(*columns)).alias("original"))
     )
-    return sparse_lookup(records, originals, "refers_to_id")
+    rows = records.select("refers_to_id", F.struct("*").alias("row"))
+    resolved = F.col("row").withField("original", F.col("original")).alias("row")
+    return sparse_lookup(rows, originals, "refers_to_id").select(resolved).select("row.*")
 
 
-def _claim(folder: str) -> None:
+def _claimed(spark: SparkSession, folder: str) -> str:
+    """Make a folder for new files, and return the path by which any task finds it."""
+    folder = Location(spark, folder).qualified()
     files, path = locate(folder)
     if files.get_file_info(FileSelector(path, allow_not_found=True)):
         raise FileExistsError(f"{folder} is not empty")
     files.create_dir(path)
+    return folder
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -189,7 +196,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _page_record(page: dict, date: str) -> bytes:
     digest, original = "sha1:" + base64.b32encode(page["digest"]).decode(), page["original"]
-    http_head = HTTP_HEAD % len(page["payload"])
+    http_head = HTTP_HEAD % len(page["payload"]) + RECORD_END
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": warc_format.record_id(page["page_id"], page["url"], digest, date),

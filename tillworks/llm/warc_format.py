@@ -83,9 +83,8 @@ def payload_of(head: Head, block: bytes) -> bytes:
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark spells it, and the path within that."""
-    uri = path if path.startswith("/") else quote(path.replace("s3a://", "s3://", 1), safe=":/@")
-    return fs.FileSystem.from_uri(uri)
+    """The file system of a qualified path as Spark spells it, and the path within that."""
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 @contextmanager
@@ -93,6 +92,11 @@ def published(folder: str, name: str) -> Iterator[BinaryIO]:
     """Write a file that appears whole or not at all, so a task may be lost or run twice."""
     files, parent = locate(folder)
     draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression=None, buffer_size=PIECE_BYTES) as stream:
-        yield stream
+    stream = files.open_output_stream(draft, compression=None, buffer_size=PIECE_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(draft)
+        raise
     files.move(draft, f"{parent}/{name}")
