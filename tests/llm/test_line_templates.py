@@ -37,7 +37,8 @@ def test_numbers_and_names_are_generalised_but_prose_is_not(either_spark):
 
 def test_two_templates_of_one_leaf_stay_apart(spark):
     endings = ["signed in from the web {}", "was removed by an admin {}"]
-    texts = [f"Log entry {ending.format(name)}\n{i}" for ending in endings for i, name in enumerate(NAMES)]
+    lines = [f"Log entry {ending.format(name)}" for ending in endings for name in NAMES]
+    texts = [f"{line}\n{i}" for i, line in enumerate(lines)]
     found = recurring_templates(documents(spark, enumerate([*texts, "Log entry " + prose(1, 6)])))
     wanted = [(f"Log entry {ending.format('<*>')}", 6) for ending in endings]
     assert_same_rows(found.drop("first_doc_id"), wanted)
@@ -67,6 +68,7 @@ def test_a_recurring_line_stays_in_one_text_at_most_and_others_nearly_all_stay(s
         return found
 
     before = holders(text for (text,) in stored_rows(corpus, "documents", "text"))
-    after = holders(row.text for row in queries.texts_without_boilerplate(session, corpus).collect())
+    cleaned = queries.texts_without_boilerplate(session, corpus).collect()
+    after = holders(row.text for row in cleaned)
     assert set(after) <= set(before) and len(after) >= 0.99 * len(before)
     assert all(len(after[line]) <= 1 for line, texts in before.items() if len(texts) >= 5)

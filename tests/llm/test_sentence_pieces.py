@@ -31,8 +31,8 @@ def vocabulary():
 
 def merged(text, ranks):
     parts = list(text)
-    while options := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
-        at = min(options)[1]
+    while due := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        at = min(due)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
 
@@ -64,7 +64,8 @@ def test_every_piece_and_runs_of_spaces_encode_as_in_the_library(spark, library,
     texts += ["".join(draw.choices(pieces[:3000] + oddities * 90, k=12)) for _ in range(5_000)]
     docs = with_clashes(documents(spark, enumerate(texts)))
     encoded = sentence_pieces.encode(docs, vocabulary, add_begin=True, add_end=False)
-    assert rows_of(encoded.select("token_ids")) == [(x,) for x in library.encode(texts, add_bos=True)]
+    found = [ids for (ids,) in rows_of(encoded.select("token_ids"))]
+    assert found == library.encode(texts, add_bos=True)
 
 
 def test_any_ids_decode_as_in_the_library(spark, library, vocabulary):

@@ -40,7 +40,7 @@ def test_components_equal_brute_force(session, corpus):
     group = groups_of(values, near_pairs(values, 3))
 
     def smallest_id(value):
-        return min((i for i, other in rows if other in group[value] and i is not None), default=None)
+        return min({i for i, other in rows if other in group[value]} - {None}, default=None)
 
     wanted = [(doc_id, f"{value:016x}", smallest_id(value)) for doc_id, value in rows]
     assert_same_rows(queries.near_duplicates(session, corpus), wanted)

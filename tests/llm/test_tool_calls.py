@@ -65,10 +65,9 @@ def test_a_chat_is_ordered_and_canonical(spark):
         {"role": None, "content": None},
     ]
     texts = (json.dumps(m, sort_keys=True, separators=",:", ensure_ascii=False) for m in wanted)
-    assert_same_rows(
-        chat.select("conv_id", "position", "json"),
-        [*((1, i, text) for i, text in enumerate(texts, 1)), (None, 1, '{"content":"","role":"user"}')],
-    )
+    rows = [(1, position, text) for position, text in enumerate(texts, start=1)]
+    rows.append((None, 1, '{"content":"","role":"user"}'))
+    assert_same_rows(chat.select("conv_id", "position", "json"), rows)
 
 
 def test_every_fault_is_named_and_no_row_is_lost(spark_at_scale):

@@ -88,9 +88,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the smallest id among its near duplicates."""
-    return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents")).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

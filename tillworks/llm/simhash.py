@@ -49,9 +49,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, max_distance: int = 3
     the fingerprint zero, which is linked like any other.
     """
     groups = _groups(docs, width, max_distance)
-    return groups.select(
-        "doc.doc_id", "fingerprint", F.col("first.doc.doc_id").alias("component_id"), "component_size"
-    )
+    component_id = F.col("first.doc.doc_id").alias("component_id")
+    return groups.select("doc.doc_id", "fingerprint", component_id, "component_size")
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 3, max_distance: int = 3) -> DataFrame:
