@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.corpus import document_key, packed
 from tillworks.llm.screening import screened, sparse_lookup
 from tillworks.llm.text import BLANKS, indexes, let, words
+from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import store
 
 WILDCARD = "<*>"
@@ -76,7 +77,7 @@ def drop_recurring_lines(
     """
     uses = store(_template_uses(docs, min_documents, tree))
     recurring = _recurring(uses, min_documents).select("template_key", "first.text_hash")
-    doomed = uses.join(recurring.hint("merge"), "template_key")
+    doomed = lookup(uses, recurring, "template_key", "inner")
     if keep_first:
         doomed = doomed.where(F.col("doc.text_hash") != F.col("text_hash"))
     drops = doomed.groupBy("doc").agg(F.collect_set("line_number").alias("dropped"))
@@ -99,7 +100,7 @@ def recurring_templates(
     """What ``drop_recurring_lines`` drops: each ``template``, ``n_texts`` and ``first_doc_id``."""
     lines = _candidate_lines(docs, min_documents, tree)
     templates = store(_templates(docs, lines, tree))
-    recurring = _recurring(lines.join(templates, "line_key"), min_documents)
+    recurring = _recurring(lookup(lines, templates.drop("template"), "line_key"), min_documents)
     names = templates.select("template_key", "template").distinct()
     return recurring.join(names, "template_key").select(
         "template", "n_texts", F.col("first.doc_id").alias("first_doc_id")
@@ -126,12 +127,12 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _template_uses(docs: DataFrame, min_documents: int, tree: Tree) -> DataFrame:
     lines = _candidate_lines(docs, min_documents, tree)
-    templates = _templates(docs, lines, tree).hint("merge")
-    return lines.join(templates, "line_key").select("doc", "line_number", "template_key")
+    templates = _templates(docs, lines, tree).drop("template")
+    return lookup(lines, templates, "line_key").select("doc", "line_number", "template_key")
 
 
 def _candidate_lines(docs: DataFrame, min_documents: int, tree: Tree) -> DataFrame:
-    """Where the lines stand that share a stretch with enough others to be of a recurring template."""
+    """Where the lines stand that share a stretch with enough others for their template to recur."""
     stretches = let(
         masked_tokens(F.col("line")),
         lambda tokens: F.when(F.size(tokens) > 0, tree.stretches(tokens)),
@@ -155,11 +156,11 @@ def _templates(docs: DataFrame, candidates: DataFrame, tree: Tree) -> DataFrame:
     fields = tokens.withColumn("leaf", tree.leaf(F.col("tokens"))).select(
         "line_key", "n_texts", "leaf", F.posexplode("tokens").alias("position", "token")
     )
-    place = ["leaf", "position", "token"]
-    support = fields.groupBy(*place).agg(F.sum("n_texts").alias("support"))
+    fields = fields.withColumn("place", F.xxhash64("leaf", "position", "token"))
+    support = fields.groupBy("place").agg(F.sum("n_texts").alias("support"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "token", "support")))
     return (
-        fields.join(support.hint("merge"), place)
+        lookup(fields.drop("leaf", "n_texts"), support, "place")
         .groupBy("line_key")
         .agg(let(in_order, lambda line: _generalised(line, tree)).alias("template"))
         .withColumn("template_key", F.xxhash64("template"))
@@ -171,16 +172,17 @@ def _generalised(fields: Column, tree: Tree) -> Column:
     weakest_constant = F.sort_array(fields.support)[tree.n_variables(F.size(fields))]
 
     def template(least: Column) -> Column:
-        return F.transform(fields, lambda f: F.when(f.support >= least, f.token).otherwise(WILDCARD))
+        return F.transform(fields, lambda f: F.when(f.support < least, WILDCARD).otherwise(f.token))
 
     return F.array_join(let(weakest_constant, template), " ")
 
 
 def _recurring(uses: DataFrame, min_documents: int) -> DataFrame:
-    per_text = uses.groupBy("template_key", "doc.text_hash").agg(F.min("doc.doc_id").alias("doc_id"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))
     return (
-        per_text.groupBy("template_key")
+        uses.groupBy("template_key", "doc.text_hash")
+        .agg(F.min("doc.doc_id").alias("doc_id"))
+        .groupBy("template_key")
         .agg(F.count("*").alias("n_texts"), first.alias("first"))
         .where(F.col("n_texts") >= min_documents)
     )
