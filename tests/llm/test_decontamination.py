@@ -4,11 +4,17 @@ import math
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.landing import table
 from tests.llm.corpora import documents, odd_documents, prose, with_clashes
 from tillworks.llm.corpus import SCHEMAS
-from tillworks.llm.decontamination import find_contamination, remove_contaminated, size_partitions
+from tillworks.llm.decontamination import (
+    find_contamination,
+    remove_contaminated,
+    size_partitions,
+    with_remnants,
+)
+from tillworks.llm.line_templates import drop_recurring_lines
 
 
 def test_items_of_every_size_are_found_at_the_threshold_and_not_below(spark):
@@ -36,10 +42,18 @@ def test_only_the_rows_with_the_item_are_removed(either_spark):
     docs = with_clashes(documents(either_spark, odd_documents()))
     leaked = (prose("unnamed", 30), prose("same id", 30))
     benchmark = with_clashes(table(either_spark, SCHEMAS["benchmark"], list(enumerate(leaked))))
-    wanted = [row for row in docs.collect() if not (row.text or "").startswith(leaked)]
+    wanted = [row for row in rows_of(docs) if not (row[1] or "").startswith(leaked)]
     assert_same_rows(remove_contaminated(docs, benchmark), wanted)
 
 
+def test_an_item_is_still_found_after_line_deduplication_has_cut_it(spark):
+    item = "\n".join(prose(("line", i), n_words) for i, n_words in enumerate([4, 30, 4]))
+    docs = documents(spark, [(i, f"{prose(i, 20)} {item} {prose(-i, 20)}") for i in range(1, 6)])
+    benchmark = table(spark, SCHEMAS["benchmark"], [(1, item), (2, "a\nb\nc"), (3, None)])
+    assert with_remnants(benchmark).count() == 4
+    assert remove_contaminated(drop_recurring_lines(docs), with_remnants(benchmark)).isEmpty()
+
+
 def test_a_threshold_outside_its_range_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         size_partitions(0, 1e-6)

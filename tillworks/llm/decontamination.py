@@ -62,6 +62,18 @@ def remove_contaminated(
     return sparse_lookup(packed(docs), found, "doc").where("count is null").select("row.*")
 
 
+def with_remnants(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The items, and also each one's first and last line alone if those have ``min_words``.
+
+    That is what line deduplication leaves of an item that many documents quote in running text.
+    """
+    lines = F.split("text", "\n")
+    ends = F.concat_ws("\n", F.get(lines, 0), F.get(lines, F.size(lines) - 1)).alias("text")
+    remnants = benchmark.where(F.size(lines) > 2).select("item_id", ends)
+    telling = remnants.where(F.size(folded_words(F.col("text"))) >= min_words)
+    return benchmark.select("item_id", "text").union(telling)
+
+
 def size_partitions(threshold: float, max_miss: float) -> list[dict[str, int]]:
     """For each partition: its ``least_size``, the ``least_shared`` of a match, and ``n_hashes``.
 
@@ -95,23 +107,25 @@ def _matches(
     all_shingles = shingles(folded_words(whole_text()), width)
     items = store(_distinct_items(benchmark, all_shingles))
     postings = items.select("item", F.explode("shingles").alias("shingle"))
-    own = docs.select(document_key(), "text").select("doc", F.explode(all_shingles).alias("shingle"))
+    keyed = docs.select(document_key(), "text")
+    own = keyed.select("doc", F.explode(all_shingles).alias("shingle"))
     relevant = store(
         screened(own, postings, "shingle").groupBy("doc").agg(F.collect_set("shingle").alias("own"))
     )
-    candidates = (
-        _piece_signatures(relevant, items, partitions, threshold)
-        .join(_item_signatures(postings, partitions, threshold).hint("shuffle_hash"), "minimum")
-        .select("doc", "item")
-        .distinct()
+    collisions = sparse_lookup(
+        _piece_signatures(relevant, items, partitions, threshold),
+        _item_signatures(postings, partitions, threshold),
+        "minimum",
+        "inner",
     )
+    candidates = store(collisions.select("doc", "item").distinct())
     return _verified(candidates, items, relevant).where(F.col("containment") >= threshold)
 
 
 def _distinct_items(benchmark: DataFrame, all_shingles: Column) -> DataFrame:
-    sets = benchmark.select("item_id", F.sort_array(F.array_distinct(all_shingles)).alias("shingles"))
     return (
-        sets.groupBy("shingles")
+        benchmark.select("item_id", F.sort_array(F.array_distinct(all_shingles)).alias("shingles"))
+        .groupBy("shingles")
         .agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_equal_items"))
         .withColumn("item", F.xxhash64("shingles"))
     )
@@ -123,7 +137,7 @@ def _item_signatures(postings: DataFrame, partitions: DataFrame, threshold: floa
         lookup(postings, usage, "shingle")
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("n_items", "shingle"))).shingle.alias("ranked"))
-        .withColumn("least_size", _power_of_two(F.length(F.bin(F.size("ranked"))) - 1))
+        .select("*", _least_size("ranked"))
         .join(F.broadcast(partitions), "least_size")
     )
     return items.select("item", _minima(_rare_part(F.col("ranked"), threshold)))
@@ -141,7 +155,7 @@ def _piece_signatures(
     relevant: DataFrame, items: DataFrame, partitions: DataFrame, threshold: float
 ) -> DataFrame:
     n_own, size = F.size("own"), F.col("least_size")
-    in_use = items.select(_power_of_two(F.length(F.bin(F.size("shingles"))) - 1).alias("least_size"))
+    in_use = items.select(_least_size("shingles"))
     n_sizes = F.least(F.length(F.bin(F.ceil(n_own / threshold))), F.lit(N_PARTITIONS))
     pieces = F.transform(
         indexes(F.ceil(n_own / size).cast("int")), lambda i: F.slice("own", i * size + 1, size)
@@ -159,7 +173,7 @@ def _verified(candidates: DataFrame, items: DataFrame, relevant: DataFrame) -> D
     """Shingles are joined one by one, so a document with many items is not copied for each."""
     described = ["doc", "item_id", "n_equal_items", "n_shingles"]
     wanted = (
-        candidates.join(items.hint("shuffle_hash"), "item")
+        lookup(candidates, items, "item")
         .withColumn("n_shingles", F.size("shingles").cast("long"))
         .select("item", *described, F.explode("shingles").alias("shingle"))
     )
@@ -177,5 +191,10 @@ def _minima(members: Column) -> Column:
     return F.explode(keys).alias("minimum")
 
 
+def _least_size(members: str) -> Column:
+    """The partition of a set: the largest power of two within its size."""
+    return _power_of_two(F.length(F.bin(F.size(members))) - 1).alias("least_size")
+
+
 def _power_of_two(exponent: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), exponent)

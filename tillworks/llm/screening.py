@@ -25,7 +25,7 @@ def screened(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """A ``left`` or ``inner`` join to a table with one row per key, which most ``rows`` lack.
+    """A ``left`` or ``inner`` join to a table with few rows per key, and none for most ``rows``.
 
     The table is measured, and broadcast if the session's threshold allows. Otherwise the rows that
     pass its screen are shuffled, with hot keys salted.
