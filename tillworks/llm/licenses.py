@@ -18,6 +18,7 @@ from tillworks.llm.license_notices import default_notices
 from tillworks.llm.minhash import band_keys, choose_banding
 from tillworks.llm.screening import screened
 from tillworks.llm.text import folded_words, shingles
+from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import store
 
 # A window is this many strides long, so all but one stride of it can hold a notice wherever that
@@ -64,7 +65,7 @@ def scan_licenses(
     windows = store(_windows(hits, [row["stride"] for row in settings], bandings))
     held = _templates_held(windows, known, bandings, threshold)
     shared = F.filter("hits", lambda hit: F.array_contains("shared", hit.shingle))
-    matches = windows.join(held.hint("merge"), "content").select(
+    matches = lookup(windows, held, "content", "inner").select(
         "doc",
         "license",
         "containment",
@@ -119,7 +120,8 @@ def _windows(hits: DataFrame, strides: list[int], bandings: DataFrame) -> DataFr
     step = F.floor(F.col("position") / F.col("stride"))
     covering = F.sequence(F.greatest(step - (STRIDES_PER_WINDOW - 1), F.lit(0)), step)
     return (
-        hits.repartition("doc")
+        hits.distinct()
+        .repartition("doc")
         .withColumn("stride", F.explode(F.lit(strides).cast("array<int>")))
         .withColumn("window", F.explode(covering))
         .groupBy("doc", "stride", "window")
@@ -142,16 +144,13 @@ def _templates_held(
         keys = band_keys(F.col(members), F.col("n_bands"), F.col("n_rows"), F.col("stride"))
         return rows.join(bandings, "stride").select(key, F.explode(keys).alias("band"))
 
-    contents = windows.select("content", "stride", "own").distinct()
-    candidates = (
-        banded(contents, "content", "own")
-        .join(banded(known, "template", "shingles").hint("shuffle_hash"), "band")
-        .select("content", "template")
-        .distinct()
+    contents = store(windows.select("content", "stride", "own").distinct())
+    collisions = lookup(
+        banded(contents, "content", "own"), banded(known, "template", "shingles"), "band", "inner"
     )
+    candidates = collisions.select("content", "template").distinct().join(contents, "content")
     return (
-        candidates.join(contents.hint("merge"), "content")
-        .join(known, "template")
+        lookup(candidates.drop("stride"), known, "template")
         .withColumn("shared", F.array_intersect("shingles", "own"))
         .withColumn("containment", F.size("shared") / F.size("shingles"))
         .where(F.col("containment") >= threshold)
