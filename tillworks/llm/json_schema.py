@@ -10,8 +10,20 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.text import let
 
-# The type of a JSON value by its first character; any other begins a number.
-TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The type of a JSON value by the first letters of Spark's name for it; any other is a number.
+TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
+
+# The keywords, and what each is read as.
+KEYWORDS = {
+    "minimum": "double",
+    "maximum": "double",
+    "minLength": "long",
+    "maxLength": "long",
+    "required": "array<string>",
+    "properties": "map<string, variant>",
+    "additionalProperties": "variant",
+    "items": "variant",
+}
 
 
 def violations(value: Column, schema: Column) -> Column:
@@ -25,7 +37,8 @@ def violations(value: Column, schema: Column) -> Column:
         return _state(nodes, F.concat(state.found, F.flatten(F.transform(state.nodes, _faults))))
 
     levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit("[{]")))
-    start = _state(F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>"))
+    root = _node(F.lit("$"), value, _rules(schema))
+    start = _state(F.array(root), F.array().cast("array<string>"))
     return F.aggregate(levels, start, step, lambda state: F.sort_array(state.found))
 
 
@@ -33,12 +46,26 @@ def _state(nodes: Column, found: Column) -> Column:
     return F.struct(nodes.alias("nodes"), found.alias("found"))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+def _node(path: Column, value: Column, rules: Column) -> Column:
+    types = F.create_map(*(F.lit(part) for pair in TYPES.items() for part in pair))
+    kind = F.try_element_at(types, F.substring(F.schema_of_variant(value), 1, 2))
+    fields = {"path": path, "value": value, "kind": F.coalesce(kind, F.lit("number"))}
+    return F.struct(*(field.alias(name) for name, field in fields.items()), rules.alias("rules"))
 
 
-def _keyword(node: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(node.schema, f"$.{name}", kind)
+def _rules(schema: Column) -> Column:
+    """A schema's keywords as a struct, which all the elements of an array can share."""
+
+    def keyword(name: str, kind: str) -> Column:
+        return F.try_variant_get(schema, f"$.{name}", kind)
+
+    types = F.coalesce(keyword("type", "array<string>"), F.split(keyword("type", "string"), ","))
+    return F.struct(
+        (schema.try_cast("boolean") == F.lit(False)).alias("forbidden"),
+        types.alias("types"),
+        F.transform(keyword("enum", "array<variant>"), lambda c: F.to_json(c)).alias("choices"),
+        *(keyword(name, kind).alias(name) for name, kind in KEYWORDS.items()),
+    )
 
 
 def _members(node: Column) -> Column:
@@ -46,50 +73,42 @@ def _members(node: Column) -> Column:
 
 
 def _children(node: Column) -> Column:
-    """The members or elements of a value for which its schema has a schema."""
+    """The members or elements of a value, each with the rules that its schema has for it."""
 
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", "map<string, variant>"), entry.key)
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
-        return _node(F.concat_ws(".", node.path, entry.key), entry.value, schema)
-
-    def element(value: Column, i: Column) -> Column:
-        path = F.format_string("%s[%d]", node.path, i)
-        return _node(path, value, _keyword(node, "items", "variant"))
-
-    children = F.coalesce(
-        F.transform(F.map_entries(_members(node)), member),
-        F.transform(F.try_variant_get(node.value, "$", "array<variant>"), element),
-        F.array(),
+        declared = F.try_element_at(node.rules.properties, entry.key)
+        rules = let(F.coalesce(declared, node.rules.additionalProperties), _rules)
+        return _node(F.concat_ws(".", node.path, entry.key), entry.value, rules)
+
+    def elements(rules: Column) -> Column:
+        return F.transform(
+            F.try_variant_get(node.value, "$", "array<variant>"),
+            lambda value, i: _node(F.concat(node.path, F.lit("["), i, F.lit("]")), value, rules),
+        )
+
+    return (
+        F.when(node.kind == "object", F.transform(F.map_entries(_members(node)), member))
+        .when(node.kind == "array", let(_rules(node.rules["items"]), elements))
+        .otherwise(F.array())
     )
-    return F.filter(children, lambda child: child.schema.isNotNull())
 
 
 def _faults(node: Column) -> Column:
     """The keywords that a value itself breaks, each after its path."""
-
-    def broken(text: Column) -> Column:
-        types = F.create_map(*(F.lit(part) for pair in TYPES.items() for part in pair))
-        kind = F.coalesce(F.try_element_at(types, F.left(text, F.lit(1))), F.lit("number"))
-        number = F.when(kind == "number", text.try_cast("double"))
-        length = F.when(kind == "string", F.length(node.value.cast("string")))
-        allowed = F.coalesce(
-            _keyword(node, "type", "array<string>"), F.split(_keyword(node, "type", "string"), ",")
-        )
-        actual = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
-        choices = F.transform(_keyword(node, "enum", "array<variant>"), lambda c: F.to_json(c))
-        tests = {
-            "not allowed": F.to_json(node.schema) == "false",
-            "type": ~F.arrays_overlap(allowed, actual),
-            "enum": ~F.array_contains(choices, text),
-            "minimum": number < _keyword(node, "minimum", "double"),
-            "maximum": number > _keyword(node, "maximum", "double"),
-            "minLength": length < _keyword(node, "minLength", "long"),
-            "maxLength": length > _keyword(node, "maxLength", "long"),
-        }
-        found = (F.when(test, F.concat(node.path, F.lit(f": {n}"))) for n, test in tests.items())
-        return F.array_compact(F.array(*found))
-
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(node)))
+    rules = node.rules
+    number = F.when(node.kind == "number", node.value.try_cast("double"))
+    length = F.when(node.kind == "string", F.length(node.value.cast("string")))
+    actual = F.array(node.kind, F.when(number % 1 == 0, "integer").otherwise(node.kind))
+    tests = {
+        "not allowed": rules.forbidden,
+        "type": ~F.arrays_overlap(rules.types, actual),
+        "enum": ~F.array_contains(rules.choices, F.to_json(node.value)),
+        "minimum": rules.minimum > number,
+        "maximum": rules.maximum < number,
+        "minLength": rules.minLength > length,
+        "maxLength": rules.maxLength < length,
+    }
+    broken = (F.when(test, F.concat(node.path, F.lit(f": {name}"))) for name, test in tests.items())
+    absent = F.array_except(rules.required, F.map_keys(_members(node)))
     missing = F.transform(absent, lambda key: F.format_string("%s.%s: required", node.path, key))
-    return F.concat(let(F.to_json(node.value), broken), F.coalesce(missing, F.array()))
+    return F.concat(F.array_compact(F.array(*broken)), F.coalesce(missing, F.array()))

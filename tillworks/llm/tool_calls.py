@@ -38,22 +38,22 @@ def format_chats(
     all columns count once. A null ``conv_id`` is a conversation like any other, a null ``turn``
     comes last, and messages that tie in their turn are ordered by role and a hash of their text.
     """
-    linked = store(link_calls(calls, results, tools)).withColumns(
-        {"turn": F.col("anchor.turn"), "step": F.struct("anchor", "lag", "node")}
+    roles = F.array(F.when(F.col("has_call"), "assistant"), F.when(F.col("has_result"), "tool"))
+    steps = (
+        link_calls(calls, results, tools)
+        .withColumns({"turn": F.col("anchor.turn"), "step": F.struct("anchor", "lag", "node")})
+        .withColumn("role", F.explode(F.array_compact(roles)))
     )
     arguments = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
     call = _sorted_struct(arguments=arguments, id=F.col("call_id"), name=F.col("tool"))
-    asked = _serialised(linked.where("has_call"), F.lit("assistant"), tool_call=call)
-    answered = _serialised(
-        linked.where("has_result"),
-        F.lit("tool"),
-        content=F.col("content"),
-        tool_call_id=F.col("call_id"),
-    )
+    result = _json(content=F.col("content"), tool_call_id=F.col("call_id"))
+    either = F.when(F.col("role") == "tool", result).otherwise(_json(tool_call=call))
     plain = messages.select("conv_id", _turn(), "role", "text").withColumns(
         {"step": F.lit(None), "errors": F.array()}
     )
-    rows = asked.union(answered).union(_serialised(plain, F.col("role"), content=F.col("text")))
+    rows = _placed(steps, either, tie_break=F.lit(0)).union(
+        _placed(plain, _json(content=F.col("text")), tie_break=F.xxhash64("text"))
+    )
     return (
         rows.dropDuplicates(["place"])
         .join(_positions(rows.select("place").distinct()), "place")
@@ -114,7 +114,7 @@ def _turn() -> Column:
 
 
 def _keyed(log: DataFrame, side: str, *columns: str) -> DataFrame:
-    """One row per ``link``. A row that cannot be linked gets a ``stray`` mark that nothing shares."""
+    """One row per ``link``. A row that cannot be linked gets a ``stray`` mark of its own."""
     rows = log.select(F.struct("conv_id", "call_id").alias("id"), _turn(), *columns)
     mark = F.xxhash64(F.lit(side), F.to_json(F.struct("turn", *columns)))
     rank = F.struct("turn", mark.alias("mark"))
@@ -129,7 +129,8 @@ def _keyed(log: DataFrame, side: str, *columns: str) -> DataFrame:
 
 
 def _with_errors(pairs: DataFrame) -> DataFrame:
-    arguments, schema = F.try_parse_json("arguments"), F.try_parse_json("schema")
+    parsed = {"value": F.try_parse_json("arguments"), "schema": F.try_parse_json("schema")}
+    arguments, schema = map(F.col, parsed)
     found = _named(
         no_call=~F.col("has_call"),
         no_result=~F.col("has_result"),
@@ -138,7 +139,7 @@ def _with_errors(pairs: DataFrame) -> DataFrame:
     )
     broken = F.when(arguments.isNotNull(), violations(arguments, schema))
     errors = F.concat(F.array_compact(F.array("fault")), found, F.coalesce(broken, F.array()))
-    return pairs.withColumn("errors", errors).drop("fault", "schema")
+    return pairs.withColumns(parsed).withColumn("errors", errors).drop("fault", *parsed)
 
 
 def _named(**conditions: Column) -> Column:
@@ -152,15 +153,17 @@ def _dependencies(checked: DataFrame) -> DataFrame:
         F.struct("link.conv_id", "link.call_id").alias("id"), F.col("node").alias("needs")
     )
     keyed = wanted.select("node", F.struct("node.conv_id", "call_id").alias("id"))
-    return keyed.join(providers, "id", "left").drop("id")
+    return lookup(keyed, providers, "id").drop("id")
+
+
+def _placed(rows: DataFrame, json: Column, tie_break: Column) -> DataFrame:
+    """Each row's ``place`` and ``json``. Within a step the role puts a call before its result."""
+    place = F.struct("conv_id", "turn", "step", "role", tie_break.alias("tie_break"))
+    return rows.select(place.alias("place"), "role", json.alias("json"), "errors")
 
 
-def _serialised(rows: DataFrame, role: Column, **fields: Column) -> DataFrame:
-    """Each row's ``json`` and ``place``. Within a step the role puts a call before its result."""
-    json = F.to_json(_sorted_struct(role=role, **fields), {"ignoreNullFields": "false"})
-    place = F.struct("conv_id", "turn", "step", "role", F.xxhash64("json").alias("mark"))
-    written = rows.withColumns({"role": role, "json": json})
-    return written.select(place.alias("place"), "role", "json", "errors")
+def _json(**fields: Column) -> Column:
+    return F.to_json(_sorted_struct(role=F.col("role"), **fields), {"ignoreNullFields": "false"})
 
 
 def _sorted_struct(**fields: Column) -> Column:
