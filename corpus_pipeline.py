@@ -6,17 +6,20 @@ and no others. Every stage accepts null values, repeated rows and an empty table
 docstrings say what comes of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import sentence_pieces
 from tillworks.llm.corpus import read_table, whole_text
-from tillworks.llm.decontamination import remove_contaminated
+from tillworks.llm.decontamination import remove_contaminated, with_remnants
 from tillworks.llm.line_templates import drop_recurring_lines
 from tillworks.llm.quality_classifier import fit_quality, keep_good
 from tillworks.llm.simhash import keep_one_per_group
 from tillworks.llm.text import BLANKS
 from tillworks.operators.lineage import store
+from tillworks.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -44,8 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no item of the folder's benchmark."""
-    return remove_contaminated(docs.select(*COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    """The documents with no item of the folder's benchmark, not even one that has lost lines."""
+    benchmark = with_remnants(read_table(spark, sf_dir, "benchmark"))
+    return remove_contaminated(docs.select(*COLUMNS), benchmark)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus folder and store its result."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
