@@ -9,12 +9,15 @@ read from that table backwards.
 
 import math
 from collections.abc import Mapping
-from functools import cache, lru_cache
 from itertools import pairwise
 
 import ahocorasick
 
-REMEMBERED_PAIRS = 1 << 18
+# The verdicts on pairs are forgotten whenever there are this many.
+REMEMBERED_PAIRS = 1 << 20
+
+# A moment in the merging of one piece: the rank of the next merge, and its first and last part.
+Step = tuple[float, str, str]
 
 
 class PrefixTable:
@@ -25,10 +28,11 @@ class PrefixTable:
         self._automaton = ahocorasick.Automaton()
         for piece in ranks:
             if len(piece) > 1:
-                self._automaton.add_word(piece, piece)
+                # A match brings along the verdicts so far on the pieces that may come before it.
+                self._automaton.add_word(piece, (piece, len(piece) - 1, {}))
         self._automaton.make_automaton()
-        self._history = cache(self._merge_history)
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self.are_compatible)
+        self._histories: dict[str, list[Step]] = {}
+        self._n_verdicts = 0
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text. A character that is in no piece comes back on its own."""
@@ -46,10 +50,14 @@ class PrefixTable:
         """
         last = ["", *text]
         settled = -1
-        for end, piece in self._automaton.iter(text):
-            if end != settled and self._compatible(last[end + 1 - len(piece)], piece):
-                last[end + 1] = piece
-                settled = end
+        for end, (piece, reach, verdicts) in self._automaton.iter(text):
+            if end != settled:
+                before = last[end - reach]
+                if (fits := verdicts.get(before)) is None:
+                    self._make_room()
+                    fits = verdicts[before] = self.are_compatible(before, piece)
+                if fits:
+                    last[end + 1], settled = piece, end
         return last
 
     def are_compatible(self, left: str, right: str) -> bool:
@@ -76,11 +84,19 @@ class PrefixTable:
             else:
                 j += 1
 
-    def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
-        """At each step of merging a piece: the next rank, and its first and last part so far.
+    def _make_room(self) -> None:
+        self._n_verdicts += 1
+        if self._n_verdicts % REMEMBERED_PAIRS == 0:
+            for *_, verdicts in self._automaton.values():
+                verdicts.clear()
 
-        The history is empty if the merges do not lead to the piece, which then never occurs.
-        """
+    def _history(self, piece: str) -> list[Step]:
+        if piece not in self._histories:
+            self._histories[piece] = self._merge_steps(piece)
+        return self._histories[piece]
+
+    def _merge_steps(self, piece: str) -> list[Step]:
+        """There are no steps if the merges do not lead to the piece, which then never occurs."""
         parts, steps = list(piece), []
         while len(parts) > 1:
             ranks = [self._ranks.get(a + b, math.inf) for a, b in pairwise(parts)]

@@ -31,9 +31,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text they spell."""
-    vocabulary = sentence_pieces.load_vocabulary()
-    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return sentence_pieces.decode(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return sentence_pieces.round_trip(docs, sentence_pieces.load_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -10,7 +10,6 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -31,9 +30,12 @@ SPACE_MARK = "▁"
 WORD = re.compile(" +[^ ]*")
 
 # A task remembers the ids of this many words, if they are no longer than this.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 17
 REMEMBERED_LENGTH = 48
 
+# A task hands its results back whenever they hold this many ids.
+IDS_AT_ONCE = 1 << 18
+
 # Decoding with ``surrogateescape`` leaves one of these for each byte that is not UTF-8.
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -82,17 +84,10 @@ def encode(
     docs: DataFrame, vocabulary: Vocabulary, add_begin: bool = False, add_end: bool = True
 ) -> DataFrame:
     """Add the ``token_ids`` of each row's text. A null or empty one has only the added ids."""
-    begin = array("i", [vocabulary.begin_id] * add_begin).tobytes()
-    end = array("i", [vocabulary.end_id] * add_end).tobytes()
 
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = _encoder(vocabulary)
-        for texts in batches:
-            rows = [begin + encode_text(text.as_py()) + end for text in texts]
-            ids = np.frombuffer(b"".join(rows), np.int32)
-            offsets = accumulate((len(row) // ids.itemsize for row in rows), initial=0)
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+        return _id_lists(batches, vocabulary, add_begin, add_end)
 
     return docs.withColumn("token_ids", to_ids(F.make_valid_utf8(whole_text())))
 
@@ -106,26 +101,53 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode_ids = _decoder(vocabulary)
-        for lists in batches:
-            texts = (decode_ids(ids.values.drop_null()) if ids.is_valid else "" for ids in lists)
-            yield pa.array(texts, pa.string())
+        return map(_decoder(vocabulary), batches)
 
     return rows.withColumn("decoded", to_text("token_ids"))
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, add_begin: bool = False, add_end: bool = True
+) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        to_text = _decoder(vocabulary)
+        for ids in _id_lists(batches, vocabulary, add_begin, add_end):
+            yield pa.StructArray.from_arrays([ids, to_text(ids)], ["ids", "text"])
+
+    both = there_and_back(F.make_valid_utf8(whole_text()))
+    return docs.withColumns({"token_ids": both.ids, "decoded": both.text})
+
+
+def _id_lists(
+    batches: Iterator[pa.Array], vocabulary: Vocabulary, add_begin: bool, add_end: bool
+) -> Iterator[pa.Array]:
+    """The ids of each text, in arrays that stay small however large Spark's batches are."""
+    encode_text = _encoder(vocabulary)
+    for texts in batches:
+        ids, offsets = array("i"), [0]
+        for n_done, text in enumerate(texts, start=1):
+            ids.extend([vocabulary.begin_id] * add_begin)
+            ids.frombytes(encode_text(text.as_py()))
+            ids.extend([vocabulary.end_id] * add_end)
+            offsets.append(len(ids))
+            if len(ids) >= IDS_AT_ONCE or n_done == len(texts):
+                yield pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
+                ids, offsets = array("i"), [0]
+
+
 def _encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
     """A function from a text to its ids, packed as 32-bit integers."""
     table = PrefixTable(vocabulary.ranks)
+    packed = {piece: array("i", [i]).tobytes() for piece, i in vocabulary.ids.items()}
+
+    def as_bytes(character: str) -> bytes:
+        return array("i", [vocabulary.byte_ids[byte] for byte in character.encode()]).tobytes()
 
     def encode_word(word: str) -> bytes:
-        ids = array("i")
-        for piece in table.split(word):
-            if piece in vocabulary.ids:
-                ids.append(vocabulary.ids[piece])
-            else:
-                ids.extend(vocabulary.byte_ids[byte] for byte in piece.encode())
-        return ids.tobytes()
+        return b"".join([packed.get(piece) or as_bytes(piece) for piece in table.split(word)])
 
     recall_word = lru_cache(REMEMBERED_WORDS)(encode_word)
 
@@ -138,7 +160,8 @@ def _encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
     return encode_text
 
 
-def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], str]:
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of ids to their texts."""
     surfaces = np.array(vocabulary.surfaces, object)
     is_control = np.array([not surface for surface in vocabulary.surfaces])
     word_starts = {i for piece, i in vocabulary.ids.items() if piece.startswith(" ")}
@@ -158,4 +181,8 @@ def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], str]:
         # Encoding put a space before the first word.
         return text[1:] if text and ids[controls.argmin()] in word_starts else text
 
-    return decode_ids
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        texts = [decode_ids(ids.values.drop_null()) if ids.is_valid else "" for ids in lists]
+        return pa.array(texts, pa.string())
+
+    return decode_lists
