@@ -55,8 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its very text."""
     vocabulary = sentence_pieces.load_vocabulary()
-    encoded = sentence_pieces.encode(docs.select(*COLUMNS), vocabulary)
-    return sentence_pieces.decode(encoded, vocabulary).select(
+    return sentence_pieces.round_trip(docs.select(*COLUMNS), vocabulary).select(
         "doc_id",
         "lang",
         "source",
