@@ -17,6 +17,17 @@ SCHEMAS = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 2 MB at a time from now on, unless the session has chosen a size.
+
+    Every task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "2m")
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The Parquet file or folder ``<table>.parquet`` of a corpus."""

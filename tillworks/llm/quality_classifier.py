@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.byte_network import CHUNK_BYTES, CHUNK_STRIDE, Network, train
-from tillworks.llm.corpus import whole_text
+from tillworks.llm.corpus import use_small_batches, whole_text
 from tillworks.llm.text import indexes, let
 
 # The score from which a document counts as good.
@@ -63,12 +63,14 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
     Equal texts get equal scores. An empty or null text is scored as a chunk of padding. Nothing is
     shuffled.
     """
+    use_small_batches(docs.sparkSession)
     scored = docs.withColumn("score", _score(network))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))
 
 
 def keep_good(docs: DataFrame, network: Network) -> DataFrame:
     """The rows that the network accepts, unchanged."""
+    use_small_batches(docs.sparkSession)
     return docs.where(_score(network) >= ACCEPT_FROM)
 
 

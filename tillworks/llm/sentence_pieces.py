@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillworks.llm.corpus import whole_text
+from tillworks.llm.corpus import use_small_batches, whole_text
 from tillworks.llm.prefix_table import PrefixTable
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -89,6 +89,7 @@ def encode(
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _id_lists(batches, vocabulary, add_begin, add_end)
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("token_ids", to_ids(F.make_valid_utf8(whole_text())))
 
 
@@ -103,6 +104,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(_decoder(vocabulary), batches)
 
+    use_small_batches(rows.sparkSession)
     return rows.withColumn("decoded", to_text("token_ids"))
 
 
@@ -117,6 +119,7 @@ def round_trip(
         for ids in _id_lists(batches, vocabulary, add_begin, add_end):
             yield pa.StructArray.from_arrays([ids, to_text(ids)], ["ids", "text"])
 
+    use_small_batches(docs.sparkSession)
     both = there_and_back(F.make_valid_utf8(whole_text()))
     return docs.withColumns({"token_ids": both.ids, "decoded": both.text})
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from tillworks.llm.corpus import document_key, packed, whole_text
+from tillworks.llm.corpus import document_key, packed, use_small_batches, whole_text
 from tillworks.llm.covering import near_links
 from tillworks.llm.screening import sparse_lookup
 from tillworks.operators.graph.components import connected_components
@@ -68,6 +68,7 @@ def keep_one_per_group(docs: DataFrame, width: int = 3, max_distance: int = 3) -
 
 
 def _groups(docs: DataFrame, width: int, max_distance: int) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     rows = store(docs.select(document_key(), fingerprint(whole_text(), width).alias("fingerprint")))
     first = F.min(F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc")).alias("first")
     distinct = store(rows.groupBy("fingerprint").agg(first, F.count("*").alias("n_rows")))

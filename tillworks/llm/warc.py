@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillworks.llm import warc_format
+from tillworks.llm.corpus import use_small_batches
 from tillworks.llm.screening import sparse_lookup
 from tillworks.llm.warc_format import PIECE_BYTES, RECORD_END, locate, published, target_uri
 from tillworks.operators.lineage import store
@@ -83,6 +84,7 @@ def write_archives(
                 n_records += 1
         yield pa.RecordBatch.from_pylist([{"file": name, "n_records": n_records}], ARCHIVES)
 
+    use_small_batches(pages.sparkSession)
     records = _with_originals(pages, min_revisit_bytes)
     return store(records.mapInArrow(write, from_arrow_schema(ARCHIVES)).drop("fault"))
 
