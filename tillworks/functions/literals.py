@@ -38,7 +38,7 @@ OTHER_BASE = r"0(?:[xX](?:_?\p{XDigit})++|[oO](?:_?[0-7])++|[bB](?:_?[01])++)"
 PADDED_INTEGER = r"0[0_]*+[1-9][\d_]*+(?![.eE])"
 NUMBER = rf"(?:[-+]\s*+)?+(?:{OTHER_BASE}|(?!{PADDED_INTEGER}){DECIMAL})"
 TOKEN = rf"[,:{{}}\[\]()]|[uU]?(?:{QUOTED})|{NUMBER}|{'|'.join(KEYWORDS)}"
-ONLY_TOKENS = rf"\A(?:{TOKEN}|\s++)*+\z"
+ONLY_TOKENS = rf"\A(?:{TOKEN}|[ \t\f\r\n]++)*+\z"
 BEYOND_64_BITS = r"\A0(?:x0*+.{17}|o0*+.{22}|b0*+.{65})"
 PLAIN_BACKSLASH = r"""\\(?!['"bfnrtuU0-7])"""
 CODE_POINT_ESCAPE = r"\\(?:U(00(?:0\p{XDigit}|10)\p{XDigit}{4})|([0-7]{1,3}))"

@@ -24,11 +24,13 @@ def keep_warehouse_current(run: StreamRun) -> None:
     """Load each landed page once into ``products``, ``carts``, ``users`` or the quarantine.
 
     Lines and users are appended. A product keeps its ``page_id`` and ``position``, so that an
-    earlier page still wins if it lands late. Each table records the last batch it holds.
+    earlier page still wins if it lands late, and only the buckets with new records are rewritten.
+    Each table records the last batch it holds.
     """
     warehouse = run.warehouse
     for entity in ENTITIES:
         run.output(entity, CLEAN[entity], job="refresh")
+    products = run.bucketed("products", "id")
 
     def store_batch(pages: DataFrame, batch: int) -> None:
         (feeds, counts, unusable), loaded_at = take_in(pages), datetime.now(UTC)
@@ -43,8 +45,9 @@ def keep_warehouse_current(run: StreamRun) -> None:
                 table.append(rules.CLEANERS[name](feeds[name], loaded_at), progress=batch)
             elif counts[name]:
                 records = rules.tidy_products(rules.stamp(feeds[name], loaded_at))
-                catalog = merged(table.read(), records, ["id"], rules.first_per_id)
-                table.replace(catalog, progress=batch)
+                buckets = products.partitions_of(records)
+                catalog = merged(products.read(buckets), records, ["id"], rules.first_per_id)
+                products.replace(catalog, buckets, batch)
 
         side_by_side(warehouse.spark, store, (*ENTITIES, QUARANTINED_PAGES))
 

@@ -80,7 +80,8 @@ def keep_catalog_summary(run: StreamRun) -> None:
     warehouse = run.warehouse
     if not warehouse.exists("products"):
         load_products(run.fixed("raw_products"), warehouse, run.bucket("id"))
-    products, subtotals = run.bucketed("products", "id"), warehouse.table(CATALOG_SUBTOTALS)
+    products = run.bucketed("products", "id")
+    subtotals, summary = warehouse.table(CATALOG_SUBTOTALS), warehouse.table(CATALOG_SUMMARY)
 
     def summarize(buckets: list[str] | None) -> None:
         counted = _subtotals(products.read(buckets), products.partition)
@@ -88,16 +89,17 @@ def keep_catalog_summary(run: StreamRun) -> None:
             counted = counted.union(subtotals.read().where(~F.col("bucket").isin(buckets)))
         subtotals.replace(counted)
         categories = subtotals.read().groupBy("category")
-        summary = categories.agg(
+        figures = categories.agg(
             *(total(name).alias(name) for name in ("n_products", "n_high_rated")),
             F.try_divide(F.sum("prices"), F.sum("n_prices")).alias("avg_price"),
         )
-        warehouse.load(CATALOG_SUMMARY, summary)
+        summary.replace(figures, progress=products.state().version)
 
     def store_batch(updates: DataFrame, _batch: int) -> None:
         summarize(merge_product_updates(updates, warehouse, products.partition))
 
-    summarize(None)
+    if not summary.holds(products.state().version):
+        summarize(None)
     run.consume(CATALOG_SUMMARY, run.stream("product_updates"), store_batch)
 
 
