@@ -22,16 +22,20 @@ Order = Sequence[Column | str]
 ROWS_PER_SLICE = 1 << 33
 
 
-def with_position(rows: DataFrame, order: Order) -> DataFrame:
-    """All rows in ``order``, led by their ``position`` from 1."""
-    ranged, (rows_before,) = _sorted_slices(rows, order, [F.lit(1)])
+def with_position(rows: DataFrame, order: Order, drop: Sequence[str] = ()) -> DataFrame:
+    """All rows in ``order``, led by their ``position`` from 1.
+
+    Columns that only serve the order can be named in ``drop``, and are then never stored.
+    """
+    in_order = rows.orderBy(*order).drop(*drop)
+    ranged, (rows_before,) = _slices(in_order, [F.lit(1)])
     position = rows_before + F.col("_row") % ROWS_PER_SLICE + 1
-    return ranged.select(position.alias("position"), *rows.columns)
+    return ranged.select(position.alias("position"), *in_order.columns)
 
 
 def with_running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
     """Add, under each given name, the sum of a whole number up to and including each row."""
-    ranged, starts = _sorted_slices(rows, order, list(amounts.values()))
+    ranged, starts = _slices(rows.orderBy(*order), list(amounts.values()))
     so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     totals = (
         (start + F.sum(amount).over(so_far)).alias(name)
@@ -99,14 +103,12 @@ def quantile(value: str, share: float) -> Column:
     return low + (high - low) * F.max(place - F.floor(place))
 
 
-def _sorted_slices(
-    rows: DataFrame, order: Order, amounts: Sequence[Column]
-) -> tuple[DataFrame, list[Column]]:
-    """The sorted rows with ``_slice`` and ``_row``, and each amount's sum over earlier slices.
+def _slices(rows: DataFrame, amounts: Sequence[Column]) -> tuple[DataFrame, list[Column]]:
+    """Sorted rows with ``_slice`` and ``_row``, and each amount's sum over earlier slices.
 
     The sort is pinned because its range bounds could differ if it ran again.
     """
-    numbered = rows.orderBy(*order).withColumns(
+    numbered = rows.withColumns(
         {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     )
     ranged, measured = pin_measured(numbered, last_slice=F.max("_slice"))
