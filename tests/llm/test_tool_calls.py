@@ -126,6 +126,30 @@ def test_schema_violations_at_any_depth(spark):
     assert dict(rows_of(values.select("text", found))) == cases
 
 
+def test_each_keyword_rejects_only_the_values_that_it_speaks_of(spark):
+    cases = [
+        ("const", {"a": 1, "b": 2}, [{"b": 2.0, "a": 1}], [{"a": 1}, None]),
+        ("const", None, [None], [0, "null"]),
+        ("exclusiveMinimum", 0, [0.1, "0", []], [0, -1]),
+        ("exclusiveMaximum", 5, [4.9, None], [5, 6]),
+        ("minItems", 1, [[None], {}, ""], [[]]),
+        ("maxItems", 1, [[], [[1, 2]], "ab"], [[1, 2]]),
+        ("uniqueItems", True, [[], [1, "1", True], "aa"], [[1, 1.0], [{"a": None}, {"a": None}]]),
+        ("uniqueItems", False, [[1, 1]], []),
+        ("minProperties", 1, [{"a": None}, []], [{}]),
+        ("maxProperties", 1, [{}, [1, 2]], [{"a": 1, "b": 2}]),
+    ]
+    wanted = [
+        (json.dumps({keyword: setting}), json.dumps(value), errors)
+        for keyword, setting, sound, broken in cases
+        for values, errors in ((sound, []), (broken, [f"$: {keyword}"]))
+        for value in values
+    ]
+    rows = table(spark, "schema string, value string", [case[:2] for case in wanted])
+    found = violations(F.parse_json("value"), F.parse_json("schema"))
+    assert_same_rows(rows.select("schema", "value", found.alias("errors")), wanted)
+
+
 def test_the_order_is_topological_and_moves_only_what_it_must(spark):
     draw, edges = random.Random(8), [(i + 1, i) for i in range(10_000, 15_000)]
     for start in range(0, 500, 5):

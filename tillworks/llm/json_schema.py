@@ -1,8 +1,7 @@
 """Check JSON values against JSON Schemas that are themselves a column.
 
-Understood are ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``,
-``required``, ``properties``, ``additionalProperties`` and ``items``, at any depth. Other keywords
-allow anything, as the standard says of unknown ones.
+Understood are ``type``, ``enum`` and those in ``KEYWORDS``, at any depth. Others, among them
+``$ref``, ``pattern``, ``anyOf`` and ``oneOf``, allow anything.
 """
 
 from pyspark.sql import Column
@@ -15,10 +14,18 @@ TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "
 
 # The keywords, and what each is read as.
 KEYWORDS = {
+    "const": "variant",
     "minimum": "double",
     "maximum": "double",
+    "exclusiveMinimum": "double",
+    "exclusiveMaximum": "double",
     "minLength": "long",
     "maxLength": "long",
+    "minItems": "long",
+    "maxItems": "long",
+    "uniqueItems": "boolean",
+    "minProperties": "long",
+    "maxProperties": "long",
     "required": "array<string>",
     "properties": "map<string, variant>",
     "additionalProperties": "variant",
@@ -72,6 +79,10 @@ def _members(node: Column) -> Column:
     return F.try_variant_get(node.value, "$", "map<string, variant>")
 
 
+def _elements(node: Column) -> Column:
+    return F.try_variant_get(node.value, "$", "array<variant>")
+
+
 def _children(node: Column) -> Column:
     """The members or elements of a value, each with the rules that its schema has for it."""
 
@@ -82,7 +93,7 @@ def _children(node: Column) -> Column:
 
     def elements(rules: Column) -> Column:
         return F.transform(
-            F.try_variant_get(node.value, "$", "array<variant>"),
+            _elements(node),
             lambda value, i: _node(F.concat(node.path, F.lit("["), i, F.lit("]")), value, rules),
         )
 
@@ -99,14 +110,24 @@ def _faults(node: Column) -> Column:
     number = F.when(node.kind == "number", node.value.try_cast("double"))
     length = F.when(node.kind == "string", F.length(node.value.cast("string")))
     actual = F.array(node.kind, F.when(number % 1 == 0, "integer").otherwise(node.kind))
+    n_items, n_members = F.array_size(_elements(node)), F.array_size(F.map_keys(_members(node)))
+    n_distinct = F.size(F.array_distinct(F.transform(_elements(node), lambda e: F.to_json(e))))
     tests = {
         "not allowed": rules.forbidden,
         "type": ~F.arrays_overlap(rules.types, actual),
         "enum": ~F.array_contains(rules.choices, F.to_json(node.value)),
+        "const": F.to_json(rules.const) != F.to_json(node.value),
         "minimum": rules.minimum > number,
         "maximum": rules.maximum < number,
+        "exclusiveMinimum": rules.exclusiveMinimum >= number,
+        "exclusiveMaximum": rules.exclusiveMaximum <= number,
         "minLength": rules.minLength > length,
         "maxLength": rules.maxLength < length,
+        "minItems": rules.minItems > n_items,
+        "maxItems": rules.maxItems < n_items,
+        "uniqueItems": F.when(rules.uniqueItems, n_distinct < n_items),
+        "minProperties": rules.minProperties > n_members,
+        "maxProperties": rules.maxProperties < n_members,
     }
     broken = (F.when(test, F.concat(node.path, F.lit(f": {name}"))) for name, test in tests.items())
     absent = F.array_except(rules.required, F.map_keys(_members(node)))
