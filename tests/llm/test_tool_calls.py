@@ -2,6 +2,8 @@
 
 import json
 import random
+from itertools import pairwise
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tillworks.llm.corpus import SCHEMAS
 from tillworks.llm.dependency_order import postponed_nodes
 from tillworks.llm.json_schema import violations
 from tillworks.llm.tool_calls import format_chats, link_calls
+from tillworks.operators.lineage import store_measured
 
 CALL_FIELDS = "tool string, arguments string, depends_on array<string>"
 
@@ -165,3 +168,18 @@ def test_the_order_is_topological_and_moves_only_what_it_must(spark):
     assert all(place(node) > place(needs) for node, needs in [*edges, (906, 900)])
     assert {row.node for row in moved if row.cyclic} == {899, 900, 901, 902}
     assert max(places) == 902
+
+
+def test_long_moved_chains_take_few_passes(spark):
+    backwards, behind_a_late_node = range(120), [*range(319, 199, -1), 320]
+    shuffled = [*random.Random(3).sample(range(400, 520), 120), 520]
+    chains = (backwards, behind_a_late_node, shuffled)
+    edges = [edge for chain in (*chains, [600, 601, 600]) for edge in pairwise(chain)]
+    edges += [(node, node + 2) for node in backwards[:-2]]
+    with patch("tillworks.llm.dependency_order.store_measured", wraps=store_measured) as passes:
+        moved = postponed_nodes(table(spark, "node long, needs long", edges)).collect()
+    assert {row.node: (row.anchor, row.lag) for row in moved if not row.cyclic} == {
+        node: (chain[-1], lag) for chain in chains for lag, node in enumerate(chain[::-1]) if lag
+    }
+    assert {row.node for row in moved if row.cyclic} == {600, 601}
+    assert passes.call_count <= 22

@@ -1,17 +1,30 @@
 """A topological order that stays as close as it can to the order in which nodes were logged.
 
-Only a node that needs a later one, directly or through others, has to move. So the number of passes
-depends on the longest chain of moved nodes, and a long chain that is already in order costs none.
+Only a node that needs a later one, directly or through others, has to move, so a long chain that is
+already in order costs no pass. Shortcuts that double in length with every pass settle a moved chain
+of n nodes in about 2 log2(n) passes. Only a path that keeps leaving its nodes' nearest needs, or
+that shares its anchor with a cycle, costs passes in proportion to its length.
+
 All steps are joins on single nodes; no graph is ever gathered in one task.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import lookup, salted_lookup
 from tillworks.operators.lineage import store, store_measured
 
+# Most logs are settled within this many passes, and never pay for shortcuts.
+PLAIN_PASSES = 2
+
+# No chain has 2**48 nodes, and lags that grow around a cycle stay within 64 bits.
+DOUBLINGS = 48
+
+CYCLIC_LAG = 2**63 - 1
+
 
 def postponed_nodes(edges: DataFrame) -> DataFrame:
     """Where to put the nodes that must move, given each ``node`` with a node that it ``needs``.
@@ -19,27 +32,19 @@ def postponed_nodes(edges: DataFrame) -> DataFrame:
     Nodes compare in their logged order. The result has each moved ``node``, its ``anchor``, which
     is the latest node that it waits for, and its ``lag`` from 1. Sorting by anchor, lag and node,
     with an unmoved node as its own anchor at lag 0, puts every node after all it needs. The
-    exceptions are marked ``cyclic``: they lie on a cycle, or wait behind one at the same anchor.
+    exceptions are marked ``cyclic``: they lie on a cycle, or wait behind one at the same anchor,
+    and come last there.
     """
     moved = _anchors(edges)
     needed = moved.withColumnRenamed("node", "needs")
-    rivals = store(edges.join(moved, "node").join(needed, ["needs", "anchor"], "left_semi"))
-    layers, n_before = [moved.select("node")], None
-    while True:
-        waiting = rivals.join(layers[-1].toDF("needs"), "needs", "left_semi")
-        layer, found = store_measured(waiting.select("node").distinct(), n=F.count("*"))
-        layers.append(layer)
-        if found["n"] in (0, n_before):
-            break
-        n_before = found["n"]
-    lags = reduce(DataFrame.union, layers).groupBy("node").agg(F.count("*").alias("lag"))
-    return moved.join(lags, "node").withColumn("cyclic", F.col("lag") == len(layers))
+    rivals = edges.join(moved, "node").join(needed, ["needs", "anchor"], "left_semi")
+    return _with_lags(moved, store(rivals.select("node", "needs")))
 
 
 def _anchors(edges: DataFrame) -> DataFrame:
     """Pass anchors on to the nodes that depend on them, until none learns of a later one."""
     offers = edges.select("node", F.col("needs").alias("anchor"))
-    known = offers.limit(0)
+    known, paths = offers.limit(0), _paths(edges)
     while True:
         late = offers.where("anchor >= node").withColumn("known", F.lit(False))
         best = late.unionByName(known.withColumn("known", F.lit(True))).groupBy("node")
@@ -48,5 +53,52 @@ def _anchors(edges: DataFrame) -> DataFrame:
         known = best.drop("known")
         if not found["n_new"]:
             return known
-        news = best.where("not known").select(F.col("node").alias("needs"), "anchor")
-        offers = edges.join(news, "needs").select("node", "anchor")
+        offers = next(paths).join(known.toDF("needs", "anchor"), "needs").select("node", "anchor")
+
+
+def _with_lags(moved: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Add ``lag`` and ``cyclic``, given the edges between moved nodes that share their anchor.
+
+    After k passes a node still ``waits`` if k edges lead on from it. An anchor is settled when no
+    lag grew, which rules out a cycle, or when no node was freed, as all that wait are then cyclic.
+    """
+    nodes = moved.withColumns({"lag": F.lit(1).cast("long"), "waits": F.lit(True)})
+    paths, held = _paths(rivals), F.col("held").eqNullSafe(True)
+    while True:
+        offers = next(paths).join(nodes.withColumnRenamed("node", "needs"), "needs").groupBy("node")
+        offers = offers.agg(F.expr("max(lag + span) offer"), F.expr("any(waits and span = 1) held"))
+        nodes = store(
+            nodes.join(offers, "node", "left").select(
+                "node",
+                "anchor",
+                F.greatest("lag", "offer").alias("lag"),
+                held.alias("waits"),
+                (F.col("offer") > F.col("lag")).alias("grew"),
+                (F.col("waits") & ~held).alias("freed"),
+            )
+        )
+        anchors = nodes.groupBy("anchor").agg(
+            F.bool_or("grew").alias("growing"), F.bool_or("freed").alias("open")
+        )
+        growing, found = store_measured(anchors.where("growing"), n_open=F.count_if("open"))
+        if not found["n_open"]:
+            break
+    cyclic = F.col("waits") & F.col("growing").isNotNull()
+    lag = F.when(cyclic, CYCLIC_LAG).otherwise(F.col("lag")).alias("lag")
+    return lookup(nodes, growing, "anchor").select("node", "anchor", lag, cyclic.alias("cyclic"))
+
+
+def _paths(edges: DataFrame) -> Iterator[DataFrame]:
+    """For each pass, the edges and a shortcut per node, each with its ``span`` in edges.
+
+    A shortcut follows each node's nearest need: the first of the later ones, or else the last.
+    """
+    steps = edges.select("node", "needs", F.lit(1).alias("span"))
+    yield from repeat(steps, PLAIN_PASSES)
+    later = F.when(F.col("needs") > F.col("node"), F.col("needs"))
+    hops = edges.groupBy("node").agg(F.coalesce(F.min(later), F.max("needs")))
+    for doubling in range(1, DOUBLINGS + 1):
+        twice = salted_lookup(hops.toDF("node", "via"), hops.toDF("via", "needs"), "via", "inner")
+        hops = store(twice.select("node", "needs"))
+        yield steps.union(hops.withColumn("span", F.lit(2**doubling)))
+    yield from repeat(steps)
