@@ -8,7 +8,8 @@ The logs are four tables; other columns in them are ignored:
 - ``results``: ``conv_id``, ``turn``, ``call_id``, ``content``
 - ``tools``: ``tool``, ``schema`` (a JSON Schema of its arguments, as text)
 
-A conversation is never gathered in one task, so one may be of any length.
+Linking, ordering and numbering see only the rows' keys, so a text is shuffled once, to meet its
+position. A conversation is never gathered in one task, so one may be of any length.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,19 @@ from pyspark.sql import functions as F
 from tillworks.llm.dependency_order import postponed_nodes
 from tillworks.llm.json_schema import violations
 from tillworks.llm.screening import sparse_lookup
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, salted_lookup
 from tillworks.operators.lineage import store
 from tillworks.operators.ranking import with_position
 
 LAST_TURN = 2**63 - 1
 
+# The columns of each log besides ``conv_id`` and ``turn``.
+FIELDS = {
+    "message": ("role", "text"),
+    "call": ("call_id", "tool", "arguments", "depends_on"),
+    "result": ("call_id", "content"),
+}
+
 
 def format_chats(
     messages: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame
@@ -38,26 +46,18 @@ def format_chats(
     all columns count once. A null ``conv_id`` is a conversation like any other, a null ``turn``
     comes last, and messages that tie in their turn are ordered by role and a hash of their text.
     """
-    roles = F.array(F.when(F.col("has_call"), "assistant"), F.when(F.col("has_result"), "tool"))
-    steps = (
-        link_calls(calls, results, tools)
-        .withColumns({"turn": F.col("anchor.turn"), "step": F.struct("anchor", "lag", "node")})
-        .withColumn("role", F.explode(F.array_compact(roles)))
-    )
-    arguments = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
-    call = _sorted_struct(arguments=arguments, id=F.col("call_id"), name=F.col("tool"))
-    result = _json(content=F.col("content"), tool_call_id=F.col("call_id"))
-    either = F.when(F.col("role") == "tool", result).otherwise(_json(tool_call=call))
-    plain = messages.select("conv_id", _turn(), "role", "text").withColumns(
-        {"step": F.lit(None), "errors": F.array()}
-    )
-    rows = _placed(steps, either, tie_break=F.lit(0)).union(
-        _placed(plain, _json(content=F.col("text")), tie_break=F.xxhash64("text"))
-    )
+    said = _keyed(messages, "message")
+    asked, answered = _keyed(calls, "call"), _keyed(results, "result")
+    positions = _positions(said, _ordered(_linked(asked, answered, tools)))
+    # Structs that differ in nullability are cast for a join, which would cost another shuffle.
+    keys = {"turn_key": F.xxhash64("row.conv_id", "row.turn"), "mark": F.col("row.mark")}
     return (
-        rows.dropDuplicates(["place"])
-        .join(_positions(rows.select("place").distinct()), "place")
-        .select("place.conv_id", "position", "role", "json", "errors")
+        _serialised(said, asked, answered)
+        .withColumns(keys)
+        .drop("row")
+        .dropDuplicates(list(keys))
+        .join(positions.withColumns(keys).hint("merge"), list(keys))
+        .select("row.conv_id", "position", "role", "json", "errors")
     )
 
 
@@ -69,109 +69,156 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFr
     one that is linked), ``no_call``, ``no_result``, ``unknown_tool`` (or one without a readable
     schema), ``malformed_arguments``, ``unknown_dependency`` and ``dependency_cycle``.
     """
-    asked = _keyed(calls, "call", "tool", "arguments", "depends_on")
-    answered = _keyed(results, "result", "content")
-    joined = asked.hint("shuffle_hash").join(answered, "link", "full")
-    pairs = joined.select(
-        "link",
-        F.struct(
-            "link.conv_id",
-            F.coalesce("call.turn", "result.turn").alias("turn"),
-            "link.call_id",
-            "link.stray",
-        ).alias("node"),
-        "call.tool",
-        "call.arguments",
-        "call.depends_on",
-        "result.content",
-        F.col("call").isNotNull().alias("has_call"),
-        F.col("result").isNotNull().alias("has_result"),
-        F.coalesce("call.fault", "result.fault").alias("fault"),
+    asked, answered = _keyed(calls, "call"), _keyed(results, "result")
+    requests = asked.select(F.col("row").alias("call"), "tool", "arguments")
+    replies = answered.select(F.col("row").alias("result"), "content")
+    links = store(_ordered(_linked(asked, answered, tools)))
+    with_requests = salted_lookup(links, requests.dropDuplicates(["call"]), "call")
+    whole = salted_lookup(
+        with_requests, replies.dropDuplicates(["result"]), "result", keyed_like=links
     )
-    schemas = tools.groupBy("tool").agg(F.max("schema").alias("schema"))
-    checked = store(lookup(pairs, schemas, "tool", keyed_like=calls).transform(_with_errors))
-    edges = store(_dependencies(checked))
-    dangling = edges.where("needs is null").groupBy("node").agg(F.lit(True).alias("dangling"))
-    notes = postponed_nodes(edges.where("needs is not null")).join(dangling, "node", "full")
-    more = _named(unknown_dependency=F.col("dangling"), dependency_cycle=F.col("cyclic"))
-    return sparse_lookup(checked, notes, "node").select(
-        "link.conv_id",
-        "link.call_id",
+    return whole.select(
+        "node.conv_id",
+        "node.call_id",
         "tool",
         "arguments",
         "content",
-        "has_call",
-        "has_result",
-        F.concat("errors", more).alias("errors"),
-        F.coalesce("anchor", "node").alias("anchor"),
-        F.coalesce("lag", F.lit(0)).alias("lag"),
+        F.col("call").isNotNull().alias("has_call"),
+        F.col("result").isNotNull().alias("has_result"),
+        "errors",
+        "anchor",
+        "lag",
         "node",
     )
 
 
-def _turn() -> Column:
-    return F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn")
+def _keyed(log: DataFrame, kind: str) -> DataFrame:
+    """A log's fields and the key ``row``, which equal rows share and which sorts by turn."""
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn")
+    mark = F.xxhash64(F.lit(kind), F.to_json(F.struct(turn, *FIELDS[kind]))).alias("mark")
+    return log.select(F.struct("conv_id", turn, mark).alias("row"), *FIELDS[kind])
 
 
-def _keyed(log: DataFrame, side: str, *columns: str) -> DataFrame:
-    """One row per ``link``. A row that cannot be linked gets a ``stray`` mark of its own."""
-    rows = log.select(F.struct("conv_id", "call_id").alias("id"), _turn(), *columns)
-    mark = F.xxhash64(F.lit(side), F.to_json(F.struct("turn", *columns)))
-    rank = F.struct("turn", mark.alias("mark"))
-    repeats = rows.groupBy("id").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
-    fault = F.when(F.isnull("id.call_id"), "missing_id").when(rank != F.col("first"), "repeated_id")
-    link = F.struct("id.conv_id", "id.call_id", F.when(fault.isNotNull(), mark).alias("stray"))
-    return (
-        sparse_lookup(rows, repeats.where("n > 1").drop("n"), "id")
-        .select(link.alias("link"), F.struct("turn", *columns, fault.alias("fault")).alias(side))
-        .dropDuplicates(["link"])
+def _linked(asked: DataFrame, answered: DataFrame, tools: DataFrame) -> DataFrame:
+    """Each ``node``: the keys of its ``call`` and ``result``, ``depends_on`` and ``errors``."""
+    calls = _checked(asked, tools).withColumn("kind", F.lit("call"))
+    results = answered.select("row", "call_id", F.lit("result").alias("kind"))
+    entries = _with_links(store(calls.unionByName(results, allowMissingColumns=True)))
+
+    def side(kind: str) -> DataFrame:
+        entry = F.struct("row", "depends_on", "errors", "fault").alias(kind)
+        return entries.where(F.col("kind") == kind).select("link", entry).dropDuplicates(["link"])
+
+    turn = F.coalesce("call.row.turn", "result.row.turn").alias("turn")
+    errors = F.concat(
+        F.array_compact(F.array(F.coalesce("call.fault", "result.fault"))),
+        _named(no_call=F.isnull("call"), no_result=F.isnull("result")),
+        F.coalesce("call.errors", F.array()),
+    )
+    pairs = side("call").join(side("result").hint("shuffle_hash"), "link", "full")
+    return store(
+        pairs.select(
+            F.struct("link.conv_id", turn, "link.call_id", "link.stray").alias("node"),
+            F.col("call.row").alias("call"),
+            F.col("result.row").alias("result"),
+            "call.depends_on",
+            errors.alias("errors"),
+        )
     )
 
 
-def _with_errors(pairs: DataFrame) -> DataFrame:
+def _checked(asked: DataFrame, tools: DataFrame) -> DataFrame:
+    """The calls with the ``errors`` of their tool and arguments in place of those."""
+    schemas = tools.groupBy("tool").agg(F.max("schema").alias("schema"))
     parsed = {"value": F.try_parse_json("arguments"), "schema": F.try_parse_json("schema")}
     arguments, schema = map(F.col, parsed)
-    found = _named(
-        no_call=~F.col("has_call"),
-        no_result=~F.col("has_result"),
-        unknown_tool=F.col("has_call") & schema.isNull(),
-        malformed_arguments=F.col("has_call") & arguments.isNull(),
-    )
+    unusable = _named(unknown_tool=schema.isNull(), malformed_arguments=arguments.isNull())
     broken = F.when(arguments.isNotNull(), violations(arguments, schema))
-    errors = F.concat(F.array_compact(F.array("fault")), found, F.coalesce(broken, F.array()))
-    return pairs.withColumns(parsed).withColumn("errors", errors).drop("fault", *parsed)
+    errors = F.concat(unusable, F.coalesce(broken, F.array())).alias("errors")
+    with_schemas = lookup(asked, schemas, "tool").withColumns(parsed)
+    return with_schemas.select("row", "call_id", "depends_on", errors)
+
+
+def _with_links(entries: DataFrame) -> DataFrame:
+    """Add the ``link`` to join on. A row with a ``fault`` in its id gets a ``stray`` mark there."""
+    rows = entries.withColumn("id", F.struct("kind", "row.conv_id", "call_id"))
+    repeats = rows.groupBy("id").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    is_repeat = F.col("row") != F.col("first")
+    fault = F.when(F.isnull("call_id"), "missing_id").when(is_repeat, "repeated_id")
+    stray = F.when(fault.isNotNull(), F.col("row.mark")).alias("stray")
+    return sparse_lookup(rows, repeats.where("n > 1").drop("n"), "id").withColumns(
+        {"link": F.struct("row.conv_id", "call_id", stray), "fault": fault}
+    )
 
 
-def _named(**conditions: Column) -> Column:
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+def _ordered(links: DataFrame) -> DataFrame:
+    """Add each node's ``anchor`` and ``lag``, and the faults of its dependencies to ``errors``."""
+    edges = store(_dependencies(links))
+    dangling = edges.where("needs is null").groupBy("node").agg(F.lit(True).alias("dangling"))
+    moved = postponed_nodes(edges.where("needs is not null"))
+    more = _named(unknown_dependency=F.col("dangling"), dependency_cycle=F.col("cyclic"))
+    return (
+        links.join(moved, "node", "left")
+        .join(dangling, "node", "left")
+        .select(
+            "node",
+            "call",
+            "result",
+            F.concat("errors", more).alias("errors"),
+            F.coalesce("anchor", "node").alias("anchor"),
+            F.coalesce("lag", F.lit(0)).alias("lag"),
+        )
+    )
 
 
-def _dependencies(checked: DataFrame) -> DataFrame:
+def _dependencies(links: DataFrame) -> DataFrame:
     """Each ``node`` with each node it ``needs``, which is null for an id that no call has."""
-    wanted = checked.select("node", F.explode("depends_on").alias("call_id"))
-    providers = checked.where("has_call and link.stray is null").select(
-        F.struct("link.conv_id", "link.call_id").alias("id"), F.col("node").alias("needs")
+    wanted = links.select("node", F.explode("depends_on").alias("call_id"))
+    providers = links.where("call is not null and node.stray is null").select(
+        F.struct("node.conv_id", "node.call_id").alias("id"), F.col("node").alias("needs")
     )
     keyed = wanted.select("node", F.struct("node.conv_id", "call_id").alias("id"))
-    return lookup(keyed, providers, "id").drop("id")
+    return salted_lookup(keyed, providers, "id").drop("id")
 
 
-def _placed(rows: DataFrame, json: Column, tie_break: Column) -> DataFrame:
-    """Each row's ``place`` and ``json``. Within a step the role puts a call before its result."""
-    place = F.struct("conv_id", "turn", "step", "role", tie_break.alias("tie_break"))
-    return rows.select(place.alias("place"), "role", json.alias("json"), "errors")
+def _named(**conditions: Column) -> Column:
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+
+
+def _positions(said: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``position``, ``role`` and ``errors``.
+
+    All conversations are numbered together, and the count is then restarted in each. Within a step
+    the role puts a call before its result.
+    """
+    sides = F.create_map(F.lit("assistant"), "call", F.lit("tool"), "result")
+    step = F.struct("anchor", "lag", "node").alias("step")
+    steps = links.select("anchor.turn", step, "errors", F.explode(sides).alias("role", "row"))
+    plain = said.select("row", "role").distinct().select("*", "row.turn", F.array().alias("errors"))
+    rows = steps.where("row is not null").unionByName(plain, allowMissingColumns=True)
+    numbered = with_position(
+        rows, ["row.conv_id", "turn", "step", "role", "row.mark"], drop=["turn", "step"]
+    ).withColumn("chat", F.struct("row.conv_id"))
+    starts = numbered.groupBy("chat").agg(F.min("position").alias("start"))
+    position = (F.col("position") - F.col("start") + 1).alias("position")
+    return lookup(numbered, starts, "chat").select("row", position, "role", "errors")
+
+
+def _serialised(said: DataFrame, asked: DataFrame, answered: DataFrame) -> DataFrame:
+    """Each ``row`` of the three logs with its ``json``."""
+    arguments = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
+    call = _sorted_struct(arguments=arguments, id=F.col("call_id"), name=F.col("tool"))
+    result = _json(role=F.lit("tool"), content=F.col("content"), tool_call_id=F.col("call_id"))
+    return (
+        said.select("row", _json(role=F.col("role"), content=F.col("text")))
+        .union(asked.select("row", _json(role=F.lit("assistant"), tool_call=call)))
+        .union(answered.select("row", result))
+    )
 
 
 def _json(**fields: Column) -> Column:
-    return F.to_json(_sorted_struct(role=F.col("role"), **fields), {"ignoreNullFields": "false"})
+    return F.to_json(_sorted_struct(**fields), {"ignoreNullFields": "false"}).alias("json")
 
 
 def _sorted_struct(**fields: Column) -> Column:
     return F.struct(*(fields[name].alias(name) for name in sorted(fields)))
-
-
-def _positions(places: DataFrame) -> DataFrame:
-    """Number the places of all conversations together, then restart the count in each."""
-    numbered = with_position(places, ["place"]).withColumn("chat", F.struct("place.conv_id"))
-    starts = numbered.groupBy("chat").agg(F.min("position").alias("start"))
-    return lookup(numbered, starts, "chat").selectExpr("place", "position - start + 1 as position")
