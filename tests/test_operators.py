@@ -53,6 +53,34 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(many_tasks):
     assert max(sizes) < 2.5 * sum(sizes) / 24
 
 
+def test_a_tiled_join_with_inequalities_equals_brute_force(spark_at_scale):
+    draw, keys, values = random.Random(5), [0] * 60 + [1] * 20 + [2, 2, 3, None], [None, *range(6)]
+    lefts, rights = ([(key, *draw.choices(values, k=2)) for key in keys] for _ in range(2))
+    pairs = tiled_join(
+        table(spark_at_scale, "key long, a long, b long", lefts),
+        table(spark_at_scale, "key long, c long, d long", rights),
+        "key",
+        less=[(F.col("a"), F.col("c")), (-F.col("b"), -F.col("d"))],
+        tile_size=10,
+    )
+    wanted = [
+        (key, a, b, c, d)
+        for key, a, b in lefts
+        for other, c, d in rights
+        if None not in (key, a, b, c, d) and key == other and a < c and b > d
+    ]
+    assert_same_rows(pairs, wanted)
+
+
+def test_hot_rows_that_cannot_match_are_not_compared(spark):
+    # Comparing them all would take 10**12 steps.
+    def side(name, first):
+        return spark.range(first, first + 10**6).selectExpr("0 AS key", f"id AS {name}")
+
+    pairs = tiled_join(side("a", 10**6 - 2), side("b", 0), "key", less=[(F.col("a"), F.col("b"))])
+    assert_same_rows(pairs, [(0, 10**6 - 2, 10**6 - 1)])
+
+
 def test_text_counts_towards_the_size_of_a_broadcast(spark):
     wide = spark.range(20).withColumn("text", F.array(F.repeat(F.lit("x"), 1_000_000)))
     assert pin_and_weigh(wide, ["id"])[1]

@@ -1,7 +1,9 @@
 """Joins from a large table with hot keys to a dimension: a table with one row per key."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_, lt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,26 +85,42 @@ def repeated_lookup(
         placed.unpersist()
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_size: int = 2_000) -> DataFrame:
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    less: Sequence[tuple[Column, Column]] = (),
+    tile_size: int = 2_000,
+) -> DataFrame:
     """An inner join in which a key may be hot on both sides.
 
     Each side's rows of a key are cut into tiles of about ``tile_size``, and every pair of tiles
     meets in a place of its own. Both sides are read twice.
+
+    ``less`` holds further conditions, each a left value that must be below a right one. A hot key's
+    rows that fail one even against the other side's extreme value are compared with nothing.
     """
-    sides = left.select(key, F.lit(True).alias("left")).union(right.select(key, F.lit(False)))
+    lows, highs = [low for low, _ in less], [high for _, high in less]
+    least, most = ([f"{name}{i}" for i in range(len(less))] for name in ("_least", "_most"))
+    sides = left.select(key, F.lit(True), *lows).toDF(key, "left", *least)
+    sides = sides.unionByName(
+        right.select(key, F.lit(False), *highs).toDF(key, "left", *most), allowMissingColumns=True
+    )
     grids = sides.groupBy(key).agg(
         F.ceil(F.count_if("left") / tile_size).alias("_rows"),
         F.ceil(F.count_if(~F.col("left")) / tile_size).alias("_columns"),
+        *(F.min(name).alias(name) for name in least),
+        *(F.max(name).alias(name) for name in most),
     )
     grids, found = pin_measured(grids.where("_rows > 1 OR _columns > 1"), n_hot=F.count("*"))
     if not found["n_hot"]:
-        return left.join(right, key)
+        return left.join(right, key).where(_all_below(lows, highs))
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def tiled(rows: DataFrame, own: str, other: str, may_match: Column) -> DataFrame:
         n_own, n_other = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
         return (
             lookup(rows, grids, key)
-            .where(n_other > 0)
+            .where(F.isnull("_rows") | ((n_other > 0) & may_match))
             .select(
                 *rows.columns,
                 F.pmod(F.xxhash64(*rows.columns), n_own).alias(own),
@@ -111,8 +129,10 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_size: int = 2_0
             .repartition(shuffle_partitions(rows.sparkSession), key, "_row", "_column")
         )
 
-    across, down = tiled(left, "_row", "_column"), tiled(right, "_column", "_row")
-    return across.join(down.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
+    across = tiled(left, "_row", "_column", _all_below(lows, map(F.col, most)))
+    down = tiled(right, "_column", "_row", _all_below(map(F.col, least), highs))
+    pairs = across.join(down.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
+    return pairs.where(_all_below(lows, highs))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -140,6 +160,10 @@ def fits_broadcast(spark: SparkSession, n_rows: int, n_fields: int, text_bytes:
     return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _all_below(lows: Iterable[Column], highs: Iterable[Column]) -> Column:
+    return reduce(and_, map(lt, lows, highs), F.lit(True))
+
+
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """The hash of each key that is larger than one piece, null included, and its number of pieces.
 

@@ -81,7 +81,8 @@ def summaries(carts: DataFrame, edits: DataFrame) -> DataFrame:
 def cart_revisions(with_carts: DataFrame, with_edits: DataFrame) -> DataFrame:
     """Each cart among some summaries with each higher version, at most a day later, among others.
 
-    Rows meet by cart id and day of fetching. A day on which one id is hot is cut into tiles.
+    Rows meet by cart id and day of fetching. A day on which one id is hot is cut into tiles, without
+    the rows whose version or time rules out every partner.
     """
     figures = F.struct("seq", "version", "fetched", "units")
     placed = with_carts.where("NOT is_edit").select(_meeting(), figures.alias("cart"))
@@ -92,9 +93,11 @@ def cart_revisions(with_carts: DataFrame, with_edits: DataFrame) -> DataFrame:
     )
     cart, edit = F.col("cart"), F.col("edit")
     delay = edit["fetched"] - cart["fetched"]
+    higher_version = (cart["version"], edit["version"])
+    not_earlier = (cart["fetched"], edit["fetched"] + 1)
+    within_a_day = (-cart["fetched"], DAY_MICROS + 1 - edit["fetched"])
     return (
-        tiled_join(placed, revised, "meeting")
-        .where((edit["version"] > cart["version"]) & delay.between(0, DAY_MICROS))
+        tiled_join(placed, revised, "meeting", less=[higher_version, not_earlier, within_a_day])
         .select(
             cart["seq"],
             edit["seq"],
