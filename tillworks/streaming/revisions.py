@@ -81,8 +81,8 @@ def summaries(carts: DataFrame, edits: DataFrame) -> DataFrame:
 def cart_revisions(with_carts: DataFrame, with_edits: DataFrame) -> DataFrame:
     """Each cart among some summaries with each higher version, at most a day later, among others.
 
-    Rows meet by cart id and day of fetching. A day on which one id is hot is cut into tiles, without
-    the rows whose version or time rules out every partner.
+    Rows meet by cart id and day of fetching. A day on which one id is hot is cut into tiles,
+    without the rows whose version or time rules out every partner.
     """
     figures = F.struct("seq", "version", "fetched", "units")
     placed = with_carts.where("NOT is_edit").select(_meeting(), figures.alias("cart"))
