@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.llm import sentence_pieces
 from tillworks.llm.corpus import read_table, whole_text
 from tillworks.llm.decontamination import remove_contaminated, with_remnants
-from tillworks.llm.line_templates import drop_recurring_lines
+from tillworks.llm.near_copies import drop_lines_sparing_copies
 from tillworks.llm.quality_classifier import fit_quality, keep_good
 from tillworks.llm.simhash import keep_one_per_group
 from tillworks.llm.text import BLANKS
@@ -31,10 +31,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without their recurring lines. One that had no others goes."""
+    """The documents without their recurring lines and passages. One that had no others goes."""
     changed = F.col("n_dropped_lines") > 0
     return (
-        drop_recurring_lines(docs.select(*COLUMNS))
+        drop_lines_sparing_copies(docs.select(*COLUMNS))
         .where(~changed | F.col("text").rlike(f"[^{BLANKS}]"))
         .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
         .select(*COLUMNS)

@@ -1,6 +1,8 @@
 """Which lines count as one template, and which of them go."""
 
+import random
 from collections import defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -53,6 +55,42 @@ def test_copies_count_once_and_stay_copies(spark):
     assert drop_recurring_lines(docs, keep_first=False).where("text like '%footer%'").isEmpty()
 
 
+def test_a_passage_of_over_fifty_words_recurs_in_two_texts(either_spark):
+    def run(*sizes):
+        return [prose((sizes, i), n_words) for i, n_words in enumerate(sizes)]
+
+    recurring = [run(51), run(20, 20, 11), run(3, 60, 2), run(*[1] * 51)]
+    rows, wanted = [], []
+    for case, lines in enumerate([*recurring, run(50), run(25, 25)]):
+        for holder in range(2 + case % 3):
+            i = len(rows)
+            before, after = prose(("before", i), 9), prose(("after", i), 9)
+            rows.append((i, "\n".join([before, *lines, after])))
+            goes = holder > 0 and lines in recurring
+            wanted.append((i, f"{before}\n{after}", len(lines)) if goes else (*rows[i], 0))
+    rows += [(100, f"{prose('form', 60)} ada 1"), (101, f"{prose('form', 60)} bo 2")]
+    wanted += [(*rows[-2], 0), (101, "", 1)]
+    cleaned = drop_recurring_lines(documents(either_spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text", "n_dropped_lines"), wanted)
+
+
+def test_runs_equal_those_of_comparing_every_run(spark):
+    draw = random.Random(0)
+    stock = [prose(n_words, n_words) for n_words in (0, 1, 4, 9, 16, 21, 25, 30, 50, 51)]
+    pages = [[*draw.choices(stock, k=12), prose(("own", i), 2)] for i in range(40)]
+    first, wanted = {}, []
+    for i, lines in enumerate(pages):
+        filled, dropped = [k for k, line in enumerate(lines) if line], set()
+        for start, end in combinations(range(len(filled) + 1), 2):
+            run = "\n".join(lines[k] for k in filled[start:end])
+            if len(run.split()) > 50 and first.setdefault(run, i) < i:
+                dropped.update(filled[start:end])
+        wanted.append((i, "\n".join(line for k, line in enumerate(lines) if k not in dropped)))
+    docs = documents(spark, 2 * [(i, "\n".join(lines)) for i, lines in enumerate(pages)])
+    cleaned = drop_recurring_lines(docs, min_documents=len(pages) + 1)
+    assert_same_rows(cleaned.select("doc_id", "text"), 2 * wanted)
+
+
 def test_odd_rows_come_back_unchanged(spark_at_scale):
     docs = with_clashes(documents(spark_at_scale, odd_documents()))
     cleaned = drop_recurring_lines(docs.withColumn("n_dropped_lines", F.lit("stale")), 2)
@@ -72,3 +110,4 @@ def test_a_recurring_line_stays_in_one_text_at_most_and_others_nearly_all_stay(s
     after = holders(row.text for row in cleaned)
     assert set(after) <= set(before) and len(after) >= 0.99 * len(before)
     assert all(len(after[line]) <= 1 for line, texts in before.items() if len(texts) >= 5)
+    assert all(len(after[line]) <= 1 for line in before if len(line.split()) > 50)

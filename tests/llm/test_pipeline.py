@@ -4,7 +4,8 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, stored_rows, with_clashes
+from tests.llm.corpora import documents, prose, stored_rows, with_clashes
+from tests.llm.test_simhash import plain_fingerprint
 from tillworks.llm.corpus import read_table
 from tillworks.operators.lineage import store
 
@@ -32,6 +33,25 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, corpora):
     assert_same_rows(tokens.select("doc_id", "lossless"), [(i, True) for i in range(6)])
 
 
+def test_passages_go_and_linked_near_copies_still_end_as_one(either_spark, corpora):
+    def near_copy(text):
+        edits = (f"{text} {prose(i, 3)}" for i in range(1_000))
+        value = plain_fingerprint(text)
+        return next(e for e in edits if (plain_fingerprint(e) ^ value).bit_count() in (2, 3))
+
+    own = [prose(("own", i), 120) for i in range(5)]
+    quote = prose("quote", 120)
+    texts = [f"{own[0]}\n{own[1]}", f"{quote}\n{own[2]}", f"{prose('lead', 45)}\n{quote}"]
+    texts += [near_copy(texts[0]), near_copy(texts[2]), f"{own[3]}\n{quote}\n{own[4]}"]
+    docs = documents(either_spark, enumerate(texts))
+    wanted = [(0, texts[0]), (1, texts[1]), (2, prose("lead", 45)), (5, f"{own[3]}\n{own[4]}")]
+
+    stripped = store(corpus_pipeline.strip_boilerplate(either_spark, docs, corpora["empty"]))
+    assert_same_rows(stripped, documents(either_spark, [*wanted, (3, texts[3])]))
+    unique = corpus_pipeline.drop_near_duplicates(either_spark, stripped, corpora["empty"])
+    assert_same_rows(unique, documents(either_spark, wanted))
+
+
 @pytest.mark.parametrize("name", ["odd", "empty"])
 def test_the_whole_pipeline_runs(spark, corpora, name):
     tokens = corpus_pipeline.run(spark, corpora[name]).collect()

@@ -38,15 +38,6 @@ def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 2_0
     Each task sends a spanning forest of the pairs that it finds, never the pairs themselves.
     Anchors with more than ``max_bucket`` copies are divided until none has, and no pair is lost.
     """
-    copies, settled = anchor_copies(fingerprints, max_distance), []
-    for level in count():
-        sizes = copies.groupBy("bucket").agg(F.count("*").alias("n"), F.max("home").alias("hosts"))
-        crowded, found = store_measured(sizes.where(F.col("n") > max_bucket), n=F.count("*"))
-        if not found["n"]:
-            break
-        marked = sparse_lookup(copies, crowded, "bucket")
-        settled.append(marked.where("n is null").select(*copies.columns))
-        copies = _divided(store(marked.where("hosts")), max_distance, level)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets in _whole_buckets(batches):
@@ -54,13 +45,48 @@ def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 2_0
             yield pa.record_batch(list(_spanning_forest(*pairs)), names=["a", "b"])
 
     return (
-        reduce(DataFrame.unionByName, settled, copies)
+        _bounded_copies(fingerprints, max_distance, max_bucket)
         .repartition("bucket")
         .sortWithinPartitions("bucket", F.desc("home"))
         .mapInArrow(compare, LINKS)
     )
 
 
+def built_in_links(
+    fingerprints: DataFrame, max_distance: int, max_bucket: int = 2_000
+) -> DataFrame:
+    """Like ``near_links``, by built-in expressions alone.
+
+    At its home, a fingerprint is linked to its smaller neighbours. It skips those that are near one
+    it has taken, since links among smaller fingerprints connect these already.
+    """
+
+    def near(a: Column, b: Column) -> Column:
+        return F.bit_count(a.bitwiseXOR(b)) <= max_distance
+
+    def take(taken: Column, value: Column) -> Column:
+        reached = F.exists(taken, lambda other: near(other, value))
+        return F.when(reached, taken).otherwise(F.concat(taken, F.array(value)))
+
+    buckets = (
+        _bounded_copies(fingerprints, max_distance, max_bucket)
+        .repartition("bucket")
+        .groupBy("bucket")
+        .agg(
+            F.collect_list("fingerprint").alias("members"),
+            F.collect_list(F.when(F.col("home"), F.col("fingerprint"))).alias("hosts"),
+        )
+    )
+
+    def links(host: Column) -> Column:
+        smaller = F.filter("members", lambda value: (value < host) & near(value, host))
+        taken = F.aggregate(F.sort_array(smaller), F.array().cast("array<long>"), take)
+        return F.transform(taken, lambda value: F.struct(value.alias("a"), host.alias("b")))
+
+    found = F.inline(F.flatten(F.transform("hosts", links)))
+    return buckets.where(F.size("members") > 1).select(found)
+
+
 def anchor_copies(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Each anchor's ``bucket`` with each ``fingerprint`` in its reach, and if that is at ``home``.
 
@@ -93,6 +119,19 @@ def anchor_copies(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _bounded_copies(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
+    copies, settled = anchor_copies(fingerprints, max_distance), []
+    for level in count():
+        sizes = copies.groupBy("bucket").agg(F.count("*").alias("n"), F.max("home").alias("hosts"))
+        crowded, found = store_measured(sizes.where(F.col("n") > max_bucket), n=F.count("*"))
+        if not found["n"]:
+            break
+        marked = sparse_lookup(copies, crowded, "bucket")
+        settled.append(marked.where("n is null").select(*copies.columns))
+        copies = _divided(store(marked.where("hosts")), max_distance, level)
+    return reduce(DataFrame.unionByName, settled, copies)
+
+
 def _syndrome(value: Column) -> Column:
     """The exclusive or of the positions, from 1, of the set bits. It is 0 for a code word."""
     checks = (

@@ -9,11 +9,14 @@ tasks.
 
 Most lines resemble no other, and never reach the counting of tokens: a line with k variable fields
 has k + 1 stretches of which one is constant, so that stretch must recur in its leaf.
+
+A few texts can share a short line by chance, but not a *passage*: a line, or a run of consecutive
+lines, of over ``PASSAGE_WORDS`` words. A passage therefore recurs as soon as two texts have it.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import document_key, packed
@@ -24,6 +27,8 @@ from tillworks.operators.lineage import store
 
 WILDCARD = "<*>"
 
+PASSAGE_WORDS = 50
+
 TOKEN_WITH_DIGIT = f"(?<![^{BLANKS}])[^{BLANKS}0-9]*+[0-9][^{BLANKS}]*+"
 
 
@@ -68,18 +73,42 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Every row, its ``text`` without the lines of recurring templates, and ``n_dropped_lines``.
 
-    A template recurs if it is in ``min_documents`` different texts, so exact copies of a document
-    count once and stay copies. With ``keep_first``, the text with the smallest ``doc_id`` keeps its
-    lines of the template, and nothing vanishes from the corpus altogether.
+    A passage recurs if it is in two different texts, and a shorter line's template if it is in
+    ``min_documents``, so exact copies of a document count once and stay copies. With
+    ``keep_first``, the text with the smallest ``doc_id`` keeps its lines of the template, and
+    nothing vanishes from the corpus altogether.
 
-    Lines end at a line feed. Blank lines stay, and so do repeats within one text alone. A null text
-    stays null; a text that loses every line becomes empty.
+    Lines end at a line feed. Blank lines stay and do not end a run. Repeats within one text alone
+    stay too. A null text stays null; a text that loses every line becomes empty.
     """
-    uses = store(_template_uses(docs, min_documents, tree))
-    recurring = _recurring(uses, min_documents).select("template_key", "first.text_hash")
+    doomed = recurring_lines(template_uses(docs, min_documents, tree), keep_first)
+    return without_lines(packed(docs), doomed).select("row.*")
+
+
+def template_uses(docs: DataFrame, min_documents: int, tree: Tree) -> DataFrame:
+    """The lines and runs that may recur: ``doc``, ``line_numbers`` and ``template_key``.
+
+    ``min_texts`` is the number of different texts that the template has to be in.
+    """
+    parsed = _parsed_lines(docs, min_documents, tree)
+    lines = _candidate_lines(parsed)
+    singles = lookup(lines, _templates(docs, lines, tree).drop("template"), "line_key").select(
+        "doc", F.array("line_number").alias("line_numbers"), "template_key", "min_texts"
+    )
+    return store(singles.unionByName(_runs(parsed, min_documents)))
+
+
+def recurring_lines(uses: DataFrame, keep_first: bool = True) -> DataFrame:
+    """The ``doc`` and ``line_number`` of each line to drop, once for each use that covers it."""
+    recurring = _recurring(uses).select("template_key", "first.text_hash")
     doomed = lookup(uses, recurring, "template_key", "inner")
     if keep_first:
         doomed = doomed.where(F.col("doc.text_hash") != F.col("text_hash"))
+    return doomed.select("doc", F.explode("line_numbers").alias("line_number"))
+
+
+def without_lines(rows: DataFrame, doomed: DataFrame) -> DataFrame:
+    """Take ``recurring_lines`` out of ``packed`` rows, which keep their key ``doc``."""
     drops = doomed.groupBy("doc").agg(F.collect_set("line_number").alias("dropped"))
 
     def remaining(lines: Column) -> Column:
@@ -91,16 +120,16 @@ def drop_recurring_lines(
     )
     n_dropped = F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long")
     row = F.col("row").withField("text", text).withField("n_dropped_lines", n_dropped)
-    return sparse_lookup(packed(docs), drops, "doc").select(row.alias("row")).select("row.*")
+    return sparse_lookup(rows, drops, "doc").select("doc", row.alias("row"))
 
 
 def recurring_templates(
     docs: DataFrame, min_documents: int = 5, tree: Tree = DEFAULT_TREE
 ) -> DataFrame:
-    """What ``drop_recurring_lines`` drops: each ``template``, ``n_texts`` and ``first_doc_id``."""
-    lines = _candidate_lines(docs, min_documents, tree)
+    """Each recurring ``template`` of a single line, with ``n_texts`` and ``first_doc_id``."""
+    lines = _candidate_lines(_parsed_lines(docs, min_documents, tree))
     templates = store(_templates(docs, lines, tree))
-    recurring = _recurring(lookup(lines, templates.drop("template"), "line_key"), min_documents)
+    recurring = _recurring(lookup(lines, templates.drop("template"), "line_key"))
     names = templates.select("template_key", "template").distinct()
     return recurring.join(names, "template_key").select(
         "template", "n_texts", F.col("first.doc_id").alias("first_doc_id")
@@ -120,28 +149,81 @@ def masked_tokens(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
-    lines = docs.select(document_key(), "text").select("doc", numbered)
-    return lines.withColumn("line_key", F.xxhash64("line"))
+    """The lines with a word. ``rank`` counts only those, and ``line_number`` the blank ones too."""
+    numbered = F.transform(
+        F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_number"), line.alias("line"))
+    )
+    filled = F.filter(numbered, lambda entry: entry.line.rlike(f"[^{BLANKS}]"))
+    keyed = docs.select(document_key(), "text")
+    lines = keyed.select("doc", F.posexplode(filled).alias("rank", "entry"))
+    return lines.select("doc", "rank", "entry.*").withColumn("line_key", F.xxhash64("line"))
 
 
-def _template_uses(docs: DataFrame, min_documents: int, tree: Tree) -> DataFrame:
-    lines = _candidate_lines(docs, min_documents, tree)
-    templates = _templates(docs, lines, tree).drop("template")
-    return lookup(lines, templates, "line_key").select("doc", "line_number", "template_key")
+def _min_texts(n_words: Column, min_documents: int) -> Column:
+    needed = F.when(n_words > PASSAGE_WORDS, min(2, min_documents)).otherwise(min_documents)
+    return needed.alias("min_texts")
 
 
-def _candidate_lines(docs: DataFrame, min_documents: int, tree: Tree) -> DataFrame:
+def _parsed_lines(docs: DataFrame, min_documents: int, tree: Tree) -> DataFrame:
+    def described(tokens: Column) -> Column:
+        return F.struct(
+            tree.stretches(tokens).alias("stretches"),
+            F.size(tokens).alias("n_words"),
+            _min_texts(F.size(tokens), min_documents),
+        )
+
+    description = F.inline(F.transform(F.array(masked_tokens(F.col("line"))), described))
+    return store(_lines(docs).select("*", description).drop("line"))
+
+
+def _candidate_lines(parsed: DataFrame) -> DataFrame:
     """Where the lines stand that share a stretch with enough others for their template to recur."""
-    stretches = let(
-        masked_tokens(F.col("line")),
-        lambda tokens: F.when(F.size(tokens) > 0, tree.stretches(tokens)),
+    kept = ("doc", "line_number", "line_key", "min_texts")
+    parts = parsed.select(*kept, F.explode("stretches").alias("stretch"))
+    common = parts.groupBy("stretch", "min_texts").agg(_may_recur(F.col("min_texts")))
+    found = sparse_lookup(parts, common.where("may_recur").select("stretch"), "stretch", "inner")
+    return store(found.select(*kept).distinct())
+
+
+def _may_recur(min_texts: Column) -> Column:
+    """Aggregate over lines: whether there are enough, and not all in copies of one text."""
+    several_texts = F.min("doc.text_hash") != F.max("doc.text_hash")
+    return ((F.count("*") >= min_texts) & (several_texts | (min_texts < 2))).alias("may_recur")
+
+
+def _runs(parsed: DataFrame, min_documents: int) -> DataFrame:
+    """Among lines that another text has too, the shortest passages that start or end at each.
+
+    Together they cover every longer run that two texts share. A run's template is the wording of
+    its lines, with numbers masked.
+    """
+    wording = F.xxhash64("stretches").alias("wording")
+    lines = parsed.select("doc", "rank", "line_number", wording, "n_words")
+    wordings = lines.groupBy("wording").agg(_may_recur(F.lit(2))).where("may_recur")
+    shared = sparse_lookup(lines, wordings.select("wording"), "wording", "inner").distinct()
+    in_text = Window.partitionBy("doc").orderBy("rank")
+    n_unshared = F.col("rank") - F.row_number().over(in_text) + 1
+    placed = shared.withColumns({"block": n_unshared, "to": F.sum("n_words").over(in_text)})
+    block = Window.partitionBy("doc", "block")
+    frames = (
+        block.orderBy(F.col("to") - F.col("n_words")).rangeBetween(0, PASSAGE_WORDS),
+        block.orderBy("to").rangeBetween(-PASSAGE_WORDS, 0),
+    )
+    members = F.collect_list(F.struct("line_number", "wording"))
+    both = (
+        F.struct(
+            F.sort_array(members.over(frame)).alias("lines"),
+            F.sum("n_words").over(frame).alias("n_words"),
+        )
+        for frame in frames
+    )
+    runs = placed.select("doc", F.array(*both).alias("runs")).select("doc", F.inline("runs"))
+    return runs.where((F.col("n_words") > PASSAGE_WORDS) & (F.size("lines") > 1)).select(
+        "doc",
+        F.col("lines.line_number").alias("line_numbers"),
+        F.xxhash64("lines.wording").alias("template_key"),
+        _min_texts(F.col("n_words"), min_documents),
     )
-    parsed = store(_lines(docs).withColumn("stretches", stretches).drop("line"))
-    parts = parsed.withColumn("stretch", F.explode("stretches"))
-    common = parts.groupBy("stretch").count().where(F.col("count") >= min_documents)
-    found = sparse_lookup(parts.drop("stretches"), common.select("stretch"), "stretch", "inner")
-    return store(found.select("doc", "line_number", "line_key").distinct())
 
 
 def _templates(docs: DataFrame, candidates: DataFrame, tree: Tree) -> DataFrame:
@@ -177,12 +259,12 @@ def _generalised(fields: Column, tree: Tree) -> Column:
     return F.array_join(let(weakest_constant, template), " ")
 
 
-def _recurring(uses: DataFrame, min_documents: int) -> DataFrame:
+def _recurring(uses: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))
     return (
-        uses.groupBy("template_key", "doc.text_hash")
+        uses.groupBy("template_key", "min_texts", "doc.text_hash")
         .agg(F.min("doc.doc_id").alias("doc_id"))
-        .groupBy("template_key")
+        .groupBy("template_key", "min_texts")
         .agg(F.count("*").alias("n_texts"), first.alias("first"))
-        .where(F.col("n_texts") >= min_documents)
+        .where(F.col("n_texts") >= F.col("min_texts"))
     )
