@@ -1,7 +1,7 @@
 """Which lines count as one template, and which of them go."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_documents, prose, stored_rows, with_clashes
 from tillworks.llm import queries
 from tillworks.llm.line_templates import drop_recurring_lines, recurring_templates
+from tillworks.operators import lineage
 
 NAMES = ["ada", "bo", "cy", "cy", "dee", "eli"]
 
@@ -46,6 +47,45 @@ def test_two_templates_of_one_leaf_stay_apart(spark):
     assert_same_rows(found.drop("first_doc_id"), wanted)
 
 
+def test_templates_equal_those_of_counting_every_token(either_spark):
+    draw, lines = random.Random(1), []
+    for size in draw.choices(range(1, 15), k=400):
+        tokens = [draw.choice(["on", "où"]), *prose(size, size - 1).split()]
+        for at in draw.choices(range(size), k=draw.randrange(5)):
+            tokens[at] = draw.choice(NAMES)
+        lines.append(tokens)
+
+    def places(tokens):
+        return [(len(tokens), *tokens[:2], at, token) for at, token in enumerate(tokens)]
+
+    support = Counter(place for tokens in lines for place in places(tokens))
+    holders = defaultdict(list)
+    for i, tokens in enumerate(lines):
+        counts = [support[place] for place in places(tokens)]
+        least = sorted(counts)[min(3, len(tokens) * 30 // 100)]
+        fields = ("<*>" if n < least else token for token, n in zip(tokens, counts, strict=True))
+        holders[" ".join(fields)].append(i)
+    gaps = [" ", " ", "  ", "\t", "\x0b\x0c \r"]
+    texts = [draw.choice(gaps).join(["", *tokens, f"\n{i}"]) for i, tokens in enumerate(lines)]
+    wanted = [(template, len(ids), ids[0]) for template, ids in holders.items() if len(ids) >= 5]
+    assert_same_rows(recurring_templates(documents(either_spark, enumerate(texts))), wanted)
+
+
+def test_nothing_is_stored_per_token_of_a_line_that_is_repeated_verbatim(spark, monkeypatch):
+    sizes, pin = [], lineage.pin
+
+    def counted(rows):
+        pinned = pin(rows)
+        sizes.append(pinned.count())
+        return pinned
+
+    monkeypatch.setattr(lineage, "pin", counted)
+    passage = prose("long passage", 1_000)
+    docs = documents(spark, [(i, f"{passage}\n{i}") for i in range(2)])
+    assert_same_rows(recurring_templates(docs), [(passage, 2, 0)])
+    assert max(sizes) < 10
+
+
 def test_copies_count_once_and_stay_copies(spark):
     rows = [(i, "copied often\ncopied often") for i in range(100, 200)]
     rows += [(i, f"the footer\n{prose(i % 5, 9)}") for i in range(6)] + [(None, "the footer")]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import document_key, packed
 from tillworks.llm.screening import screened, sparse_lookup
-from tillworks.llm.text import BLANKS, indexes, let, words
+from tillworks.llm.text import BLANKS, indexes, let
 from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import store
 
@@ -31,6 +31,8 @@ PASSAGE_WORDS = 50
 
 TOKEN_WITH_DIGIT = f"(?<![^{BLANKS}])[^{BLANKS}0-9]*+[0-9][^{BLANKS}]*+"
 
+DIGIT_OR_ODD_BLANK = r"[0-9\x09-\x0D]"
+
 
 class Tree(NamedTuple):
     """How lines are parsed.
@@ -43,26 +45,29 @@ class Tree(NamedTuple):
     max_variables: int = 3
     max_variable_percent: int = 30
 
-    def leaf(self, tokens: Column) -> Column:
+    def leaf(self, wording: Column, n_tokens: Column) -> Column:
         """A key for the path through the tree."""
-        return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
+        return F.xxhash64(n_tokens, F.substring_index(wording, " ", self.leading_tokens))
 
     def n_variables(self, n_tokens: Column) -> Column:
         """How many fields may vary in a line of this length."""
         share = F.floor(n_tokens.cast("long") * self.max_variable_percent / 100)
         return F.least(share, F.lit(self.max_variables)).cast("int")
 
-    def stretches(self, tokens: Column) -> Column:
+    def stretches(self, wording: Column, n_tokens: Column) -> Column:
         """Keys for equal parts of a line after its leading tokens, one more than may vary."""
-        count = self.n_variables(F.size(tokens)) + 1
-        rest = F.greatest(F.size(tokens) - self.leading_tokens, F.lit(0))
+        count = self.n_variables(n_tokens) + 1
+        rest = F.greatest(n_tokens - self.leading_tokens, F.lit(0))
+
+        def tokens(text: Column, n: Column) -> Column:
+            return F.call_function("substring_index", text, F.lit(" "), n)
 
-        def key(i: Column) -> Column:
+        def key(i: int) -> Column:
             start, end = (F.floor(rest * j / count).cast("int") for j in (i, i + 1))
-            part = F.slice(tokens, self.leading_tokens + start + 1, end - start)
-            return F.xxhash64(self.leaf(tokens), i, part)
+            head = tokens(wording, self.leading_tokens + end) if i < self.max_variables else wording
+            return F.xxhash64(self.leaf(wording, n_tokens), F.lit(i), tokens(head, start - end))
 
-        return F.transform(indexes(count), key)
+        return F.slice(F.array(*map(key, range(self.max_variables + 1))), 1, count)
 
 
 DEFAULT_TREE = Tree()
@@ -136,8 +141,8 @@ def recurring_templates(
     )
 
 
-def masked_tokens(line: Column) -> Column:
-    """A line's tokens, with a wildcard for each that has a digit.
+def masked_wording(line: Column) -> Column:
+    """A line's tokens joined by single spaces, with a wildcard for each that has a digit.
 
     A line that would be left without a letter, such as a row of figures, is not masked.
     """
@@ -145,7 +150,9 @@ def masked_tokens(line: Column) -> Column:
         F.regexp_replace(line, TOKEN_WITH_DIGIT, WILDCARD),
         lambda result: F.when(result.rlike(r"\p{L}"), result),
     )
-    return words(F.coalesce(F.when(line.rlike("[0-9]"), masked), line))
+    spaced = F.regexp_replace(F.coalesce(masked, line), f"[{BLANKS}]+", " ")
+    irregular = line.rlike(DIGIT_OR_ODD_BLANK) | line.contains("  ")
+    return F.trim(F.when(irregular, spaced).otherwise(line))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -165,15 +172,17 @@ def _min_texts(n_words: Column, min_documents: int) -> Column:
 
 
 def _parsed_lines(docs: DataFrame, min_documents: int, tree: Tree) -> DataFrame:
-    def described(tokens: Column) -> Column:
-        return F.struct(
-            tree.stretches(tokens).alias("stretches"),
-            F.size(tokens).alias("n_words"),
-            _min_texts(F.size(tokens), min_documents),
-        )
-
-    description = F.inline(F.transform(F.array(masked_tokens(F.col("line"))), described))
-    return store(_lines(docs).select("*", description).drop("line"))
+    """Keys are cut from a line's wording, at a fraction of the cost of listing its tokens."""
+    wording, n_words = F.col("wording"), F.col("n_words")
+    n_spaces = F.octet_length(wording) - F.octet_length(F.replace(wording, F.lit(" ")))
+    return store(
+        _lines(docs)
+        .withColumn("wording", masked_wording(F.col("line")))
+        .withColumn("n_words", n_spaces + 1)
+        .withColumn("stretches", tree.stretches(wording, n_words))
+        .withColumn("min_texts", _min_texts(n_words, min_documents))
+        .drop("line", "wording")
+    )
 
 
 def _candidate_lines(parsed: DataFrame) -> DataFrame:
@@ -230,33 +239,52 @@ def _templates(docs: DataFrame, candidates: DataFrame, tree: Tree) -> DataFrame:
     """The ``template`` and ``template_key`` of each distinct candidate ``line_key``."""
     weights = candidates.groupBy("line_key").agg(F.count_distinct("doc.text_hash").alias("n_texts"))
     texts = screened(_lines(docs), candidates, "line_key").select("line_key", "line").distinct()
-    tokens = store(
-        texts.join(weights.hint("merge"), "line_key").select(
-            "line_key", "n_texts", masked_tokens(F.col("line")).alias("tokens")
-        )
+    wording, tokens = F.col("wording"), F.split("wording", " ")
+    lines = store(
+        texts.join(weights.hint("merge"), "line_key")
+        .select("line_key", "n_texts", masked_wording(F.col("line")).alias("wording"))
+        .withColumn("n_words", F.size(tokens))
+        .withColumn("leaf", tree.leaf(wording, F.col("n_words")))
     )
-    fields = tokens.withColumn("leaf", tree.leaf(F.col("tokens"))).select(
-        "line_key", "n_texts", "leaf", F.posexplode("tokens").alias("position", "token")
+    generalised = F.transform(
+        tokens, lambda token, i: F.when(F.array_contains("variables", i), WILDCARD).otherwise(token)
     )
-    fields = fields.withColumn("place", F.xxhash64("leaf", "position", "token"))
-    support = fields.groupBy("place").agg(F.sum("n_texts").alias("support"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "token", "support")))
+    template = F.when(F.isnull("variables"), wording).otherwise(F.array_join(generalised, " "))
     return (
-        lookup(fields.drop("leaf", "n_texts"), support, "place")
-        .groupBy("line_key")
-        .agg(let(in_order, lambda line: _generalised(line, tree)).alias("template"))
+        lines.join(_variables(lines, tree).hint("merge"), "line_key", "left")
+        .select("line_key", template.alias("template"))
         .withColumn("template_key", F.xxhash64("template"))
     )
 
 
-def _generalised(fields: Column, tree: Tree) -> Column:
-    """Replace the tokens with less support than the weakest one that has to stay constant."""
-    weakest_constant = F.sort_array(fields.support)[tree.n_variables(F.size(fields))]
+def _variables(lines: DataFrame, tree: Tree) -> DataFrame:
+    """The positions of the ``variables`` of each ``line_key`` that has any.
+
+    They hold the tokens with less support than the weakest one that has to stay constant. No token
+    has more support than one that its whole leaf agrees on, so only the disputed ones are joined
+    and ranked, and a line that is alone in its leaf is not even counted.
+    """
+    leaves = lines.groupBy("leaf").agg(F.sum("n_texts").alias("in_leaf"), F.count("*").alias("n"))
+    rivals = store(lookup(lines, leaves.where("n > 1").drop("n"), "leaf", "inner"))
+    fields = rivals.select("*", F.posexplode(F.split("wording", " ")).alias("position", "token"))
+    fields = fields.withColumn("place", F.xxhash64("leaf", "position", "token"))
+    support = fields.groupBy("place", "in_leaf").agg(F.sum("n_texts").alias("support"))
+    disputed = support.where("support < in_leaf").drop("in_leaf")
+    placed = fields.select("line_key", "n_words", "position", "place")
 
-    def template(least: Column) -> Column:
-        return F.transform(fields, lambda f: F.when(f.support < least, WILDCARD).otherwise(f.token))
+    def weakest(ranked: Column) -> Column:
+        n_variables = tree.n_variables(F.col("n_words"))
+        least = F.get(ranked, n_variables).support
+        weak = F.slice(ranked, 1, n_variables)
+        return F.filter(weak, lambda field: least.isNull() | (field.support < least)).position
 
-    return F.array_join(let(weakest_constant, template), " ")
+    ranked = F.sort_array(F.collect_list(F.struct("support", "position")))
+    return (
+        sparse_lookup(placed, disputed, "place", "inner")
+        .groupBy("line_key", "n_words")
+        .agg(let(ranked, weakest).alias("variables"))
+        .where(F.size("variables") > 0)
+    )
 
 
 def _recurring(uses: DataFrame) -> DataFrame:
