@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+from array import array
 from itertools import pairwise
 
 import pytest
@@ -75,3 +76,22 @@ def test_any_ids_decode_as_in_the_library(spark, library, vocabulary):
     rows = table(spark, "token_ids array<int>", [(ids,) for ids in [*lists, None, [None, 264]]])
     decoded = sentence_pieces.decode(rows, vocabulary).select("decoded")
     assert rows_of(decoded) == [(text,) for text in [*map(library.decode, lists), "", "a"]]
+
+
+def test_a_word_is_split_once_whatever_punctuation_it_has(library, vocabulary, monkeypatch):
+    seen, split = [], PrefixTable.split
+    monkeypatch.setattr(PrefixTable, "split", lambda self, w: seen.append(w) or split(self, w))
+    text = "harbour, harbour. harbour!\n harbour? harbour"
+    assert list(array("i", sentence_pieces._encoder(vocabulary)(text))) == library.encode(text)
+    assert [word for word in seen if "harbour" in word] == [" harbour"]
+
+
+def test_no_cut_falls_inside_a_piece_that_mixes_letters_and_signs():
+    pattern = sentence_pieces.word_pattern([" ab", "ba", "ac", "c-", "-]", "!?", "  "])
+    assert pattern.findall("  ab-]c!?ba !  ") == ["  ab-]c", "!?", "ba", " !", "  "]
+
+
+def test_forgetting_words_changes_no_ids(library, vocabulary, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED_WORDS", 8)
+    text = " ".join(random.Random(5).choices(list(vocabulary.ids)[500:540], k=500))
+    assert list(array("i", sentence_pieces._encoder(vocabulary)(text))) == library.encode(text)

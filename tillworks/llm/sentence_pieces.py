@@ -8,8 +8,8 @@ Both directions work row by row and shuffle nothing.
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +26,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # How a model writes a space.
 SPACE_MARK = "▁"
 
-# No piece has a space after another character, so these words can be encoded one by one.
-WORD = re.compile(" +[^ ]*")
-
 # A task remembers the ids of this many words, if they are no longer than this.
 REMEMBERED_WORDS = 1 << 17
 REMEMBERED_LENGTH = 48
@@ -141,6 +138,23 @@ def _id_lists(
                 ids, offsets = array("i"), [0]
 
 
+class _KnownWords(dict[str, bytes]):
+    """The ids of words, worked out on first use. Looking up a known word runs no Python code."""
+
+    def __init__(self, encode_word: Callable[[str], bytes]):
+        self._encode_word = encode_word
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode_word(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                # Common words turn up early, so the latest quarter makes room.
+                for _ in range(len(self) // 4):
+                    self.popitem()
+            self[word] = ids
+        return ids
+
+
 def _encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
     """A function from a text to its ids, packed as 32-bit integers."""
     table = PrefixTable(vocabulary.ranks)
@@ -152,25 +166,42 @@ def _encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
     def encode_word(word: str) -> bytes:
         return b"".join([packed.get(piece) or as_bytes(piece) for piece in table.split(word)])
 
-    recall_word = lru_cache(REMEMBERED_WORDS)(encode_word)
+    recall_word = _KnownWords(encode_word).__getitem__
+    find_words = word_pattern(vocabulary.ids).findall
 
     def encode_text(text: str) -> bytes:
-        words = WORD.findall(" " + text.replace(SPACE_MARK, " ")) if text else []
-        return b"".join(
-            [recall_word(w) if len(w) <= REMEMBERED_LENGTH else encode_word(w) for w in words]
-        )
+        words = find_words(" " + text.replace(SPACE_MARK, " ")) if text else []
+        return b"".join(map(recall_word, words))
 
     return encode_text
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Cuts a text only where none of the pieces spans the cut, so its words encode one by one.
+
+    No piece has a space after another character. Nor does one mix the *alphabet* with other
+    characters, as that is the most used character and all that are linked to it through pieces.
+    Parted from the punctuation and line breaks around it, a word is far more often a known one.
+    """
+    groups = {frozenset(piece.lstrip(" ")) for piece in pieces}
+    uses = Counter(character for group in groups for character in group)
+    alphabet, linked = set(), {max(sorted(uses), key=uses.get, default="e")}
+    while len(linked) > len(alphabet):
+        alphabet = linked
+        linked = alphabet.union(*(group for group in groups if not alphabet.isdisjoint(group)))
+    letters = re.escape("".join(sorted(alphabet)))
+    return re.compile(f" *+(?:[{letters}]+|[^ {letters}]+)| +")
+
+
 def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     """A function from lists of ids to their texts."""
-    surfaces = np.array(vocabulary.surfaces, object)
+    surfaces = pa.array(vocabulary.surfaces, pa.large_binary())
     is_control = np.array([not surface for surface in vocabulary.surfaces])
     word_starts = {i for piece, i in vocabulary.ids.items() if piece.startswith(" ")}
 
     def spell(ids: np.ndarray) -> str:
-        spelled = b"".join(surfaces[ids].tolist())
+        # The values of a new binary array lie end to end in its last buffer.
+        spelled = surfaces.take(ids).buffers()[-1].to_pybytes() if len(ids) else b""
         try:
             return spelled.decode()
         except UnicodeDecodeError:
