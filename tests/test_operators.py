@@ -4,11 +4,12 @@ import random
 import statistics
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.landing import table
-from tillworks.operators import ranking
+from tillworks.operators import joins, ranking
 from tillworks.operators.correlation import rank_correlation
 from tillworks.operators.dedup import first_per_key, last_per_key
 from tillworks.operators.joins import lookup, pin_and_weigh, tiled_join
@@ -42,6 +43,22 @@ def test_lookup_spreads_even_identical_rows_of_a_hot_key(many_tasks):
     assert sizes.agg(F.max("count")).first()[0] < 2.5 * 30_000 / 24
 
 
+@pytest.mark.parametrize("key", ["id", "if(id % 3 = 0, null, id % 1000)"])
+def test_more_facts_make_more_tasks_of_a_lookup_and_not_larger_ones(spark_at_scale, key):
+    facts = spark_at_scale.range(2_400_000).selectExpr(f"{key} as key")
+    joined = lookup(facts, spark_at_scale.range(1_000).selectExpr("id as key", "id"), "key")
+    sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_400_000 and max(sizes) < 750_000
+
+
+def test_hot_keys_are_cut_finer_if_a_lookup_needs_very_many_tasks(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1_000)
+    facts = spark_at_scale.range(60_000).selectExpr("if(id % 14 = 0, 0, id) as key", "id")
+    joined = lookup(facts, spark_at_scale.range(60_000).toDF("key"), "key", "inner")
+    sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 2_000
+
+
 def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(many_tasks):
     def side(name):
         key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))

@@ -18,6 +18,11 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float, error: flo
     The total is exact. A count is off by at most the share ``error`` of it, and the number of rows
     returned is bounded by ``MISCOUNT_FACTOR / error``.
     """
+    return estimated_counts(rows, value, error).where(F.col("count") >= F.col("total") * min_share)
+
+
+def estimated_counts(rows: DataFrame, value: Column, error: float) -> DataFrame:
+    """``frequent_values`` of any share. If none stands out, one row has the ``total`` alone."""
     tracked = math.ceil(MISCOUNT_FACTOR / error)
     partial = (
         rows.select(value.alias("value"), (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
@@ -33,8 +38,5 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float, error: flo
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n_rows").alias("total"),
     )
-    return (
-        whole.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")), "total")
-        .toDF("value", "count", "total")
-        .where(F.col("count") >= F.col("total") * min_share)
-    )
+    estimates = F.expr(f"approx_top_k_estimate(sketch, {tracked})")
+    return whole.select(F.inline_outer(estimates), "total").toDF("value", "count", "total")

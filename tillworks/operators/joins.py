@@ -1,5 +1,6 @@
 """Joins from a large table with hot keys to a dimension: a table with one row per key."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -10,16 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillworks.functions.numbers import total
-from tillworks.operators.frequent import frequent_values
+from tillworks.operators.frequent import estimated_counts
 from tillworks.operators.lineage import pin, pin_measured
 from tillworks.session import shuffle_partitions
 
 # A hot key is cut into pieces of a quarter of a shuffle partition, so that pieces even out.
 PIECES_PER_PARTITION = 4
 
-# No piece is made smaller than this share of all rows; adaptive execution splits what is left.
+# No piece is made smaller than this share of all rows, which bounds the table of hot keys.
 SMALLEST_PIECE = 1e-4
 
+# Spark sizes tasks by compressed bytes. Narrow rows take over ten times as much in a task that
+# sorts them for a join and then starts to aggregate them, so large joins are sized by rows.
+ROWS_PER_TASK = 500_000
+
 SALT = "_salt"
 
 FIELD_BYTES = 8
@@ -59,9 +64,21 @@ def salted_lookup(
     *,
     keyed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """A ``lookup`` in a dimension that is known to be too large to broadcast."""
-    hot = _hot_keys(facts if keyed_like is None else keyed_like, key)
-    return _salted_join(_spread(facts, key, hot), dimension, key, hot, how)
+    """A ``lookup`` in a dimension that is known to be too large to broadcast.
+
+    More facts make more tasks, not larger ones: a task joins about ``ROWS_PER_TASK`` at most.
+    """
+    spark, keys = facts.sparkSession, facts if keyed_like is None else keyed_like
+    n_partitions = shuffle_partitions(spark)
+    hot, n_rows = _hot_keys(keys, key, n_partitions)
+    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    if n_tasks > PIECES_PER_PARTITION * n_partitions:
+        # One piece alone would overfill a task.
+        hot, _ = _hot_keys(keys, key, n_tasks)
+    spread = _spread(facts, key, hot)
+    if n_tasks > min(n_partitions, spark.sparkContext.defaultParallelism):
+        spread = spread.repartition(max(n_tasks, n_partitions), key, SALT)
+    return _salted_join(spread, dimension, key, hot, how)
 
 
 @contextmanager
@@ -75,8 +92,8 @@ def repeated_lookup(
     if fits_broadcast(facts.sparkSession, max_rows, n_fields):
         yield lambda dimension: facts.join(F.broadcast(dimension), key)
         return
-    hot = _hot_keys(facts, key)
     n_partitions = shuffle_partitions(facts.sparkSession)
+    hot, _ = _hot_keys(facts, key, n_partitions)
     placed = _spread(facts, key, hot).repartition(n_partitions, key, SALT)
     placed = placed.sortWithinPartitions(key, SALT).persist()
     try:
@@ -164,16 +181,19 @@ def _all_below(lows: Iterable[Column], highs: Iterable[Column]) -> Column:
     return reduce(and_, map(lt, lows, highs), F.lit(True))
 
 
-def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
+def _hot_keys(facts: DataFrame, key: str, n_partitions: int) -> tuple[DataFrame, int]:
     """The hash of each key that is larger than one piece, null included, and its number of pieces.
 
     The sketch behind it has a fixed size, which bounds the table and makes it safe to broadcast.
+    The number of facts, counted in the same pass, is returned too.
     """
-    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    piece = max(1 / n_pieces, SMALLEST_PIECE)
-    found = frequent_values(facts, F.xxhash64(key), min_share=piece, error=piece / 2)
+    piece = max(1 / (PIECES_PER_PARTITION * n_partitions), SMALLEST_PIECE)
+    counts = estimated_counts(facts, F.xxhash64(key), error=piece / 2)
+    counts, measured = pin_measured(counts, n_rows=F.max("total"))
+    found = counts.where(F.col("count") >= F.col("total") * piece)
     pieces = F.ceil(F.col("count") / F.col("total") / piece).cast("int")
-    return F.broadcast(pin(found.select(F.col("value").alias("_hash"), pieces.alias("_pieces"))))
+    hot = found.select(F.col("value").alias("_hash"), pieces.alias("_pieces"))
+    return F.broadcast(hot), measured["n_rows"] or 0
 
 
 def _spread(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
