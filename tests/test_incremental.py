@@ -1,6 +1,7 @@
 """Merges give the same tables in any split and order, and change nothing when repeated."""
 
 from datetime import UTC, datetime
+from threading import current_thread, main_thread
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tillworks.plans.incremental import cart_lines, held_lines, prices
 from tillworks.plans.incremental.product_totals import TOTALS_TABLE, update_product_totals
 from tillworks.plans.incremental.updates import UPKEEP
 from tillworks.sources.landing import read_entities, read_landed, read_updates
+from tillworks.sources.warehouse import FolderWarehouse
 
 JANUARY, FEBRUARY, MARCH = (f"2024-0{month}-10T00:00:00Z" for month in (1, 2, 3))
 
@@ -125,3 +127,25 @@ def test_held_lines_may_be_released_in_steps_and_again(spark, shops, warehouse):
     assert held_lines.release(updates, warehouse)[held_lines.RESOLVED] == 0
     wanted = expected(shops["awkward"], "release_held_lines")
     assert_same_rows(held_lines.line_statuses(warehouse), wanted)
+
+
+def test_lines_whose_ids_are_all_known_are_not_joined(spark_at_scale, tmp_path, monkeypatch):
+    joined, lookup = [], held_lines.lookup
+
+    def counted(lines, *arguments):
+        if current_thread() is main_thread():
+            joined.append(lines.count())
+        return lookup(lines, *arguments)
+
+    monkeypatch.setattr(held_lines, "lookup", counted)
+    carts = [cart(1, 1, (9, 1), (1, 1), userId=9), cart(2, 2, (9, 1), None, userId=None)]
+    carts += [cart(seq, seq, (1, 1)) for seq in range(3, 100)]
+    rows = {"products": [product(1, 1), product(2, 1)], "users": [user(1, 1)], "carts": carts}
+    feeds = {name: records(spark_at_scale, f"raw_{name}", rows[name]) for name in rows}
+    warehouse = FolderWarehouse(spark_at_scale, str(tmp_path))
+    held_lines.load_or_hold(feeds, warehouse)
+    wanted = [(1, 1, "both"), (1, 2, "user"), (2, 1, "product"), (2, 2, None)]
+    wanted += [(seq, 1, None) for seq in range(3, 100)]
+    statuses = held_lines.line_statuses(warehouse)
+    assert_same_rows(statuses.select("seq", "line_no", "waiting_for"), wanted)
+    assert joined == [3, 3]

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.bloom import screened, screened_out
 from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import store
 from tillworks.operators.tables import union_all
@@ -25,15 +26,24 @@ KINDS = {"products": "product", "users": "user"}
 
 
 def load_or_hold(feeds: Mapping[str, DataFrame], warehouse: FolderWarehouse) -> dict[str, int]:
-    """Replace both tables with the lines of the raw feeds. A null reference awaits nothing."""
+    """Replace both tables with the lines of the raw feeds. A null reference awaits nothing.
+
+    Only lines that may name a missing id are joined. The others are written where they were read.
+    """
     lines = cart_lines(feeds["carts"], "seq", F.col("fetched_at").alias("ready_at"))
-    for entity, kind in KINDS.items():
-        key = f"{kind}_id"
-        known = feeds[entity].select(F.col("id").alias(key), F.lit(True).alias("known")).distinct()
-        awaits = F.col(key).isNotNull() & F.col("known").isNull()
-        lines = lookup(lines, known, key).withColumn(f"awaits_{kind}", awaits).drop("known")
-    ready, held = _parted(lines)
-    direct = ready.withColumn("released_at", F.lit(None).cast("timestamp"))
+    missing = {kind: _missing(lines, f"{kind}_id", feeds[entity]) for entity, kind in KINDS.items()}
+    clear, suspects = lines, []
+    for kind, ids in missing.items():
+        suspects.append(screened(clear, ids, f"{kind}_id"))
+        clear = screened_out(clear, ids, f"{kind}_id")
+    doubtful = store(union_all(suspects))
+    for kind, ids in missing.items():
+        awaits = f"awaits_{kind}"
+        marked = lookup(doubtful, ids.withColumn(awaits, F.lit(True)), f"{kind}_id")
+        doubtful = marked.fillna(False, awaits)
+    ready, held = _parted(doubtful)
+    direct = union_all(part.select(*LINE) for part in (clear, ready))
+    direct = direct.withColumn("released_at", F.lit(None).cast("timestamp"))
     return warehouse.replace_all({RESOLVED: direct, HELD: held})
 
 
@@ -71,6 +81,18 @@ def line_statuses(warehouse: FolderWarehouse) -> DataFrame:
     )
 
 
+def _missing(lines: DataFrame, key: str, records: DataFrame) -> DataFrame:
+    """Each id that a line names in its column ``key`` and that none of the records has.
+
+    This is an aggregation because Spark may move an anti join ahead of ``distinct``, which would
+    shuffle the id of every line, and all of a hot id to one task.
+    """
+    named = lines.select(key, F.lit(False).alias("known"))
+    present = records.select(F.col("id").alias(key), F.lit(True).alias("known"))
+    ids = union_all([named, present]).dropna().groupBy(key).agg(F.max("known").alias("known"))
+    return store(ids.where(~F.col("known")).select(key))
+
+
 def _parted(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines that await nothing, and the others."""
     lines, waits = store(lines), F.col("awaits_product") | F.col("awaits_user")
