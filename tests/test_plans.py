@@ -1,13 +1,16 @@
 """The physical plans that the jobs rely on at scale."""
 
 import re
+from threading import current_thread, main_thread
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillworks.menu import all_queries
+from tillworks.operators import joins
 from tillworks.operators.ranking import top_per_group
 from tillworks.plans.cleaning.rules import clean_carts
+from tillworks.plans.sales import revenue
 from tillworks.sources.locations import read_pages
 from tillworks.sources.pages import page_records, read_records
 
@@ -62,6 +65,27 @@ def test_distinct_counts_come_from_one_reduction_of_the_carts(plan_of, name):
     assert "Expand" not in plan and "raw_carts" not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_cart_value_quantiles",
+    ],
+)
+def test_lines_are_priced_in_tasks_of_bounded_size(spark_at_scale, shops, monkeypatch, name):
+    sizes = []
+
+    def measured(*arguments, **options):
+        priced = joins.lookup(*arguments, **options)
+        if current_thread() is main_thread():
+            sizes.extend(n for _, n in priced.groupBy(F.spark_partition_id()).count().collect())
+        return priced
+
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(revenue, "lookup", measured)
+    all_queries()[name](spark_at_scale, shops["small"])
+    assert sum(sizes) > 3_000 and max(sizes) < 800
+
+
 def test_lines_are_counted_without_being_made(plan_of):
     assert "Generate" not in plan_of("kpi_summary")
 
