@@ -71,6 +71,7 @@ def test_distinct_counts_come_from_one_reduction_of_the_carts(plan_of, name):
         "approx_cart_value_quantiles",
         "segment_users",
         "user_rfm_scores",
+        "cart_totals",
     ],
 )
 def test_lines_are_priced_in_tasks_of_bounded_size(spark_at_scale, shops, monkeypatch, name):
