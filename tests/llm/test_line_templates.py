@@ -67,21 +67,24 @@ def test_templates_equal_those_of_counting_every_token(either_spark):
         holders[" ".join(fields)].append(i)
     gaps = [" ", " ", "  ", "\t", "\x0b\x0c \r"]
     texts = [draw.choice(gaps).join(["", *tokens, f"\n{i}"]) for i, tokens in enumerate(lines)]
-    wanted = [(template, len(ids), ids[0]) for template, ids in holders.items() if len(ids) >= 5]
-    assert_same_rows(recurring_templates(documents(either_spark, enumerate(texts))), wanted)
+    wanted = [(template, len(ids), ids[0]) for template, ids in holders.items()]
+    wanted += [(str(i), 1, i) for i in range(len(texts))]
+    docs = documents(either_spark, enumerate(texts))
+    assert_same_rows(recurring_templates(docs, min_documents=1), wanted)
 
 
 def test_nothing_is_stored_per_token_of_a_line_that_is_repeated_verbatim(spark, monkeypatch):
-    sizes, pin = [], lineage.pin
+    own, sizes, pin = spark.newSession(), [], lineage.pin
 
     def counted(rows):
         pinned = pin(rows)
-        sizes.append(pinned.count())
+        if rows.sparkSession is own:
+            sizes.append(pinned.count())
         return pinned
 
     monkeypatch.setattr(lineage, "pin", counted)
     passage = prose("long passage", 1_000)
-    docs = documents(spark, [(i, f"{passage}\n{i}") for i in range(2)])
+    docs = documents(own, [(i, f"{passage}\n{i}") for i in range(2)])
     assert_same_rows(recurring_templates(docs), [(passage, 2, 0)])
     assert max(sizes) < 10
 
