@@ -3,6 +3,7 @@
 import random
 import statistics
 from itertools import accumulate
+from threading import current_thread, main_thread
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tests.landing import table
 from tillworks.operators import joins, ranking
 from tillworks.operators.correlation import rank_correlation
 from tillworks.operators.dedup import first_per_key, last_per_key
+from tillworks.operators.grouping import summarize
 from tillworks.operators.joins import lookup, pin_and_weigh, tiled_join
 from tillworks.operators.merge import merged
 
@@ -59,6 +61,26 @@ def test_hot_keys_are_cut_finer_if_a_lookup_needs_very_many_tasks(spark_at_scale
     assert sum(sizes) == 60_000 and max(sizes) < 2_000
 
 
+@pytest.mark.parametrize("hot_key", ["0", "null"])
+@pytest.mark.parametrize("value", ["id % 1001", "if(id % 30 = 0, id % 1001, null)"])
+def test_a_hot_key_is_summarized_exactly_by_many_tasks(spark, monkeypatch, hot_key, value):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1_000)
+    key = f"if(id % 2 = 0, {hot_key}, id div 10)"
+    rows = spark.range(20_000).selectExpr(f"{key} as key", f"{value} as value", "id")
+    wanted = rows.groupBy("key").agg(F.count_distinct("value"), F.min("id"), F.sum("id"))
+    sizes, group_by = [], type(rows).groupBy
+
+    def measured(grouped, *keys):
+        if current_thread() is main_thread() and "key" in grouped.columns:
+            sizes.extend(n for _, n in group_by(grouped, F.spark_partition_id()).count().collect())
+        return group_by(grouped, *keys)
+
+    monkeypatch.setattr(type(rows), "groupBy", measured)
+    found = summarize(rows, "key", "value", keyed_like=rows, low=(F.min, "id"), sum=(F.sum, "id"))
+    assert sum(sizes) >= 20_000 and max(sizes) < 2_500
+    assert_same_rows(found, rows_of(wanted))
+
+
 def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(many_tasks):
     def side(name):
         key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))

@@ -70,14 +70,14 @@ def salted_lookup(
     """
     spark, keys = facts.sparkSession, facts if keyed_like is None else keyed_like
     n_partitions = shuffle_partitions(spark)
-    hot, n_rows = _hot_keys(keys, key, n_partitions)
-    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
-    if n_tasks > PIECES_PER_PARTITION * n_partitions:
+    hot, n_rows = hot_keys(keys, key, n_partitions)
+    n_tasks = tasks_for(spark, n_rows)
+    if n_tasks and n_tasks > PIECES_PER_PARTITION * n_partitions:
         # One piece alone would overfill a task.
-        hot, _ = _hot_keys(keys, key, n_tasks)
-    spread = _spread(facts, key, hot)
-    if n_tasks > min(n_partitions, spark.sparkContext.defaultParallelism):
-        spread = spread.repartition(max(n_tasks, n_partitions), key, SALT)
+        hot, _ = hot_keys(keys, key, n_tasks)
+    spread = spread_hot(facts, key, hot)
+    if n_tasks:
+        spread = spread.repartition(n_tasks, key, SALT)
     return _salted_join(spread, dimension, key, hot, how)
 
 
@@ -93,8 +93,8 @@ def repeated_lookup(
         yield lambda dimension: facts.join(F.broadcast(dimension), key)
         return
     n_partitions = shuffle_partitions(facts.sparkSession)
-    hot, _ = _hot_keys(facts, key, n_partitions)
-    placed = _spread(facts, key, hot).repartition(n_partitions, key, SALT)
+    hot, _ = hot_keys(facts, key, n_partitions)
+    placed = spread_hot(facts, key, hot).repartition(n_partitions, key, SALT)
     placed = placed.sortWithinPartitions(key, SALT).persist()
     try:
         yield lambda dimension: _salted_join(placed, dimension, key, hot, "inner")
@@ -177,11 +177,15 @@ def fits_broadcast(spark: SparkSession, n_rows: int, n_fields: int, text_bytes:
     return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _all_below(lows: Iterable[Column], highs: Iterable[Column]) -> Column:
-    return reduce(and_, map(lt, lows, highs), F.lit(True))
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks keep each within ``ROWS_PER_TASK``, or none if Spark's own choice does."""
+    n_tasks, n_partitions = math.ceil(n_rows / ROWS_PER_TASK), shuffle_partitions(spark)
+    if n_tasks <= min(n_partitions, spark.sparkContext.defaultParallelism):
+        return None
+    return max(n_tasks, n_partitions)
 
 
-def _hot_keys(facts: DataFrame, key: str, n_partitions: int) -> tuple[DataFrame, int]:
+def hot_keys(facts: DataFrame, key: str, n_partitions: int) -> tuple[DataFrame, int]:
     """The hash of each key that is larger than one piece, null included, and its number of pieces.
 
     The sketch behind it has a fixed size, which bounds the table and makes it safe to broadcast.
@@ -196,11 +200,12 @@ def _hot_keys(facts: DataFrame, key: str, n_partitions: int) -> tuple[DataFrame,
     return F.broadcast(hot), measured["n_rows"] or 0
 
 
-def _spread(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def spread_hot(facts: DataFrame, key: str, hot: DataFrame, by: str | None = None) -> DataFrame:
     """Add a salt that divides the rows of each hot key into its pieces, and is 0 for other keys.
 
     It hashes the row and its input partition. That parts even identical rows, and a task that is
-    run again still sends every row the same way.
+    run again still sends every row the same way. Rows with equal non-null values in the column
+    ``by`` stay in one piece.
     """
     # Spark hashes no map or variant, so a column that holds one is hashed as text.
     values = (
@@ -208,9 +213,15 @@ def _spread(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
         for name, kind in facts.dtypes
     )
     scatter = F.hash(F.spark_partition_id(), *values)
+    if by is not None:
+        scatter = F.when(F.isnull(by), scatter).otherwise(F.hash(by))
     return _with_salt(facts, key, hot, lambda pieces: F.pmod(scatter, pieces))
 
 
+def _all_below(lows: Iterable[Column], highs: Iterable[Column]) -> Column:
+    return reduce(and_, map(lt, lows, highs), F.lit(True))
+
+
 def _salted_join(
     spread: DataFrame, dimension: DataFrame, key: str, hot: DataFrame, how: str
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import utc_day, utc_month
 from tillworks.functions.numbers import total
 from tillworks.functions.text import place_name
+from tillworks.operators.grouping import summarize
 from tillworks.operators.joins import lookup
 from tillworks.operators.lineage import store
 from tillworks.operators.tables import union_all
@@ -36,17 +37,28 @@ def order_line_facts(products: DataFrame, lines: DataFrame, users: DataFrame) ->
 
 def cart_totals(products: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per cart id with a line: its buyer, date, size and value."""
-    return (
-        priced_lines(products, lines.select(*LINE_COLUMNS).dropna(subset="cart_id"))
-        .groupBy("cart_id")
-        .agg(
-            F.min("user_id").alias("user_id"),
-            F.min("date").alias("date"),
-            F.count("*").alias("n_lines"),
-            F.count_distinct("product_id").alias("n_products"),
-            *units_and_revenue(),
-            F.count_if(F.col("price_cents").isNull()).alias("unpriced_lines"),
-        )
+    in_carts = lines.select(*LINE_COLUMNS).dropna(subset="cart_id")
+    carts = summarize(
+        priced_lines(products, in_carts),
+        "cart_id",
+        distinct="product_id",
+        keyed_like=in_carts,
+        user_id=(F.min, "user_id"),
+        date=(F.min, "date"),
+        n_lines=(total, F.lit(1)),
+        units=(total, "quantity"),
+        revenue_cents=(total, "revenue_cents"),
+        unpriced_lines=(total, F.isnull("price_cents").cast("int")),
+    )
+    return carts.select(
+        "cart_id",
+        "user_id",
+        "date",
+        "n_lines",
+        F.col("n_distinct").alias("n_products"),
+        "units",
+        "revenue_cents",
+        "unpriced_lines",
     )
 
 
