@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillworks.operators import joins
+from tillworks.plans.customers.scores import buyer_summaries
 from tillworks.plans.estimates.sketches import approx_cart_value_quantiles
+from tillworks.plans.models.buyers import segment_users
 from tillworks.plans.sales.orders import cart_totals
 
 N_LINES = 6_000
@@ -39,3 +41,13 @@ def test_quantiles_come_from_carts_valued_in_bounded_tasks(products, lines, monk
     carts = cart_totals(products, lines)
     assert most_in_a_task(carts, "n_lines") < 2 * LINES_PER_TASK
     assert_same_rows(approx_cart_value_quantiles(carts), wanted)
+
+
+def test_segments_come_from_buyers_summed_in_bounded_tasks(products, lines, monkeypatch):
+    wanted = buyer_summaries(products, lines).toArrow()
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", LINES_PER_TASK)
+    buyers = buyer_summaries(products, lines)
+    assert most_in_a_task(buyers, F.lit(1)) < 2 * len(wanted) * LINES_PER_TASK / N_LINES
+    segmented = segment_users(buyers).toArrow()
+    assert set(segmented["segment"].to_pylist()) == {1, 2, 3, 4, 5}
+    assert_same_rows(segmented.drop_columns("segment"), wanted)

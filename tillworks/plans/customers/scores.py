@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_day
 from tillworks.functions.numbers import total
+from tillworks.operators.grouping import summarize
 from tillworks.operators.lineage import pin_measured
 from tillworks.operators.ranking import value_ranks
 from tillworks.plans.sales.revenue import priced_lines
@@ -20,14 +21,17 @@ def buyer_summaries(products: DataFrame, lines: DataFrame) -> DataFrame:
     counted = lines.select(
         "user_id", utc_day("date").alias("day"), "cart_id", "product_id", "quantity"
     ).dropna(subset=["user_id", "day"])
+    # Sizing the tasks by all lines with a user saves parsing every date once more for it.
+    bought = lines.dropna(subset="user_id")
     buyers, measured = pin_measured(
-        priced_lines(products, counted)
-        .groupBy("user_id")
-        .agg(
-            F.unix_date(F.max("day")).cast("long").alias("last_day"),
-            F.count_distinct("cart_id").alias("n_carts"),
-            total("revenue_cents").alias("revenue_cents"),
-        ),
+        summarize(
+            priced_lines(products, counted, keyed_like=bought),
+            "user_id",
+            distinct="cart_id",
+            keyed_like=bought,
+            last_day=(F.max, F.unix_date("day").cast("long")),
+            revenue_cents=(total, "revenue_cents"),
+        ).withColumnRenamed("n_distinct", "n_carts"),
         latest_day=F.max("last_day"),
     )
     recency = F.lit(measured["latest_day"]) - F.col("last_day")

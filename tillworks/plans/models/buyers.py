@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_day
+from tillworks.operators.joins import ROWS_PER_TASK
 from tillworks.operators.lineage import pin_measured
 from tillworks.operators.ranking import top
 
@@ -32,7 +33,10 @@ def segment_users(buyers: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     )
     points = buyers.withColumn("features", array_to_vector(F.array(*standardized)))
     clustering = KMeans(k=k, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster")
-    clustered = clustering.fit(points).transform(points)
+    # Summaries come in partitions sized for their lines, and every iteration would visit them all.
+    n_cores = buyers.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(2 * n_cores, n_buyers // ROWS_PER_TASK)
+    clustered = clustering.fit(points.coalesce(n_tasks)).transform(points)
 
     spending = clustered.groupBy("cluster").agg(F.avg(logs[-1]).alias("spending"))
     numbers = top(spending, ["spending", "cluster"], k)
