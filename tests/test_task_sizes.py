@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillworks.operators import joins
-from tillworks.plans.customers.scores import buyer_summaries
+from tillworks.plans.customers.scores import buyer_summaries, user_rfm_scores
 from tillworks.plans.estimates.sketches import approx_cart_value_quantiles
 from tillworks.plans.models.buyers import segment_users
 from tillworks.plans.sales.orders import cart_totals
@@ -51,3 +51,11 @@ def test_segments_come_from_buyers_summed_in_bounded_tasks(products, lines, monk
     segmented = segment_users(buyers).toArrow()
     assert set(segmented["segment"].to_pylist()) == {1, 2, 3, 4, 5}
     assert_same_rows(segmented.drop_columns("segment"), wanted)
+
+
+def test_buyers_are_scored_in_bounded_tasks(products, lines, monkeypatch):
+    wanted = user_rfm_scores(products, lines).toArrow()
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", LINES_PER_TASK)
+    scored = user_rfm_scores(products, lines)
+    assert most_in_a_task(scored, F.lit(1)) < 2 * len(wanted) * LINES_PER_TASK / N_LINES
+    assert_same_rows(scored, wanted)
