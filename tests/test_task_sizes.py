@@ -59,3 +59,12 @@ def test_buyers_are_scored_in_bounded_tasks(products, lines, monkeypatch):
     scored = user_rfm_scores(products, lines)
     assert most_in_a_task(scored, F.lit(1)) < 2 * len(wanted) * LINES_PER_TASK / N_LINES
     assert_same_rows(scored, wanted)
+
+
+def test_carts_are_totalled_in_bounded_tasks_beside_a_giant_one(products, lines, monkeypatch):
+    lines = lines.withColumn("cart_id", F.expr("if(cart_id % 3 = 0, 0, cart_id)"))
+    wanted = cart_totals(products, lines).toArrow()
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", LINES_PER_TASK)
+    carts = cart_totals(products, lines)
+    assert most_in_a_task(carts, F.lit(1)) < 2 * len(wanted) * LINES_PER_TASK / N_LINES
+    assert_same_rows(carts, wanted)
